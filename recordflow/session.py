@@ -1,12 +1,13 @@
 """The Spark session: recommended settings, the library's own settings and concurrent jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.recordflow.rowsPerTask"
 BROADCAST_BYTES = "spark.recordflow.broadcastBytes"
 
@@ -15,11 +16,23 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    # Without its native library, Hadoop starts a process for each checksum file and each rename.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _MAX_CONCURRENT_JOBS = 8
 
 T = TypeVar("T")
@@ -30,6 +43,15 @@ def session_builder(app_name: str = "recordflow") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def local_session(
+    scratch: str, cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine, for development, that keeps all its files under `scratch`."""
+    folders = {CHECKPOINT_DIR: f"{scratch}/shared", "spark.sql.warehouse.dir": f"{scratch}/tables"}
+    builder = session_builder().master(f"local[{cores}]")
+    return builder.config(map={**_LOCAL_SETTINGS, **folders, **(settings or {})}).getOrCreate()
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of a single key one task is given before the key is split over several."""
     return int(spark.conf.get(ROWS_PER_TASK, "200000"))

@@ -1,12 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive an executor."""
 
-import re
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+from recordflow.session import CHECKPOINT_DIR
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -14,7 +13,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
-        if not folder and not re.fullmatch(r"local(\[.*])?", context.master):
+        if not folder and not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="recordflow-"))
     return (folder or context.getCheckpointDir()).rstrip("/")
