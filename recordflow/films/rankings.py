@@ -1,6 +1,6 @@
 """Summaries and top lists for dashboards, in which every film counts once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from recordflow.operators.cleaning import with_decade
@@ -16,6 +16,12 @@ def best_first() -> list[Column]:
     return [F.desc("rating"), F.desc("vote_count"), F.asc("title"), F.asc("year")]
 
 
+def ranks_at_least(film: Row) -> Column:
+    """Whether a row comes no later than the given one in the order of `best_first`."""
+    place = F.struct(-F.col("rating"), -F.col("vote_count"), *FILM_KEY)
+    return place <= F.struct(*map(F.lit, (-film.rating, -film.vote_count, film.title, film.year)))
+
+
 def rated_films(records: DataFrame) -> DataFrame:
     """Each film's lead row among those whose title and figures keep the batch rules."""
     sound = keeps_all([rule for rule in BATCH_RULES if rule.column in _FIGURES])

@@ -5,12 +5,14 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every repetition is possessive, so a page is scanned once, however long or broken it is.
+# No repetition gives back what it has matched, so a page is scanned once, however long or broken.
+# Runs of characters are written `(?>x+)`, which Java matches several times faster than `x++`.
+_NO_TAG = r"(?>[^<]+)"
 _OPEN = r"<(?i:script)(?=[\s/>])"
-_CLOSE = r"</(?i:script)(?=[\s/>])[^>]*+>"
-_ATTRIBUTE_PIECE = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])"""
-_SCRIPT_TEXT = rf"(?:[^<]++|(?!{_CLOSE})<)*+"
-_COMMENT = r"<!(?=--)(?:[^-]++|-(?!->))*+-->"
+_CLOSE = r"</(?i:script)(?=[\s/>])(?>[^>]*)>"
+_ATTRIBUTE_PIECE = r"""(?:=\s*+"(?>[^"]*)"|=\s*+'(?>[^']*)'|[^>])"""
+_SCRIPT_TEXT = rf"(?:{_NO_TAG}|(?!{_CLOSE})<)*+"
+_COMMENT = r"<!(?=--)(?:(?>[^-]+)|-(?!->))*+-->"
 
 
 def script_text(html: Column, element_id: str) -> Column:
@@ -22,6 +24,7 @@ def script_text(html: Column, element_id: str) -> Column:
     id_attribute = rf"""(?<=[\s/"'])(?i:id)\s*+=\s*+(?:"{name}"|'{name}'|{name}(?=[\s>]))"""
     has_id = rf"(?:(?!{id_attribute}){_ATTRIBUTE_PIECE})*+{id_attribute}"
     other_script = rf"{_OPEN}(?!{has_id}){_ATTRIBUTE_PIECE}*+>{_SCRIPT_TEXT}{_CLOSE}"
-    before = rf"(?:[^<]++|{_COMMENT}|{other_script}|(?!{_OPEN}|<!--)<)*+"
-    pattern = rf"\A{before}{_OPEN}(?={has_id}){_ATTRIBUTE_PIECE}*+>({_SCRIPT_TEXT}){_CLOSE}"
-    return F.get(F.regexp_extract_all(html, F.lit(pattern), 1), 0)
+    other_tag = rf"(?!{_OPEN}|<!--)<"
+    skipped = rf"(?:{_NO_TAG}|{other_tag}|{_COMMENT}|{other_script})*+"
+    wanted_script = rf"{_OPEN}(?={has_id}){_ATTRIBUTE_PIECE}*+>({_SCRIPT_TEXT}){_CLOSE}"
+    return F.get(F.regexp_extract_all(html, F.lit(rf"\A{skipped}{wanted_script}"), 1), 0)

@@ -27,7 +27,7 @@ def parse_object(text: Column, fields: str, **options: str) -> Column:
     )
 
 
-def parse_whole(text: Column, data_type: str) -> Column:
+def parse_whole(text: Column, data_type: str, **options: str) -> Column:
     """Parse into a struct of `data`, `complete` and `MISMATCH`.
 
     `from_json` stops after the first value and salvages what it can from broken text. To learn
@@ -35,7 +35,8 @@ def parse_whole(text: Column, data_type: str) -> Column:
     reaches only in that case: `complete` is then true, and null otherwise.
     """
     marked = F.concat(F.lit('{"data":'), text, F.lit(',"complete":true}'))
-    return parse_object(marked, f"data {data_type}, complete boolean", allowSingleQuotes="false")
+    fields = f"data {data_type}, complete boolean"
+    return parse_object(marked, fields, allowSingleQuotes="false", **options)
 
 
 def is_integer(variant: Column) -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.cleaning import fill_missing, with_decade
 from recordflow.operators.codec import decode_documents
-from recordflow.operators.rules import BATCH_RULES, STREAM_RULES, breaks_any
-from recordflow.schemas import RECORD, RECORD_FIELDS, TABLES
+from recordflow.operators.rules import LAST_YEAR, batch_rules, breaks_any, stream_rules
+from recordflow.schemas import INDEX_DOCUMENT, RECORD, RECORD_FIELDS
 from recordflow.session import run_together
 from recordflow.sources.document_index import READ_ERRORS, STREAM_INDEX, FolderIndex, IndexCatalog
 from recordflow.sources.folder_table import FolderTable
@@ -18,14 +18,14 @@ from recordflow.sources.literals import literal_rows
 from recordflow.sources.scratch import materialize
 
 _SIZE = "index_name string, readable boolean, documents bigint, last_indexed_at timestamp"
-_SURVIVOR = f"{TABLES['index_docs']}, copies bigint, last_indexed_at timestamp"
+_SURVIVOR = f"{INDEX_DOCUMENT}, copies bigint, last_indexed_at timestamp"
 _FINDING = "doc_id string, index_name string, action string, old_decade int, new_decade int"
 
 _log = logging.getLogger(__name__)
 
 
 def document_quarantine(spark: SparkSession, path: str) -> FolderTable:
-    return FolderTable(spark, path, TABLES["index_docs"])
+    return FolderTable(spark, path, INDEX_DOCUMENT)
 
 
 def index_sizes(catalog: IndexCatalog, expected: Iterable[str] = ()) -> DataFrame:
@@ -38,9 +38,12 @@ def compact_indexes(catalog: IndexCatalog) -> DataFrame:
     return _for_each(catalog, catalog.names(), _compact, _SURVIVOR)
 
 
-def revalidate_indexes(catalog: IndexCatalog, quarantine: FolderTable) -> DataFrame:
+def revalidate_indexes(
+    catalog: IndexCatalog, quarantine: FolderTable, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Drop documents that break today's rules and correct decades. Returns what was done."""
-    return _for_each(catalog, catalog.names(), partial(_revalidate, quarantine), _FINDING)
+    job = partial(_revalidate, quarantine=quarantine, last_year=last_year)
+    return _for_each(catalog, catalog.names(), job, _FINDING)
 
 
 def _for_each(
@@ -91,14 +94,16 @@ def _compact(index: FolderIndex, name: str) -> DataFrame:
     return survivors
 
 
-def _revalidate(quarantine: FolderTable, index: FolderIndex, name: str) -> DataFrame:
+def _revalidate(
+    index: FolderIndex, name: str, quarantine: FolderTable, last_year: int
+) -> DataFrame:
     state = index.commits()
     documents = index.read(state)
     records = with_decade(decode_documents(documents).withColumnRenamed("decade", "old_decade"))
     if name == STREAM_INDEX:
-        records, fails = fill_missing(records), breaks_any(STREAM_RULES)
+        records, fails = fill_missing(records), breaks_any(stream_rules(last_year))
     else:
-        fails = breaks_any(BATCH_RULES)
+        fails = breaks_any(batch_rules(last_year))
     has_wrong_decade = ~F.col("old_decade").eqNullSafe(F.col("decade"))
     checked = materialize(
         records.select(

@@ -28,7 +28,7 @@ _MOST_VOTES = 100_000_000
 def estimate_ratings(records: DataFrame) -> tuple[DataFrame, Evaluation]:
     """One row per film with its `split`, known `rating` and `estimate`; and the test error."""
     rating = F.when(F.col("rating").between(_LOWEST, _HIGHEST), F.col("rating"))
-    films = with_plot_terms(lead_rows(records.drop("image"))).drop("plot")
+    films = with_plot_terms(lead_rows(records)).drop("image", "plot")
     films = materialize(films.withColumns({"rating": rating, "split": split(rating), **_numbers()}))
 
     train = films.where(F.col("split") == "train")

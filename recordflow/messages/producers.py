@@ -7,59 +7,57 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.times import micros, micros_between
 from recordflow.operators.codec import decode_messages
-from recordflow.operators.projection import with_columns_once
 from recordflow.operators.validation import judge_records
 from recordflow.schemas import RECORD_FIELDS
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_JSON_STRING = r'"((?:(?>[^"\\]+)|\\.)*+)"'
 
 
 def observed_schema(messages: DataFrame) -> DataFrame:
     """Messages per top-level key and JSON type, including those that decoding ignores or nulls.
 
-    Payloads that aren't JSON objects count under the key '' and the type 'unreadable'.
+    Payloads that aren't JSON objects count under the key '' and the type 'unreadable'. Nearly all
+    messages share one of a few shapes, so shapes are counted before they are taken apart.
     """
-    # Read as text, 12 and "12" look alike. So every string, keys too, first gets an 's' in front.
-    marked = F.regexp_replace(F.col("value").cast("string"), _JSON_STRING, '"s$1"')
-    objects = with_columns_once(messages, members=F.from_json(marked, "map<string,string>"))
-    unreadable = F.array(F.struct(F.lit("").alias("field"), F.lit("unreadable").alias("json_type")))
-    described = F.transform(
-        _last_of_each_key(F.col("members")),
-        lambda member: F.struct(
-            F.substr(member["key"], F.lit(2)).alias("field"),
-            _json_type(member["value"]).alias("json_type"),
-        ),
-    )
-    fields = objects.select("received_at", F.inline(F.coalesce(described, unreadable)))
-    return fields.groupBy("field", "json_type").agg(
-        F.col("field").isin(*RECORD_FIELDS).alias("known"),
+    shapes = _with_shape(messages).groupBy("keys", "initials")
+    counted = shapes.agg(
         F.count("*").alias("messages"),
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),
     )
+    unreadable = F.array(F.struct(F.lit("").alias("field"), F.lit("unreadable").alias("json_type")))
+    described = F.transform(F.array_distinct("keys"), _describe_last_value)
+    fields = counted.select("*", F.inline(F.coalesce(described, unreadable)))
+    return fields.groupBy("field", "json_type").agg(
+        F.col("field").isin(*RECORD_FIELDS).alias("known"),
+        F.sum("messages").alias("messages"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
 
 
-def _last_of_each_key(members: Column) -> Column:
-    """The entries of a parsed JSON object, in which the parser leaves repeated keys."""
-    keys, entries = F.map_keys(members), F.map_entries(members)
-
-    def is_last(entry: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - index
-
-    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+def _with_shape(messages: DataFrame) -> DataFrame:
+    """Add a payload's `keys`, repeats included, and the `initials` of their values, last first."""
+    # Read as text, 12 and "12" look alike. So every string, keys too, first gets an 's' in front.
+    marked = F.regexp_replace(F.col("value").cast("string"), _JSON_STRING, '"s$1"')
+    objects = messages.withColumn("members", F.from_json(marked, "map<string,string>"))
+    initials = F.transform(F.map_values("members"), lambda value: F.substring(value, 1, 1))
+    return objects.withColumns(
+        {"keys": F.reverse(F.map_keys("members")), "initials": F.reverse(initials)}
+    )
 
 
-def _json_type(marked_text: Column) -> Column:
-    first = F.substring(marked_text, 1, 1)
-    return (
-        F.when(marked_text.isNull(), "null")
-        .when(first == "s", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
+def _describe_last_value(marked_key: Column) -> Column:
+    initial = F.element_at("initials", F.array_position("keys", marked_key).cast("int"))
+    json_type = (
+        F.when(initial.isNull(), "null")
+        .when(initial == "s", "string")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )
+    return F.struct(F.substr(marked_key, F.lit(2)).alias("field"), json_type.alias("json_type"))
 
 
 def scorecard(messages: DataFrame, late_after: timedelta = timedelta(minutes=10)) -> DataFrame:

@@ -1,5 +1,7 @@
 """Messages that the stream rejected: keeping them, showing them and winning some back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from recordflow.functions.json_values import convert_to_fraction, convert_to_int
 from recordflow.operators.codec import encode_documents
 from recordflow.operators.groups import top_rows
 from recordflow.operators.projection import with_columns_once
+from recordflow.operators.rules import STREAM_RULES, Rule
 from recordflow.operators.validation import judge_records
 from recordflow.schemas import DOCUMENT_FIELDS, MESSAGE_ORIGIN, STREAM_DOCUMENT_BODY
 from recordflow.sources.document_index import FolderIndex
@@ -37,14 +40,16 @@ def sample_for_operator(quarantined: DataFrame, size: int = 20) -> DataFrame:
     return sample.withColumn("invalid_total", F.lit(quarantined.count()).cast("bigint"))
 
 
-def replay_repairable(quarantine: FolderTable, index: FolderIndex) -> None:
+def replay_repairable(
+    quarantine: FolderTable, index: FolderIndex, rules: Sequence[Rule] = STREAM_RULES
+) -> None:
     """Move to the index the messages that are valid once numbers convert as they do on pages.
 
     A repaired document's id names its message, so a replay that was stopped between the two
     writes can be run again without indexing anything twice.
     """
     state = quarantine.commits()
-    retried = materialize(_judge_leniently(quarantine.read(state)))
+    retried = materialize(judge_records(_with_converted_numbers(quarantine.read(state)), rules))
     repaired = retried.where("is_valid")
     if repaired.isEmpty():
         return
@@ -55,8 +60,8 @@ def replay_repairable(quarantine: FolderTable, index: FolderIndex) -> None:
     quarantine.replace(retried.where(~F.col("is_valid")).select("stored.*"), based_on=state)
 
 
-def _judge_leniently(quarantined: DataFrame) -> DataFrame:
-    """Judge again with converted numbers. The row as it was stays in `stored`."""
+def _with_converted_numbers(quarantined: DataFrame) -> DataFrame:
+    """Read the three numbers again from the raw bytes. The row as it was stays in `stored`."""
     untyped = "year variant, rating variant, vote_count variant"
     reread = quarantined.select(
         F.struct("*").alias("stored"),
@@ -72,4 +77,4 @@ def _judge_leniently(quarantined: DataFrame) -> DataFrame:
         rating=convert_to_fraction(F.col("numbers.rating"), "float"),
         vote_count=convert_to_int(F.col("numbers.vote_count")),
     )
-    return judge_records(converted.drop("numbers"))
+    return converted.drop("numbers")

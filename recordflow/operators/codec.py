@@ -1,6 +1,7 @@
 """Records to and from JSON: topic messages keep null fields, index documents leave them out."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def encode_messages(records: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame, schema: str = STREAM_RECORD) -> DataFrame:
     """Add the record that each message's `value` holds."""
-    return decode_json(messages, F.col("value").cast("string"), schema)
+    return decode_json(messages, "value", schema)
 
 
 def automatic_id(load: str) -> Column:
@@ -49,29 +50,36 @@ def encode_documents(records: DataFrame, doc_id: Column, origin: Sequence[str] =
 
 def decode_documents(documents: DataFrame, schema: str = DOCUMENT_BODY) -> DataFrame:
     """Add the record and the decade that each document's `body` holds."""
-    return decode_json(documents, F.col("body"), schema)
+    return decode_json(documents, "body", schema)
 
 
-def decode_json(rows: DataFrame, text: Column, schema: str) -> DataFrame:
-    """Add the fields of a flat JSON object. No row is dropped and none fails the job.
+def decode_json(rows: DataFrame, column: str, schema: str) -> DataFrame:
+    """Add the fields of the flat JSON object in a column. No row is dropped or fails the job.
 
     Text that isn't a JSON object gives all nulls. A wrong-typed value nulls its own field only,
     and of a repeated key the last value counts. Spark's typed parser would fall back on an
     earlier value there, so the few rows on which it reports a mismatch are read a second time.
     """
-    fields = StructType.fromDDL(schema).fields
+    typed, reread, fields = _decoding_columns(column, schema)
+    parsed = rows.withColumn("_typed", typed).withColumn("_reread", reread)
+    return with_columns_once(parsed, **fields).drop("_typed", "_reread")
+
+
+@cache
+def _decoding_columns(column: str, schema: str) -> tuple[Column, Column, dict[str, Column]]:
+    """The typed parse, the second parse, and the fields that are taken from the two."""
+    text, fields = F.col(column).cast("string"), StructType.fromDDL(schema).fields
     untyped = ", ".join(f"{field.name}: {_untyped(field)}" for field in fields)
-    typed, reread = F.col("_typed"), F.col("_reread")
-    matched = typed[MISMATCH].isNull()
-    parsed = rows.withColumn("_typed", parse_object(text, schema))
-    parsed = parsed.withColumn("_reread", F.when(~matched, parse_whole(text, f"struct<{untyped}>")))
+    typed, reread = F.col("_typed"), F.col("_reread.data")
+    matched, is_json = typed[MISMATCH].isNull(), F.col("_reread.complete")
     values = {
         field.name: F.when(matched, typed[field.name]).when(
-            reread["complete"], _if_well_typed(reread["data"][field.name], field)
+            is_json, _if_well_typed(reread[field.name], field)
         )
         for field in fields
     }
-    return with_columns_once(parsed, **values).drop("_typed", "_reread")
+    second_parse = F.when(~matched, parse_whole(text, f"struct<{untyped}>"))
+    return parse_object(text, schema), second_parse, values
 
 
 def _untyped(field: StructField) -> str:

@@ -5,8 +5,10 @@ entries and none of them is faulty. One faulty entry fails its page, since a par
 look like films leaving it.
 """
 
+import math
+import operator
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,29 +46,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Add to each row with an `html` column:
 
     - `entries`: the records in list order, null where unreadable; null if there is no list
-    - `faults`: per entry, a struct that says for each field what is wrong with it, if anything
+    - `faults`: per entry, what is wrong with each field, if anything; empty if no entry is faulty
     - `faulty_entries`: how many entries have a fault
     - `reason`: why the page isn't good; null for a good page
     """
-    listed = _with_edges(pages.withColumn("_block", script_text(F.col("html"), DATA_BLOCK_ID)))
-    listed = listed.withColumn("_entries", F.transform("_edges", _record))
-    listed = listed.withColumn("_faults", F.zip_with("_edges", "_entries", _faults))
-    faulty_entries = F.coalesce(F.array_size(F.filter("_faults", is_faulty)), F.lit(0))
-    listed = listed.withColumn("_faulty", faulty_entries)
-    reason = (
-        F.when(F.col("html").isNull() | (F.col("html") == ""), "no_html")
-        .when(F.col("_block").isNull(), "no_block")
-        .when(F.col("_complete").isNull(), "bad_json")
-        .when(F.col("_entries").isNull(), "no_list")
-        .when(F.col("_faulty") > 0, "faulty_entries")
-    )
-    results = {
-        "entries": F.col("_entries"),
-        "faults": F.col("_faults"),
-        "faulty_entries": F.col("_faulty"),
-        "reason": reason,
-    }
-    return with_columns_once(listed, **results).select(*pages.columns, *results)
+    steps = _listing_steps() | _checking_steps()
+    for name, column in steps.items():
+        pages = pages.withColumn(name, column)
+    results = ("entries", "faults", "faulty_entries", "reason")
+    return with_columns_once(pages, **{name: F.col(f"_{name}") for name in results}).drop(*steps)
 
 
 def is_good() -> Column:
@@ -99,28 +87,60 @@ def page_records(pages: DataFrame, *page_columns: str) -> DataFrame:
     return entries.select(*page_columns, (F.col("index") + 1).alias("position"), "entry.*")
 
 
-def _with_edges(pages: DataFrame) -> DataFrame:
-    """Add the parsed list as `_edges`, and `_complete` if the data block is JSON.
+@cache
+def _listing_steps() -> dict[str, Column]:
+    """From `html` to the list of `_edges`. Each column builds on those before it.
 
-    One typed parse does for nearly all pages. A list element of the wrong type makes that parser
-    lose its place, though, so a page with a mismatch is parsed again, entry by entry.
+    One typed parse does for nearly all pages. Where it reports a mismatch, such as a quoted number
+    or a list element that is no object, the page is parsed again, entry by entry.
     """
-    leaves = {path: "variant" if n in _CONVERSIONS else "string" for n, path in FIELD_PATHS.items()}
-    edge_type = _nested_type(leaves)
 
-    def parse_list_of(element_type: str) -> Column:
-        return parse_whole(F.col("_block"), _nested_type({LIST_PATH: f"array<{element_type}>"}))
+    def list_of(element_type: str, **options: str) -> Column:
+        block_type = _nested_type({LIST_PATH: f"array<{element_type}>"})
+        return parse_whole(F.col("_block"), block_type, **options)
 
     matched = F.col("_typed")[MISMATCH].isNull()
-    pages = pages.withColumn("_typed", parse_list_of(edge_type))
-    pages = pages.withColumn("_reread", F.when(~matched, parse_list_of("string")))
-    one_by_one = F.transform(f"_reread.data.{LIST_PATH}", lambda text: F.from_json(text, edge_type))
-    return pages.withColumns(
-        {
-            "_edges": F.when(matched, F.col(f"_typed.data.{LIST_PATH}")).otherwise(one_by_one),
-            "_complete": F.coalesce(F.when(matched, F.col("_typed.complete")), "_reread.complete"),
-        }
+    untyped_edges = F.transform(
+        f"_reread.data.{LIST_PATH}", lambda text: F.from_json(text, _edge_type("variant"))
     )
+    return {
+        "_block": script_text(F.col("html"), DATA_BLOCK_ID),
+        "_typed": list_of(_edge_type("double"), allowNonNumericNumbers="false"),
+        "_reread": F.when(~matched, list_of("string")),
+        "_is_json": F.when(matched, F.col("_typed.complete")).otherwise(F.col("_reread.complete")),
+        "_edges": F.when(matched, F.col(f"_typed.data.{LIST_PATH}")).otherwise(
+            F.transform(untyped_edges, _convert_numbers)
+        ),
+    }
+
+
+@cache
+def _checking_steps() -> dict[str, Column]:
+    """From `_edges` to the page's records and its verdict."""
+    values = {field: F.col(f"_edges.{path}") for field, path in FIELD_PATHS.items()}
+    values["year"] = values["year"].try_cast("array<int>")
+    values["vote_count"] = values["vote_count"].try_cast("array<int>")
+    values["rating"] = F.transform(values["rating"], lambda rating: F.nanvl(rating, F.lit(None)))
+    # Every fault leaves a null behind, so most pages needn't be searched for faults.
+    faults = F.when(F.exists("_entries", _has_null), F.zip_with("_edges", "_entries", _faults))
+    return {
+        "_entries": F.arrays_zip(*(value.alias(field) for field, value in values.items())),
+        "_faults": faults.otherwise(F.array()),
+        "_faulty_entries": F.array_size(F.filter("_faults", is_faulty)),
+        "_reason": (
+            F.when(F.col("html").isNull() | (F.col("html") == ""), "no_html")
+            .when(F.col("_block").isNull(), "no_block")
+            .when(F.col("_is_json").isNull(), "bad_json")
+            .when(F.col("_entries").isNull(), "no_list")
+            .when(F.col("_faulty_entries") > 0, "faulty_entries")
+        ),
+    }
+
+
+def _edge_type(number_type: str) -> str:
+    """The type of an entry as the page nests it."""
+    types = {name: number_type if name in _CONVERSIONS else "string" for name in FIELD_PATHS}
+    return _nested_type({path: types[name] for name, path in FIELD_PATHS.items()})
 
 
 def _nested_type(leaves: Mapping[str, str]) -> str:
@@ -133,25 +153,37 @@ def _nested_type(leaves: Mapping[str, str]) -> str:
     return f"struct<{', '.join(fields)}>"
 
 
-def _at(value: Column, path: str) -> Column:
-    return reduce(lambda parent, name: parent[name], path.split("."), value)
+def _parent(edge: Column, field: str) -> Column:
+    """The object that holds a field; null if it, or any object above it, is missing."""
+    return reduce(operator.getitem, FIELD_PATHS[field].split(".")[:-1], edge)
+
+
+def _leaf(edge: Column, field: str) -> Column:
+    return _parent(edge, field)[FIELD_PATHS[field].rpartition(".")[2]]
+
+
+def _convert_numbers(untyped: Column) -> Column:
+    """Give an entry the shape of the typed parse. NaN marks a value that doesn't convert."""
+    edge = untyped
+    for field, convert in _CONVERSIONS.items():
+        value = _leaf(untyped, field)
+        is_present = value.isNotNull() & ~F.is_variant_null(value)
+        number = F.coalesce(convert(value).cast("double"), F.lit(math.nan))
+        edge = edge.withField(FIELD_PATHS[field], F.when(is_present, number))
+    return edge
 
 
-def _record(edge: Column) -> Column:
-    values = {name: _at(edge, path) for name, path in FIELD_PATHS.items()}
-    values |= {name: convert(values[name]) for name, convert in _CONVERSIONS.items()}
-    return F.struct(*(value.alias(name) for name, value in values.items()))
+def _has_null(record: Column) -> Column:
+    return reduce(operator.or_, (record[field].isNull() for field in FIELD_PATHS))
 
 
 def _faults(edge: Column, record: Column) -> Column:
     """Every field needs the objects on its path. Only the numbers also need a value."""
     faults = []
-    for name, path in FIELD_PATHS.items():
-        parent_path, _, leaf = path.rpartition(".")
-        parent = _at(edge, parent_path)
-        fault = F.when(parent.isNull(), "missing_object")
-        if name in _CONVERSIONS:
-            is_missing = parent[leaf].isNull() | F.is_variant_null(parent[leaf])
-            fault = fault.when(is_missing, "missing_value").when(record[name].isNull(), "bad_value")
-        faults.append(fault.alias(name))
+    for field in FIELD_PATHS:
+        fault = F.when(_parent(edge, field).isNull(), "missing_object")
+        if field in _CONVERSIONS:
+            fault = fault.when(_leaf(edge, field).isNull(), "missing_value")
+            fault = fault.when(record[field].isNull(), "bad_value")
+        faults.append(fault.alias(field))
     return F.struct(*faults)

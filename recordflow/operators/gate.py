@@ -26,7 +26,7 @@ def gate(rows: DataFrame, rules: Sequence[Rule] = BATCH_RULES, by: Sequence[str]
     """A `VERDICT` per `by` group. One bad row fails its group; it counts under each broken rule."""
     complaints = []
     for rule in rules:
-        failing = F.count_if(rule.broken())
+        failing = F.count_if(rule.broken)
         sentence = F.concat(failing.cast("string"), F.lit(f" rows have {rule.complaint}."))
         complaints.append(F.when(failing > 0, sentence))
     bad_rows = F.count_if(breaks_any(rules))

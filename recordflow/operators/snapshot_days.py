@@ -11,7 +11,8 @@ from recordflow.sources.literals import literal_rows
 
 
 def snapshot_dates(rows: DataFrame) -> list[date]:
-    return rows.agg(F.sort_array(F.collect_set("snapshot_date"))).first()[0]
+    """The dates that occur, in order."""
+    return sorted(day for (day,) in rows.select("snapshot_date").dropna().distinct().collect())
 
 
 def snapshot_on(snapshots: DataFrame, day: date | None) -> DataFrame:

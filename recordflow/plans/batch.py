@@ -7,6 +7,7 @@ or chart of a larger table at once, each with a verdict of its own.
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from operator import attrgetter
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from recordflow.sources.document_index import (
     count_or_zero,
 )
 from recordflow.sources.folder_table import FolderTable, store
+from recordflow.sources.literals import literal_rows
 from recordflow.sources.metrics import (
     BATCH_JOB,
     BATCH_SUCCESS,
@@ -111,13 +113,23 @@ def run_dates(
         return
 
     staged = stage(pending, outputs.staging, apart_by=["snapshot_date"])
-    verdicts = _verdicts(staged, rules, "snapshot_date")
-    clean = snapshot_dates(verdicts.where("passed"))
-    unindexed = set(clean) - set(snapshot_dates(outputs.index.read().where(day.isin(clean))))
+    judged = _verdicts(staged, rules, "snapshot_date")
+    verdicts = sorted(judged.collect(), key=attrgetter("snapshot_date"))
+    clean = {verdict.snapshot_date for verdict in verdicts if verdict.passed}
+    unindexed = clean.difference(snapshot_dates(outputs.index.read().where(day.isin(clean))))
     if unindexed:
         index_records(staged.where(day.isin(unindexed)), outputs.index, origin=["snapshot_date"])
-    _report(outputs, success=verdicts.orderBy(day.desc()).first().passed)
-    outputs.verdicts.append(verdicts)
+    _report(outputs, success=verdicts[-1].passed)
+    outputs.verdicts.append(literal_rows(snapshots.sparkSession, judged.schema, verdicts))
+
+
+def reopen_held_back_dates(outputs: BatchOutputs, dates: Collection[date] | None = None) -> None:
+    """Forget that dates failed the gate, so that `run_dates` judges their repaired rows."""
+    day = F.col("snapshot_date")
+    reopened = day.isNotNull() & ~F.col("passed")
+    if dates is not None:
+        reopened &= day.isin(list(dates))
+    outputs.verdicts.replace(outputs.verdicts.read().where(~reopened))
 
 
 def run_charts(
@@ -125,7 +137,7 @@ def run_charts(
 ) -> None:
     """Run the batch for each `url`. A chart has one page's records, so no join key is large."""
     staged = stage(records, outputs.staging)
-    verdicts = _verdicts(staged, rules, "url")
+    verdicts = materialize(_verdicts(staged, rules, "url"))
     held_back = verdicts.where(~F.col("passed"))
     index_records(staged.join(held_back, "url", "left_anti"), outputs.index, run_id, ["url"])
     _report(outputs, success=held_back.isEmpty())
@@ -148,7 +160,7 @@ def index_records(
 
 def _verdicts(staged: DataFrame, rules: Sequence[Rule], per: str) -> DataFrame:
     success = F.col("passed").cast("double")
-    return materialize(gate(staged, rules, [per]).withColumn(BATCH_SUCCESS.name, success))
+    return gate(staged, rules, [per]).withColumn(BATCH_SUCCESS.name, success)
 
 
 def _report(outputs: BatchOutputs, success: bool) -> None:

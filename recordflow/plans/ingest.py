@@ -1,6 +1,7 @@
 """The ingest: from fetched chart pages to a JSON snapshot, the record table and the topic."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,25 +52,38 @@ class IngestResult:
     records: int
 
 
-def run_ingest(pages: DataFrame, outputs: IngestOutputs, run_id: str = "") -> IngestResult:
+class IngestError(ValueError):
+    """Pages couldn't be read. They are in the quarantine, and no other output was changed."""
+
+
+def run_ingest(
+    pages: DataFrame, outputs: IngestOutputs, run_id: str = "", strict: bool = False
+) -> IngestResult:
     """Parse the pages once and deliver the records of the good ones to all outputs.
 
     A run without any good page only fills the quarantine: an outage of the site mustn't empty
-    the table. A retry under the same `run_id` doesn't publish to a folder topic twice.
+    the table. If `strict`, a single failed page stops the run with an `IngestError`. A retry
+    under the same `run_id` doesn't publish to a folder topic twice.
     """
     triaged = materialize(triage_pages(pages))
     result = count_pages(triaged)
+    set_aside = partial(outputs.quarantine.append, failed_pages(triaged), run_id)
+    if strict and result.failed_pages:
+        set_aside()
+        raise IngestError(f"{result.failed_pages} pages failed, so nothing was delivered.")
+    if not result.good_pages:
+        set_aside()
+        return result
+
     records = good_records(triaged)
-    writes = [lambda: outputs.quarantine.append(failed_pages(triaged), run_id)]
-    if result.good_pages:
-        writes += [
-            lambda: outputs.snapshot.replace(records),
-            lambda: outputs.table.replace(records),
-            lambda: outputs.topic.publish(encode_messages(records), run_id),
-        ]
-    run_together(pages.sparkSession, *writes)
-    if result.good_pages:
-        outputs.metrics.push(INGEST_JOB, {SCRAPED_RECORDS: result.records})
+    run_together(
+        pages.sparkSession,
+        set_aside,
+        lambda: outputs.snapshot.replace(records),
+        lambda: outputs.table.replace(records),
+        lambda: outputs.topic.publish(encode_messages(records), run_id),
+    )
+    outputs.metrics.push(INGEST_JOB, {SCRAPED_RECORDS: result.records})
     return result
 
 

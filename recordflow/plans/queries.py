@@ -14,8 +14,9 @@ from recordflow.plans.drills import abandon_refresh, run_dates_with_stop
 from recordflow.plans.ingest import IngestOutputs, json_snapshot, run_ingest
 from recordflow.schemas import DOCUMENT_FIELDS, RECORD, RECORD_FIELDS
 from recordflow.sources.document_index import BATCH_INDEX, STREAM_INDEX, FolderIndex
-from recordflow.sources.folder_table import FolderTable, store
+from recordflow.sources.folder_table import store
 from recordflow.sources.literals import literal_rows
+from recordflow.sources.locations import open_table
 from recordflow.sources.metrics import MetricFolder
 from recordflow.sources.scratch import new_workspace
 from recordflow.sources.tables import read_for_parsing, read_table
@@ -123,10 +124,13 @@ def snapshot_json_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.read()
 
 
-def table_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table after a load, a refresh with the latest snapshot, and a refresh that failed."""
+def table_full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """A table after a load, a refresh with the latest snapshot, and a refresh that failed.
+
+    `target` is a folder or a relational table, see `locations.open_table`.
+    """
     records = read_table(spark, data_dir, "movies")
-    table = FolderTable(spark, new_workspace(spark), RECORD)
+    table = open_table(spark, target or new_workspace(spark))
     table.replace(records)
     table.replace(latest_snapshot(read_table(spark, data_dir, "movie_snapshots")))
     abandon_refresh(table, records)

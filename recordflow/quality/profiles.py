@@ -61,6 +61,6 @@ def audit_image_hosts(records: DataFrame) -> DataFrame:
     return images.groupBy(url_scheme(image).alias("scheme"), url_host(image).alias("host")).agg(
         F.sum("rows").alias("row_count"),
         F.count("*").alias("distinct_images"),
-        F.sum(F.when(image_rule.broken(), F.col("rows")).otherwise(0)).alias("failing_rows"),
+        F.sum(F.when(image_rule.broken, F.col("rows")).otherwise(0)).alias("failing_rows"),
         F.count_if("is_shared").alias("shared_images"),
     )

@@ -23,7 +23,7 @@ def rule_report(
 ) -> DataFrame:
     """One row per rule and `by` group. `only_rows` break this rule and no other."""
     flags = {f"_broken_{number}": rule for number, rule in enumerate(rules)}
-    flagged = rows.select(*by, *(rule.broken().alias(flag) for flag, rule in flags.items()))
+    flagged = rows.select(*by, *(rule.broken.alias(flag) for flag, rule in flags.items()))
     breaks_one = sum(F.col(flag).cast("int") for flag in flags) == 1
     lines = [
         F.struct(

@@ -11,6 +11,8 @@ STREAM_RECORD = "title string, image string, year int, rating float, vote_count
 DOCUMENT_BODY = f"{RECORD}, decade int"
 STREAM_DOCUMENT_BODY = f"{STREAM_RECORD}, decade int"
 
+SNAPSHOT = f"snapshot_date date, {RECORD}"
+INDEX_DOCUMENT = "doc_id string, index_name string, indexed_at timestamp, body string"
 PAGE = (
     "page_id bigint, url string, run_at timestamp, attempt int, fetched_at timestamp, "
     "http_status int, html string"
@@ -27,8 +29,8 @@ METRIC_PUSH = (
 TABLES = {
     "chart_pages": PAGE,
     "movies": RECORD,
-    "movie_snapshots": f"snapshot_date date, {RECORD}",
+    "movie_snapshots": SNAPSHOT,
     "movie_messages": MESSAGE,
-    "index_docs": "doc_id string, index_name string, indexed_at timestamp, body string",
+    "index_docs": INDEX_DOCUMENT,
     "metric_pushes": METRIC_PUSH,
 }

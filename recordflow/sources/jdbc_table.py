@@ -1,11 +1,10 @@
 """A table in a relational database."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Mapping
+from contextlib import closing
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from recordflow.schemas import RECORD
 from recordflow.sources.folder_table import Audit
@@ -60,13 +59,13 @@ class JdbcTable:
             self._fill(staging, materialize(rows.to(empty.schema)))
             if audit:
                 audit(self._read(staging))
-            columns = ", ".join(self._quoted(*empty.columns))
-            self._execute(
+            columns = ", ".join(map(self._quoted, empty.columns))
+            self._in_one_transaction(
                 f"DELETE FROM {self.name}",
                 f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}",
             )
         finally:
-            self._execute(f"DROP TABLE {staging}")
+            self._in_one_transaction(f"DROP TABLE {staging}")
 
     def _read(self, table: str) -> DataFrame:
         split = {"predicates": self._predicates} if self._predicates else self._ranges(table)
@@ -74,45 +73,36 @@ class JdbcTable:
         return reader.jdbc(self.url, table, properties=self._properties, **split)
 
     def _ranges(self, table: str) -> dict[str, object]:
-        (column,) = self._quoted(self._split_by)
-        low, high = self._integers(f"SELECT MIN({column}), MAX({column}) FROM {table}")
+        column = self._quoted(self._split_by)
+        low, high = self._ask(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
         return {
             "column": self._split_by,
-            "lowerBound": low,
-            "upperBound": high,
+            "lowerBound": low or 0,
+            "upperBound": high or 0,
             "numPartitions": self._connections,
         }
 
     def _fill(self, staging: str, rows: DataFrame) -> None:
         """A task that is lost just after its own commit runs twice. The count gives that away."""
-        expected = [rows.count()]
-        writer = rows.coalesce(self._connections).write
+        expected = rows.count()
+        writer = rows.write.option("numPartitions", self._connections)
         for _ in range(_LOAD_ATTEMPTS):
             writer.jdbc(self.url, staging, "append", self._properties)
-            if self._integers(f"SELECT COUNT(*) FROM {staging}") == expected:
+            if self._ask(f"SELECT COUNT(*) AS loaded FROM {staging}")[0] == expected:
                 return
-            self._execute(f"DELETE FROM {staging}")
+            self._in_one_transaction(f"DELETE FROM {staging}")
         raise RuntimeError(f"{staging} held the wrong number of rows after {_LOAD_ATTEMPTS} loads")
 
-    def _quoted(self, *columns: str) -> list[str]:
-        with self._transaction() as connection:
-            mark = connection.getMetaData().getIdentifierQuoteString()
-        return [f"{mark}{column}{mark}" for column in columns]
-
-    def _integers(self, query: str) -> list[int]:
-        """The single row of a query, with 0 for null."""
-        with self._transaction() as connection, closing(connection.createStatement()) as statement:
-            row = statement.executeQuery(query)
-            row.next()
-            return [row.getLong(i + 1) for i in range(row.getMetaData().getColumnCount())]
-
-    def _execute(self, *commands: str) -> None:
-        with self._transaction() as connection, closing(connection.createStatement()) as statement:
-            for command in commands:
-                statement.executeUpdate(command)
-
-    @contextmanager
-    def _transaction(self) -> Iterator[JavaObject]:
+    def _quoted(self, column: str) -> str:
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.quoteIdentifier(column)
+
+    def _ask(self, query: str) -> Row:
+        """The single row of a query that the database computes."""
+        reader = self.spark.read.format("jdbc").options(**self._properties)
+        return reader.load(url=self.url, query=query).first()
+
+    def _in_one_transaction(self, *commands: str) -> None:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self._properties.items():
@@ -120,7 +110,9 @@ class JdbcTable:
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             connection.setAutoCommit(False)
             try:
-                yield connection
+                with closing(connection.createStatement()) as statement:
+                    for command in commands:
+                        statement.executeUpdate(command)
             except Exception:
                 connection.rollback()
                 raise

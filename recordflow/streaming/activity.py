@@ -5,13 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.times import (
-    HALF_HOUR,
-    micros,
-    micros_between,
-    period_number,
-    period_start,
-)
+from recordflow.functions.times import micros, micros_between, period_number
 from recordflow.operators.validation import judge_messages
 from recordflow.streaming.live_table import LiveTable
 
@@ -19,15 +13,12 @@ from recordflow.streaming.live_table import LiveTable
 class ValidityTrend(LiveTable):
     """Valid, invalid and late messages per period of sending time, with running totals."""
 
-    def __init__(self, messages: DataFrame, root: str, period: timedelta = HALF_HOUR):
-        sent_in = period_number("sent_at", period)
-        windows = judge_messages(messages).groupBy(
-            period_start(sent_in, period).alias("window_start")
-        )
-        counts = windows.agg(
+    def __init__(self, messages: DataFrame, root: str, period: str = "30 minutes"):
+        windows = judge_messages(messages).withColumn("period", F.window("sent_at", period))
+        counts = windows.groupBy(F.col("period.start").alias("window_start")).agg(
             F.count_if("is_valid").alias("valid"),
             F.count_if(~F.col("is_valid")).alias("invalid"),
-            F.count_if(period_number("received_at", period) > sent_in).alias("late"),
+            F.count_if(F.col("received_at") >= F.col("period.end")).alias("late"),
         )
         super().__init__(counts, ["window_start"], root)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.films.rankings import best_first
+from recordflow.films.rankings import best_first, ranks_at_least
 from recordflow.operators.groups import top_rows
 from recordflow.operators.validation import valid_messages
 from recordflow.schemas import FILM_KEY
@@ -42,8 +42,8 @@ class FilmState(LiveTable):
 class TopRatedChart(FilmState):
     """The best films by their latest rating.
 
-    The chart is drawn from the state of all films, not from the previous chart, because a film
-    that was pushed out must return when another's rating falls.
+    A micro-batch usually needs only the stored chart and the films that it changed. The state of
+    all films is read when films fall off the chart, so that those pushed out earlier can return.
     """
 
     def __init__(self, messages: DataFrame, root: str, size: int = 250):
@@ -56,6 +56,21 @@ class TopRatedChart(FilmState):
 
     def _update(self, changed: DataFrame, label: str) -> None:
         super()._update(changed, label)
-        message_id = F.col("last_message_id").alias("message_id")
-        films = self.table.read().select(*FILM_KEY, "rating", "vote_count", message_id)
-        self._chart.replace(top_rows(films, best_first(), self._size))
+        self._chart.replace(top_rows(self._contenders(changed), best_first(), self._size))
+
+    def _contenders(self, changed: DataFrame) -> DataFrame:
+        """Films among which the new chart is sure to be."""
+        chart = self._chart.read()
+        unchanged = chart.join(changed, list(FILM_KEY), "left_anti").drop("rank")
+        known = unchanged.unionByName(_chart_fields(changed))
+        last = chart.where(F.col("rank") == self._size).first()
+        if last is None:
+            return known
+        # No other film can be ahead of the old chart's last.
+        ahead = known.where(ranks_at_least(last))
+        return ahead if ahead.count() >= self._size else _chart_fields(self.table.read())
+
+
+def _chart_fields(state: DataFrame) -> DataFrame:
+    message_id = F.col("last_message_id").alias("message_id")
+    return state.select(*FILM_KEY, "rating", "vote_count", message_id)

@@ -9,12 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 # Takes a non-empty micro-batch and a label that is the same whenever that batch is replayed.
 Handler = Callable[[DataFrame, str], None]
 
-# The state of these streams grows with the number of films, so it is kept off the heap.
-_STATE_STORE_DEFAULTS = {
+# Used where the session says nothing else.
+_STREAM_DEFAULTS = {
+    # The state of these streams grows with the number of films, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A cached micro-batch lives for seconds and is mostly text, so compressing it doesn't pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -44,7 +47,7 @@ def start_micro_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
-    with _default_settings(stream.sparkSession, _STATE_STORE_DEFAULTS):
+    with _default_settings(stream.sparkSession, _STREAM_DEFAULTS):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.messages.quarantine import message_quarantine, quarantine_rows
-from recordflow.operators.codec import automatic_id, encode_documents
+from recordflow.operators.codec import encode_documents
 from recordflow.operators.rules import STREAM_RULES, Rule
 from recordflow.operators.validation import judge_messages, validity_counts
 from recordflow.schemas import MESSAGE_ORIGIN
@@ -32,7 +32,7 @@ from recordflow.sources.metrics import (
 )
 from recordflow.streaming.micro_batches import start_micro_batches
 
-_BATCH_COUNTS = "batch string, valid bigint, invalid bigint"
+_COUNTS = "batch string, valid bigint, invalid bigint"
 
 _log = logging.getLogger(__name__)
 
@@ -51,29 +51,34 @@ class StreamOutputs:
         return cls(
             index=IndexCatalog(spark, f"{root}/indexes")[STREAM_INDEX],
             quarantine=message_quarantine(spark, f"{root}/quarantine/messages"),
-            counts=KeyedTable(spark, f"{root}/stream_counts", _BATCH_COUNTS, ["batch"]),
+            counts=KeyedTable(spark, f"{root}/stream_counts", _COUNTS, ["batch"]),
             metrics=MetricFolder(spark, f"{root}/metrics"),
         )
 
     def deliver(self, judged: DataFrame, label: str) -> None:
         """Write one micro-batch. It is counted only once both of its parts are stored."""
         spark = judged.sparkSession
-        valid, invalid = validity_counts(judged).first()
-        documents = encode_documents(judged.where("is_valid"), automatic_id(label), MESSAGE_ORIGIN)
-        writes = []
-        if valid:
-            writes.append(lambda: self.index.append(documents, label))
-        if invalid:
-            writes.append(lambda: self.quarantine.append(quarantine_rows(judged), label))
-        run_together(spark, *writes)
-
-        self.counts.upsert(literal_rows(spark, _BATCH_COUNTS, [(label, valid, invalid)]))
-        self.metrics.push(STREAM_JOB, self.totals())
+        doc_id = F.concat_ws("-", F.lit(label), *MESSAGE_ORIGIN)
+        documents = encode_documents(judged.where("is_valid"), doc_id, MESSAGE_ORIGIN)
+        other_batches = self.counts.read().where(F.col("batch") != label)
+        (valid, invalid), totals, *_ = run_together(
+            spark,
+            validity_counts(judged).first,
+            lambda: _summed(other_batches),
+            lambda: self.index.append(documents, label),
+            lambda: self.quarantine.append(quarantine_rows(judged), label),
+        )
+        totals[VALID_ROWS] += valid
+        totals[INVALID_ROWS] += invalid
+        run_together(
+            spark,
+            lambda: self.counts.upsert(literal_rows(spark, _COUNTS, [(label, valid, invalid)])),
+            lambda: self.metrics.push(STREAM_JOB, totals),
+        )
         _log.info("Micro-batch %s: %d indexed, %d set aside", label, valid, invalid)
 
     def totals(self) -> dict[Metric, int]:
-        valid, invalid = self.counts.read().agg(F.sum("valid"), F.sum("invalid")).first()
-        return {VALID_ROWS: valid or 0, INVALID_ROWS: invalid or 0}
+        return _summed(self.counts.read())
 
 
 def judge_for_delivery(messages: DataFrame, rules: Sequence[Rule] = STREAM_RULES) -> DataFrame:
@@ -89,6 +94,12 @@ def start_stream_job(
     interval: str | None = None,
     rules: Sequence[Rule] = STREAM_RULES,
 ) -> StreamingQuery:
+    """Consume a stream of messages: every `interval`, or without one until it has caught up."""
     judged = judge_for_delivery(messages, rules)
     _log.info("Schema of the judged messages:\n%s", judged.schema.treeString())
     return start_micro_batches(judged, outputs.deliver, checkpoint, interval)
+
+
+def _summed(counts: DataFrame) -> dict[Metric, int]:
+    valid, invalid = counts.agg(F.sum("valid"), F.sum("invalid")).first()
+    return {VALID_ROWS: valid or 0, INVALID_ROWS: invalid or 0}
