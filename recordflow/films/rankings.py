@@ -18,7 +18,7 @@ def best_first() -> list[Column]:
 
 def ranks_at_least(film: Row) -> Column:
     """Whether a row comes no later than the given one in the order of `best_first`."""
-    place = F.struct(-F.col("rating"), -F.col("vote_count"), *FILM_KEY)
+    place = F.struct(-F.col("rating").cast("double"), -F.col("vote_count"), *FILM_KEY)
     return place <= F.struct(*map(F.lit, (-film.rating, -film.vote_count, film.title, film.year)))
 
 

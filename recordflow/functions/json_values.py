@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # The field in which Spark's JSON parser reports that a text didn't fully match its schema.
 MISMATCH = "_mismatch"
 
+_END = "_end_of_text"
 _QUOTED_INTEGER = r"\A-?[0-9]+\z"
 _QUOTED_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
@@ -27,16 +28,32 @@ def parse_object(text: Column, fields: str, **options: str) -> Column:
     )
 
 
-def parse_whole(text: Column, data_type: str, **options: str) -> Column:
-    """Parse into a struct of `data`, `complete` and `MISMATCH`.
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one complete JSON value.
 
-    `from_json` stops after the first value and salvages what it can from broken text. To learn
-    whether the text was exactly one JSON value, it is followed by a marker that the parser
-    reaches only in that case: `complete` is then true, and null otherwise.
+    `from_json` doesn't tell, as it stops after the first value. So the text is put in a list
+    before a marker, which the parser finds in second place only if the text was one value.
     """
-    marked = F.concat(F.lit('{"data":'), text, F.lit(',"complete":true}'))
-    fields = f"data {data_type}, complete boolean"
-    return parse_object(marked, fields, allowSingleQuotes="false", **options)
+    listed = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+    values = F.from_json(listed, "array<string>", {"allowSingleQuotes": "false"})
+    return F.get(values, 1).eqNullSafe(_END)
+
+
+def parse_exactly(text: Column, data_type: str) -> Column:
+    """The value of a text that `is_json` and has the type in every part; else null.
+
+    Takes a single parse, with the same trick as `is_json`.
+    """
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_END}":true}}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = parse_object(wrapped, f"values array<{data_type}>, {_END} boolean", **strict)
+
+    def only_value(result: Column) -> Column:
+        is_exact = result[MISMATCH].isNull() & result[_END] & (F.size(result["values"]) == 1)
+        return F.when(is_exact, result["values"][0])
+
+    # A lambda gives the parsed text a name, so that it isn't parsed again for each condition.
+    return F.transform(F.array(parsed), only_value)[0]
 
 
 def is_integer(variant: Column) -> Column:

@@ -10,11 +10,11 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from recordflow.functions.json_values import (
     MISMATCH,
     is_integer,
+    is_json,
     is_number,
     json_with_nulls,
     json_without_nulls,
     parse_object,
-    parse_whole,
 )
 from recordflow.operators.projection import with_columns_once
 from recordflow.schemas import DOCUMENT_BODY, DOCUMENT_FIELDS, RECORD_FIELDS, STREAM_RECORD
@@ -69,16 +69,16 @@ def decode_json(rows: DataFrame, column: str, schema: str) -> DataFrame:
 def _decoding_columns(column: str, schema: str) -> tuple[Column, Column, dict[str, Column]]:
     """The typed parse, the second parse, and the fields that are taken from the two."""
     text, fields = F.col(column).cast("string"), StructType.fromDDL(schema).fields
-    untyped = ", ".join(f"{field.name}: {_untyped(field)}" for field in fields)
-    typed, reread = F.col("_typed"), F.col("_reread.data")
-    matched, is_json = typed[MISMATCH].isNull(), F.col("_reread.complete")
+    untyped = ", ".join(f"{field.name} {_untyped(field)}" for field in fields)
+    typed, reread = F.col("_typed"), F.col("_reread")
+    matched = typed[MISMATCH].isNull()
     values = {
-        field.name: F.when(matched, typed[field.name]).when(
-            is_json, _if_well_typed(reread[field.name], field)
+        field.name: F.when(matched, typed[field.name]).otherwise(
+            _if_well_typed(reread[field.name], field)
         )
         for field in fields
     }
-    second_parse = F.when(~matched, parse_whole(text, f"struct<{untyped}>"))
+    second_parse = F.when(~matched & is_json(text), F.from_json(text, untyped))
     return parse_object(text, schema), second_parse, values
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.html import script_text
 from recordflow.functions.json_values import (
-    MISMATCH,
     convert_to_fraction,
     convert_to_int,
-    parse_whole,
+    is_json,
+    parse_exactly,
 )
 from recordflow.operators.groups import greatest_per_group
 from recordflow.operators.projection import with_columns_once
@@ -91,26 +91,20 @@ def page_records(pages: DataFrame, *page_columns: str) -> DataFrame:
 def _listing_steps() -> dict[str, Column]:
     """From `html` to the list of `_edges`. Each column builds on those before it.
 
-    One typed parse does for nearly all pages. Where it reports a mismatch, such as a quoted number
+    One typed parse does for nearly all pages. Where that meets another type, such as a quoted number
     or a list element that is no object, the page is parsed again, entry by entry.
     """
-
-    def list_of(element_type: str, **options: str) -> Column:
-        block_type = _nested_type({LIST_PATH: f"array<{element_type}>"})
-        return parse_whole(F.col("_block"), block_type, **options)
-
-    matched = F.col("_typed")[MISMATCH].isNull()
+    block, typed = F.col("_block"), F.col("_typed")
+    as_texts = F.from_json(block, _nested_type({LIST_PATH: "array<string>"}))
     untyped_edges = F.transform(
-        f"_reread.data.{LIST_PATH}", lambda text: F.from_json(text, _edge_type("variant"))
+        f"_reread.{LIST_PATH}", lambda text: F.from_json(text, _edge_type("variant"))
     )
     return {
         "_block": script_text(F.col("html"), DATA_BLOCK_ID),
-        "_typed": list_of(_edge_type("double"), allowNonNumericNumbers="false"),
-        "_reread": F.when(~matched, list_of("string")),
-        "_is_json": F.when(matched, F.col("_typed.complete")).otherwise(F.col("_reread.complete")),
-        "_edges": F.when(matched, F.col(f"_typed.data.{LIST_PATH}")).otherwise(
-            F.transform(untyped_edges, _convert_numbers)
-        ),
+        "_typed": parse_exactly(block, _nested_type({LIST_PATH: f"array<{_edge_type('double')}>"})),
+        "_is_json": typed.isNotNull() | is_json(block),
+        "_reread": F.when(typed.isNull() & F.col("_is_json"), as_texts),
+        "_edges": F.coalesce(f"_typed.{LIST_PATH}", F.transform(untyped_edges, _convert_numbers)),
     }
 
 
@@ -130,7 +124,7 @@ def _checking_steps() -> dict[str, Column]:
         "_reason": (
             F.when(F.col("html").isNull() | (F.col("html") == ""), "no_html")
             .when(F.col("_block").isNull(), "no_block")
-            .when(F.col("_is_json").isNull(), "bad_json")
+            .when(~F.col("_is_json"), "bad_json")
             .when(F.col("_entries").isNull(), "no_list")
             .when(F.col("_faulty_entries") > 0, "faulty_entries")
         ),

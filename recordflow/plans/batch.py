@@ -139,7 +139,9 @@ def run_charts(
     staged = stage(records, outputs.staging)
     verdicts = materialize(_verdicts(staged, rules, "url"))
     held_back = verdicts.where(~F.col("passed"))
-    index_records(staged.join(held_back, "url", "left_anti"), outputs.index, run_id, ["url"])
+    faulty_charts = held_back.select(F.col("url").alias("faulty_url"))
+    clean = staged.join(faulty_charts, F.expr("url <=> faulty_url"), "left_anti")
+    index_records(clean, outputs.index, run_id, ["url"])
     _report(outputs, success=held_back.isEmpty())
     outputs.verdicts.append(verdicts, run_id)
 

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from recordflow.session import BROADCAST_BYTES, ROWS_PER_TASK, local_session
+from tests.awkward_tables import AWKWARD
+from tests.building import write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -55,3 +57,15 @@ def as_on_a_cluster(set_conf: Callable[[str, object], None]) -> None:
     set_conf(ROWS_PER_TASK, 20)
     set_conf(BROADCAST_BYTES, 0)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture(scope="session")
+def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of small tables that are dense in edge cases."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **AWKWARD)
+
+
+@pytest.fixture(scope="session")
+def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))

@@ -4,10 +4,11 @@ import pytest
 
 from recordflow.catalog import all_queries
 from recordflow.sql_specs import has_sql_spec
-from tests.comparing import assert_matches_spec
+from tests.comparing import assert_matches_spec, spec_rows
 
 QUERIES = all_queries()
 SPECIFIED = sorted(filter(has_sql_spec, QUERIES))
+ON_FILM_TABLES = [name for name in SPECIFIED if name != "rules_on_any_table"]
 # The queries that change their plan once a key or a lookup table is large.
 ADAPTING = (
     "chart_rank_moves",
@@ -32,8 +33,24 @@ def test_on_sample_tables(spark, data_root, name):
     assert_matches_spec(QUERIES[name](spark, tables), name, tables)
 
 
+@pytest.mark.parametrize("name", ON_FILM_TABLES)
+def test_on_awkward_tables(spark, awkward, name):
+    assert spec_rows(name, awkward), "The tables give this query nothing to find"
+    assert_matches_spec(QUERIES[name](spark, awkward), name, awkward)
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", ADAPTING)
-def test_with_hot_keys_split(spark, data_root, name):
-    tables = str(data_root / "sf0.01")
-    assert_matches_spec(QUERIES[name](spark, tables), name, tables)
+def test_with_hot_keys_split(spark, awkward, name):
+    assert_matches_spec(QUERIES[name](spark, awkward), name, awkward)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"rules_on_any_table"}))
+def test_on_empty_tables(spark, empty, name):
+    result = QUERIES[name](spark, empty)
+    if has_sql_spec(name):
+        assert_matches_spec(result, name, empty)
+    elif name == "model_evaluation":
+        assert [(row.train_rows, row.result) for row in result.collect()] == [(0, None)] * 2
+    else:
+        assert result.collect() == []
