@@ -1,10 +1,13 @@
 """How a chart changes from one good fetch to the next. All functions take `good_pages`."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.json_values import json_with_nulls
 from recordflow.functions.records import names_a_film
+from recordflow.functions.times import HOUR, micros, micros_between
 from recordflow.operators.extraction import FETCH_ORDER, films_only, page_records
 from recordflow.operators.ordered import OrderedGroups, ordered_groups
 from recordflow.schemas import FILM_KEY, RECORD_FIELDS
@@ -87,5 +90,31 @@ def stays(pages: DataFrame) -> DataFrame:
     )
 
 
+def frozen_spans(pages: DataFrame, at_least: timedelta = HOUR) -> DataFrame:
+    """Spans in which a chart's good pages all held the same records, votes included.
+
+    Votes come in all the time, so this points to a stale cache, which no rule would notice. Empty
+    pages end a span and form none. Only a digest of each page is shuffled.
+    """
+    digest = F.when(F.array_size("entries") > 0, F.unhex(F.sha2(F.to_json("entries"), 256)))
+    digests = materialize(pages.select("url", *FETCH_ORDER, digest.alias("digest")))
+    spans = (
+        ordered_groups(digests, ["url"], FETCH_ORDER)
+        .previous(before="digest")
+        .running_sum(changes=(~F.col("digest").eqNullSafe(F.col("before"))).cast("int"))
+        .rows()
+        .where(F.col("digest").isNotNull())
+        .groupBy("url", "changes")
+        .agg(
+            F.min_by("page_id", F.struct(*FETCH_ORDER)).alias("first_page_id"),
+            F.min("fetched_at").alias("frozen_from"),
+            F.max("fetched_at").alias("frozen_to"),
+            F.count("*").alias("pages"),
+        )
+    )
+    is_long = micros_between("frozen_from", "frozen_to") >= micros(at_least)
+    return spans.where(is_long).drop("changes")
+
+
 def _in_fetch_order(pages: DataFrame) -> OrderedGroups:
     return ordered_groups(materialize(pages), ["url"], FETCH_ORDER, _ENTRIES_PER_PAGE)

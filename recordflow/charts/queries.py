@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from recordflow.charts.consensus import consensus_scores
 from recordflow.charts.failures import faults_by_day, run_health, salvage_entries
-from recordflow.charts.movement import CHANGE_KEY, changed_record_messages, rank_moves, stays
+from recordflow.charts.movement import (
+    CHANGE_KEY,
+    changed_record_messages,
+    frozen_spans,
+    rank_moves,
+    stays,
+)
 from recordflow.operators.codec import decode_messages
 from recordflow.operators.extraction import good_pages, latest_good_pages, parse_pages
 from recordflow.plans.ingest import failed_pages, page_quarantine_table
@@ -60,6 +66,11 @@ def chart_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays(good_pages(_parsed_pages(spark, data_dir)))
 
 
+def frozen_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of an hour or more in which a chart was fetched without any change."""
+    return frozen_spans(good_pages(_parsed_pages(spark, data_dir)))
+
+
 def chart_consensus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One score per film that merges all current charts."""
     return consensus_scores(latest_good_pages(_parsed_pages(spark, data_dir)))

@@ -9,15 +9,17 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.catalog import all_queries
 from recordflow.indexes.upkeep import (
+    RETENTION,
     compact_indexes,
-    document_quarantine,
+    expire_documents,
     index_sizes,
+    removed_documents,
     revalidate_indexes,
 )
 from recordflow.messages.quarantine import replay_repairable, sample_for_operator
@@ -29,6 +31,8 @@ from recordflow.schemas import MESSAGE, PAGE, SNAPSHOT
 from recordflow.session import session_builder
 from recordflow.sources import locations
 from recordflow.sources.document_index import BATCH_INDEX, STREAM_INDEX, IndexCatalog
+from recordflow.sources.folder_table import superseded_paths
+from recordflow.sources.folders import Folder
 from recordflow.sources.tables import stream_files
 from recordflow.sources.topics import DEFAULT_TOPIC
 from recordflow.streaming.chart_refresh import ChartOutputs, start_chart_refresh
@@ -56,6 +60,7 @@ _OPTIONS = {
     "--last-year": {"type": int, "default": LAST_YEAR, "help": "the latest possible release year"},
     "--dates": {"nargs": "+", "type": date.fromisoformat, "help": "default: all unfinished"},
     "--retry-held-back": {"action": "store_true", "help": "judge held-back dates again"},
+    "--keep-days": {"type": float, "default": RETENTION.days, "help": "default: %(default)s"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see `queries`"},
     "--tables": {"required": True, "help": "the folder of input tables"},
     "--output": {"help": "a new folder for the whole result; without it, show the first rows"},
@@ -149,11 +154,25 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def revalidate(spark: SparkSession, args: Namespace) -> None:
     """Check the indexes under the root against today's rules, and correct their decades."""
-    quarantine = document_quarantine(spark, f"{args.root}/quarantine/documents")
+    quarantine = removed_documents(spark, f"{args.root}/quarantine/documents")
     findings = revalidate_indexes(IndexCatalog(spark, args.indexes), quarantine, args.last_year)
     _show(findings.groupBy("index_name", "action").count())
 
 
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Move old documents from the indexes under the root to an archive."""
+    catalog = IndexCatalog(spark, args.indexes)
+    archive = removed_documents(spark, f"{args.root}/archive")
+    expire_documents(catalog, archive, timedelta(days=args.keep_days))
+    _show(index_sizes(catalog))
+
+
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the paths under the root that no table needs any more. Nothing is removed."""
+    for path in superseded_paths(Folder(spark, args.root)):
+        print(path)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
     result = all_queries()[args.name](spark, args.tables)
@@ -174,6 +193,8 @@ _COMMANDS: dict[Command, str] = {
     replay: "--root --last-year",
     compact: "--root",
     revalidate: "--root --last-year",
+    expire: "--root --keep-days",
+    superseded: "--root",
     query: "name --tables --output",
 }
 

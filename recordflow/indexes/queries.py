@@ -8,8 +8,9 @@ from recordflow.indexes.reconcile import reconcile
 from recordflow.indexes.search import search_plots
 from recordflow.indexes.upkeep import (
     compact_indexes,
-    document_quarantine,
+    expire_documents,
     index_sizes,
+    removed_documents,
     revalidate_indexes,
 )
 from recordflow.operators.validation import valid_messages
@@ -33,10 +34,17 @@ def index_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_revalidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that were dropped or given a new decade when checked against today's rules."""
-    quarantine = document_quarantine(spark, new_workspace(spark))
+    quarantine = removed_documents(spark, new_workspace(spark))
     return revalidate_indexes(_stored_indexes(spark, data_dir), quarantine)
 
 
+def index_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive, after old documents that are no film's latest have been moved to it."""
+    archive = removed_documents(spark, new_workspace(spark))
+    expire_documents(_stored_indexes(spark, data_dir), archive)
+    return archive.read()
+
+
 def index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream index with one document per film, after the topic was merged into it."""
     documents = read_for_parsing(spark, data_dir, "index_docs")

@@ -1,12 +1,15 @@
-"""Counting, compacting and rechecking stored indexes. A stream may keep appending meanwhile."""
+"""Counting, compacting, expiring and rechecking indexes. A stream may keep appending meanwhile."""
 
 import logging
 from collections.abc import Callable, Iterable
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.times import micros, micros_between
+from recordflow.indexes.film_index import latest_documents
 from recordflow.operators.cleaning import fill_missing, with_decade
 from recordflow.operators.codec import decode_documents
 from recordflow.operators.rules import LAST_YEAR, batch_rules, breaks_any, stream_rules
@@ -17,6 +20,8 @@ from recordflow.sources.folder_table import FolderTable
 from recordflow.sources.literals import literal_rows
 from recordflow.sources.scratch import materialize
 
+RETENTION = timedelta(days=14)
+
 _SIZE = "index_name string, readable boolean, documents bigint, last_indexed_at timestamp"
 _SURVIVOR = f"{INDEX_DOCUMENT}, copies bigint, last_indexed_at timestamp"
 _FINDING = "doc_id string, index_name string, action string, old_decade int, new_decade int"
@@ -24,7 +29,8 @@ _FINDING = "doc_id string, index_name string, action string, old_decade int, new
 _log = logging.getLogger(__name__)
 
 
-def document_quarantine(spark: SparkSession, path: str) -> FolderTable:
+def removed_documents(spark: SparkSession, path: str) -> FolderTable:
+    """A quarantine or an archive, for documents that leave their index."""
     return FolderTable(spark, path, INDEX_DOCUMENT)
 
 
@@ -46,6 +52,18 @@ def revalidate_indexes(
     return _for_each(catalog, catalog.names(), job, _FINDING)
 
 
+def expire_documents(
+    catalog: IndexCatalog, archive: FolderTable, keep: timedelta = RETENTION
+) -> DataFrame:
+    """Move documents to the archive that are older, by more than `keep`, than their index's newest.
+
+    Each film's latest document stays, however old, so that no film drops out of search. Returns
+    the documents that were moved.
+    """
+    job = partial(_expire, archive=archive, keep=keep)
+    return _for_each(catalog, catalog.names(), job, INDEX_DOCUMENT)
+
+
 def _for_each(
     catalog: IndexCatalog,
     names: Iterable[str],
@@ -94,6 +112,23 @@ def _compact(index: FolderIndex, name: str) -> DataFrame:
     return survivors
 
 
+def _expire(index: FolderIndex, name: str, archive: FolderTable, keep: timedelta) -> DataFrame:
+    state = index.commits()
+    documents = index.read(state)
+    latest = latest_documents(documents, "title string, year int")
+    age = micros_between("indexed_at", documents.agg(F.max("indexed_at")).scalar())
+    marked = materialize(
+        documents.join(latest.select("doc_id", F.lit(True).alias("is_latest")), "doc_id", "left")
+        .withColumn("expires", (age > micros(keep)) & F.col("is_latest").isNull())
+        .drop("is_latest")
+    )
+    expired = marked.where("expires").drop("expires")
+    if not expired.isEmpty():
+        archive.append(expired.withColumn("index_name", F.lit(name)), label=state[-1].folder)
+        index.replace(marked.where(~F.col("expires")).drop("expires"), based_on=state)
+    return expired
+
+
 def _revalidate(
     index: FolderIndex, name: str, quarantine: FolderTable, last_year: int
 ) -> DataFrame:

@@ -3,30 +3,46 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.functions.records import names_a_film
 from recordflow.functions.times import utc_day
-from recordflow.operators.groups import lead_rows
 from recordflow.operators.skew import lookup
 from recordflow.schemas import FILM_KEY
+from recordflow.sources.scratch import materialize
+
+_FILM_AND_DAY = (*FILM_KEY, "day")
 
 
 def with_last_snapshot(valid: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Join each valid message to its film's latest snapshot up to the day it was sent.
 
-    A film has at most one lead row per date. Each holds until the film's next, so a message
-    matches at most one of them and nothing has to be ranked afterwards.
+    The answer is worked out once per film and day, so the messages only need an equality join.
     """
-    figures = snapshots.select("snapshot_date", *FILM_KEY, "vote_count", "rating")
-    by_date = Window.partitionBy(*FILM_KEY).orderBy("snapshot_date")
-    known = lead_rows(figures, "snapshot_date").select(
-        *FILM_KEY,
-        "snapshot_date",
-        F.lead("snapshot_date").over(by_date).alias("until"),
-        F.col("rating").alias("snapshot_rating"),
-        F.col("vote_count").alias("snapshot_votes"),
-    )
-    sent = valid.select("message_id", *FILM_KEY, "vote_count", utc_day("sent_at").alias("day"))
-    day, until = F.col("day"), F.col("until")
-    holds = (F.col("snapshot_date") <= day) & (until.isNull() | (day < until))
+    day = utc_day("sent_at").alias("day")
+    sent = materialize(valid.select("message_id", *FILM_KEY, "vote_count", day))
+    matched = lookup(sent, _last_known(sent, snapshots), _FILM_AND_DAY, spread_by=["message_id"])
     vote_gain = F.col("vote_count").cast("bigint") - F.col("snapshot_votes")
-    matched = lookup(sent, known, FILM_KEY, spread_by=["message_id"], where=holds)
-    return matched.withColumn("vote_gain", vote_gain).drop("day", "until")
+    return matched.withColumn("vote_gain", vote_gain).drop("day")
+
+
+def _last_known(sent: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The figures of a film's last lead row, for each day on which it has messages."""
+    figures = F.struct("snapshot_date", "vote_count", "rating").alias("figures")
+    seen = snapshots.where(names_a_film()).withColumn("day", F.col("snapshot_date"))
+    days = (
+        seen.select(*_FILM_AND_DAY, figures)
+        .unionByName(sent.select(*_FILM_AND_DAY), allowMissingColumns=True)
+        .groupBy(*_FILM_AND_DAY)
+        .agg(F.max("figures").alias("lead"), F.bool_or(F.isnull("figures")).alias("has_messages"))
+    )
+    # The window sees one row per day.
+    known = F.max("lead").over(Window.partitionBy(*FILM_KEY).orderBy("day"))
+    return (
+        days.withColumn("known", known)
+        .where(F.col("has_messages") & F.col("known").isNotNull())
+        .select(
+            *_FILM_AND_DAY,
+            "known.snapshot_date",
+            F.col("known.rating").alias("snapshot_rating"),
+            F.col("known.vote_count").alias("snapshot_votes"),
+        )
+    )

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.times import micros, micros_between
 from recordflow.operators.codec import decode_messages
+from recordflow.operators.rules import STREAM_RULES
 from recordflow.operators.validation import judge_records
+from recordflow.quality.rule_reports import rule_report
 from recordflow.schemas import RECORD_FIELDS
+from recordflow.sources.scratch import materialize
 
 _JSON_STRING = r'"((?:(?>[^"\\]+)|\\.)*+)"'
 
@@ -84,3 +87,34 @@ def scorecard(messages: DataFrame, late_after: timedelta = timedelta(minutes=10)
         .agg(*(F.sum(name).alias(name) for name in counts))
         .withColumn("invalid_share", F.col("invalid") / F.col("messages"))
     )
+
+
+def failures_against_others(judged: DataFrame) -> DataFrame:
+    """Per producer and field at fault, its share of failing messages beside all others' share.
+
+    `z_score` is the two-proportion test statistic. Above about 4, the fault lies with the
+    producer; near 0, it lies in the source that all producers read.
+    """
+    counts = materialize(rule_report(judged, STREAM_RULES, by=["producer"]))
+    # One row per rule.
+    totals = counts.groupBy("rule").agg(
+        F.sum("total_rows").alias("all_rows"), F.sum("failing_rows").alias("all_failing")
+    )
+    own_rows, own_failing = F.col("total_rows"), F.col("failing_rows")
+    other_rows, pooled = F.col("all_rows") - own_rows, F.col("all_failing") / F.col("all_rows")
+    own_share = own_failing / own_rows
+    others_share = F.try_divide(F.col("all_failing") - own_failing, other_rows)
+    variance = pooled * (1 - pooled) * (1 / own_rows + F.try_divide(F.lit(1), other_rows))
+    return (
+        counts.where(own_failing > 0)
+        .join(F.broadcast(totals), "rule")
+        .select(
+            "producer",
+            F.col("rule").alias("field"),
+            own_rows.alias("messages"),
+            own_failing.alias("failing"),
+            own_share.alias("failing_share"),
+            others_share.alias("others_share"),
+            F.try_divide(own_share - others_share, F.sqrt(variance)).alias("z_score"),
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.messages.as_of import with_last_snapshot
-from recordflow.messages.producers import observed_schema, scorecard
+from recordflow.messages.producers import failures_against_others, observed_schema, scorecard
 from recordflow.messages.quarantine import (
     message_quarantine,
     quarantine_rows,
@@ -12,6 +12,7 @@ from recordflow.messages.quarantine import (
 )
 from recordflow.messages.sequences import offset_gaps, sort_by_rating, vote_regressions
 from recordflow.messages.sketches import distinct_films_by_day, flooding_titles, quantiles_by_decade
+from recordflow.messages.traffic import hourly_traffic
 from recordflow.operators.codec import decode_documents, decode_messages
 from recordflow.operators.validation import judge_messages, valid_messages
 from recordflow.schemas import DOCUMENT_FIELDS, RECORD_FIELDS, STREAM_DOCUMENT_BODY
@@ -58,6 +59,16 @@ def producer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard(_messages(spark, data_dir))
 
 
+def rejection_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which producers fail on which field more often than the others do."""
+    return failures_against_others(judge_messages(_messages(spark, data_dir)))
+
+
+def topic_traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, bytes and delivery delay per hour and log partition."""
+    return hourly_traffic(read_table(spark, data_dir, "movie_messages"))
+
+
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of topic offsets that were never captured."""
     return offset_gaps(read_table(spark, data_dir, "movie_messages"))

@@ -10,7 +10,7 @@ from recordflow.monitoring.gateway import (
     exposition_lines,
     write_exposition,
 )
-from recordflow.monitoring.runs import batch_calendar, record_count_drops
+from recordflow.monitoring.runs import batch_calendar, record_count_drops, silent_spans
 from recordflow.schemas import METRIC_PUSH
 from recordflow.sources.folder_table import FolderTable
 from recordflow.sources.scratch import materialize, new_workspace
@@ -58,5 +58,10 @@ def scrape_count_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_count_drops(_pushes(spark, data_dir))
 
 
+def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans in which a deployment's ingest missed at least one run."""
+    return silent_spans(_pushes(spark, data_dir))
+
+
 def _pushes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_pushes")

@@ -1,9 +1,11 @@
-"""Runs that went wrong without saying so: silent batch days and ingests that found too little."""
+"""Runs that went wrong without saying so: jobs that fell silent or found too little."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.times import utc_day
+from recordflow.functions.times import HOUR, micros, micros_between, utc_day
 from recordflow.monitoring.samples import count_series
 from recordflow.sources.metrics import BATCH_JOB, BATCH_SUCCESS, INGEST_JOB, SCRAPED_RECORDS
 
@@ -44,3 +46,22 @@ def record_count_drops(pushes: DataFrame, runs: int = 5, below: float = 0.5) ->
         .select("push_id", "instance", "pushed_at", "value", median.alias("baseline"))
         .where(F.col("value") < below * F.col("baseline"))
     )
+
+
+def silent_spans(pushes: DataFrame, longer_than: timedelta = timedelta(minutes=45)) -> DataFrame:
+    """Spans in which a deployment's half-hourly ingest reported no count.
+
+    The gateway goes on showing the last count, so dashboards look healthy meanwhile. A span that
+    hasn't ended has no `resumed_at`, and is measured up to the latest push of any job.
+    """
+    series = count_series(pushes, INGEST_JOB, SCRAPED_RECORDS)
+    resumed_at = F.col("pushed_at").alias("resumed_at")
+    ended = series.previous(last_push_at="pushed_at").rows()
+    still_open = series.rows().groupBy("instance").agg(F.max("pushed_at").alias("last_push_at"))
+    spans = ended.select("instance", "last_push_at", resumed_at).unionByName(
+        still_open, allowMissingColumns=True
+    )
+    until = F.coalesce("resumed_at", pushes.agg(F.max("pushed_at")).scalar())
+    silent_hours = micros_between("last_push_at", until) / micros(HOUR)
+    measured = spans.withColumn("silent_hours", silent_hours)
+    return measured.where(F.col("silent_hours") > longer_than / HOUR)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.skew import fits_broadcast, plan_lookup
-from recordflow.sources.scratch import save_scratch_table
+from recordflow.sources.scratch import materialize, save_scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges = save_scratch_table(_choose_merges(edges, seed=len(steps)))
         small = small or fits_broadcast(merges)
         steps.append((merges, small))
-        contracted = _rename_and_flip(_rename_and_flip(edges, merges, small), merges, small)
+        halfway = _rename_and_flip(edges, merges, small)
+        contracted = _rename_and_flip(halfway if small else materialize(halfway), merges, small)
         edges = save_scratch_table(contracted.where(F.col("node") != F.col("other")).distinct())
     return _follow_merges(steps) if steps else edges.toDF("node", "component")
 

@@ -45,52 +45,44 @@ def _size(value: Column, data_type: DataType) -> Column:
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    where: Column | None = None,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
     """Left-join a table that has few rows per key to rows in which one key may dominate.
 
     Null keys match each other. See `plan_lookup` for how the join is carried out.
     """
     table = materialize(table)
-    return plan_lookup(rows, keys, spread_by, fits_broadcast(table), where)(table)
+    return plan_lookup(rows, keys, spread_by, fits_broadcast(table))(table)
 
 
 def plan_lookup(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    small_table: bool,
-    where: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], small_table: bool
 ) -> Callable[[DataFrame], DataFrame]:
     """Prepare `rows` once for left joins with any number of tables of about the same size.
 
     A table that `fits_broadcast` is broadcast. Otherwise the rows of each hot key are salted by
     a hash of `spread_by`, which is the same again if a task is rerun, and only the table rows of
-    hot keys are copied, once per salt.
+    hot keys are copied, once per salt. Finding the hot keys reads the rows, so pass a table scan
+    or a materialized result.
     """
     key = F.struct(*keys)
-    matches = [key == F.col(_KEY)] if where is None else [key == F.col(_KEY), where]
+    same_key = key == F.col(_KEY)
 
     def keyed(table: DataFrame) -> DataFrame:
         return table.withColumn(_KEY, key).drop(*keys)
 
     if small_table:
-        return lambda table: rows.join(F.broadcast(keyed(table)), matches, "left").drop(_KEY)
+        return lambda table: rows.join(F.broadcast(keyed(table)), same_key, "left").drop(_KEY)
 
-    stored = materialize(rows)
-    hot_keys = _hot_keys(stored, keys)
+    hot_keys = _hot_keys(rows, keys)
     salt = F.pmod(F.xxhash64(*spread_by), F.col(_SHARES))
-    salted = _with_shares(stored, keys, hot_keys).withColumn(_SALT, salt).drop(_SHARES)
+    salted = _with_shares(rows, keys, hot_keys).withColumn(_SALT, salt).drop(_SHARES)
 
     def join(table: DataFrame) -> DataFrame:
         every_salt = F.explode(F.sequence(F.lit(0), F.col(_SHARES) - 1))
         copies = _with_shares(table, keys, hot_keys).withColumn("_copy", every_salt)
         copies = keyed(copies.drop(_SHARES)).hint("merge")
-        joined = salted.join(copies, [*matches, F.col(_SALT) == F.col("_copy")], "left")
+        joined = salted.join(copies, same_key & (F.col(_SALT) == F.col("_copy")), "left")
         return joined.drop(_KEY, _SALT, "_copy")
 
     return join

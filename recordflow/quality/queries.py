@@ -6,9 +6,10 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordflow.operators.rules import rule_from_settings
+from recordflow.operators.rules import BATCH_RULES, keeps_all, rule_from_settings
 from recordflow.quality.drift import daily_rating_drift
 from recordflow.quality.profiles import audit_image_hosts, profile_columns
+from recordflow.quality.repair import mend_records
 from recordflow.quality.rule_reports import (
     check_tables,
     compare_rule_sets,
@@ -16,6 +17,7 @@ from recordflow.quality.rule_reports import (
     rule_report,
     split_by_rules,
 )
+from recordflow.quality.suggestions import suggest_rules, try_rules
 from recordflow.session import run_together
 from recordflow.sources.folder_table import store
 from recordflow.sources.scratch import new_workspace
@@ -37,6 +39,18 @@ def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
+def repair_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record table with broken fields replaced by their last sound value in the snapshots."""
+    snapshots = read_table(spark, data_dir, "movie_snapshots")
+    return mend_records(read_table(spark, data_dir, "movies"), snapshots)
+
+
+def suggested_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules learned from the snapshots' sound rows, with the current rows that would break them."""
+    trusted = read_table(spark, data_dir, "movie_snapshots").where(keeps_all(BATCH_RULES))
+    return try_rules(read_table(spark, data_dir, "movies"), suggest_rules(trusted))
+
+
 def rule_set_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the batch gate and the stream filter judge the same records differently."""
     return compare_rule_sets(read_table(spark, data_dir, "movies"))

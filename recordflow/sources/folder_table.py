@@ -9,7 +9,8 @@ job at a time, beside which one upkeep job may run (see `based_on` in `replace`)
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import quote
+from itertools import dropwhile, islice
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,15 +23,27 @@ Audit = Callable[[DataFrame], object]
 
 # A base replaces everything before it; a delta adds to it. Under one number, a base sorts first.
 _BASE, _DELTA = "base", "delta"
+_ANY_MARKER = "[0-9]*,*"
 
 _FORMAT_OPTIONS = {"json": {"ignoreNullFields": "false", "mode": "FAILFAST"}}
 
 
 @dataclass(frozen=True)
 class Commit:
+    """What the name of a marker file says. Markers sort in the order in which they apply."""
+
     number: int
     kind: str
     folder: str
+    label: str = ""
+
+    @classmethod
+    def from_marker(cls, marker: str) -> "Commit":
+        number, kind, folder, label = marker.split(",")
+        return cls(int(number), kind, folder, unquote(label))
+
+    def marker(self) -> str:
+        return f"{self.number:012d},{self.kind},{self.folder},{quote(self.label, safe='')}"
 
 
 class FolderTable:
@@ -75,12 +88,6 @@ class FolderTable:
         commits = self.commits() if commits is None else commits
         return [f"{self._data.path}/{commit.folder}" for commit in commits]
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that were replaced and are still stored, for a retention job to remove."""
-        history = list(self._newest_first())
-        stored = set(self._data.names()) - {commit.folder for commit in self.commits()}
-        return self.folders([commit for commit in history if commit.folder in stored])
-
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The current rows, or those of the given commits. An absent table reads as empty."""
         return self._load(self.folders(commits))
@@ -135,14 +142,26 @@ class FolderTable:
         return folder
 
     def _commit(self, number: int, kind: str, folder: OwnFolder, label: str = "") -> None:
-        marker = f"{number:012d},{kind},{folder.name},{quote(label, safe='')}"
-        self._markers.create_empty_file(marker)
+        self._markers.create_empty_file(Commit(number, kind, folder.name, label).marker())
         self._written[folder.name] = folder
 
     def _newest_first(self) -> Iterator[Commit]:
-        for marker in self._markers.names("[0-9]*"):
-            number, kind, folder, _ = marker.split(",")
-            yield Commit(int(number), kind, folder)
+        return map(Commit.from_marker, self._markers.names(_ANY_MARKER))
+
+
+def superseded_paths(root: Folder) -> Iterator[str]:
+    """The data folders and markers of replaced states, in all tables at or below `root`.
+
+    No job removes what an earlier run wrote. This is the list for whoever does the cleaning.
+    """
+    commits = map(Commit.from_marker, (root / "commits").names(_ANY_MARKER))
+    for commit in islice(dropwhile(lambda commit: commit.kind != _BASE, commits), 1, None):
+        if (root / "data" / commit.folder).exists():
+            yield f"{root.path}/data/{commit.folder}"
+        yield f"{root.path}/commits/{commit.marker()}"
+    if not (root / "commits").exists():
+        for folder in root.subfolders():
+            yield from superseded_paths(folder)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

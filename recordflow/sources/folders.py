@@ -32,6 +32,10 @@ class Folder:
         matches = self._files.globStatus((self / pattern)._path) or []
         return (match.getPath().getName() for match in reversed(matches))
 
+    def subfolders(self) -> list["Folder"]:
+        entries = self._files.listStatus(self._path)
+        return [self / entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -16,6 +16,9 @@ from recordflow.sources.tables import stream_files
 
 DEFAULT_TOPIC = "movies_stream"
 
+# A backlog is worked off in micro-batches of this many messages per core.
+_BATCH_PER_CORE = 1_000_000
+
 
 class Topic(Protocol):
     def publish(self, messages: DataFrame, label: str = "") -> None:
@@ -81,7 +84,10 @@ class KafkaTopic:
         self._spark = spark
         self._name = name
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
-        self._subscription = {"subscribe": name, "startingOffsets": "earliest", **self._options}
+        # With more tasks than log partitions, Spark splits the offsets of a busy partition.
+        self._cores = spark.sparkContext.defaultParallelism
+        start = {"subscribe": name, "startingOffsets": "earliest", "minPartitions": self._cores}
+        self._subscription = start | self._options
 
     def publish(self, messages: DataFrame, label: str = "") -> None:
         options = {"topic": self._name, "kafka.acks": "all", **self._options}
@@ -91,7 +97,8 @@ class KafkaTopic:
         return _as_messages(self._spark.read.load(format="kafka", **self._subscription))
 
     def stream(self) -> DataFrame:
-        return _as_messages(self._spark.readStream.load(format="kafka", **self._subscription))
+        reader = self._spark.readStream.option("maxOffsetsPerTrigger", self._cores * _BATCH_PER_CORE)
+        return _as_messages(reader.load(format="kafka", **self._subscription))
 
 
 def _as_messages(log: DataFrame) -> DataFrame:

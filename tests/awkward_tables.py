@@ -46,7 +46,9 @@ ODD = {
     "plot": [None, "", "short", "short\r\n", "\U0001f30a" * 9 + "\u2028", "long " * 3000],
 }
 # Few distinct minutes, so that ties and exact boundaries occur: half hours, days and gaps of ten.
-MINUTES = [-1, 0, 10, 20, 29.99, 30, 40.001, 60, 90, 1439.99, 1440, 1470, 4320, 12960]
+MINUTES = [-1, 0, 10, 20, 29.99, 30, 40.001, 60, 90, 1439.99, 1440, 1470, 4320, 12960, 20160, 20200]
+# The sizes of consecutive pages of a chart that keeps listing the same record.
+REPEATS = "11100011211111"
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -59,7 +61,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for _ in range(40)
         ],
         "movie_messages": [_message(draw, number) for number in draw.sample(range(-99, 999), 500)],
-        "chart_pages": [_page(draw, number) for number in draw.sample(range(999), 120)],
+        "chart_pages": [_page(draw, number) for number in draw.sample(range(999), 120)]
+        + [page(1000 + n, [entry()] * int(size), url="cached") for n, size in enumerate(REPEATS)],
         "pages": [{"page_id": 1, "url": None, "html": "<p>Home</p>"}, {"page_id": 2}],
         "index_docs": [_document(draw, number) for number in range(300)],
         "metric_pushes": [row for number in range(300) for row in _push(draw, number)],

@@ -1,5 +1,6 @@
 """Rules, filling, the decade and the gate, on hand-picked boundary values."""
 
+import json
 import math
 
 import pytest
@@ -15,6 +16,7 @@ from recordflow.operators.rules import (
 from recordflow.operators.validation import judge_records
 from recordflow.quality.queries import rules_on_any_table
 from recordflow.quality.rule_reports import split_by_rules
+from recordflow.quality.suggestions import suggest_rules, try_rules
 from recordflow.schemas import RECORD, RECORD_FIELDS
 from tests.building import INT_MIN, frame, record, write_tables
 from tests.comparing import assert_same_rows
@@ -124,6 +126,26 @@ def test_rules_come_from_settings(spark, tmp_path):
     )
 
 
+def test_suggested_rules_fit_the_trusted_rows_and_catch_departures(spark):
+    other = record("Up", image="https://posters.example/up.jpg", year=2009, rating=None, plot=None)
+    trusted = frame(spark, RECORD, [record(plot=""), other])
+    suggestions = suggest_rules(trusted)
+    assert suggestions == [
+        {"column": "title", "kind": "non_empty"},
+        {"column": "title", "kind": "not_short", "length": 2},
+        {"column": "image", "kind": "non_empty"},
+        {"column": "image", "kind": "not_short", "length": 30},
+        {"column": "image", "kind": "starts_with", "prefix": "https://posters.example/"},
+        {"column": "year", "kind": "in_range", "low": 1994, "high": 2009},
+        {"column": "vote_count", "kind": "in_range", "low": 100, "high": 100},
+    ]
+    departure = record(image="https://elsewhere.example/harbour.jpg", year=2010)
+    trial = try_rules(trusted.union(frame(spark, RECORD, [departure])), suggestions)
+    assert [json.loads(row.settings) for row in trial.collect()] == suggestions
+    refusing = trial.where("failing_rows > 0").drop("settings")
+    assert_same_rows(refusing, [("image", "starts_with", 1, 3), ("year", "in_range", 1, 3)])
+
+
 def test_unknown_kind_of_rule_is_refused():
     with pytest.raises(ValueError, match="choose from non_empty"):
         rule_from_settings({"kind": "unique", "column": "title"})

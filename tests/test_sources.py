@@ -1,5 +1,6 @@
 """Tables, topics, indexes and metric sinks: what a reader sees after retries and failures."""
 
+from collections import Counter
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -15,7 +16,8 @@ from recordflow.sources.document_index import (
     IndexCatalog,
     count_or_zero,
 )
-from recordflow.sources.folder_table import FolderTable
+from recordflow.sources.folder_table import FolderTable, superseded_paths
+from recordflow.sources.folders import Folder
 from recordflow.sources.keyed_table import KeyedTable
 from recordflow.sources.literals import literal_rows
 from recordflow.sources.scratch import materialize, new_workspace
@@ -76,14 +78,16 @@ def test_rewrite_keeps_what_was_appended_meanwhile(spark, table):
     assert ids(table) == [3, 10, 11]
 
 
-def test_only_folders_of_the_same_run_are_removed(spark, table):
+def test_only_folders_of_the_same_run_are_removed(spark, table, tmp_path):
     table.replace(spark.range(1))
     (earlier_run,) = table.folders()
     restarted = FolderTable(spark, table.path, table.schema)
     for size in range(4):
         restarted.replace(spark.range(size))
     assert Path(earlier_run).exists()
-    assert len(restarted.superseded_folders()) == 2
+    unneeded = list(superseded_paths(Folder(spark, str(tmp_path))))
+    assert earlier_run in unneeded and all(Path(path).exists() for path in unneeded)
+    assert Counter(Path(path).parent.name for path in unneeded) == {"data": 2, "commits": 4}
 
 
 def test_upserts_survive_compaction_and_null_keys(spark, tmp_path):

@@ -16,10 +16,13 @@ ADAPTING = (
     "counter_lifetime_totals",
     "counter_throughput_hourly",
     "film_identity_clusters",
+    "frozen_charts",
+    "ingest_outages",
     "log_offset_gaps",
     "message_snapshot_asof",
     "publish_changed_records",
     "rating_drift",
+    "repair_from_snapshots",
     "scrape_count_drops",
     "stream_delivery_audit",
     "stream_table_check",

@@ -7,8 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from recordflow.functions.times import HOUR
 from recordflow.indexes.film_index import FilmIndex
-from recordflow.indexes.upkeep import compact_indexes, document_quarantine, revalidate_indexes
+from recordflow.indexes.upkeep import (
+    compact_indexes,
+    expire_documents,
+    removed_documents,
+    revalidate_indexes,
+)
 from recordflow.messages.quarantine import message_quarantine, quarantine_rows, replay_repairable
 from recordflow.messages.queries import records_sorted_by_rating
 from recordflow.monitoring.gateway import apply_pushes, exposition_lines, write_exposition
@@ -54,7 +60,7 @@ def test_revalidation_rewrites_decades_and_quarantines_the_rest(spark, tmp_path)
         document("quoted", record(year="1994")),
     ]
     catalog = catalog_of(spark, tmp_path, documents)
-    quarantine = document_quarantine(spark, f"{tmp_path}/quarantine")
+    quarantine = removed_documents(spark, f"{tmp_path}/quarantine")
     assert [revalidate_indexes(catalog, quarantine).count() for _ in range(2)] == [3, 0]
     assert quarantine.read().toArrow().to_pylist() == documents[3:]
     stored = catalog["movies_stream"].read().collect()
@@ -65,6 +71,22 @@ def test_revalidation_rewrites_decades_and_quarantines_the_rest(spark, tmp_path)
     }
 
 
+def test_expiry_archives_old_documents_but_no_films_latest(spark, tmp_path):
+    documents = [
+        document("superseded", record()),
+        document("unreadable", "{"),
+        document("only-one", record("Other")),
+        document("just-in-time", record(), minutes=1),
+        document("newest", record(), minutes=61),
+    ]
+    catalog = catalog_of(spark, tmp_path, documents)
+    archive = removed_documents(spark, f"{tmp_path}/archive")
+    assert [expire_documents(catalog, archive, HOUR).count() for _ in range(2)] == [2, 0]
+    assert_same_rows(archive.read(), documents[:2])
+    kept = catalog["movies_stream"].read().select("doc_id")
+    assert_same_rows(kept, [(row["doc_id"],) for row in documents[2:]])
+
+
 def test_merging_the_same_messages_again_changes_no_document(spark, tmp_path, awkward):
     index = FilmIndex(spark, str(tmp_path))
     index.seed(read_table(spark, awkward, "index_docs").where("index_name = 'movies_stream'"))
