@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.charts.consensus import consensus_scores
+from recordflow.charts.current import current_charts
 from recordflow.charts.failures import faults_by_day, run_health, salvage_entries
 from recordflow.charts.movement import (
     CHANGE_KEY,
@@ -13,7 +14,7 @@ from recordflow.charts.movement import (
     stays,
 )
 from recordflow.operators.codec import decode_messages
-from recordflow.operators.extraction import good_pages, latest_good_pages, parse_pages
+from recordflow.operators.extraction import good_pages, parse_pages
 from recordflow.plans.ingest import failed_pages, page_quarantine_table
 from recordflow.schemas import RECORD, RECORD_FIELDS
 from recordflow.sources.scratch import new_workspace
@@ -73,7 +74,7 @@ def frozen_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_consensus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One score per film that merges all current charts."""
-    return consensus_scores(latest_good_pages(_parsed_pages(spark, data_dir)))
+    return consensus_scores(current_charts(read_for_parsing(spark, data_dir, "chart_pages")))
 
 
 def _parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ from recordflow.sources.folder_table import superseded_paths
 from recordflow.sources.folders import Folder
 from recordflow.sources.tables import stream_files
 from recordflow.sources.topics import DEFAULT_TOPIC
+from recordflow.streaming.activity import PublishSessions, ValidityTrend
 from recordflow.streaming.chart_refresh import ChartOutputs, start_chart_refresh
+from recordflow.streaming.film_state import FilmState, TopRatedChart
 from recordflow.streaming.stream_job import StreamOutputs, start_stream_job
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -43,6 +45,13 @@ Command = Callable[[SparkSession, Namespace], None]
 # The places that can be moved, with their folders under the root.
 _PLACES = {"table": "movies", "topics": "topics", "indexes": "indexes", "metrics": "metrics"}
 
+_LIVE_VIEWS = {
+    "film-state": FilmState,
+    "top-rated": TopRatedChart,
+    "validity-trend": ValidityTrend,
+    "publish-sessions": PublishSessions,
+}
+
 _OPTIONS = {
     "--root": {"required": True, "help": "the deployment's folder"},
     "--table": {"help": "the record table: a folder, or JDBC-URL[#TABLE]"},
@@ -61,6 +70,7 @@ _OPTIONS = {
     "--dates": {"nargs": "+", "type": date.fromisoformat, "help": "default: all unfinished"},
     "--retry-held-back": {"action": "store_true", "help": "judge held-back dates again"},
     "--keep-days": {"type": float, "default": RETENTION.days, "help": "default: %(default)s"},
+    "view": {"choices": list(_LIVE_VIEWS)},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see `queries`"},
     "--tables": {"required": True, "help": "the folder of input tables"},
     "--output": {"help": "a new folder for the whole result; without it, show the first rows"},
@@ -114,7 +124,7 @@ def batch_dates(spark: SparkSession, args: Namespace) -> None:
         reopen_held_back_dates(outputs, args.dates)
     snapshots = spark.read.schema(SNAPSHOT).parquet(args.snapshots)
     run_dates(snapshots, outputs, args.dates, batch_rules(args.last_year))
-    verdicts = outputs.verdicts.read().select("snapshot_date", "rows_read", "message")
+    verdicts = outputs.verdicts.read().select("snapshot_date", "rows_read", "message").dropna()
     _show(verdicts.orderBy("snapshot_date", ascending=False))
 
 
@@ -125,14 +135,17 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         index=locations.open_index(spark, args.indexes, STREAM_INDEX),
         metrics=locations.open_metrics(spark, args.metrics),
     )
-    if args.messages:
-        messages = stream_files(spark, args.messages, MESSAGE)
-    else:
-        messages = locations.open_topic(spark, args.topics, args.topic).stream()
-    rules = stream_rules(args.last_year)
+    messages, rules = _messages(spark, args), stream_rules(args.last_year)
     start_stream_job(messages, outputs, args.checkpoint, args.interval, rules).awaitTermination()
 
 
+def live(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live view of the topic up to date, under the root."""
+    view = _LIVE_VIEWS[args.view](_messages(spark, args), f"{args.root}/live/{args.view}")
+    view.start(args.interval).awaitTermination()
+    _show(view.read())
+
+
 def rejected(spark: SparkSession, args: Namespace) -> None:
     """Show twenty of the messages that the stream set aside, and how many there are."""
     _show(sample_for_operator(StreamOutputs.in_folder(spark, args.root).quarantine.read()))
@@ -189,6 +202,7 @@ _COMMANDS: dict[Command, str] = {
     batch_dates: "--root --snapshots --dates --retry-held-back --metrics --last-year",
     stream: "--root --checkpoint --interval --topics --topic --messages --indexes --metrics "
     "--last-year",
+    live: "view --root --interval --topics --topic --messages",
     rejected: "--root",
     replay: "--root --last-year",
     compact: "--root",
@@ -235,5 +249,11 @@ def _parse(argv: Sequence[str] | None) -> Namespace:
     return args
 
 
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.messages:
+        return stream_files(spark, args.messages, MESSAGE)
+    return locations.open_topic(spark, args.topics, args.topic).stream()
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(truncate=False)

@@ -6,7 +6,9 @@ hashes of these deletions meet just the pairs that belong in the result. The edi
 checked last, which rules out hash collisions.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.records import names_a_film
@@ -14,6 +16,9 @@ from recordflow.functions.text import plain_title
 from recordflow.schemas import FILM_KEY
 from recordflow.sources.scratch import materialize
 
+# Places count from 1. This one stands for the whole title.
+_NOWHERE = 0
+
 
 def titles_one_edit_apart(records: DataFrame, min_length: int = 5) -> DataFrame:
     """Pairs of films whose plain titles have an edit distance of 0 or 1."""
@@ -44,16 +49,31 @@ def titles_one_edit_apart(records: DataFrame, min_length: int = 5) -> DataFrame:
 def _close_forms(films: DataFrame) -> DataFrame:
     """Pairs of `form` hashes at most one edit apart. Only hashes are shuffled."""
     forms = films.groupBy("form", "year", "plain").agg(F.count("*").alias("spellings"))
-    places = forms.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("plain"))))
-    shortened = F.xxhash64("year", F.overlay("plain", F.lit(""), F.col("place"), 1))
-    deletions = places.select("form", "place", shortened.alias("shortened"))
-
-    respelled = forms.where(F.col("spellings") > 1).select("form", "form")
-    whole_titles = films.select(F.col("form").alias("shortened"))
-    inserted = deletions.join(whole_titles, "shortened", "left_semi").select("form", "shortened")
-    replaced = (
-        deletions.join(deletions.withColumnRenamed("form", "partner"), ["shortened", "place"])
-        .where(F.col("form") < F.col("partner"))
-        .select("form", "partner")
+    meeting = materialize(_shared_deletions(forms))
+    partners = meeting.withColumnRenamed("form", "partner")
+    inserted = meeting.join(partners.where(F.col("place") == _NOWHERE), "shortened")
+    replaced = meeting.join(partners, ["shortened", "place"])
+    pairs = (
+        inserted.where(F.col("form") != F.col("partner")).select("form", "partner"),
+        replaced.where(F.col("form") < F.col("partner")).select("form", "partner"),
+        forms.where(F.col("spellings") > 1).select("form", "form"),
+    )
+    return reduce(DataFrame.union, pairs).toDF("one_form", "other_form").distinct()
+
+
+def _shared_deletions(forms: DataFrame) -> DataFrame:
+    """Each title whole and `shortened` at every `place`, if another title gives the same text.
+
+    A text is reached from at most one title per place and letter, which bounds the window.
+    """
+    place, form = F.col("place"), F.col("form")
+    deletion = F.xxhash64("year", F.overlay("plain", F.lit(""), place, 1))
+    shortened = F.when(place == _NOWHERE, form).otherwise(deletion)
+    same_text = Window.partitionBy("shortened")
+    return (
+        forms.withColumn("place", F.explode(F.sequence(F.lit(_NOWHERE), F.length("plain"))))
+        .select(form, place, shortened.alias("shortened"))
+        .withColumn("is_shared", F.min(form).over(same_text) != F.max(form).over(same_text))
+        .where("is_shared")
+        .drop("is_shared")
     )
-    return inserted.union(replaced).union(respelled).toDF("one_form", "other_form").distinct()

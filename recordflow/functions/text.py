@@ -23,10 +23,6 @@ def terms(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_TERM), 0), F.lower)
 
 
-def term_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(_TERM))
-
-
 def url_scheme(url: Column) -> Column:
     """The lower-cased scheme; '' unless the text starts with `scheme://`."""
     return lower_ascii(F.regexp_extract(url, _SCHEME_AND_HOST, 1))

@@ -22,7 +22,8 @@ WITH corpus AS (
     GROUP BY ALL
 )
 SELECT search,
-    (row_number() OVER (PARTITION BY search ORDER BY round(score, 6) DESC, title, year))::INT AS rank,
+    (row_number() OVER (PARTITION BY search ORDER BY round(score, 6) DESC, title, year))::INT
+        AS rank,
     title, year, doc_id, score
 FROM scored
 QUALIFY rank <= 10

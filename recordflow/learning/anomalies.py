@@ -10,7 +10,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.text import term_count
 from recordflow.operators.skew import lookup
 from recordflow.schemas import FILM_KEY
 from recordflow.sources.scratch import materialize
@@ -32,7 +31,7 @@ def anomaly_scores(valid: DataFrame) -> DataFrame:
         "rating_band": F.floor("rating"),
         "release_decade": F.floor(F.col("year") / 10),
         "title_length": _doublings(F.length(F.trim("title"))),
-        "plot_length": _doublings(term_count(F.col("plot"))),
+        "plot_length": _doublings(F.length(F.trim("plot"))),
     }
     hashes = {field: F.xxhash64(field) for field in _REUSE_TRAITS.values()}
     binned = valid.withColumns(own_traits | hashes).select(*_SHOWN, *own_traits, *hashes)

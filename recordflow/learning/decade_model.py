@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.records import decade
-from recordflow.learning.evaluation import Evaluation, split
+from recordflow.learning.evaluation import in_split, split
 from recordflow.learning.features import best_terms, term_counts, term_vectorizer, with_plot_terms
 from recordflow.operators.rules import FIRST_YEAR, LAST_YEAR
 from recordflow.sources.scratch import materialize
@@ -24,13 +24,14 @@ _MIN_PLOTS_PER_TERM = 3
 _SIGNIFICANCE = 4
 
 
-def suggest_decades(records: DataFrame) -> tuple[DataFrame, Evaluation]:
-    """One row per distinct plot and year with its `predicted_decade`; and the test accuracy."""
+def suggest_decades(records: DataFrame) -> DataFrame:
+    """One row per distinct plot and year with its `split`, `decade` and `predicted_decade`."""
     known = F.when(F.col("year").between(FIRST_YEAR, LAST_YEAR), decade())
     plots = records.where(F.length("plot") >= _MIN_PLOT_LENGTH).select("plot", "year").distinct()
-    plots = materialize(with_plot_terms(plots).withColumns({"split": split(known), "decade": known}))
+    labels = {"split": split(known), "decade": known}
+    plots = materialize(with_plot_terms(plots).withColumns(labels))
 
-    is_train = F.col("split") == "train"
+    is_train = in_split("train")
     # One entry per decade in the possible years.
     sizes = dict(sorted(plots.where(is_train).groupBy("decade").count().collect()))
     if sizes:
@@ -41,15 +42,7 @@ def suggest_decades(records: DataFrame) -> tuple[DataFrame, Evaluation]:
         guess = F.get(decades, F.col("prediction").cast("int"))
     else:
         predicted, guess = plots, F.lit(None).cast("int")
-    result = predicted.select("plot", "year", "split", "decade", guess.alias("predicted_decade"))
-
-    def accuracy(answer: Column) -> Column:
-        return F.avg((answer == F.col("decade")).cast("double"))
-
-    commonest = F.lit(max(sizes, key=sizes.get, default=None))
-    test = result.where(F.col("split") == "test")
-    scores = test.agg(F.count("*"), accuracy(F.col("predicted_decade")), accuracy(commonest)).first()
-    return result, Evaluation("decade", "accuracy", sum(sizes.values()), *scores)
+    return predicted.select("plot", "year", "split", "decade", guess.alias("predicted_decade"))
 
 
 def _index_in(decades: Column) -> Column:

@@ -1,36 +1,62 @@
-"""Holding data out, and reporting how a model does on it."""
+"""Holding data out, and reporting how a model does on it.
+
+An evaluation is one row: a measure on the test rows (`result`), beside that of the best constant
+guess from the train rows (`baseline`).
+"""
 
 import logging
-from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EVALUATION = (
-    "model string, measure string, train_rows bigint, test_rows bigint, "
-    "result double, baseline double"
-)
-
 _log = logging.getLogger(__name__)
 
 
-class Evaluation(NamedTuple):
-    """A measure on the test rows, beside that of the best constant guess from the train rows."""
-
-    model: str
-    measure: str
-    train_rows: int
-    test_rows: int
-    result: float | None
-    baseline: float | None
-
-    def report(self) -> None:
-        _log.info("%s: %s from %d train rows on %d test rows is %s; the baseline's is %s", *self)
-
-
 def split(label: Column) -> Column:
     """'predict' without a label, 'test' for every fifth year, else 'train'.
 
     Going by year keeps a row on the same side from one run to the next.
     """
     return F.when(label.isNull(), "predict").when(F.col("year") % 5 == 0, "test").otherwise("train")
+
+
+def in_split(name: str) -> Column:
+    return F.col("split") == name
+
+
+def evaluate_ratings(estimates: DataFrame) -> DataFrame:
+    """The error of the estimates, and that of always guessing the mean of the train films."""
+    actual = F.when(in_split("test"), F.col("rating"))
+    train_mean = F.avg(F.when(in_split("train"), F.col("rating")))
+    return estimates.agg(
+        F.lit("rating").alias("model"),
+        F.lit("root mean squared error").alias("measure"),
+        F.count_if(in_split("train")).alias("train_rows"),
+        F.count_if(in_split("test")).alias("test_rows"),
+        F.sqrt(F.avg((F.col("estimate") - actual) ** 2)).alias("result"),
+        F.sqrt(F.var_pop(actual) + (F.avg(actual) - train_mean) ** 2).alias("baseline"),
+    )
+
+
+def evaluate_decades(suggestions: DataFrame) -> DataFrame:
+    """The accuracy of the suggestions, and that of always guessing the commonest train decade."""
+    is_right = F.col("predicted_decade") == F.col("decade")
+    decades = suggestions.groupBy("decade").agg(
+        F.count_if(in_split("train")).alias("train"),
+        F.count_if(in_split("test")).alias("test"),
+        F.count_if(in_split("test") & is_right).alias("right"),
+    )
+    commonest_first = F.when(F.col("train") > 0, F.struct("train", -F.col("decade")))
+    return decades.agg(
+        F.lit("decade").alias("model"),
+        F.lit("accuracy").alias("measure"),
+        F.zeroifnull(F.sum("train")).alias("train_rows"),
+        F.zeroifnull(F.sum("test")).alias("test_rows"),
+        F.try_divide(F.sum("right"), F.sum("test")).alias("result"),
+        F.try_divide(F.max_by("test", commonest_first), F.sum("test")).alias("baseline"),
+    )
+
+
+def report(evaluation: DataFrame) -> None:
+    text = "%s model: %s from %d train rows on %d test rows is %s; the baseline's is %s"
+    _log.info(text, *evaluation.first())

@@ -4,34 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.learning.anomalies import anomaly_scores
 from recordflow.learning.decade_model import suggest_decades
-from recordflow.learning.evaluation import EVALUATION
+from recordflow.learning.evaluation import evaluate_decades, evaluate_ratings, report
 from recordflow.learning.rating_model import estimate_ratings
 from recordflow.learning.themes import assign_themes
 from recordflow.operators.validation import valid_messages
 from recordflow.session import run_together
-from recordflow.sources.literals import literal_rows
 from recordflow.sources.tables import read_for_parsing, read_table
 
 
 def rating_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated rating for every film. The test error is logged beside the baseline's."""
-    estimates, evaluation = estimate_ratings(read_table(spark, data_dir, "movies"))
-    evaluation.report()
+    estimates = estimate_ratings(read_table(spark, data_dir, "movies"))
+    report(evaluate_ratings(estimates))
     return estimates
 
 
 def decade_from_plot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested decade for every plot. The test accuracy is logged beside the baseline's."""
-    suggestions, evaluation = suggest_decades(read_table(spark, data_dir, "movies"))
-    evaluation.report()
+    suggestions = suggest_decades(read_table(spark, data_dir, "movies"))
+    report(evaluate_decades(suggestions))
     return suggestions
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the rating and decade models do on held-out films, beside a constant guess."""
-    records = read_table(spark, data_dir, "movies")
-    fitted = run_together(spark, lambda: estimate_ratings(records), lambda: suggest_decades(records))
-    return literal_rows(spark, EVALUATION, [evaluation for _, evaluation in fitted])
+    movies = read_table(spark, data_dir, "movies")
+    estimates, suggestions = run_together(
+        spark, lambda: estimate_ratings(movies), lambda: suggest_decades(movies)
+    )
+    return evaluate_ratings(estimates).union(evaluate_decades(suggestions))
 
 
 def plot_themes(spark: SparkSession, data_dir: str) -> DataFrame:

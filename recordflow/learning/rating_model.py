@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.learning.evaluation import Evaluation, split
+from recordflow.learning.evaluation import in_split, split
 from recordflow.learning.features import best_terms, term_counts, term_vectorizer, with_plot_terms
 from recordflow.operators.groups import lead_rows
 from recordflow.operators.rules import FIRST_YEAR, LAST_YEAR
@@ -25,31 +25,26 @@ _PRIOR_FILMS = 20
 _MOST_VOTES = 100_000_000
 
 
-def estimate_ratings(records: DataFrame) -> tuple[DataFrame, Evaluation]:
-    """One row per film with its `split`, known `rating` and `estimate`; and the test error."""
+def estimate_ratings(records: DataFrame) -> DataFrame:
+    """One row per film with its `split`, its `rating` if that is known, and its `estimate`."""
     rating = F.when(F.col("rating").between(_LOWEST, _HIGHEST), F.col("rating"))
     films = with_plot_terms(lead_rows(records)).drop("image", "plot")
     films = materialize(films.withColumns({"rating": rating, "split": split(rating), **_numbers()}))
 
-    train = films.where(F.col("split") == "train")
-    train_rows, train_mean = train.agg(F.count("*"), F.avg("rating")).first()
-    if train_rows:
+    train = films.where(in_split("train"))
+    if train_rows := train.count():
         estimated = _fit(train, train_rows).transform(films)
         estimate = _clamp(F.col("prediction"), _LOWEST, _HIGHEST)
     else:
         estimated, estimate = films, F.lit(None).cast("double")
-    result = estimated.select(*FILM_KEY, "split", "rating", estimate.alias("estimate"))
-
-    def error(guess: Column) -> Column:
-        return F.sqrt(F.avg((guess - F.col("rating")) ** 2))
-
-    test = result.where(F.col("split") == "test")
-    scores = test.agg(F.count("*"), error(F.col("estimate")), error(F.lit(train_mean))).first()
-    return result, Evaluation("rating", "root mean squared error", train_rows, *scores)
+    return estimated.select(*FILM_KEY, "split", "rating", estimate.alias("estimate"))
 
 
 def _numbers() -> dict[str, Column]:
-    """The numeric features. An impossible value counts as 0 and raises a flag instead."""
+    """The numeric features. An impossible value counts as 0 and raises a flag instead.
+
+    Flags are 10 rather than 1, so that the penalty, which is meant for terms, hardly shrinks them.
+    """
     year_is_known = F.col("year").between(FIRST_YEAR, LAST_YEAR)
     votes_are_known = F.col("vote_count").between(0, _MOST_VOTES)
     return {
@@ -62,8 +57,9 @@ def _numbers() -> dict[str, Column]:
 
 def _fit(train: DataFrame, train_rows: int) -> PipelineModel:
     common = term_counts(train).where(F.col("count") >= _MIN_FILMS_PER_TERM)
+    penalty = _PRIOR_FILMS / train_rows
     regression = LinearRegression(
-        labelCol="rating", solver="normal", regParam=_PRIOR_FILMS / train_rows, standardization=False
+        labelCol="rating", solver="normal", regParam=penalty, standardization=False
     )
     stages = [
         term_vectorizer(best_terms(common, "count", _VOCABULARY_SIZE), "words"),

@@ -6,7 +6,7 @@ that, and the most similar ones are then merged.
 """
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,22 +35,31 @@ def assign_themes(records: DataFrame, themes: int = 8, seed: int = 0) -> DataFra
     if not vocabulary:
         return films.select(*FILM_KEY, *no_theme)
 
-    has_terms = F.exists("terms", lambda term: term.isin(vocabulary))
-    vectors = term_vectorizer(vocabulary, "features").transform(films.where(has_terms))
-    kmeans = KMeans(
+    vectors = materialize(term_vectorizer(vocabulary, "features").transform(films).drop("terms"))
+    has_terms = F.array_size(F.unwrap_udt("features")["indices"]) > 0
+    clusters = KMeans(
         k=themes * _CLUSTERS_PER_THEME, maxIter=_KMEANS_STEPS, seed=seed, distanceMeasure="cosine"
-    ).fit(vectors)
-    sizes = np.array(kmeans.summary.clusterSizes[: len(kmeans.clusterCenters())])
-    weighted = np.array(kmeans.clusterCenters()) * np.maximum(sizes, 1)[:, None]
-    merged = sorted(_merge_similar(weighted, themes), key=lambda members: -sizes[members].sum())
+    ).fit(vectors.where(has_terms))
+    theme_by_cluster, labels = _name_themes(clusters, themes, vocabulary)
 
-    theme_of = {cluster: number for number, members in enumerate(merged, 1) for cluster in members}
-    labels = [_label(weighted[members].sum(axis=0), vocabulary) for members in merged]
-    theme = F.get(F.lit([theme_of[cluster] for cluster in sorted(theme_of)]), "prediction")
-    themed = kmeans.transform(vectors).select(
+    theme = F.get(F.lit(theme_by_cluster), "prediction")
+    themed = clusters.transform(vectors.where(has_terms)).select(
         *FILM_KEY, theme.alias("theme"), F.element_at(F.lit(labels), theme).alias("label")
     )
-    return themed.union(films.where(~has_terms).select(*FILM_KEY, *no_theme))
+    return themed.union(vectors.where(~has_terms).select(*FILM_KEY, *no_theme))
+
+
+def _name_themes(
+    clusters: KMeansModel, themes: int, vocabulary: list[str]
+) -> tuple[list[int], list[str]]:
+    """The number of each cluster's theme, and the label of each theme."""
+    centres = np.array(clusters.clusterCenters())
+    sizes = np.array(clusters.summary.clusterSizes[: len(centres)])
+    weighted = centres * np.maximum(sizes, 1)[:, None]
+    merged = sorted(_merge_similar(weighted, themes), key=lambda members: -sizes[members].sum())
+    theme_of = {cluster: number for number, members in enumerate(merged, 1) for cluster in members}
+    labels = [_label(weighted[members].sum(axis=0), vocabulary) for members in merged]
+    return [theme_of[cluster] for cluster in range(len(centres))], labels
 
 
 def _merge_similar(centres: np.ndarray, count: int) -> list[list[int]]:

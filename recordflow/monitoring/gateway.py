@@ -12,10 +12,9 @@ PUSH_ORDER = ("pushed_at", "push_id")
 
 def current_metrics(pushes: DataFrame) -> DataFrame:
     """The metrics of each group's latest push. What only earlier pushes carried is gone."""
-    latest_samples = greatest_per_group(pushes, [*GROUP, "metric"], PUSH_ORDER)
-    latest_pushes = greatest_per_group(latest_samples.select(*GROUP, *PUSH_ORDER), GROUP, PUSH_ORDER)
-    current = latest_samples.join(latest_pushes, [*GROUP, *PUSH_ORDER], "left_semi")
-    return current.select(pushes.columns)
+    samples = greatest_per_group(pushes, [*GROUP, "metric"], PUSH_ORDER)
+    latest_pushes = greatest_per_group(samples.select(*GROUP, *PUSH_ORDER), GROUP, PUSH_ORDER)
+    return samples.join(latest_pushes, [*GROUP, *PUSH_ORDER], "left_semi").select(pushes.columns)
 
 
 def apply_pushes(state: FolderTable, pushes: DataFrame) -> None:

@@ -1,7 +1,6 @@
 """Records to and from JSON: topic messages keep null fields, index documents leave them out."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from recordflow.functions.json_values import (
 )
 from recordflow.operators.projection import with_columns_once
 from recordflow.schemas import DOCUMENT_BODY, DOCUMENT_FIELDS, RECORD_FIELDS, STREAM_RECORD
+from recordflow.session import built_once
 
 # How JSON writers quote the numbers that JSON has no notation for.
 _QUOTED_NUMBERS = ("NaN", "Infinity", "-Infinity")
@@ -65,7 +65,7 @@ def decode_json(rows: DataFrame, column: str, schema: str) -> DataFrame:
     return with_columns_once(parsed, **fields).drop("_typed", "_reread")
 
 
-@cache
+@built_once
 def _decoding_columns(column: str, schema: str) -> tuple[Column, Column, dict[str, Column]]:
     """The typed parse, the second parse, and the fields that are taken from the two."""
     text, fields = F.col(column).cast("string"), StructType.fromDDL(schema).fields

@@ -8,7 +8,7 @@ look like films leaving it.
 import math
 import operator
 from collections.abc import Mapping
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from recordflow.functions.json_values import (
 from recordflow.operators.groups import greatest_per_group
 from recordflow.operators.projection import with_columns_once
 from recordflow.schemas import FILM_KEY, RECORD
+from recordflow.session import built_once
 
 # The page layout: the script's id, the path to the list, and each field's path in an entry.
 DATA_BLOCK_ID = "__NEXT_DATA__"
@@ -87,12 +88,12 @@ def page_records(pages: DataFrame, *page_columns: str) -> DataFrame:
     return entries.select(*page_columns, (F.col("index") + 1).alias("position"), "entry.*")
 
 
-@cache
+@built_once
 def _listing_steps() -> dict[str, Column]:
     """From `html` to the list of `_edges`. Each column builds on those before it.
 
-    One typed parse does for nearly all pages. Where that meets another type, such as a quoted number
-    or a list element that is no object, the page is parsed again, entry by entry.
+    One typed parse does for nearly all pages. Where that meets another type, such as a quoted
+    number or a list element that is no object, the page is parsed again, entry by entry.
     """
     block, typed = F.col("_block"), F.col("_typed")
     as_texts = F.from_json(block, _nested_type({LIST_PATH: "array<string>"}))
@@ -108,7 +109,7 @@ def _listing_steps() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _checking_steps() -> dict[str, Column]:
     """From `_edges` to the page's records and its verdict."""
     values = {field: F.col(f"_edges.{path}") for field, path in FIELD_PATHS.items()}

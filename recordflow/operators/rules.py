@@ -3,12 +3,13 @@
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from recordflow.functions.records import names_where
+from recordflow.session import built_once
 
 
 @dataclass(frozen=True)
@@ -19,15 +20,15 @@ class Rule:
     holds: Callable[[Column], Column]
     complaint: str
 
-    @cached_property
+    @built_once
     def kept(self) -> Column:
         """A filter that Spark can push down to the scan. It may be null where it isn't true."""
         return self.holds(F.col(self.column))
 
-    @cached_property
+    @built_once
     def broken(self) -> Column:
         """Never null, so that a row is always on exactly one side of a rule."""
-        return ~F.coalesce(self.kept, F.lit(False))
+        return ~F.coalesce(self.kept(), F.lit(False))
 
 
 def non_empty(column: str, complaint: str = "") -> Rule:
@@ -78,15 +79,15 @@ def rule_from_settings(settings: Mapping) -> Rule:
 
 
 def keeps_all(rules: Sequence[Rule]) -> Column:
-    return reduce(operator.and_, (rule.kept for rule in rules), F.lit(True))
+    return reduce(operator.and_, (rule.kept() for rule in rules), F.lit(True))
 
 
 def breaks_any(rules: Sequence[Rule]) -> Column:
-    return reduce(operator.or_, [rule.broken for rule in rules] or [F.lit(False)])
+    return reduce(operator.or_, [rule.broken() for rule in rules] or [F.lit(False)])
 
 
 def broken_count(rules: Sequence[Rule]) -> Column:
-    return sum((rule.broken.cast("int") for rule in rules), F.lit(0))
+    return sum((rule.broken().cast("int") for rule in rules), F.lit(0))
 
 
 def broken_columns(rules: Sequence[Rule]) -> Column:

@@ -55,6 +55,12 @@ def lookup(
     return plan_lookup(rows, keys, spread_by, fits_broadcast(table))(table)
 
 
+def keep_matching(rows: DataFrame, keys: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """The rows that match one of the distinct, materialized `keys`. Joins like `lookup`."""
+    join = plan_lookup(rows, keys.columns, spread_by, fits_broadcast(keys))
+    return join(keys.withColumn("_matched", F.lit(True))).where("_matched").drop("_matched")
+
+
 def plan_lookup(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], small_table: bool
 ) -> Callable[[DataFrame], DataFrame]:

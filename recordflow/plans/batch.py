@@ -38,10 +38,14 @@ from recordflow.sources.scratch import materialize
 
 SOURCE_VIEW = "batch_source"
 
+_STORED_VERDICT = (
+    f"snapshot_date date, url string, {VERDICT}, {BATCH_SUCCESS.name} double, judged_at timestamp"
+)
+
 
 @dataclass(frozen=True)
 class BatchOutputs:
-    """`verdicts` keeps the outcome per day or chart. For days, it is the record of what is done."""
+    """`verdicts` keeps the outcome per run, day or chart, and so records which days are done."""
 
     staging: str
     index: DocumentIndex
@@ -52,11 +56,10 @@ class BatchOutputs:
     @classmethod
     def in_folder(cls, spark: SparkSession, root: str) -> "BatchOutputs":
         indexes = IndexCatalog(spark, f"{root}/indexes")
-        verdict = f"snapshot_date date, url string, {VERDICT}, {BATCH_SUCCESS.name} double"
         return cls(
             staging=f"{root}/staging",
             index=indexes[BATCH_INDEX],
-            verdicts=FolderTable(spark, f"{root}/verdicts", verdict),
+            verdicts=FolderTable(spark, f"{root}/verdicts", _STORED_VERDICT),
             metrics=MetricFolder(spark, f"{root}/metrics"),
             stream_index=indexes[STREAM_INDEX],
         )
@@ -83,14 +86,15 @@ def run_batch(
     records.createOrReplaceTempView(SOURCE_VIEW)
     staged = stage(records.sparkSession.table(SOURCE_VIEW), outputs.staging)
     verdict = gate(staged, rules).first()
+    docs_indexed = 0
+    if verdict.passed:
+        size_before = count_or_zero(outputs.index)
+        index_records(staged, outputs.index, run_id)
+        docs_indexed = outputs.index.count() - size_before
+    _finish(outputs, verdict.passed, literal_rows(records.sparkSession, VERDICT, [verdict]))
     if not verdict.passed:
-        _report(outputs, success=False)
         raise QualityGateError(verdict)
-
-    size_before = count_or_zero(outputs.index)
-    index_records(staged, outputs.index, run_id)
-    _report(outputs, success=True)
-    return BatchResult(verdict.rows_read, outputs.index.count() - size_before, verdict.message)
+    return BatchResult(verdict.rows_read, docs_indexed, verdict.message)
 
 
 def run_dates(
@@ -113,14 +117,15 @@ def run_dates(
         return
 
     staged = stage(pending, outputs.staging, apart_by=["snapshot_date"])
-    judged = _verdicts(staged, rules, "snapshot_date")
+    # One row per date.
+    judged = gate(staged, rules, by=["snapshot_date"])
     verdicts = sorted(judged.collect(), key=attrgetter("snapshot_date"))
     clean = {verdict.snapshot_date for verdict in verdicts if verdict.passed}
     unindexed = clean.difference(snapshot_dates(outputs.index.read().where(day.isin(clean))))
     if unindexed:
         index_records(staged.where(day.isin(unindexed)), outputs.index, origin=["snapshot_date"])
-    _report(outputs, success=verdicts[-1].passed)
-    outputs.verdicts.append(literal_rows(snapshots.sparkSession, judged.schema, verdicts))
+    finished = literal_rows(staged.sparkSession, judged.schema, verdicts)
+    _finish(outputs, verdicts[-1].passed, finished.coalesce(1))
 
 
 def reopen_held_back_dates(outputs: BatchOutputs, dates: Collection[date] | None = None) -> None:
@@ -137,13 +142,12 @@ def run_charts(
 ) -> None:
     """Run the batch for each `url`. A chart has one page's records, so no join key is large."""
     staged = stage(records, outputs.staging)
-    verdicts = materialize(_verdicts(staged, rules, "url"))
+    verdicts = materialize(gate(staged, rules, by=["url"]))
     held_back = verdicts.where(~F.col("passed"))
     faulty_charts = held_back.select(F.col("url").alias("faulty_url"))
     clean = staged.join(faulty_charts, F.expr("url <=> faulty_url"), "left_anti")
     index_records(clean, outputs.index, run_id, ["url"])
-    _report(outputs, success=held_back.isEmpty())
-    outputs.verdicts.append(verdicts, run_id)
+    _finish(outputs, held_back.isEmpty(), verdicts)
 
 
 def stage(records: DataFrame, folder: str, apart_by: Sequence[str] = ()) -> DataFrame:
@@ -160,11 +164,9 @@ def index_records(
     index.append(encode_documents(records, automatic_id(load), origin), load)
 
 
-def _verdicts(staged: DataFrame, rules: Sequence[Rule], per: str) -> DataFrame:
-    success = F.col("passed").cast("double")
-    return gate(staged, rules, [per]).withColumn(BATCH_SUCCESS.name, success)
-
-
-def _report(outputs: BatchOutputs, success: bool) -> None:
+def _finish(outputs: BatchOutputs, success: bool, verdicts: DataFrame) -> None:
+    """Push the metrics, and last of all record the verdicts."""
     stream_documents = count_or_zero(outputs.stream_index)
     outputs.metrics.push(BATCH_JOB, {BATCH_SUCCESS: success, STREAM_INDEX_SIZE: stream_documents})
+    added = {BATCH_SUCCESS.name: F.col("passed").cast("double"), "judged_at": F.current_timestamp()}
+    outputs.verdicts.append(verdicts.withColumns(added))

@@ -1,11 +1,14 @@
 """The batch jobs, run on a folder of tables into a new workspace. Each returns what it stored."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.charts.current import current_charts
 from recordflow.operators.cleaning import clean_and_mark, with_decade
 from recordflow.operators.codec import decode_documents, decode_messages, encode_messages
-from recordflow.operators.extraction import latest_good_pages, page_records, parse_pages
+from recordflow.operators.extraction import page_records
 from recordflow.operators.gate import QualityGateError
 from recordflow.operators.snapshot_days import earliest_snapshot, latest_snapshot
 from recordflow.plans.batch import BatchOutputs, index_records, run_batch, run_charts, run_dates
@@ -15,7 +18,6 @@ from recordflow.plans.ingest import IngestOutputs, json_snapshot, run_ingest
 from recordflow.schemas import DOCUMENT_FIELDS, RECORD, RECORD_FIELDS
 from recordflow.sources.document_index import BATCH_INDEX, STREAM_INDEX, FolderIndex
 from recordflow.sources.folder_table import store
-from recordflow.sources.literals import literal_rows
 from recordflow.sources.locations import open_table
 from recordflow.sources.metrics import MetricFolder
 from recordflow.sources.scratch import new_workspace
@@ -33,13 +35,10 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of one daily batch run on the record table."""
     outputs = BatchOutputs.in_folder(spark, new_workspace(spark))
-    try:
-        result = run_batch(read_table(spark, data_dir, "movies"), outputs)
-        outcome = (True, result.rows_read, result.docs_indexed, result.message)
-    except QualityGateError as failure:
-        outcome = (False, failure.verdict.rows_read, outputs.index.count(), str(failure))
-    schema = "passed boolean, rows_read bigint, docs_indexed bigint, message string"
-    return literal_rows(spark, schema, [outcome])
+    with suppress(QualityGateError):
+        run_batch(read_table(spark, data_dir, "movies"), outputs)
+    docs_indexed = F.lit(outputs.index.count()).cast("bigint").alias("docs_indexed")
+    return outputs.verdicts.read().select("passed", "rows_read", docs_indexed, "message")
 
 
 def batch_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def batch_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_batch_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch index after each chart's latest good page has gone through table and gate."""
     root = new_workspace(spark)
-    latest = latest_good_pages(parse_pages(read_for_parsing(spark, data_dir, "chart_pages")))
+    latest = current_charts(read_for_parsing(spark, data_dir, "chart_pages"))
     records = store(page_records(latest, "url").drop("position"), f"{root}/movies")
     outputs = BatchOutputs.in_folder(spark, root)
     run_charts(records, outputs)

@@ -8,7 +8,8 @@ WITH counts AS (
     FROM counts, (SELECT DISTINCT rating AS x FROM counts)
     GROUP BY ALL
 ), gaps AS (
-    SELECT snapshot_date, abs(share - lag(share) OVER (PARTITION BY x ORDER BY snapshot_date)) AS gap
+    SELECT snapshot_date,
+        abs(share - lag(share) OVER (PARTITION BY x ORDER BY snapshot_date)) AS gap
     FROM shares
 )
 SELECT snapshot_date, sum(n)::BIGINT AS rated_rows, sum(rating * n) / sum(n) AS mean_rating,

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -56,7 +57,7 @@ def local_session(
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of a single key one task is given before the key is split over several."""
-    return int(spark.conf.get(ROWS_PER_TASK, "200000"))
+    return int(spark.conf.get(ROWS_PER_TASK, "100000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -76,3 +77,20 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]
+
+
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Remember column expressions for as long as their Spark context lives.
+
+    Building a large one takes hundreds of calls into the JVM, which would add up in micro-batches.
+    """
+
+    @lru_cache
+    def build_for(_context: SparkContext, *arguments: object) -> T:
+        return build(*arguments)
+
+    @wraps(build)
+    def remembered(*arguments: object) -> T:
+        return build_for(SparkContext.getOrCreate(), *arguments)
+
+    return remembered

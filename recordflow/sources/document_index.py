@@ -1,9 +1,12 @@
 """Document indexes: Elasticsearch, or folders of JSON documents."""
 
+import json
 import logging
+from base64 import b64encode
 from collections.abc import Mapping
 from typing import Protocol
 from urllib.parse import quote_plus, unquote_plus
+from urllib.request import Request, urlopen
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,8 +20,9 @@ from recordflow.sources.folders import Folder
 BATCH_INDEX = "movies_batch"
 STREAM_INDEX = "movies_stream"
 
-# How a failed read of a file or a connector reaches Python.
-READ_ERRORS = (PySparkException, Py4JJavaError)
+# How a failed read of a file or a service reaches Python.
+READ_ERRORS = (PySparkException, Py4JJavaError, OSError)
+_TIMEOUT_SECONDS = 30
 
 _DOCUMENT = "doc_id string, indexed_at timestamp, body string"
 # Where a document came from. Each job fills in what it knows.
@@ -44,7 +48,7 @@ class FolderIndex(FolderTable):
         super().__init__(spark, path, f"{_DOCUMENT}, {_ORIGIN}")
 
     def count(self) -> int:
-        return self.read().count()
+        return self.read().count() if self.exists() else 0
 
 
 class ElasticsearchIndex:
@@ -53,10 +57,7 @@ class ElasticsearchIndex:
     There is no transaction here. A repeated load sends the same ids and so overwrites itself.
     """
 
-    def __init__(
-        self, spark: SparkSession, nodes: str, name: str, options: Mapping[str, str] | None = None
-    ):
-        self._spark = spark
+    def __init__(self, nodes: str, name: str, options: Mapping[str, str] | None = None):
         self._options = {"es.nodes": nodes, "es.resource": name, **(options or {})}
 
     def append(self, rows: DataFrame, label: str = "") -> None:
@@ -65,7 +66,16 @@ class ElasticsearchIndex:
         fields.write.format("es").options(**ids, **self._options).mode("append").save()
 
     def count(self) -> int:
-        return self._spark.read.format("es").options(**self._options).load().count()
+        """Asks the first node, since the connector would read every document to count it."""
+        options = self._options
+        scheme = "https" if options.get("es.net.ssl") == "true" else "http"
+        node = options["es.nodes"].split(",")[0]
+        request = Request(f"{scheme}://{node}/{options['es.resource']}/_count")
+        if user := options.get("es.net.http.auth.user"):
+            login = f"{user}:{options.get('es.net.http.auth.pass', '')}"
+            request.add_header("Authorization", f"Basic {b64encode(login.encode()).decode()}")
+        with urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
+            return json.load(response)["count"]
 
 
 def count_or_zero(index: DocumentIndex) -> int:

@@ -28,6 +28,10 @@ _ANY_MARKER = "[0-9]*,*"
 _FORMAT_OPTIONS = {"json": {"ignoreNullFields": "false", "mode": "FAILFAST"}}
 
 
+class ConcurrentRewriteError(RuntimeError):
+    """The state that a rewrite started from is gone. Nothing was changed; run it again."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """What the name of a marker file says. Markers sort in the order in which they apply."""
@@ -113,10 +117,13 @@ class FolderTable:
         The replaced state stays for readers that are still at it. Older states are removed if
         this object wrote them, so that a stream that keeps replacing a table doesn't fill up.
         """
+        folder = self._write(rows, audit)
         current = self.commits()
-        replaced = current if based_on is None else based_on
+        replaced = current if based_on is None else list(based_on)
+        if current[: len(replaced)] != replaced:
+            folder.discard()
+            raise ConcurrentRewriteError(f"Another job has rewritten {self.path} meanwhile")
         expired = set(self._written) - {commit.folder for commit in current}
-        folder = self._write(rows, audit)
         self._commit(replaced[-1].number + 1 if replaced else 1, _BASE, folder)
         for name in expired:
             self._written.pop(name).discard()
@@ -130,8 +137,10 @@ class FolderTable:
         return reduce(DataFrame.union, scans).select(self.schema.names)
 
     def _write(self, rows: DataFrame, audit: Audit | None = None) -> OwnFolder:
+        """Write the rows in the declared types. A column that they lack reads back as null."""
         folder = self._data.new_child()
-        writer = rows.write.format(self._format).options(**self._options)
+        present = StructType([field for field in self.schema if field.name in rows.columns])
+        writer = rows.to(present).write.format(self._format).options(**self._options)
         try:
             writer.partitionBy(self._partition_by).save(folder.path)
             if audit:

@@ -45,7 +45,7 @@ def open_index(spark: SparkSession, location: str, name: str) -> DocumentIndex:
     """An index in a folder of indexes, or on the nodes `es://host:port,host:port`."""
     if location.startswith("es://"):
         options = connector_options(spark, "index")
-        return ElasticsearchIndex(spark, urlsplit(location).netloc, name, options)
+        return ElasticsearchIndex(urlsplit(location).netloc, name, options)
     return IndexCatalog(spark, location)[name]
 
 

@@ -49,7 +49,7 @@ class MetricFolder:
 
     def push(self, job: str, values: Mapping[Metric, float]) -> None:
         rows = [(job, m.name, m.type, m.help, float(value)) for m, value in values.items()]
-        samples = literal_rows(self._spark, self._SCHEMA, rows)
+        samples = literal_rows(self._spark, self._SCHEMA, rows).coalesce(1)
         self._group(f"job-{quote(job, safe='')}").replace(samples)
 
     def read(self) -> DataFrame:

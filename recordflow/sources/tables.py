@@ -64,9 +64,9 @@ def _micro_batch_bytes(spark: SparkSession) -> int:
 
 
 def _use_every_core(rows: DataFrame, path: str) -> DataFrame:
-    """Shuffle by the id in the first column, but only if the files give fewer tasks than cores."""
+    """Shuffle by the id in the first column, but only if the scan would leave most cores idle."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, path).size_in_bytes() >= cores * _SMALLEST_SPLIT_BYTES:
+    if Folder(spark, path).size_in_bytes() >= cores * _SMALLEST_SPLIT_BYTES / 2:
         return rows
     return rows.repartition(cores, rows.columns[0])

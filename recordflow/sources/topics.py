@@ -97,7 +97,8 @@ class KafkaTopic:
         return _as_messages(self._spark.read.load(format="kafka", **self._subscription))
 
     def stream(self) -> DataFrame:
-        reader = self._spark.readStream.option("maxOffsetsPerTrigger", self._cores * _BATCH_PER_CORE)
+        batch_size = self._cores * _BATCH_PER_CORE
+        reader = self._spark.readStream.option("maxOffsetsPerTrigger", batch_size)
         return _as_messages(reader.load(format="kafka", **self._subscription))
 
 

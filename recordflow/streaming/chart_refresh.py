@@ -64,7 +64,7 @@ class ChartOutputs:
     def _newer(self, pages: DataFrame) -> DataFrame:
         """Leave out pages that arrive after a later fetch of their chart has been stored."""
         fetch, held = F.struct(*FETCH_ORDER), F.col("held_fetch")
-        stored = self.charts.read().select(F.col("url").alias("held_url"), fetch.alias("held_fetch"))
+        stored = self.charts.read().select("url", fetch).toDF("held_url", "held_fetch")
         compared = pages.join(stored, F.expr("url <=> held_url"), "left")
         return compared.where(held.isNull() | (fetch > held)).select(pages.columns)
 

@@ -18,6 +18,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A cached micro-batch lives for seconds and is mostly text, so compressing it doesn't pay.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A stream runs in a copy of the session, which would otherwise compile all its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -47,7 +49,10 @@ def start_micro_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
-    with _default_settings(stream.sparkSession, _STREAM_DEFAULTS):
+    # State can't be repartitioned adaptively, so it is divided by the size of the cluster.
+    spark = stream.sparkSession
+    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _default_settings(spark, _STREAM_DEFAULTS | state_partitions):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

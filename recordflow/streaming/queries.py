@@ -7,8 +7,6 @@ from recordflow.operators.codec import decode_documents
 from recordflow.plans.ingest import IngestOutputs, run_ingest
 from recordflow.schemas import DOCUMENT_FIELDS, STREAM_DOCUMENT_BODY
 from recordflow.sources.document_index import FolderIndex
-from recordflow.sources.literals import literal_rows
-from recordflow.sources.metrics import STREAM_JOB
 from recordflow.sources.scratch import new_workspace
 from recordflow.sources.tables import read_for_parsing, read_table, stream_in_steps, stream_table
 from recordflow.streaming.activity import PublishSessions, ValidityTrend
@@ -40,9 +38,7 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream job's two counters after one of its micro-batches was delivered twice."""
     messages = stream_in_steps(spark, data_dir, "movie_messages", _DRILL_STEPS)
-    totals = run_with_redelivery(messages, new_workspace(spark)).totals()
-    rows = [(m.name, STREAM_JOB, m.type, float(total)) for m, total in totals.items()]
-    return literal_rows(spark, "metric string, job string, type string, value double", rows)
+    return run_with_redelivery(messages, new_workspace(spark)).counters()
 
 
 def stream_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

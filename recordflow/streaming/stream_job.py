@@ -77,8 +77,18 @@ class StreamOutputs:
         )
         _log.info("Micro-batch %s: %d indexed, %d set aside", label, valid, invalid)
 
-    def totals(self) -> dict[Metric, int]:
-        return _summed(self.counts.read())
+    def counters(self) -> DataFrame:
+        """The two counters, summed from the stored counts of all micro-batches."""
+        samples = [
+            F.struct(
+                F.lit(metric.name).alias("metric"),
+                F.lit(STREAM_JOB).alias("job"),
+                F.lit(metric.type).alias("type"),
+                F.zeroifnull(F.sum(column)).cast("double").alias("value"),
+            )
+            for metric, column in ((VALID_ROWS, "valid"), (INVALID_ROWS, "invalid"))
+        ]
+        return self.counts.read().agg(F.inline(F.array(*samples)))
 
 
 def judge_for_delivery(messages: DataFrame, rules: Sequence[Rule] = STREAM_RULES) -> DataFrame:

@@ -129,7 +129,8 @@ def _page(draw: Random, number: int) -> dict:
 
 
 def _document(draw: Random, number: int) -> dict:
-    fields = _record(Random(draw.randrange(120))) | {"decade": draw.choice([1990, 1990, 2000, None])}
+    fields = _record(Random(draw.randrange(120)))
+    fields["decade"] = draw.choice([1990, 1990, 2000, None])
     body = _payload(draw, {key: value for key, value in fields.items() if value is not None})
     index = draw.choice(["movies_batch", "movies_stream"] * 6 + ["Movies/Old 1", ""])
     doc_id = draw.choice("aZ_é") + str(number)

@@ -16,13 +16,13 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """Its time zone is far from UTC, by an odd amount, so that no result can lean on it."""
+    """Four cores and two attempts per task, in an odd time zone that no result may depend on."""
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = local_session(str(tmp_path_factory.mktemp("spark")), 4, settings)
+    session = local_session(str(tmp_path_factory.mktemp("spark")), "4,2", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

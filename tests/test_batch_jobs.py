@@ -4,6 +4,8 @@ from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from recordflow.operators.codec import decode_documents, decode_messages
 from recordflow.operators.gate import QualityGateError
@@ -67,6 +69,20 @@ def test_outage_and_strict_failure_leave_the_table_alone(spark, ingested):
     assert_same_rows(ingested.quarantine.read().select("page_id"), [(2,), (3,)])
 
 
+def test_tasks_that_die_halfway_are_rerun_without_loss_or_repeats(spark, ingested, outputs):
+    @F.udf("boolean")
+    def survives(page_id):
+        if page_id % 5 == 4 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("Stands in for a lost executor")
+        return True
+
+    pages = frame(spark, PAGE, [page(n, [entry(f"Film {n}", vote_count=n)]) for n in range(20)])
+    assert run_ingest(pages.where(survives("page_id")), ingested) == IngestResult(20, 0, 20)
+    run_batch(ingested.table.read().where(survives("vote_count")), outputs)
+    titles = decode_documents(outputs.index.read()).select("title")
+    assert_same_rows(titles, [(f"Film {n}",) for n in range(20)])
+
+
 def test_count_is_pushed_only_after_the_topic_is_written(spark, ingested):
     with pytest.raises(PlannedStop):
         run_ingest(frame(spark, PAGE, [GOOD_PAGE]), replace(ingested, topic=Mock(publish=stop)))

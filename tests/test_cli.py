@@ -27,6 +27,7 @@ def test_pages_reach_both_indexes(spark, run, tmp_path):
     assert "3 records from 1 pages; 1 failed." in run(ingest)
     run("stream --root {here}/out --checkpoint {here}/progress")
     assert "passed. 3 documents were indexed." in run("batch --root {here}/out")
+    assert "|1   |Harbour Lights|" in run("live top-rated --root {here}/out")
     assert "Unloved" in run("rejected --root {here}/out")
 
     pushed = MetricFolder(spark, f"{tmp_path}/out/metrics").read()
@@ -37,8 +38,10 @@ def test_pages_reach_both_indexes(spark, run, tmp_path):
         "spark_batch_success": 1,
         "stream_valid_rows_total": 2,
     }
+    assert "|movies_stream|true    |2 " in run("expire --root {here}/out")
     assert "|movies_stream|true    |1 " in run("compact --root {here}/out")
     assert "|movies_batch |drop  |2 " in run("revalidate --root {here}/out --last-year 1990")
+    assert "index-movies_batch/data/" in run("superseded --root {here}/out")
 
 
 def test_batch_fails_with_the_message_of_the_gate(run, tmp_path):

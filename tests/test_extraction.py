@@ -1,5 +1,6 @@
 """From HTML to records. The broken pages are made up for these tests."""
 
+from recordflow.charts.current import current_charts
 from recordflow.charts.failures import faults_by_day, salvage_entries
 from recordflow.operators.extraction import parse_pages
 from recordflow.schemas import PAGE
@@ -73,8 +74,19 @@ def test_values_convert_alike_on_tidy_and_untidy_pages(spark):
     one_each = [page(n, [single]) for n, single in enumerate(entries)]
     for pages in (one_each, [page(0, entries)]):
         salvaged = salvage_entries(parse_pages(frame(spark, PAGE, pages))).collect()
-        found = [(row[case[0]], row.faulty) for row, case in zip(salvaged, CONVERSIONS, strict=True)]
-        assert found == [case[2:] for case in CONVERSIONS]
+        for row, (field, written, value, faulty) in zip(salvaged, CONVERSIONS, strict=True):
+            assert (row[field], row.faulty) == (value, faulty), written
+
+
+def test_current_chart_is_found_behind_any_number_of_failed_fetches(spark):
+    pages = [
+        *(page(n, [entry()], url="healthy") for n in range(10)),
+        *(page(n, [entry()], url=None) for n in range(10, 13)),
+        *(page(n, html=None, url=None) for n in range(13, 30)),
+        page(30, html="", url="never good"),
+    ]
+    current = current_charts(frame(spark, PAGE, pages))
+    assert_same_rows(current.select("url", "page_id"), [("healthy", 9), (None, 12)])
 
 
 def test_faults_name_field_and_kind(spark):

@@ -9,6 +9,7 @@ import pytest
 
 from recordflow.learning.anomalies import anomaly_scores
 from recordflow.learning.decade_model import suggest_decades
+from recordflow.learning.evaluation import evaluate_decades, evaluate_ratings
 from recordflow.learning.rating_model import estimate_ratings
 from recordflow.learning.themes import assign_themes
 from recordflow.operators.validation import valid_messages
@@ -29,8 +30,8 @@ def movies(spark, data_root):
 
 
 def test_ratings_beat_the_mean_on_held_out_films(movies):
-    estimates, evaluation = estimate_ratings(movies)
-    films = estimates.collect()
+    estimates = estimate_ratings(movies)
+    films, evaluation = estimates.collect(), evaluate_ratings(estimates).first()
     mean = fmean(film.rating for film in films if film.split == "train")
     test = [film for film in films if film.split == "test"]
     error = math.sqrt(fmean((film.estimate - film.rating) ** 2 for film in test))
@@ -40,8 +41,8 @@ def test_ratings_beat_the_mean_on_held_out_films(movies):
 
 
 def test_decades_beat_the_commonest_on_held_out_plots(movies):
-    suggestions, evaluation = suggest_decades(movies)
-    plots = suggestions.collect()
+    suggestions = suggest_decades(movies)
+    plots, evaluation = suggestions.collect(), evaluate_decades(suggestions).first()
     train = Counter(plot.decade for plot in plots if plot.split == "train")
     test = [plot for plot in plots if plot.split == "test"]
     accuracy = fmean(plot.predicted_decade == plot.decade for plot in test)
@@ -52,19 +53,19 @@ def test_decades_beat_the_commonest_on_held_out_plots(movies):
 
 @pytest.mark.parametrize("rows", SMALL_TABLES.values(), ids=SMALL_TABLES)
 def test_every_film_gets_an_estimate_that_ignores_held_out_ratings(spark, rows):
-    films = estimate_ratings(frame(spark, RECORD, rows))[0].sort("title", "year").collect()
+    films = estimate_ratings(frame(spark, RECORD, rows)).sort("title", "year").collect()
     assert len(films) == len(_films(rows))
     assert all(1 <= film.estimate <= 10 for film in films)
     assert all((film.rating is None) == (film.split == "predict") for film in films)
 
     more = [*rows, record("\U0010ffff last", year=2005, rating=1.0)]
-    again = estimate_ratings(frame(spark, RECORD, more))[0].sort("title", "year").collect()
+    again = estimate_ratings(frame(spark, RECORD, more)).sort("title", "year").collect()
     assert [film.estimate for film in again[:-1]] == pytest.approx([f.estimate for f in films])
 
 
 @pytest.mark.parametrize("rows", SMALL_TABLES.values(), ids=SMALL_TABLES)
 def test_every_plot_gets_one_decade_from_the_train_rows(spark, rows):
-    plots = suggest_decades(frame(spark, RECORD, rows))[0].collect()
+    plots = suggest_decades(frame(spark, RECORD, rows)).collect()
     assert len(plots) == len({(r["plot"], r["year"]) for r in rows if len(r["plot"] or "") >= 10})
     known = {plot.decade for plot in plots if plot.split == "train"}
     assert {plot.predicted_decade for plot in plots} <= known

@@ -1,28 +1,26 @@
 """Tables, topics, indexes and metric sinks: what a reader sees after retries and failures."""
 
+from base64 import b64encode
 from collections import Counter
+from io import BytesIO
 from pathlib import Path
 from unittest.mock import MagicMock
+from urllib.error import URLError
 
 import pytest
 from pyspark.sql import functions as F
 
 from recordflow.operators.gate import QualityGateError, require_quality
-from recordflow.schemas import INDEX_DOCUMENT, RECORD
-from recordflow.sources import locations, metrics
-from recordflow.sources.document_index import (
-    READ_ERRORS,
-    ElasticsearchIndex,
-    IndexCatalog,
-    count_or_zero,
-)
-from recordflow.sources.folder_table import FolderTable, superseded_paths
+from recordflow.schemas import INDEX_DOCUMENT, MESSAGE, RECORD
+from recordflow.sources import document_index, locations, metrics
+from recordflow.sources.document_index import READ_ERRORS, IndexCatalog, count_or_zero
+from recordflow.sources.folder_table import ConcurrentRewriteError, FolderTable, superseded_paths
 from recordflow.sources.folders import Folder
 from recordflow.sources.keyed_table import KeyedTable
 from recordflow.sources.literals import literal_rows
 from recordflow.sources.scratch import materialize, new_workspace
-from recordflow.sources.topics import FolderTopic, KafkaTopic
-from tests.building import document, frame, record
+from recordflow.sources.topics import FolderTopic
+from tests.building import at, document, frame, record
 from tests.comparing import assert_same_rows
 
 
@@ -78,6 +76,23 @@ def test_rewrite_keeps_what_was_appended_meanwhile(spark, table):
     assert ids(table) == [3, 10, 11]
 
 
+def test_second_of_two_rewrites_of_one_state_is_refused(spark, table):
+    table.append(spark.range(4))
+    state = table.commits()
+    table.replace(spark.range(1), based_on=state)
+    with pytest.raises(ConcurrentRewriteError):
+        table.replace(spark.range(2), based_on=state)
+    assert ids(table) == [0]
+
+
+def test_rows_are_stored_in_the_declared_types(spark, tmp_path):
+    records = FolderTable(spark, str(tmp_path), RECORD)
+    records.replace(literal_rows(spark, "rating int, year bigint", [(7, 1994)]))
+    with pytest.raises(READ_ERRORS):
+        records.replace(literal_rows(spark, "year string", [("TBA",)]))
+    assert_same_rows(records.read(), [(None, None, 1994, 7.0, None, None)])
+
+
 def test_only_folders_of_the_same_run_are_removed(spark, table, tmp_path):
     table.replace(spark.range(1))
     (earlier_run,) = table.folders()
@@ -139,16 +154,43 @@ def test_push_gateway_is_sent_the_text_format(spark, monkeypatch):
     monkeypatch.setattr(metrics, "urlopen", send := MagicMock())
     locations.open_metrics(spark, "http://gateway.example:9091/").push("j", {metrics.VALID_ROWS: 3})
     (request,) = send.call_args.args
-    assert (request.method, request.full_url) == ("PUT", "http://gateway.example:9091/metrics/job/j")
+    assert request.method == "PUT"
+    assert request.full_url == "http://gateway.example:9091/metrics/job/j"
     assert request.data.decode().splitlines()[1:] == [
         "# TYPE valid_rows_processed_total counter",
         "valid_rows_processed_total 3.0",
     ]
 
 
-def test_locations_name_services_or_folders(spark, tmp_path):
-    assert isinstance(locations.open_topic(spark, "kafka://a:9092,b:9092"), KafkaTopic)
-    assert isinstance(locations.open_index(spark, "es://a:9200", "films"), ElasticsearchIndex)
+def test_kafka_messages_get_the_columns_of_the_message_table(spark):
+    log = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    session = MagicMock(sparkContext=spark.sparkContext)
+    session.conf.getAll = {"spark.recordflow.topic.kafka.security.protocol": "SSL"}
+    session.read.load.return_value = literal_rows(spark, log, [(None, b"{}", 2, 7, at(0))])
+    messages = locations.open_topic(session, "kafka://a:9092,b:9092").read()
+
+    assert messages.drop("key").dtypes == frame(spark, MESSAGE, []).dtypes
+    assert_same_rows(messages.select("log_partition", "log_offset", "value"), [(2, 7, b"{}")])
+    options = session.read.load.call_args.kwargs
+    assert options["kafka.bootstrap.servers"] == "a:9092,b:9092"
+    assert (options["subscribe"], options["kafka.security.protocol"]) == ("movies_stream", "SSL")
+
+
+def test_elasticsearch_is_asked_for_its_count(spark, set_conf, monkeypatch):
+    # Credentials made up for the test.
+    for option, value in {"ssl": "true", "http.auth.user": "me", "http.auth.pass": "pw"}.items():
+        set_conf(f"spark.recordflow.index.es.net.{option}", value)
+    ask = MagicMock(side_effect=[BytesIO(b'{"count": 12}'), URLError("down")])
+    monkeypatch.setattr(document_index, "urlopen", ask)
+    index = locations.open_index(spark, "es://a.example:9200,b.example:9200", "films")
+
+    assert [count_or_zero(index), count_or_zero(index)] == [12, 0]
+    (request,) = ask.call_args.args
+    assert request.full_url == "https://a.example:9200/films/_count"
+    assert request.get_header("Authorization") == f"Basic {b64encode(b'me:pw').decode()}"
+
+
+def test_table_location_is_a_database_or_an_existing_folder(spark, tmp_path):
     relational = locations.open_table(spark, "jdbc:postgresql://db.example/films#charted")
     assert (relational.url, relational.name) == ("jdbc:postgresql://db.example/films", "charted")
     with pytest.raises(READ_ERRORS):

@@ -73,8 +73,8 @@ def test_table_check_carries_on_after_a_restart(spark, arrive, root, awkward):
 
 def test_audit_takes_either_side_first(arrive, root, awkward):
     by_time = sorted(MESSAGES, key=lambda row: row["sent_at"])
-    steps = [(PAGES[:60], []), ([], by_time[180:]), (PAGES[60:], by_time[:140]), ([], by_time[140:180])]
-    for pages, messages in steps:
+    early, middle, late = by_time[:140], by_time[140:180], by_time[180:]
+    for pages, messages in ((PAGES[:60], []), ([], late), (PAGES[60:], early), ([], middle)):
         audit = DeliveryAudit(arrive(pages, PAGE), arrive(messages), root)
         audit.start().awaitTermination()
     assert_matches_spec(audit.read(), "stream_delivery_audit", awkward)
