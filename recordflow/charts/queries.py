@@ -23,7 +23,11 @@ from recordflow.sources.topics import FolderTopic
 
 
 def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chart pages and other web pages that the ingest can't use, with the reason."""
+    """The chart pages and other web pages that the ingest can't use, with the reason.
+
+    The reason is the first step that fails: 'no_html', 'no_block', 'bad_json', 'no_list' or
+    'faulty_entries'. The stored quarantine also keeps the HTML.
+    """
     charts, others = (
         read_for_parsing(spark, data_dir, name).withColumn("origin", F.lit(name))
         for name in ("chart_pages", "pages")
@@ -35,22 +39,38 @@ def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_entries_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every chart entry that can be read at all, also from pages that the ingest fails."""
+    """Every chart entry that can be read at all, also from pages that the ingest fails.
+
+    One row per entry, with null for what can't be read. `faulty` marks the entries that would fail
+    their page.
+    """
     return salvage_entries(_parsed_pages(spark, data_dir))
 
 
 def page_entry_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields break the extraction and how, day by day."""
+    """Which fields break the extraction and how, day by day.
+
+    A fault is a 'missing_object' on the field's path, or a 'missing_value' or 'bad_value' of a
+    number. A sudden rise means that the site has changed its layout.
+    """
     return faults_by_day(_parsed_pages(spark, data_dir))
 
 
 def scrape_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How reliably each chart's half-hourly ingest ran."""
+    """How reliably each chart's half-hourly ingest ran.
+
+    A run is a chart's fetches for one half hour. It was rescued if only the retry was good, and
+    missed if it lies between the chart's first and last run but has no fetch.
+    """
     return run_health(_parsed_pages(spark, data_dir))
 
 
 def publish_changed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A topic to which each good page has published only its new or changed records."""
+    """A topic to which each good page has published only its new or changed records.
+
+    One row per message, with the page it came from. A record that only moved or left the chart
+    publishes nothing.
+    """
     topic = FolderTopic(spark, new_workspace(spark))
     topic.publish(changed_record_messages(good_pages(_parsed_pages(spark, data_dir))))
     origin = F.from_json(F.col("key").cast("string"), CHANGE_KEY)
@@ -58,12 +78,20 @@ def publish_changed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The films that entered, left, rose or fell between consecutive good fetches."""
+    """The films that entered, left, rose or fell between consecutive good fetches.
+
+    One row per later page and film whose position changed. A position is null where the film is
+    absent.
+    """
     return rank_moves(good_pages(_parsed_pages(spark, data_dir)))
 
 
 def chart_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken stay of a film on a chart, with its length and best position."""
+    """Each unbroken stay of a film on a chart, with its length and best position.
+
+    Only a good page without the film ends a stay; failed and missed fetches don't. Stays are
+    numbered per chart and film.
+    """
     return stays(good_pages(_parsed_pages(spark, data_dir)))
 
 
@@ -73,7 +101,11 @@ def frozen_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_consensus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One score per film that merges all current charts."""
+    """One score per film that merges all current charts.
+
+    Scores average 0.5. Beating a strong neighbour counts for more than beating a weak one, which
+    makes films comparable that share no chart.
+    """
     return consensus_scores(current_charts(read_for_parsing(spark, data_dir, "chart_pages")))
 
 

@@ -12,26 +12,44 @@ from recordflow.sources.tables import read_table
 
 
 def film_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record table collapsed to one stored record per film."""
+    """The record table collapsed to one stored record per film.
+
+    Rows with more votes are trusted first, and the others fill their gaps. `conflicts` names the
+    fields on which a film's rows disagree.
+    """
     return store(consolidate(read_table(spark, data_dir, "movies")), new_workspace(spark))
 
 
 def decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Films and ratings by decade and rating band, with subtotals."""
+    """Films and ratings by decade and rating band, with subtotals.
+
+    Each film with sound figures counts once. A null decade or band marks a subtotal.
+    """
     return summarize_by_decade(rated_films(read_table(spark, data_dir, "movies")))
 
 
 def top_rated_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-rated films of each decade."""
+    """The ten best-rated films of each decade.
+
+    Each film with sound figures counts once, by its row with the most votes.
+    """
     return best_per_decade(rated_films(read_table(spark, data_dir, "movies")))
 
 
 def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing in the record table and its snapshots, with the film it belongs to."""
+    """Every listing in the record table and its snapshots, with the film it belongs to.
+
+    Listings belong together if they differ only in case and spacing or share a poster, also
+    through others. A poster with more than five listings is a placeholder and links nothing.
+    """
     past = read_table(spark, data_dir, "movie_snapshots").drop("snapshot_date")
     return identity_clusters(read_table(spark, data_dir, "movies").unionByName(past))
 
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of films of the same year whose titles differ by a likely typing error."""
+    """Pairs of films of the same year whose titles differ by a likely typing error.
+
+    Titles are compared without regard to ASCII case and spacing. `distance` is 0 or 1 edits;
+    titles under five characters are left out.
+    """
     return titles_one_edit_apart(read_table(spark, data_dir, "movies"))

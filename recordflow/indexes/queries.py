@@ -23,30 +23,49 @@ SAVED_SEARCHES = ("detective murder", "war", "family secret journey", "love lett
 
 
 def index_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each stored or monitored index; zero for one that can't be read."""
+    """The size of each stored or monitored index; zero for one that can't be read.
+
+    `readable` tells a missing index from an empty one, so that monitoring goes on while an index
+    is down.
+    """
     return index_sizes(_stored_indexes(spark, data_dir), MONITORED_INDEXES)
 
 
 def index_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that are left once each index has lost its duplicates."""
+    """The documents that are left once each index has lost its duplicates.
+
+    Duplicates hold the same six fields, however their JSON is written. The earliest is kept;
+    `copies` and `last_indexed_at` describe its set.
+    """
     return compact_indexes(_stored_indexes(spark, data_dir))
 
 
 def index_revalidation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that were dropped or given a new decade when checked against today's rules."""
+    """The documents that were dropped or given a new decade when checked against today's rules.
+
+    The stream index is held to the stream's rules, and all others to the batch's. Ids stay the
+    same, and dropped documents go to a quarantine.
+    """
     quarantine = removed_documents(spark, new_workspace(spark))
     return revalidate_indexes(_stored_indexes(spark, data_dir), quarantine)
 
 
 def index_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive, after old documents that are no film's latest have been moved to it."""
+    """The archive, after old documents that are no film's latest have been moved to it.
+
+    Old means indexed more than fourteen days before the newest document of the same index.
+    """
     archive = removed_documents(spark, new_workspace(spark))
     expire_documents(_stored_indexes(spark, data_dir), archive)
     return archive.read()
 
 
 def index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream index with one document per film, after the topic was merged into it."""
+    """The stream index with one document per film, after the topic was merged into it.
+
+    `action` is 'inserted' for a new film, 'updated' if its latest valid message was newer than its
+    document, and 'kept' otherwise.
+    """
     documents = read_for_parsing(spark, data_dir, "index_docs")
     index = FilmIndex(spark, new_workspace(spark))
     index.seed(documents.where(F.col("index_name") == STREAM_INDEX))
@@ -55,13 +74,21 @@ def index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_index_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each film's rows and documents, and whether the indexes are in step with the table."""
+    """Each film's rows and documents, and whether the indexes are in step with the table.
+
+    `status` is the first that applies of 'orphan' (not in the table), 'unindexed', 'one_index',
+    'outdated' (fewer votes than the table) and 'ok'.
+    """
     documents = read_for_parsing(spark, data_dir, "index_docs")
     return reconcile(read_table(spark, data_dir, "movies"), documents)
 
 
 def index_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best plots for each of the saved searches."""
+    """The ten best plots for each of the saved searches.
+
+    Each film takes part with its latest document in any index. A plot matches if it has any word
+    of the search.
+    """
     return search_plots(read_for_parsing(spark, data_dir, "index_docs"), SAVED_SEARCHES)
 
 

@@ -13,14 +13,22 @@ from recordflow.sources.tables import read_for_parsing, read_table
 
 
 def rating_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated rating for every film. The test error is logged beside the baseline's."""
+    """An estimated rating for every film. The test error is logged beside the baseline's.
+
+    `split` says whether the film's rating was learned from ('train'), held out ('test') or is
+    unknown ('predict').
+    """
     estimates = estimate_ratings(read_table(spark, data_dir, "movies"))
     report(evaluate_ratings(estimates))
     return estimates
 
 
 def decade_from_plot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested decade for every plot. The test accuracy is logged beside the baseline's."""
+    """A suggested decade for every plot. The test accuracy is logged beside the baseline's.
+
+    `split` says whether the plot's year was learned from ('train'), held out ('test') or is
+    unknown ('predict').
+    """
     suggestions = suggest_decades(read_table(spark, data_dir, "movies"))
     report(evaluate_decades(suggestions))
     return suggestions
@@ -36,10 +44,18 @@ def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plot_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every film with a theme learned from the plots."""
+    """Every film with a theme learned from the plots.
+
+    Records carry no genre, so this gives the index something to browse by. `label` has the theme's
+    most typical words.
+    """
     return assign_themes(read_table(spark, data_dir, "movies"))
 
 
 def record_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How implausible each valid message is, and in what way."""
+    """How implausible each valid message is, and in what way.
+
+    Sort by `score` to find what passes every rule yet can't be right, such as two billion votes or
+    a plot that dozens of films share.
+    """
     return anomaly_scores(valid_messages(read_for_parsing(spark, data_dir, "movie_messages")))

@@ -5,5 +5,5 @@ SELECT log_partition,
     lag(received_at) OVER offsets AS before_at,
     received_at AS after_at
 FROM movie_messages
-WINDOW offsets AS (PARTITION BY log_partition ORDER BY log_offset)
+WINDOW offsets AS (PARTITION BY log_partition ORDER BY log_offset, received_at)
 QUALIFY missing > 0

@@ -23,23 +23,38 @@ from recordflow.sources.tables import read_for_parsing, read_table
 
 
 def message_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message as a typed record, with null for whatever can't be read."""
+    """Every message as a typed record, with null for whatever can't be read.
+
+    Nothing is filled or checked. A value of the wrong type, such as a quoted year, nulls only its
+    own field.
+    """
     return decode_messages(_messages(spark, data_dir)).select("message_id", *RECORD_FIELDS)
 
 
 def records_sorted_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An export of all valid records in one total order, best rating first."""
+    """An export of all valid records in one total order, best rating first.
+
+    `position` counts from 1 without gaps, with ties in message order. The files are written in
+    that order.
+    """
     return store(sort_by_rating(valid_messages(_messages(spark, data_dir))), new_workspace(spark))
 
 
 def rejected_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty rejected records in full, with the number rejected."""
+    """Twenty rejected records in full, with the number rejected.
+
+    They are the best-rated ones, whose loss matters most. Fields are shown as filled.
+    """
     rejected = quarantine_rows(judge_messages(_messages(spark, data_dir)))
     return sample_for_operator(materialize(rejected.select("message_id", *DOCUMENT_FIELDS)))
 
 
 def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rejected messages that reach the index once their numbers are converted."""
+    """The rejected messages that reach the index once their numbers are converted.
+
+    Quoted numbers and fractional years or votes are now accepted, as on pages. All other messages
+    stay in the quarantine.
+    """
     root = new_workspace(spark)
     quarantine = message_quarantine(spark, f"{root}/quarantine")
     quarantine.append(quarantine_rows(judge_messages(_messages(spark, data_dir))))
@@ -50,12 +65,20 @@ def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and value types that producers really send."""
+    """The keys and value types that producers really send.
+
+    One row per top-level key and JSON type, with when it was first and last received. Decoding
+    ignores unknown keys and nulls wrong types without a word, so this is where they show.
+    """
     return observed_schema(_messages(spark, data_dir))
 
 
 def producer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each producer's invalid, unreadable, repeated and late messages."""
+    """Each producer's invalid, unreadable, repeated and late messages.
+
+    `blank` messages decode to six nulls, `repeats` have the same bytes as another, `late` ones
+    took over ten minutes, and `clock_ahead` ones arrived before they were sent.
+    """
     return scorecard(_messages(spark, data_dir))
 
 
@@ -70,33 +93,54 @@ def topic_traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of topic offsets that were never captured."""
+    """The ranges of topic offsets that were never captured.
+
+    One row per gap in a log partition, with the arrival times of the messages on both sides, to
+    match it with an outage.
+    """
     return offset_gaps(read_table(spark, data_dir, "movie_messages"))
 
 
 def vote_count_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid messages whose vote count fell, a sign of stale source data."""
+    """Valid messages whose vote count fell, a sign of stale source data.
+
+    Each is compared with the film's previous valid message by sending time, from any producer.
+    """
     return vote_regressions(valid_messages(_messages(spark, data_dir)))
 
 
 def message_snapshot_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid message beside its film's last daily snapshot."""
+    """Each valid message beside its film's last daily snapshot.
+
+    That is the film's lead row on the latest date up to the day of sending, however long ago. The
+    snapshot columns are null if there is none.
+    """
     snapshots = read_table(spark, data_dir, "movie_snapshots")
     return with_last_snapshot(valid_messages(_messages(spark, data_dir)), snapshots)
 
 
 def approx_distinct_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different films the topic carries per day, per week and so far."""
+    """About how many different films the topic carries per day, per week and so far.
+
+    One row per day of sending, from the valid messages. `messages` is exact; the film counts are
+    usually within 2%.
+    """
     return distinct_films_by_day(valid_messages(_messages(spark, data_dir)))
 
 
 def approx_decade_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of rating and vote count per decade."""
+    """Estimated quantiles of rating and vote count per decade.
+
+    One row per decade, field and percent, over all valid messages. `records` is exact.
+    """
     return quantiles_by_decade(valid_messages(_messages(spark, data_dir)))
 
 
 def frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that flood the topic, with estimated counts."""
+    """The titles that flood the topic, with estimated counts.
+
+    Every title with 0.2% of all titled messages is listed, valid or not, and none with under 0.1%.
+    """
     return flooding_titles(decode_messages(_messages(spark, data_dir), "title string"))
 
 

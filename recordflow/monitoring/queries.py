@@ -18,14 +18,22 @@ from recordflow.sources.tables import read_table
 
 
 def gateway_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics that the gateway shows after all pushes."""
+    """The metrics that the gateway shows after all pushes.
+
+    A push replaces everything that its job and instance pushed before, so only the metrics of each
+    one's latest push are left.
+    """
     state = FolderTable(spark, new_workspace(spark), METRIC_PUSH)
     apply_pushes(state, _pushes(spark, data_dir))
     return state.read().select(*GROUP, "metric", "push_id", "pushed_at", "type", "help", "value")
 
 
 def metrics_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current metrics as the lines that a monitoring server scrapes."""
+    """The current metrics as the lines that a monitoring server scrapes.
+
+    One row per metric of each job and instance. The whole exposition is also written as text
+    files.
+    """
     lines = exposition_lines(materialize(current_metrics(_pushes(spark, data_dir))))
     write_exposition(lines, new_workspace(spark))
     return lines.select(
@@ -34,27 +42,45 @@ def metrics_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_throughput_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream job's rows and invalid share per deployment and hour."""
+    """The stream job's rows and invalid share per deployment and hour.
+
+    A counter that falls has been restarted, so its whole new value counts as the increase.
+    """
     return hourly_throughput(_pushes(spark, data_dir))
 
 
 def counter_lifetime_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row totals that carry on across restarts of the stream job."""
+    """Row totals that carry on across restarts of the stream job.
+
+    One row per deployment, counter and life, a life being the samples from one restart to the
+    next.
+    """
     return lifetime_totals(_pushes(spark, data_dir))
 
 
 def invalid_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a deployment's stream rejected more than a fifth of its rows."""
+    """The periods in which a deployment's stream rejected more than a fifth of its rows.
+
+    Adjacent bad hours make one alert, and an hour without samples ends it.
+    """
     return rejection_alerts(hourly_throughput(_pushes(spark, data_dir)))
 
 
 def batch_status_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each deployment's daily batch succeeded, for every day."""
+    """Whether each deployment's daily batch succeeded, for every day.
+
+    A batch that crashes pushes nothing, so days are taken from the calendar, and one without a
+    success is 'missing'.
+    """
     return batch_calendar(_pushes(spark, data_dir))
 
 
 def scrape_count_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest runs that succeeded but found less than half the usual records."""
+    """Ingest runs that succeeded but found less than half the usual records.
+
+    Usual is the median of the deployment's five runs before. Such a run shrinks the table without
+    any error.
+    """
     return record_count_drops(_pushes(spark, data_dir))
 
 

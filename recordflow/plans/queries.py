@@ -26,14 +26,22 @@ from recordflow.sources.topics import FolderTopic
 
 
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record table after one ingest run over all chart pages."""
+    """The record table after one ingest run over all chart pages.
+
+    One row per entry of every good page, as found: no rule is applied yet. The run also writes the
+    JSON snapshot, publishes the records, quarantines failed pages and pushes the count.
+    """
     outputs = IngestOutputs.in_folder(spark, new_workspace(spark))
     run_ingest(read_for_parsing(spark, data_dir, "chart_pages"), outputs)
     return outputs.table.read()
 
 
 def batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of one daily batch run on the record table."""
+    """The outcome of one daily batch run on the record table.
+
+    A single row. If any record breaks a rule, nothing is indexed and `message` has a line for each
+    broken rule, so that a half-trusted table never reaches the index.
+    """
     outputs = BatchOutputs.in_folder(spark, new_workspace(spark))
     with suppress(QualityGateError):
         run_batch(read_table(spark, data_dir, "movies"), outputs)
@@ -42,14 +50,22 @@ def batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch index after a run for every daily snapshot; faulty days are held back whole."""
+    """The batch index after a run for every daily snapshot; faulty days are held back whole.
+
+    One row per document, with the date of the run that indexed it. A faulty day has no effect on
+    the others.
+    """
     outputs = BatchOutputs.in_folder(spark, new_workspace(spark))
     run_dates(read_table(spark, data_dir, "movie_snapshots"), outputs)
     return decode_documents(outputs.index.read()).select("snapshot_date", *DOCUMENT_FIELDS)
 
 
 def batch_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's verdict and documents after the daily runs were stopped and restarted."""
+    """Each day's verdict and documents after the daily runs were stopped and restarted.
+
+    The stop comes between a day's documents and its verdict, where a naive restart would index
+    that day twice. `docs_indexed` is counted in the final index.
+    """
     snapshots = read_table(spark, data_dir, "movie_snapshots")
     outputs = run_dates_with_stop(snapshots, new_workspace(spark))
     documents = outputs.index.read().groupBy("snapshot_date").count()
@@ -64,7 +80,11 @@ def batch_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_to_batch_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch index after each chart's latest good page has gone through table and gate."""
+    """The batch index after each chart's latest good page has gone through table and gate.
+
+    One row per document, with its chart. Each chart is gated on its own, and an older page never
+    stands in for one that fails the gate.
+    """
     root = new_workspace(spark)
     latest = current_charts(read_for_parsing(spark, data_dir, "chart_pages"))
     records = store(page_records(latest, "url").drop("position"), f"{root}/movies")
@@ -74,7 +94,11 @@ def pages_to_batch_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_jobs_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five metrics that one cycle of ingest, stream and batch leaves in the gateway."""
+    """The five metrics that one cycle of ingest, stream and batch leaves in the gateway.
+
+    One row per job and metric. The size of the stream index includes the documents that were there
+    before the cycle.
+    """
     documents = read_table(spark, data_dir, "index_docs")
     gateway = MetricFolder(spark, new_workspace(spark))
     push_cycle_metrics(
@@ -88,12 +112,20 @@ def all_jobs_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_fill_and_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record table, staged with missing titles and ratings filled and the decade added."""
+    """The record table, staged with missing titles and ratings filled and the decade added.
+
+    Every row is kept. `title_filled` and `rating_filled` let later steps tell a stand-in from a
+    real value.
+    """
     return store(clean_and_mark(read_table(spark, data_dir, "movies")), new_workspace(spark))
 
 
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record table as published to a topic: each payload, its keys and what it holds."""
+    """The record table as published to a topic: each payload, its keys and what it holds.
+
+    One message per row, unchecked. Null fields are written out, so every payload has the same six
+    keys.
+    """
     topic = FolderTopic(spark, new_workspace(spark))
     topic.publish(encode_messages(read_table(spark, data_dir, "movies")))
     payload = F.col("value").cast("string")
@@ -105,7 +137,11 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_append_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that a bulk load of the record table adds to the existing batch index."""
+    """The documents that a bulk load of the record table adds to the existing batch index.
+
+    One document per row, without a gate. `field_names` lists a body's keys, since null fields are
+    left out.
+    """
     index = FolderIndex(spark, new_workspace(spark))
     existing = read_table(spark, data_dir, "index_docs").where(F.col("index_name") == BATCH_INDEX)
     index.append(existing.drop("index_name"))
@@ -116,7 +152,11 @@ def index_append_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_json_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record table, restored from a JSON snapshot that was written over an older one."""
+    """The record table, restored from a JSON snapshot that was written over an older one.
+
+    The round trip loses nothing: repeats, nulls, empty strings, NaN and exact ratings all come
+    back.
+    """
     snapshot = json_snapshot(spark, new_workspace(spark))
     snapshot.replace(earliest_snapshot(read_table(spark, data_dir, "movie_snapshots")))
     snapshot.replace(read_table(spark, data_dir, "movies"))

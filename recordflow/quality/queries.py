@@ -25,12 +25,20 @@ from recordflow.sources.tables import read_table
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of the record table break each batch rule."""
+    """How many rows of the record table break each batch rule.
+
+    One row per rule. `only_rows` break no other rule, and so are what mending this field alone
+    would win back.
+    """
     return rule_report(read_table(spark, data_dir, "movies"))
 
 
 def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that keep the record table from passing the gate, after it was split in two."""
+    """The rows that keep the record table from passing the gate, after it was split in two.
+
+    Each keeps its fields and names its `broken_rules`. The remaining rows are stored as a clean
+    table.
+    """
     root = new_workspace(spark)
     clean, offending = split_by_rules(read_table(spark, data_dir, "movies"))
     _, quarantine = run_together(
@@ -40,24 +48,39 @@ def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record table with broken fields replaced by their last sound value in the snapshots."""
+    """The record table with broken fields replaced by their last sound value in the snapshots.
+
+    Every row is kept. `mended_fields` says what was replaced, and `broken_rules` what still needs
+    a person.
+    """
     snapshots = read_table(spark, data_dir, "movie_snapshots")
     return mend_records(read_table(spark, data_dir, "movies"), snapshots)
 
 
 def suggested_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules learned from the snapshots' sound rows, with the current rows that would break them."""
+    """Rules learned from the snapshots' sound rows, with the current rows that would break them.
+
+    `settings` is the rule as JSON, in the form that `rules_on_any_table` takes.
+    """
     trusted = read_table(spark, data_dir, "movie_snapshots").where(keeps_all(BATCH_RULES))
     return try_rules(read_table(spark, data_dir, "movies"), suggest_rules(trusted))
 
 
 def rule_set_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the batch gate and the stream filter judge the same records differently."""
+    """Where the batch gate and the stream filter judge the same records differently.
+
+    One row per combination of failing fields. It explains why the two indexes hold different
+    records.
+    """
     return compare_rule_sets(read_table(spark, data_dir, "movies"))
 
 
 def quality_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch rule's failures from one daily snapshot to the next."""
+    """Each batch rule's failures from one daily snapshot to the next.
+
+    One row per date and rule. `state` is 'broke', 'failing', 'recovered' or 'clean', going by the
+    nearest earlier snapshot.
+    """
     return daily_trend(read_table(spark, data_dir, "movie_snapshots"))
 
 
@@ -75,15 +98,27 @@ def rules_on_any_table(
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, spread and skew of each column of the record table."""
+    """Missing values, spread and skew of each column of the record table.
+
+    Empty strings and NaN count as `empty_rows` and, like nulls, stay out of the other measures.
+    Text is measured by its length.
+    """
     return profile_columns(read_table(spark, data_dir, "movies"))
 
 
 def image_host_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poster URLs by scheme and host, with rule failures and reused images."""
+    """Poster URLs by scheme and host, with rule failures and reused images.
+
+    Text that is no URL counts under an empty scheme and host. An image is shared if it comes with
+    several titles, as placeholders do.
+    """
     return audit_image_hosts(read_table(spark, data_dir, "movies"))
 
 
 def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each day's distribution of ratings lies from the previous day's."""
+    """How far each day's distribution of ratings lies from the previous day's.
+
+    `distance` runs from 0 for equal distributions to 1 for ones that don't overlap. Only ratings
+    that pass the range rule take part.
+    """
     return daily_rating_drift(read_table(spark, data_dir, "movie_snapshots"))

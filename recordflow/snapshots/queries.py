@@ -13,19 +13,31 @@ from recordflow.sources.tables import read_table
 
 
 def table_snapshot_difference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the record table gained and lost since the last daily run."""
+    """The rows that the record table gained and lost since the last daily run.
+
+    Repeats count: a record that was there twice and is now there five times is 'added' three
+    times.
+    """
     last_run = latest_snapshot(read_table(spark, data_dir, "movie_snapshots"))
     return multiset_difference(read_table(spark, data_dir, "movies"), last_run)
 
 
 def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily full refreshes as a feed of inserted, updated and deleted films, stored by date."""
+    """The daily full refreshes as a feed of inserted, updated and deleted films, stored by date.
+
+    A film stands by its lead row. Deletes carry the old values, and updates name their
+    `changed_fields`. Applying the feed in date order rebuilds each day's films.
+    """
     feed = change_feed(read_table(spark, data_dir, "movie_snapshots"))
     return store(feed, new_workspace(spark), partition_by=["snapshot_date"])
 
 
 def film_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each film's versions: backfilled from the earlier snapshots, with the latest merged in."""
+    """Each film's versions: backfilled from the earlier snapshots, with the latest merged in.
+
+    A version holds from `valid_from` until just before `valid_to`. A new poster, rating or plot
+    ends it, and so does a snapshot without the film. Votes aren't tracked.
+    """
     snapshots = read_table(spark, data_dir, "movie_snapshots")
     history = FilmHistory(spark, new_workspace(spark))
     if dates := snapshot_dates(snapshots):
@@ -35,5 +47,9 @@ def film_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vote_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each film gains votes over a trailing week."""
+    """How fast each film gains votes over a trailing week.
+
+    One row per film and date. The gain is measured from `base_date`, the film's earliest date in
+    the seven days before, and is null if there is none.
+    """
     return vote_gains(read_table(spark, data_dir, "movie_snapshots"))

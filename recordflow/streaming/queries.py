@@ -24,25 +24,41 @@ _DRILL_STEPS = 3
 
 
 def stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream index after the stream job has consumed the whole topic."""
+    """The stream index after the stream job has consumed the whole topic.
+
+    One row per valid message, filled and with its decade. A record that was sent again is indexed
+    again.
+    """
     outputs = _consume(_messages(spark, data_dir), new_workspace(spark))
     return _stream_documents(outputs.index.read()).select(*DOCUMENT_FIELDS)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that the stream job set aside, with their raw bytes and the fields at fault."""
+    """The messages that the stream job set aside, with their raw bytes and the fields at fault.
+
+    One row per rejected message. `reasons` lists the failing fields; an unreadable payload fails
+    on all but the title, which is filled.
+    """
     outputs = _consume(_messages(spark, data_dir), new_workspace(spark))
     return outputs.quarantine.read().select("message_id", "value", *DOCUMENT_FIELDS, "reasons")
 
 
 def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream job's two counters after one of its micro-batches was delivered twice."""
+    """The stream job's two counters after one of its micro-batches was delivered twice.
+
+    They are summed from a stored row per micro-batch, which a second delivery overwrites, so
+    together they equal the number of messages.
+    """
     messages = stream_in_steps(spark, data_dir, "movie_messages", _DRILL_STEPS)
     return run_with_redelivery(messages, new_workspace(spark)).counters()
 
 
 def stream_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What index and quarantine hold per log partition after a stop and a restart."""
+    """What index and quarantine hold per log partition after a stop and a restart.
+
+    The stop comes after a micro-batch is written but before Spark records it, so the restart
+    replays that batch. The figures equal those of an unbroken run.
+    """
     messages = stream_in_steps(spark, data_dir, "movie_messages", _DRILL_STEPS)
     outputs = run_with_stop(messages, new_workspace(spark))
     columns = ("log_partition", "log_offset", "vote_count")
@@ -58,7 +74,11 @@ def stream_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_to_stream_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each record lands in the stream index on its way from pages through the topic."""
+    """How often each record lands in the stream index on its way from pages through the topic.
+
+    One row per distinct document. `copies` shows what republishing whole charts every half hour
+    costs an append-only index.
+    """
     root = new_workspace(spark)
     ingested = IngestOutputs.in_folder(spark, root)
     run_ingest(read_for_parsing(spark, data_dir, "chart_pages"), ingested)
@@ -69,7 +89,11 @@ def pages_to_stream_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every chart's records after all fetches have been ingested as a stream."""
+    """Every chart's records after all fetches have been ingested as a stream.
+
+    One row per entry of each chart's latest good page. Failed pages, and pages that arrive after a
+    later one, leave the chart as it is.
+    """
     root = new_workspace(spark)
     outputs = ChartOutputs.in_folder(spark, root)
     pages = stream_table(spark, data_dir, "chart_pages")
@@ -78,7 +102,10 @@ def ingest_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An index that holds each distinct valid record of the topic once."""
+    """An index that holds each distinct valid record of the topic once.
+
+    Records are the same if their six filled fields are, however and whenever they were sent.
+    """
     root = new_workspace(spark)
     index = FolderIndex(spark, f"{root}/index")
     start_dedup_index(_messages(spark, data_dir), index, f"{root}/checkpoint").awaitTermination()
@@ -86,33 +113,56 @@ def stream_dedup_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_validity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, invalid and late messages per half hour, with running totals."""
+    """Valid, invalid and late messages per half hour, with running totals.
+
+    A message counts in the half hour in which it was sent. It is also `late` if it was received
+    after that half hour had ended.
+    """
     return _catch_up(ValidityTrend(_messages(spark, data_dir), new_workspace(spark)))
 
 
 def stream_publish_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each producer's bursts of messages, with their size and quality."""
+    """Each producer's bursts of messages, with their size and quality.
+
+    One row per session. More than ten minutes of silence end one, and a late message can join two.
+    """
     return _catch_up(PublishSessions(_messages(spark, data_dir), new_workspace(spark)))
 
 
 def stream_film_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each film's first and latest figures on the topic."""
+    """Each film's first and latest figures on the topic.
+
+    One row per film, from its valid messages in sending order, so a late message never overwrites
+    newer figures.
+    """
     return _catch_up(FilmState(_messages(spark, data_dir), new_workspace(spark)))
 
 
 def stream_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 250 best films by their latest rating."""
+    """The 250 best films by their latest rating.
+
+    Ties go to the film with more votes, then by title and year. The stored chart is replaced after
+    each micro-batch.
+    """
     return _catch_up(TopRatedChart(_messages(spark, data_dir), new_workspace(spark)))
 
 
 def stream_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid message's vote count beside that in the record table."""
+    """Each valid message's vote count beside that in the record table.
+
+    `status` says whether the message is behind, level with or ahead of the film's greatest count
+    in the table, or that the table lacks the film or its votes.
+    """
     records = read_table(spark, data_dir, "movies")
     return _catch_up(TableCheck(_messages(spark, data_dir), records, new_workspace(spark)))
 
 
 def stream_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each good page, how many of its records reached the topic within half an hour."""
+    """For each good page, how many of its records reached the topic within half an hour.
+
+    A record counts as delivered if any message has its title, year and vote count. `status` is
+    'complete', 'partial' or 'lost'. Pages without entries give no row.
+    """
     pages = stream_table(spark, data_dir, "chart_pages")
     return _catch_up(DeliveryAudit(pages, _messages(spark, data_dir), new_workspace(spark)))
 
