@@ -6,15 +6,19 @@ from pyspark.sql import functions as F
 from recordflow.operators.extraction import FETCH_ORDER, latest_good_pages, parse_pages
 from recordflow.operators.groups import top_per_group
 from recordflow.operators.skew import keep_matching
+from recordflow.session import rows_per_task
 from recordflow.sources.scratch import materialize
 
 
 def current_charts(pages: DataFrame, first_try: int = 4) -> DataFrame:
     """The latest good page of every chart that has one.
 
-    Parsing costs several times as much as reading, so only each chart's `first_try` last fetches
-    are parsed at first. The few charts with no good page among them are then parsed in full.
+    Parsing costs several times as much as reading. So of a large table, only each chart's
+    `first_try` last fetches are parsed at first. The few charts with no good page among these are
+    then parsed in full.
     """
+    if pages.count() <= rows_per_task(pages.sparkSession):
+        return latest_good_pages(parse_pages(pages))
     last_first = [F.desc(name) for name in FETCH_ORDER]
     fetches = pages.select("url", *FETCH_ORDER)
     recent = materialize(top_per_group(fetches, ["url"], last_first, first_try))

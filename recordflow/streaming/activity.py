@@ -1,11 +1,15 @@
-"""Live views of the traffic on the topic: validity over time, and each producer's bursts."""
+"""Live views of the traffic on the topic: validity over time, and each producer's bursts.
+
+By default a message counts however late it comes. With a `max_lateness` such as '7 days', older
+periods leave the stream's state, though not the stored table, and later messages may be ignored.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.functions.times import micros, micros_between, period_number
+from recordflow.functions.times import HALF_HOUR, micros, micros_between
 from recordflow.operators.validation import judge_messages
 from recordflow.streaming.live_table import LiveTable
 
@@ -13,14 +17,21 @@ from recordflow.streaming.live_table import LiveTable
 class ValidityTrend(LiveTable):
     """Valid, invalid and late messages per period of sending time, with running totals."""
 
-    def __init__(self, messages: DataFrame, root: str, period: str = "30 minutes"):
-        windows = judge_messages(messages).withColumn("period", F.window("sent_at", period))
-        counts = windows.groupBy(F.col("period.start").alias("window_start")).agg(
+    def __init__(
+        self,
+        messages: DataFrame,
+        root: str,
+        period: timedelta = HALF_HOUR,
+        max_lateness: str | None = None,
+    ):
+        periods = _judged_by_period(messages, period, max_lateness).groupBy("period")
+        counts = periods.agg(
+            F.col("period.start").alias("window_start"),
             F.count_if("is_valid").alias("valid"),
             F.count_if(~F.col("is_valid")).alias("invalid"),
             F.count_if(F.col("received_at") >= F.col("period.end")).alias("late"),
         )
-        super().__init__(counts, ["window_start"], root)
+        super().__init__(counts.drop("period"), ["window_start"], root)
 
     def read(self) -> DataFrame:
         """Totals are summed here, over one row per period, so a late message changes one row."""
@@ -32,27 +43,33 @@ class ValidityTrend(LiveTable):
 class PublishSessions(LiveTable):
     """Each producer's runs of messages with no silence longer than `gap` between them.
 
-    The stream keeps one row per producer and gap-long period. No session can end inside such a
-    period, so sessions are runs of these rows, and a late message joins two by filling one in.
-    However much a producer sends, the calendar bounds its rows.
+    `session_window` would send all of a producer's messages to one task. Here the stream keeps
+    one row per producer and gap-long period. No session can end inside such a period, so sessions
+    are runs of these rows, and a late message joins two by filling one in. However much a producer
+    sends, the calendar bounds its rows.
     """
 
-    def __init__(self, messages: DataFrame, root: str, gap: timedelta = timedelta(minutes=10)):
+    def __init__(
+        self,
+        messages: DataFrame,
+        root: str,
+        gap: timedelta = timedelta(minutes=10),
+        max_lateness: str | None = None,
+    ):
         self._gap = gap
-        periods = judge_messages(messages).groupBy(
-            "producer", period_number("sent_at", gap).alias("period")
-        )
+        periods = _judged_by_period(messages, gap, max_lateness).groupBy("producer", "period")
         activity = periods.agg(
+            F.col("period.start").alias("period_start"),
             F.min("sent_at").alias("first_sent_at"),
             F.max("sent_at").alias("last_sent_at"),
             F.count("*").alias("messages"),
             F.count_if(~F.col("is_valid")).alias("invalid"),
             F.max("received_at").alias("last_received_at"),
         )
-        super().__init__(activity, ["producer", "period"], root)
+        super().__init__(activity.drop("period"), ["producer", "period_start"], root)
 
     def read(self) -> DataFrame:
-        in_time = Window.partitionBy("producer").orderBy("period")
+        in_time = Window.partitionBy("producer").orderBy("period_start")
         silence = micros_between(F.lag("last_sent_at").over(in_time), "first_sent_at")
         periods = self.table.read().withColumn("starts", silence > micros(self._gap))
         sessions = periods.withColumn("session", F.count_if("starts").over(in_time))
@@ -67,3 +84,12 @@ class PublishSessions(LiveTable):
             )
             .drop("session")
         )
+
+
+def _judged_by_period(
+    messages: DataFrame, length: timedelta, max_lateness: str | None
+) -> DataFrame:
+    judged = judge_messages(messages)
+    if max_lateness:
+        judged = judged.withWatermark("sent_at", max_lateness)
+    return judged.withColumn("period", F.window("sent_at", f"{micros(length)} microseconds"))

@@ -1,9 +1,12 @@
 """Matching fetched pages with the topic, to find ingest runs whose records were never published.
 
 A stream-stream join would pair every listing of a popular film with every message about it.
-Instead, messages are reduced to the first and last sending time per record and period, a period
-being as long as the deadline. A page's deadline then covers the end of one period and the start
-of the next, so two stored times tell whether a record was delivered.
+Instead, messages are reduced to *sendings*: the first and last sending time per record and period,
+a period being as long as the deadline. A page's deadline then covers the end of one period and
+the start of the next, so two stored times tell whether a record was delivered.
+
+A micro-batch joins only what is new: its listings with the sendings of their time, and its
+sendings with the listings that were missed before.
 """
 
 from datetime import timedelta
@@ -18,18 +21,19 @@ from recordflow.operators.extraction import good_pages, page_records, parse_page
 from recordflow.operators.skew import lookup
 from recordflow.session import run_together
 from recordflow.sources.folder_table import FolderTable
-from recordflow.sources.keyed_table import KeyedTable
 from recordflow.streaming.micro_batches import start_micro_batches
 
 _MATCH = ("title", "year", "vote_count")
 _MATCH_SCHEMA = "title string, year int, vote_count int"
-_LISTING = f"{_MATCH_SCHEMA}, period bigint, page_id bigint, url string, fetched_at timestamp"
+_PLACE = ["page_id", "position"]
+_PLACE_SCHEMA = "page_id bigint, position int"
+_PAGE = "page_id bigint, url string, records bigint"
+_LISTING = f"{_PLACE_SCHEMA}, {_MATCH_SCHEMA}, fetched_at timestamp, period bigint"
 _SENDING = f"{_MATCH_SCHEMA}, period bigint, first_sent_at timestamp, last_sent_at timestamp"
-_AUDIT = "page_id bigint, url string, records bigint, delivered bigint, status string"
 
 
 class DeliveryAudit:
-    """One stored row per good page with entries. Either side may arrive first, at any delay."""
+    """Either side may arrive first, at any delay. Tables and checkpoint lie under `root`."""
 
     def __init__(
         self, pages: DataFrame, messages: DataFrame, root: str, deadline: timedelta = HALF_HOUR
@@ -37,12 +41,13 @@ class DeliveryAudit:
         spark = pages.sparkSession
         self._deadline = deadline
         self._checkpoint = f"{root}/checkpoint"
-        self._listings = FolderTable(spark, f"{root}/listings", _LISTING)
+        self._pages = FolderTable(spark, f"{root}/pages", _PAGE)
         self._sendings = FolderTable(spark, f"{root}/sendings", _SENDING)
-        self._audits = KeyedTable(spark, f"{root}/table", _AUDIT, ["page_id"])
+        self._missed = FolderTable(spark, f"{root}/missed", _LISTING)
+        self._found_later = FolderTable(spark, f"{root}/found_later", _PLACE_SCHEMA)
 
-        page = ("page_id", "url", "fetched_at")
-        listed = page_records(good_pages(parse_pages(pages)), *page).select(*_MATCH, *page)
+        records = page_records(good_pages(parse_pages(pages)), "page_id", "url", "fetched_at")
+        listed = records.select(*_PLACE, *_MATCH, "url", "fetched_at")
         sent = decode_messages(messages, _MATCH_SCHEMA).select(*_MATCH, "sent_at")
         period = period_number(F.coalesce("fetched_at", "sent_at"), deadline)
         events = listed.unionByName(sent, allowMissingColumns=True)
@@ -51,27 +56,51 @@ class DeliveryAudit:
     def start(self, interval: str | None = None) -> StreamingQuery:
         return start_micro_batches(self._events, self._update, self._checkpoint, interval)
 
+    def undelivered(self) -> DataFrame:
+        """The listed records for which no message has come in time, so far."""
+        missing = self._missed.read().join(self._found_later.read(), _PLACE, "left_anti")
+        return missing.drop("period")
+
     def read(self) -> DataFrame:
-        return self._audits.read()
+        """One row per good page with entries: its `records`, those `delivered`, and a `status`."""
+        missing = F.zeroifnull("count")
+        status = (
+            F.when(missing == 0, "complete")
+            .when(missing == F.col("records"), "lost")
+            .otherwise("partial")
+        )
+        return (
+            self._pages.read()
+            .join(self.undelivered().groupBy("page_id").count(), "page_id", "left")
+            .withColumns({"delivered": F.col("records") - missing, "status": status})
+            .drop("count")
+        )
 
     def _update(self, events: DataFrame, label: str) -> None:
-        """Store both sides, then audit again the pages from the span of time that they touch."""
         is_listing = F.col("page_id").isNotNull()
-        slots = events.where(~is_listing).groupBy(*_MATCH, "period")
-        sendings = slots.agg(
-            F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at")
+        listings = events.where(is_listing)
+        pages = listings.groupBy("page_id", "url").agg(F.count("*").alias("records"))
+        sendings = (
+            events.where(~is_listing)
+            .groupBy(*_MATCH, "period")
+            .agg(F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at"))
         )
-        (first, last), *_ = run_together(
-            events.sparkSession,
-            events.agg(F.min("period"), F.max("period")).first,
-            lambda: self._listings.append(events.where(is_listing).drop("sent_at"), label),
-            lambda: self._sendings.append(sendings, label),
-        )
-        listings = self._listings.read().where(F.col("period").between(first - 1, last))
-        nearby = self._sendings.read().where(F.col("period").between(first - 1, last + 1))
-        self._audits.upsert(self._audit(listings, nearby))
 
-    def _audit(self, listings: DataFrame, sendings: DataFrame) -> DataFrame:
+        def check_new_listings() -> None:
+            self._sendings.append(sendings, label)
+            checked = self._check(listings, _near(self._sendings.read(), listings))
+            self._missed.append(checked.where(~F.col("delivered")), label)
+            self._pages.append(pages, label)
+
+        def check_missed_listings() -> None:
+            if self._missed.exists():
+                checked = self._check(_near(self._missed.read(), events), sendings)
+                self._found_later.append(checked.where("delivered"), label)
+
+        run_together(events.sparkSession, check_new_listings, check_missed_listings)
+
+    def _check(self, listings: DataFrame, sendings: DataFrame) -> DataFrame:
+        """Add to each listing whether one of the sendings `delivered` it."""
         ahead = F.col("ahead")
         around = (
             sendings.withColumn("ahead", F.explode(F.lit([0, 1])))
@@ -84,14 +113,11 @@ class DeliveryAudit:
         in_time = (F.col("last_in_period") >= F.col("fetched_at")) | (
             micros_between("fetched_at", "first_in_next") < micros(self._deadline)
         )
-        records, delivered = F.count("*"), F.count_if(in_time)
-        status = (
-            F.when(delivered == records, "complete")
-            .when(delivered == 0, "lost")
-            .otherwise("partial")
-        )
-        return (
-            lookup(listings, around, [*_MATCH, "period"], spread_by=["page_id"])
-            .groupBy("page_id", "url")
-            .agg(records.alias("records"), delivered.alias("delivered"), status.alias("status"))
-        )
+        matched = lookup(listings, around, [*_MATCH, "period"], spread_by=_PLACE)
+        return matched.withColumn("delivered", F.coalesce(in_time, F.lit(False)))
+
+
+def _near(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored rows within one period of the new ones, by a filter that lets Spark skip files."""
+    first, last = new.agg(F.min("period") - 1, F.max("period") + 1).first()
+    return stored.where(F.col("period").between(F.lit(first), F.lit(last)))

@@ -13,7 +13,7 @@ class LiveTable:
     """Upserts the groups that each micro-batch changed. Table and checkpoint lie under `root`.
 
     Spark aggregates within each task before it shuffles, so a key with a third of the messages
-    costs no more than any other. There is no watermark: a message counts however late it comes.
+    costs no more than any other.
     """
 
     def __init__(self, aggregated: DataFrame, keys: Sequence[str], root: str):

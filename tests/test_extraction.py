@@ -1,5 +1,7 @@
 """From HTML to records. The broken pages are made up for these tests."""
 
+import pytest
+
 from recordflow.charts.current import current_charts
 from recordflow.charts.failures import faults_by_day, salvage_entries
 from recordflow.operators.extraction import parse_pages
@@ -78,6 +80,7 @@ def test_values_convert_alike_on_tidy_and_untidy_pages(spark):
             assert (row[field], row.faulty) == (value, faulty), written
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_current_chart_is_found_behind_any_number_of_failed_fetches(spark):
     pages = [
         *(page(n, [entry()], url="healthy") for n in range(10)),

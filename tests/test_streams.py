@@ -123,6 +123,15 @@ def test_late_message_joins_two_sessions(arrive, root):
         assert [row.messages for row in sessions.read().sort("first_sent_at").collect()] == expected
 
 
+@pytest.mark.parametrize("view", [ValidityTrend, PublishSessions])
+def test_bound_on_lateness_frees_state_but_keeps_stored_rows(arrive, root, view):
+    hourly = [message(hour, record(), minutes=60 * hour) for hour in range(10)]
+    live = view(arrive(hourly), root, max_lateness="90 minutes")
+    stream = live.start()
+    stream.awaitTermination()
+    assert (stream.lastProgress.stateOperators[0].numRowsTotal, live.read().count()) == (2, 10)
+
+
 def test_failed_write_fails_its_micro_batch_which_is_then_replayed(spark, arrive, root):
     outputs, checkpoint = StreamOutputs.in_folder(spark, root), f"{root}/checkpoint"
     messages = arrive([message(1, record()), message(2, record()), message(3, "{")])
