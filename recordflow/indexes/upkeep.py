@@ -124,7 +124,7 @@ def _expire(index: FolderIndex, name: str, archive: FolderTable, keep: timedelta
     )
     expired = marked.where("expires").drop("expires")
     if not expired.isEmpty():
-        archive.append(expired.withColumn("index_name", F.lit(name)), label=state[-1].folder)
+        _set_aside(expired, name, archive)
         index.replace(marked.where(~F.col("expires")).drop("expires"), based_on=state)
     return expired
 
@@ -153,14 +153,19 @@ def _revalidate(
     if findings.isEmpty():
         return findings
 
-    dropped = checked.where(action == "drop").select(documents.columns)
-    quarantine.append(dropped.withColumn("index_name", F.lit(name)), label=state[-1].folder)
+    _set_aside(checked.where(action == "drop"), name, quarantine)
     body = F.when(action == "fix_decade", _with_new_decade(F.col("body"))).otherwise(F.col("body"))
     kept = checked.where(~action.eqNullSafe("drop")).withColumn("body", body)
     index.replace(kept.select(documents.columns), based_on=state)
     return findings
 
 
+def _set_aside(documents: DataFrame, name: str, removed: FolderTable) -> None:
+    """Store documents before they leave the index. A rerun after a crash stores none twice."""
+    named = documents.withColumn("index_name", F.lit(name))
+    removed.append(named.join(removed.read(), ["index_name", "doc_id"], "left_anti"))
+
+
 def _with_new_decade(body: Column) -> Column:
     """The body with its decade replaced. Keys that no schema knows are kept."""
     members = F.from_json(body, "map<string,variant>")

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A page can take megabytes, and a task holds a whole batch of rows in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Jobs and micro-batches repeat the same expressions, and can share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -49,10 +51,12 @@ def session_builder(app_name: str = "recordflow") -> SparkSession.Builder:
 def local_session(
     scratch: str, cores: int | str = "*", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session on this machine, for development, that keeps all its files under `scratch`."""
-    folders = {CHECKPOINT_DIR: f"{scratch}/shared", "spark.sql.warehouse.dir": f"{scratch}/tables"}
-    builder = session_builder().master(f"local[{cores}]")
-    return builder.config(map={**_LOCAL_SETTINGS, **folders, **(settings or {})}).getOrCreate()
+    """A development session on this machine. `scratch` serves if no shared folder is set."""
+    local = {**_LOCAL_SETTINGS, "spark.sql.warehouse.dir": f"{scratch}/tables", **(settings or {})}
+    spark = session_builder().master(f"local[{cores}]").config(map=local).getOrCreate()
+    if spark.conf.get(CHECKPOINT_DIR, None) is None:
+        spark.sparkContext.setCheckpointDir(f"{scratch}/shared")
+    return spark
 
 
 def rows_per_task(spark: SparkSession) -> int:

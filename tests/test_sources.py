@@ -18,7 +18,7 @@ from recordflow.sources.folder_table import ConcurrentRewriteError, FolderTable,
 from recordflow.sources.folders import Folder
 from recordflow.sources.keyed_table import KeyedTable
 from recordflow.sources.literals import literal_rows
-from recordflow.sources.scratch import materialize, new_workspace
+from recordflow.sources.scratch import materialize, new_workspace, shared_folder
 from recordflow.sources.topics import FolderTopic
 from tests.building import at, document, frame, record
 from tests.comparing import assert_same_rows
@@ -198,7 +198,15 @@ def test_table_location_is_a_database_or_an_existing_folder(spark, tmp_path):
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
     assert materialize(spark.range(3)).count() == 3
-    assert shared in spark.sparkContext.getCheckpointDir()
-    assert new_workspace(spark).startswith(shared)
+    assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+
+
+def test_cluster_has_to_name_its_shared_folder():
+    cluster = MagicMock(conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    cluster.sparkContext.configure_mock(master="yarn", getCheckpointDir=lambda: None)
+    assert new_workspace(cluster).startswith("hdfs:///shared/recordflow-")
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+    cluster.conf = {}
+    with pytest.raises(ValueError, match="every executor can reach"):
+        new_workspace(cluster)

@@ -1,4 +1,7 @@
-"""The streams across micro-batches, restarts, failures and any order of arrival."""
+"""The streams across micro-batches, restarts, failures and any order of arrival.
+
+The damaged messages are made up for these tests.
+"""
 
 from dataclasses import replace
 from unittest.mock import Mock

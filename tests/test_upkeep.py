@@ -1,4 +1,7 @@
-"""Jobs that change stored state: what they leave behind, and that a second run is harmless."""
+"""Jobs that change stored state: what they leave behind, and that a second run is harmless.
+
+The damaged documents and messages are made up for these tests.
+"""
 
 import json
 import math
@@ -71,16 +74,19 @@ def test_revalidation_rewrites_decades_and_quarantines_the_rest(spark, tmp_path)
     }
 
 
-def test_expiry_archives_old_documents_but_no_films_latest(spark, tmp_path):
+def test_expiry_archives_old_documents_but_no_films_latest(spark, tmp_path, monkeypatch):
     documents = [
         document("superseded", record()),
-        document("unreadable", "{"),
+        document("unreadable", "{", minutes=-600),
         document("only-one", record("Other")),
         document("just-in-time", record(), minutes=1),
         document("newest", record(), minutes=61),
     ]
     catalog = catalog_of(spark, tmp_path, documents)
     archive = removed_documents(spark, f"{tmp_path}/archive")
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        patch.setattr(FolderIndex, "replace", lambda *_, **__: stop())
+        expire_documents(catalog, archive, 2 * HOUR)
     assert [expire_documents(catalog, archive, HOUR).count() for _ in range(2)] == [2, 0]
     assert_same_rows(archive.read(), documents[:2])
     kept = catalog["movies_stream"].read().select("doc_id")
