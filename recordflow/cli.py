@@ -25,9 +25,15 @@ from recordflow.indexes.upkeep import (
 from recordflow.messages.quarantine import replay_repairable, sample_for_operator
 from recordflow.operators.gate import QualityGateError
 from recordflow.operators.rules import LAST_YEAR, batch_rules, stream_rules
-from recordflow.plans.batch import BatchOutputs, reopen_held_back_dates, run_batch, run_dates
+from recordflow.plans.batch import (
+    BatchOutputs,
+    reopen_held_back_dates,
+    run_batch,
+    run_charts,
+    run_dates,
+)
 from recordflow.plans.ingest import IngestError, IngestOutputs, run_ingest
-from recordflow.schemas import MESSAGE, PAGE, SNAPSHOT
+from recordflow.schemas import MESSAGE, PAGE, RECORD_FIELDS, SNAPSHOT
 from recordflow.session import session_builder
 from recordflow.sources import locations
 from recordflow.sources.document_index import BATCH_INDEX, STREAM_INDEX, IndexCatalog
@@ -105,17 +111,19 @@ def ingest_stream(spark: SparkSession, args: Namespace) -> None:
 
 def batch(spark: SparkSession, args: Namespace) -> None:
     """Index the record table if it passes the quality gate, and fail if it doesn't."""
-    outputs = replace(
-        BatchOutputs.in_folder(spark, args.root),
-        index=locations.open_index(spark, args.indexes, BATCH_INDEX),
-        stream_index=locations.open_index(spark, args.indexes, STREAM_INDEX),
-        metrics=locations.open_metrics(spark, args.metrics),
-    )
-    records = locations.read_records(spark, args.table)
-    result = run_batch(records, outputs, batch_rules(args.last_year), args.run_id)
+    records, rules = locations.read_records(spark, args.table), batch_rules(args.last_year)
+    result = run_batch(records, _batch_outputs(spark, args), rules, args.run_id)
     print(f"{result.message} {result.docs_indexed} documents were indexed.")
 
 
+def batch_charts(spark: SparkSession, args: Namespace) -> None:
+    """Run the batch for each chart that ingest-stream keeps, holding faulty ones back."""
+    records = ChartOutputs.in_folder(spark, args.root).records().select("url", *RECORD_FIELDS)
+    outputs = _batch_outputs(spark, args)
+    verdicts = run_charts(records, outputs, batch_rules(args.last_year), args.run_id)
+    _show(verdicts.groupBy("passed").count().toDF("passed", "charts"))
+
+
 def batch_dates(spark: SparkSession, args: Namespace) -> None:
     """Run the batch for each unfinished date of a table of snapshots, holding faulty ones back."""
     metrics = locations.open_metrics(spark, args.metrics)
@@ -199,6 +207,7 @@ _COMMANDS: dict[Command, str] = {
     ingest: "--root --pages --table --topics --topic --metrics --run-id --strict",
     ingest_stream: "--root --pages --checkpoint --interval --topics --topic --metrics",
     batch: "--root --table --indexes --metrics --run-id --last-year",
+    batch_charts: "--root --indexes --metrics --run-id --last-year",
     batch_dates: "--root --snapshots --dates --retry-held-back --metrics --last-year",
     stream: "--root --checkpoint --interval --topics --topic --messages --indexes --metrics "
     "--last-year",
@@ -249,6 +258,15 @@ def _parse(argv: Sequence[str] | None) -> Namespace:
     return args
 
 
+def _batch_outputs(spark: SparkSession, args: Namespace) -> BatchOutputs:
+    return replace(
+        BatchOutputs.in_folder(spark, args.root),
+        index=locations.open_index(spark, args.indexes, BATCH_INDEX),
+        stream_index=locations.open_index(spark, args.indexes, STREAM_INDEX),
+        metrics=locations.open_metrics(spark, args.metrics),
+    )
+
+
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.messages:
         return stream_files(spark, args.messages, MESSAGE)

@@ -47,7 +47,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Add to each row with an `html` column:
 
     - `entries`: the records in list order, null where unreadable; null if there is no list
-    - `faults`: per entry, what is wrong with each field, if anything; empty if no entry is faulty
+    - `faults`: per entry, what is wrong with each field, if anything; may be empty on good pages
     - `faulty_entries`: how many entries have a fault
     - `reason`: why the page isn't good; null for a good page
     """

@@ -139,8 +139,11 @@ def reopen_held_back_dates(outputs: BatchOutputs, dates: Collection[date] | None
 
 def run_charts(
     records: DataFrame, outputs: BatchOutputs, rules: Sequence[Rule] = BATCH_RULES, run_id: str = ""
-) -> None:
-    """Run the batch for each `url`. A chart has one page's records, so no join key is large."""
+) -> DataFrame:
+    """Run the batch for each `url`, and return the verdicts.
+
+    A chart has one page's records, so no join key is large.
+    """
     staged = stage(records, outputs.staging)
     verdicts = materialize(gate(staged, rules, by=["url"]))
     held_back = verdicts.where(~F.col("passed"))
@@ -148,6 +151,7 @@ def run_charts(
     clean = staged.join(faulty_charts, F.expr("url <=> faulty_url"), "left_anti")
     index_records(clean, outputs.index, run_id, ["url"])
     _finish(outputs, held_back.isEmpty(), verdicts)
+    return verdicts
 
 
 def stage(records: DataFrame, folder: str, apart_by: Sequence[str] = ()) -> DataFrame:

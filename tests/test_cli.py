@@ -71,6 +71,7 @@ def test_pages_are_ingested_as_a_stream(spark, run, tmp_path):
     write_tables(tmp_path, chart_pages=[page(1, [entry()]), page(2, [entry()])])
     run("ingest-stream --root {here}/out --checkpoint {here}/c --pages {here}/chart_pages.parquet")
     assert MetricFolder(spark, f"{tmp_path}/out/metrics").read().first().value == 2
+    assert "|true  |1     |" in run("batch-charts --root {here}/out")
 
 
 def test_queries_are_listed_and_run(spark, run, tmp_path):

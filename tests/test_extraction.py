@@ -34,6 +34,7 @@ VERDICTS = [
     (html_around(BLOCK + BLOCK), "bad_json"),
     (html_around(BLOCK + ', "page": 1'), "bad_json"),
     (html_around("null"), "no_list"),
+    (html_around(f"[{BLOCK}]"), "no_list"),
     (html_around('{"props": []}'), "no_list"),
     (html_around(data_block({"node": {}})), "no_list"),
     (html_around(data_block([entry(), None])), "faulty_entries"),

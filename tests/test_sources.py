@@ -1,5 +1,6 @@
 """Tables, topics, indexes and metric sinks: what a reader sees after retries and failures."""
 
+import json
 from base64 import b64encode
 from collections import Counter
 from io import BytesIO
@@ -10,7 +11,10 @@ from urllib.error import URLError
 import pytest
 from pyspark.sql import functions as F
 
+from recordflow.operators.cleaning import with_decade
+from recordflow.operators.codec import encode_messages
 from recordflow.operators.gate import QualityGateError, require_quality
+from recordflow.plans.batch import index_records
 from recordflow.schemas import INDEX_DOCUMENT, MESSAGE, RECORD
 from recordflow.sources import document_index, locations, metrics
 from recordflow.sources.document_index import READ_ERRORS, IndexCatalog, count_or_zero
@@ -167,8 +171,11 @@ def test_kafka_messages_get_the_columns_of_the_message_table(spark):
     session = MagicMock(sparkContext=spark.sparkContext)
     session.conf.getAll = {"spark.recordflow.topic.kafka.security.protocol": "SSL"}
     session.read.load.return_value = literal_rows(spark, log, [(None, b"{}", 2, 7, at(0))])
-    messages = locations.open_topic(session, "kafka://a:9092,b:9092").read()
+    session.readStream.option().load = session.read.load
+    topic = locations.open_topic(session, "kafka://a:9092,b:9092")
+    messages = topic.read()
 
+    assert_same_rows(topic.stream(), messages)
     assert messages.drop("key").dtypes == frame(spark, MESSAGE, []).dtypes
     assert_same_rows(messages.select("log_partition", "log_offset", "value"), [(2, 7, b"{}")])
     options = session.read.load.call_args.kwargs
@@ -176,6 +183,25 @@ def test_kafka_messages_get_the_columns_of_the_message_table(spark):
     assert (options["subscribe"], options["kafka.security.protocol"]) == ("movies_stream", "SSL")
 
 
+def test_connectors_are_handed_messages_and_documents_with_ids(spark, monkeypatch):
+    written = []
+
+    def writer_of(rows):
+        written.append((rows, writer := MagicMock()))
+        return writer
+
+    records = with_decade(frame(spark, RECORD, [record(plot=None)]))
+    monkeypatch.setattr(type(records), "write", property(writer_of))
+    locations.open_topic(spark, "kafka://a:9092", "films").publish(encode_messages(records))
+    index_records(records, locations.open_index(spark, "es://a:9200", "films"), "run")
+
+    (messages, to_kafka), (documents, to_index) = written
+    assert json.loads(messages.first().value) == record(plot=None)
+    assert documents.first().asDict() == record(plot=None, decade=1990, doc_id="run-0")
+    assert to_kafka.format().options.call_args.kwargs["kafka.acks"] == "all"
+    assert to_index.format().options.call_args.kwargs["es.mapping.id"] == "doc_id"
+
+
 def test_elasticsearch_is_asked_for_its_count(spark, set_conf, monkeypatch):
     # Credentials made up for the test.
     for option, value in {"ssl": "true", "http.auth.user": "me", "http.auth.pass": "pw"}.items():
