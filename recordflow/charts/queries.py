@@ -13,10 +13,9 @@ from recordflow.charts.movement import (
     rank_moves,
     stays,
 )
-from recordflow.operators.codec import decode_messages
+from recordflow.operators.codec import decode_keyed_records
 from recordflow.operators.extraction import good_pages, parse_pages
 from recordflow.plans.ingest import failed_pages, page_quarantine_table
-from recordflow.schemas import RECORD, RECORD_FIELDS
 from recordflow.sources.scratch import new_workspace
 from recordflow.sources.tables import read_for_parsing
 from recordflow.sources.topics import FolderTopic
@@ -73,8 +72,7 @@ def publish_changed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     topic = FolderTopic(spark, new_workspace(spark))
     topic.publish(changed_record_messages(good_pages(_parsed_pages(spark, data_dir))))
-    origin = F.from_json(F.col("key").cast("string"), CHANGE_KEY)
-    return decode_messages(topic.read(), RECORD).select(F.inline(F.array(origin)), *RECORD_FIELDS)
+    return decode_keyed_records(topic.read(), CHANGE_KEY)
 
 
 def chart_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:

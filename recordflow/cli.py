@@ -34,7 +34,7 @@ from recordflow.plans.batch import (
 )
 from recordflow.plans.ingest import IngestError, IngestOutputs, run_ingest
 from recordflow.schemas import MESSAGE, PAGE, RECORD_FIELDS, SNAPSHOT
-from recordflow.session import session_builder
+from recordflow.session import new_session
 from recordflow.sources import locations
 from recordflow.sources.document_index import BATCH_INDEX, STREAM_INDEX, IndexCatalog
 from recordflow.sources.folder_table import superseded_paths
@@ -231,9 +231,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("recordflow").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or new_session(f"recordflow {args.command}")
     try:
-        args.run(spark or session_builder(f"recordflow {args.command}").getOrCreate(), args)
+        args.run(spark, args)
     except (IngestError, QualityGateError) as failure:
         print(failure, file=sys.stderr)
         return 1

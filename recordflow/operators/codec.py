@@ -16,16 +16,19 @@ from recordflow.functions.json_values import (
     parse_object,
 )
 from recordflow.operators.projection import with_columns_once
-from recordflow.schemas import DOCUMENT_BODY, DOCUMENT_FIELDS, RECORD_FIELDS, STREAM_RECORD
+from recordflow.schemas import DOCUMENT_BODY, DOCUMENT_FIELDS, RECORD, RECORD_FIELDS, STREAM_RECORD
 from recordflow.session import built_once
 
 # How JSON writers quote the numbers that JSON has no notation for.
 _QUOTED_NUMBERS = ("NaN", "Infinity", "-Infinity")
 
 
-def encode_messages(records: DataFrame) -> DataFrame:
-    """One UTF-8 JSON `value` per record."""
-    return records.select(json_with_nulls(RECORD_FIELDS).cast("binary").alias("value"))
+def encode_messages(records: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """One UTF-8 JSON `value` per record and, if columns are named for it, a JSON `key`."""
+    parts = {"key": key, "value": RECORD_FIELDS} if key else {"value": RECORD_FIELDS}
+    return records.select(
+        *(json_with_nulls(fields).cast("binary").alias(name) for name, fields in parts.items())
+    )
 
 
 def decode_messages(messages: DataFrame, schema: str = STREAM_RECORD) -> DataFrame:
@@ -33,6 +36,12 @@ def decode_messages(messages: DataFrame, schema: str = STREAM_RECORD) -> DataFra
     return decode_json(messages, "value", schema)
 
 
+def decode_keyed_records(messages: DataFrame, key_schema: str) -> DataFrame:
+    """Just the fields of each message's JSON `key` and its record, with the rating as sent."""
+    decoded = decode_messages(decode_json(messages, "key", key_schema), RECORD)
+    return decoded.drop(*messages.columns)
+
+
 def automatic_id(load: str) -> Column:
     """An id that is unique across loads, and the same again if a load over a scan is repeated."""
     return F.concat(F.lit(f"{load}-"), F.monotonically_increasing_id().cast("string"))

@@ -12,19 +12,22 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.recordflow.rowsPerTask"
 BROADCAST_BYTES = "spark.recordflow.broadcastBytes"
 
-RECOMMENDED_SETTINGS = {
+# These can only be set as a session starts.
+_STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# These give way to what the site or the command line has set.
+_SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A page can take megabytes, and a task holds a whole batch of rows in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # Jobs and micro-batches repeat the same expressions, and can share their compiled code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Jobs and streams repeat the same expressions, and can share their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 _LOCAL_SETTINGS = {
@@ -43,9 +46,20 @@ _MAX_CONCURRENT_JOBS = 8
 T = TypeVar("T")
 
 
-def session_builder(app_name: str = "recordflow") -> SparkSession.Builder:
-    """A builder with the recommended settings. Master and resources are left to spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+def new_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session that suits the jobs. Master and resources are left to spark-submit."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_defaults(spark, _SESSION_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Fill in the settings that are unset, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def local_session(
@@ -53,7 +67,7 @@ def local_session(
 ) -> SparkSession:
     """A development session on this machine. `scratch` serves if no shared folder is set."""
     local = {**_LOCAL_SETTINGS, "spark.sql.warehouse.dir": f"{scratch}/tables", **(settings or {})}
-    spark = session_builder().master(f"local[{cores}]").config(map=local).getOrCreate()
+    spark = new_session("recordflow", {"spark.master": f"local[{cores}]", **local})
     if spark.conf.get(CHECKPOINT_DIR, None) is None:
         spark.sparkContext.setCheckpointDir(f"{scratch}/shared")
     return spark

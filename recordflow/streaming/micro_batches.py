@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from recordflow.session import set_defaults
+
 # Takes a non-empty micro-batch and a label that is the same whenever that batch is replayed.
 Handler = Callable[[DataFrame, str], None]
 
@@ -59,11 +61,9 @@ def start_micro_batches(
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream copies the session's settings as it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    filled = set_defaults(spark, defaults)
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled:
             spark.conf.unset(key)

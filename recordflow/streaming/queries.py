@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.codec import decode_documents
+from recordflow.operators.codec import decode_documents, decode_keyed_records
 from recordflow.plans.ingest import IngestOutputs, run_ingest
 from recordflow.schemas import DOCUMENT_FIELDS, STREAM_DOCUMENT_BODY
 from recordflow.sources.document_index import FolderIndex
 from recordflow.sources.scratch import new_workspace
 from recordflow.sources.tables import read_for_parsing, read_table, stream_in_steps, stream_table
+from recordflow.sources.topics import FolderTopic
 from recordflow.streaming.activity import PublishSessions, ValidityTrend
 from recordflow.streaming.chart_refresh import ChartOutputs, start_chart_refresh
 from recordflow.streaming.dedup import start_dedup_index
@@ -16,6 +17,7 @@ from recordflow.streaming.delivery_audit import DeliveryAudit
 from recordflow.streaming.drills import run_with_redelivery, run_with_stop
 from recordflow.streaming.film_state import FilmState, TopRatedChart
 from recordflow.streaming.live_table import LiveTable
+from recordflow.streaming.republish import REPUBLISHED_KEY, republish
 from recordflow.streaming.stream_job import StreamOutputs, start_stream_job
 from recordflow.streaming.table_check import TableCheck
 
@@ -167,6 +169,20 @@ def stream_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(DeliveryAudit(pages, _messages(spark, data_dir), new_workspace(spark)))
 
 
+def republish_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A topic to which the records that never reached the stream have been published again.
+
+    One row per message, with the page and position that it makes up for.
+    """
+    root = new_workspace(spark)
+    pages = stream_table(spark, data_dir, "chart_pages")
+    audit = DeliveryAudit(pages, _messages(spark, data_dir), f"{root}/audit")
+    audit.start().awaitTermination()
+    topic = FolderTopic(spark, f"{root}/topics")
+    republish(read_for_parsing(spark, data_dir, "chart_pages"), audit.undelivered(), topic)
+    return decode_keyed_records(topic.read(), REPUBLISHED_KEY)
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "movie_messages")
 

@@ -25,12 +25,15 @@ from recordflow.monitoring.queries import metrics_exposition
 from recordflow.operators.snapshot_days import snapshot_dates, snapshot_on
 from recordflow.operators.validation import judge_messages, valid_messages
 from recordflow.plans.drills import PlannedStop, stop
-from recordflow.schemas import INDEX_DOCUMENT, MESSAGE, METRIC_PUSH
+from recordflow.schemas import INDEX_DOCUMENT, MESSAGE, METRIC_PUSH, PAGE
 from recordflow.snapshots.history import FilmHistory
 from recordflow.sources.document_index import FolderIndex, IndexCatalog
 from recordflow.sources.folder_table import FolderTable
 from recordflow.sources.tables import read_table
-from tests.building import document, frame, message, push, record
+from recordflow.sources.topics import FolderTopic
+from recordflow.streaming.republish import REPUBLISHED_KEY, republish
+from tests.awkward_tables import AWKWARD
+from tests.building import document, entry, frame, message, page, push, record
 from tests.comparing import assert_matches_spec, assert_same_rows, spec_rows
 
 
@@ -74,6 +77,26 @@ def test_revalidation_rewrites_decades_and_quarantines_the_rest(spark, tmp_path)
     }
 
 
+@pytest.mark.parametrize("job", [compact_indexes, revalidate_indexes])
+def test_second_run_on_awkward_documents_changes_nothing(spark, tmp_path, job):
+    catalog = catalog_of(spark, tmp_path, AWKWARD["index_docs"])
+    quarantine = [removed_documents(spark, f"{tmp_path}/out")] if job is revalidate_indexes else []
+    states = []
+    for _ in range(2):
+        job(catalog, *quarantine)
+        states.append([row for name in catalog.names() for row in catalog[name].read().collect()])
+    assert_same_rows(*states)
+
+
+def test_lost_records_are_republished_once(spark, tmp_path):
+    pages = frame(spark, PAGE, [page(1, [entry("A"), entry("B"), entry("B")]), page(2, [entry()])])
+    topic = FolderTopic(spark, str(tmp_path))
+    for positions in ([2], [2, 3], [2, 3]):
+        lost = [{"page_id": 1, "position": position} for position in positions]
+        republish(pages, frame(spark, REPUBLISHED_KEY, lost), topic)
+    assert [json.loads(row.value) for row in topic.read().collect()] == [record("B")] * 2
+
+
 def test_expiry_archives_old_documents_but_no_films_latest(spark, tmp_path, monkeypatch):
     documents = [
         document("superseded", record()),
