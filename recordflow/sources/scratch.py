@@ -37,5 +37,5 @@ def save_scratch_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_workspace(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
