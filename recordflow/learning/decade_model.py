@@ -1,66 +1,68 @@
 """Suggesting a decade from the plot, for records whose year is missing or impossible.
 
-Most words say nothing about a decade and would only add noise. So a chi-squared test picks those
-that do, and a naive Bayes classifier is learned on these.
+The model is naive Bayes, kept as a table with a row for every term. Most words say nothing about a
+decade and would only add noise. So each term's evidence counts by its Akaike weight: the chance
+that it has a spread over the decades of its own, rather than that of all plots.
 """
 
 import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.records import decade
 from recordflow.learning.evaluation import in_split, split
-from recordflow.learning.features import best_terms, term_counts, term_vectorizer, with_plot_terms
+from recordflow.learning.features import with_plot_terms
 from recordflow.operators.rules import FIRST_YEAR, LAST_YEAR
+from recordflow.operators.skew import lookup
 from recordflow.sources.scratch import materialize
 
 _MIN_PLOT_LENGTH = 10
-_VOCABULARY_SIZE = 20_000
-_MIN_PLOTS_PER_TERM = 3
-# How many standard deviations a term's statistic must lie above what chance gives.
-_SIGNIFICANCE = 4
+# Each term is taken to occur in this many more plots, spread like all plots.
+_PRIOR_PLOTS = 8
 
 
 def suggest_decades(records: DataFrame) -> DataFrame:
     """One row per distinct plot and year with its `split`, `decade` and `predicted_decade`."""
     known = F.when(F.col("year").between(FIRST_YEAR, LAST_YEAR), decade())
     plots = records.where(F.length("plot") >= _MIN_PLOT_LENGTH).select("plot", "year").distinct()
-    labels = {"split": split(known), "decade": known}
-    plots = materialize(with_plot_terms(plots).withColumns(labels))
+    added = {"split": split(known), "decade": known, "row": F.monotonically_increasing_id()}
+    plots = materialize(with_plot_terms(plots).withColumns(added))
 
-    is_train = in_split("train")
+    train = plots.where(in_split("train"))
     # One entry per decade in the possible years.
-    sizes = dict(sorted(plots.where(is_train).groupBy("decade").count().collect()))
-    if sizes:
-        decades = F.lit(list(sizes))
-        train = plots.where(is_train).withColumn("label", _index_in(decades))
-        stages = [term_vectorizer(_telling_terms(train, sizes), "features"), NaiveBayes()]
-        predicted = Pipeline(stages=stages).fit(train).transform(plots)
-        guess = F.get(decades, F.col("prediction").cast("int"))
+    if sizes := dict(sorted(train.groupBy("decade").count().collect())):
+        shares = {start: size / sum(sizes.values()) for start, size in sizes.items()}
+        predicted = plots.join(_predict(plots, _evidence(train, shares), shares), "row")
     else:
-        predicted, guess = plots, F.lit(None).cast("int")
-    return predicted.select("plot", "year", "split", "decade", guess.alias("predicted_decade"))
+        predicted = plots.withColumn("predicted_decade", F.lit(None).cast("int"))
+    return predicted.select("plot", "year", "split", "decade", "predicted_decade")
 
 
-def _index_in(decades: Column) -> Column:
-    return (F.array_position(decades, F.col("decade")) - 1).cast("int")
+def _evidence(train: DataFrame, shares: dict[int, float]) -> DataFrame:
+    """Per `term` and decade, the weighted logarithm of how much likelier the term makes it."""
+    occurrences = train.select(F.explode("terms").alias("term"), "decade")
+    counts = (F.count_if(F.col("decade") == start).alias(f"in_{start}") for start in shares)
+    terms = occurrences.groupBy("term").agg(F.count("*").alias("plots"), *counts)
 
+    plots, gain, lifts = F.col("plots"), F.lit(0.0), {}
+    for start, share in shares.items():
+        count = F.col(f"in_{start}")
+        gain += F.zeroifnull(count * F.log(count / (plots * share)))
+        lifts[start] = F.log((count / share + _PRIOR_PLOTS) / (plots + _PRIOR_PLOTS))
+    weighted = terms.withColumn("weight", 1 / (1 + F.exp(len(shares) - 1 - gain)))
+    evidence = ((F.col("weight") * lift).alias(f"for_{start}") for start, lift in lifts.items())
+    return weighted.select("term", *evidence)
 
-def _telling_terms(train: DataFrame, sizes: dict[int, int]) -> dict[str, float]:
-    """The terms whose spread over the decades differs clearly from that of all plots."""
-    total, count = sum(sizes.values()), F.col("count").cast("double")
-    share = F.get(F.lit([size / total for size in sizes.values()]), "label")
-    plots = F.sum(count)
-    chi_squared = F.sum(count * count / share) / plots - plots
-    freedom = len(sizes) - 1
-    scored = (
-        term_counts(train, "label")
-        .groupBy("term")
-        .agg(plots.alias("plots"), chi_squared.alias("chi_squared"))
-        .where(F.col("plots") >= _MIN_PLOTS_PER_TERM)
-        .where(F.col("chi_squared") > freedom + _SIGNIFICANCE * math.sqrt(2 * freedom))
-    )
-    return best_terms(scored, "chi_squared", _VOCABULARY_SIZE)
+
+def _predict(plots: DataFrame, evidence: DataFrame, shares: dict[int, float]) -> DataFrame:
+    """Each row's likeliest decade, the earliest on ties. Rounding hides the order of summation."""
+    occurrences = plots.select("row", F.explode_outer("terms").alias("term"))
+    scores = [
+        F.round(math.log(share) + F.zeroifnull(F.sum(f"for_{start}")), 9)
+        for start, share in shares.items()
+    ]
+    scored = lookup(occurrences, evidence, ["term"], spread_by=["row"]).groupBy("row")
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    guess = F.element_at(F.lit(list(shares)), best).alias("predicted_decade")
+    return scored.agg(F.array(*scores).alias("scores")).select("row", guess)

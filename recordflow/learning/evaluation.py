@@ -9,6 +9,9 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.sources.folder_table import store
+from recordflow.sources.scratch import new_workspace
+
 _log = logging.getLogger(__name__)
 
 
@@ -57,6 +60,8 @@ def evaluate_decades(suggestions: DataFrame) -> DataFrame:
     )
 
 
-def report(evaluation: DataFrame) -> None:
-    text = "%s model: %s from %d train rows on %d test rows is %s; the baseline's is %s"
-    _log.info(text, *evaluation.first())
+def report(evaluation: DataFrame, path: str | None = None) -> None:
+    """Log an evaluation, and store it at `path` or else in a new workspace."""
+    path = path or f"{new_workspace(evaluation.sparkSession)}/evaluation"
+    text = "%s model: %s from %d train rows on %d test rows is %s; the baseline's is %s. See %s"
+    _log.info(text, *store(evaluation, path).first(), path)

@@ -1,8 +1,5 @@
-"""Plots as vectors over a vocabulary of bounded size."""
+"""Plots as sets of terms."""
 
-from collections.abc import Sequence
-
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +14,3 @@ def with_plot_terms(rows: DataFrame) -> DataFrame:
 def term_counts(rows: DataFrame, *by: str) -> DataFrame:
     """The `count` of rows that have each `term`."""
     return rows.select(F.explode("terms").alias("term"), *by).groupBy("term", *by).count()
-
-
-def best_terms(scored: DataFrame, score: str, size: int) -> dict[str, float]:
-    """The `size` terms with the highest score, best first."""
-    return dict(scored.orderBy(F.desc(score), "term").select("term", score).take(size))
-
-
-def term_vectorizer(vocabulary: Sequence[str], output: str) -> CountVectorizerModel:
-    """Marks which terms of the vocabulary a row has. An empty one gives a single zero."""
-    return CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], "terms", output)

@@ -9,28 +9,29 @@ from recordflow.learning.rating_model import estimate_ratings
 from recordflow.learning.themes import assign_themes
 from recordflow.operators.validation import valid_messages
 from recordflow.session import run_together
+from recordflow.sources.scratch import materialize
 from recordflow.sources.tables import read_for_parsing, read_table
 
 
-def rating_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated rating for every film. The test error is logged beside the baseline's.
+def rating_estimates(spark: SparkSession, data_dir: str, report_to: str | None = None) -> DataFrame:
+    """An estimated rating for every film. The test error is stored beside the baseline's.
 
     `split` says whether the film's rating was learned from ('train'), held out ('test') or is
     unknown ('predict').
     """
-    estimates = estimate_ratings(read_table(spark, data_dir, "movies"))
-    report(evaluate_ratings(estimates))
+    estimates = materialize(estimate_ratings(read_table(spark, data_dir, "movies")))
+    report(evaluate_ratings(estimates), report_to)
     return estimates
 
 
-def decade_from_plot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested decade for every plot. The test accuracy is logged beside the baseline's.
+def decade_from_plot(spark: SparkSession, data_dir: str, report_to: str | None = None) -> DataFrame:
+    """A suggested decade for every plot. The test accuracy is stored beside the baseline's.
 
     `split` says whether the plot's year was learned from ('train'), held out ('test') or is
     unknown ('predict').
     """
-    suggestions = suggest_decades(read_table(spark, data_dir, "movies"))
-    report(evaluate_decades(suggestions))
+    suggestions = materialize(suggest_decades(read_table(spark, data_dir, "movies")))
+    report(evaluate_decades(suggestions), report_to)
     return suggestions
 
 

@@ -1,39 +1,42 @@
 """Estimating a film's rating from its year, votes and plot, as a better stand-in than zero.
 
-The model is a ridge regression, solved from its normal equations in a single pass over the films.
+The model is a ridge regression, fitted by L-BFGS. Terms are hashed, so every one of them counts.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.learning.evaluation import in_split, split
-from recordflow.learning.features import best_terms, term_counts, term_vectorizer, with_plot_terms
+from recordflow.learning.features import with_plot_terms
 from recordflow.operators.groups import lead_rows
 from recordflow.operators.rules import FIRST_YEAR, LAST_YEAR
 from recordflow.schemas import FILM_KEY
 from recordflow.sources.scratch import materialize
 
 _LOWEST, _HIGHEST = 1.0, 10.0
-_VOCABULARY_SIZE = 1000
-_MIN_FILMS_PER_TERM = 5
 # The penalty weighs like this many films that show a term to have no effect.
 _PRIOR_FILMS = 20
-# A vote count beyond this is a data error, and says as little as a missing one.
-_MOST_VOTES = 100_000_000
+# Features other than terms are this large, so that the penalty hardly shrinks them.
+_UNSHRUNK = 10.0
+# The effect of the votes is linear between these logarithms, so absurd counts distort no others.
+_VOTE_KNOTS = range(0, 25, 4)
+_SLOTS_PER_TERM, _MOST_SLOTS = 8, 1 << 20
+_TOLERANCE, _NO_STEP_LIMIT = 1e-4, 2**31 - 1
 
 
 def estimate_ratings(records: DataFrame) -> DataFrame:
     """One row per film with its `split`, its `rating` if that is known, and its `estimate`."""
     rating = F.when(F.col("rating").between(_LOWEST, _HIGHEST), F.col("rating"))
+    numbers = _numbers()
     films = with_plot_terms(lead_rows(records)).drop("image", "plot")
-    films = materialize(films.withColumns({"rating": rating, "split": split(rating), **_numbers()}))
+    films = materialize(films.withColumns({"rating": rating, "split": split(rating), **numbers}))
 
     train = films.where(in_split("train"))
     if train_rows := train.count():
-        estimated = _fit(train, train_rows).transform(films)
+        estimated = _fit(train, train_rows, list(numbers)).transform(films)
         estimate = _clamp(F.col("prediction"), _LOWEST, _HIGHEST)
     else:
         estimated, estimate = films, F.lit(None).cast("double")
@@ -41,29 +44,35 @@ def estimate_ratings(records: DataFrame) -> DataFrame:
 
 
 def _numbers() -> dict[str, Column]:
-    """The numeric features. An impossible value counts as 0 and raises a flag instead.
-
-    Flags are 10 rather than 1, so that the penalty, which is meant for terms, hardly shrinks them.
-    """
+    """The numeric features. An impossible value counts as 0 and raises a flag instead."""
     year_is_known = F.col("year").between(FIRST_YEAR, LAST_YEAR)
-    votes_are_known = F.col("vote_count").between(0, _MOST_VOTES)
+    log_votes = F.when(F.col("vote_count") >= 0, F.log1p("vote_count"))
+
+    def nearness(knot: int) -> Column:
+        return _UNSHRUNK * F.greatest(F.lit(0.0), 1 - F.abs(log_votes - knot) / _VOTE_KNOTS.step)
+
     return {
         "age": F.when(year_is_known, (LAST_YEAR - F.col("year")) / 10).otherwise(0.0),
-        "no_year": F.when(year_is_known, 0.0).otherwise(10.0),
-        "log_votes": F.when(votes_are_known, F.log1p("vote_count")).otherwise(0.0),
-        "no_votes": F.when(votes_are_known, 0.0).otherwise(10.0),
+        "no_year": F.when(year_is_known, 0.0).otherwise(_UNSHRUNK),
+        "no_votes": F.when(log_votes.isNull(), _UNSHRUNK).otherwise(0.0),
+        **{f"votes_near_{knot}": nearness(knot) for knot in _VOTE_KNOTS},
     }
 
 
-def _fit(train: DataFrame, train_rows: int) -> PipelineModel:
-    common = term_counts(train).where(F.col("count") >= _MIN_FILMS_PER_TERM)
-    penalty = _PRIOR_FILMS / train_rows
+def _fit(train: DataFrame, train_rows: int, numbers: list[str]) -> PipelineModel:
+    terms = train.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term"))
+    slots = min(_SLOTS_PER_TERM << terms.first()[0].bit_length(), _MOST_SLOTS)
     regression = LinearRegression(
-        labelCol="rating", solver="normal", regParam=penalty, standardization=False
+        labelCol="rating",
+        solver="l-bfgs",
+        regParam=_PRIOR_FILMS / train_rows,
+        standardization=False,
+        tol=_TOLERANCE,
+        maxIter=_NO_STEP_LIMIT,
     )
     stages = [
-        term_vectorizer(best_terms(common, "count", _VOCABULARY_SIZE), "words"),
-        VectorAssembler(inputCols=["words", *_numbers()], outputCol="features"),
+        HashingTF(numFeatures=slots, inputCol="terms", outputCol="words"),
+        VectorAssembler(inputCols=["words", *numbers], outputCol="features"),
         regression,
     ]
     return Pipeline(stages=stages).fit(train)

@@ -1,80 +1,81 @@
 """Themes learned from plots, as a browsing facet for records that carry no genre.
 
-Films are clustered by spherical k-means over the terms of their plots. Asked for just the number
-of themes, k-means tends to split one and fuse two others. So it looks for more clusters than
-that, and the most similar ones are then merged.
+Films are clustered by k-means over an embedding of their plots. Asked for just the number of
+themes, k-means tends to split one and fuse two others. So it looks for more clusters than that,
+and those whose union loses least are then merged.
 """
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.learning.features import best_terms, term_counts, term_vectorizer, with_plot_terms
-from recordflow.operators.groups import lead_rows
+from recordflow.learning.embedding import with_embedding
+from recordflow.learning.features import term_counts, with_plot_terms
+from recordflow.operators.groups import lead_rows, top_per_group
 from recordflow.schemas import FILM_KEY
 from recordflow.sources.scratch import materialize
 
-_VOCABULARY_SIZE = 2000
-_MIN_FILMS_PER_TERM = 3
 _CLUSTERS_PER_THEME = 3
-_KMEANS_STEPS = 10
+_TOLERANCE, _NO_STEP_LIMIT = 0.01, 2**31 - 1
 _TERMS_PER_LABEL = 5
 
 
 def assign_themes(records: DataFrame, themes: int = 8, seed: int = 0) -> DataFrame:
     """One row per film with its `theme`, numbered from the largest, and the theme's typical terms.
 
-    Both are null for a film whose plot has no telling term.
+    Both are null only for a film whose plot has no term at all.
     """
     films = materialize(with_plot_terms(lead_rows(records)).select(*FILM_KEY, "terms"))
-    # A term in more plots than an average theme has films is a stock phrase, in any language.
-    telling = F.col("count").between(_MIN_FILMS_PER_TERM, films.count() / themes)
-    vocabulary = list(best_terms(term_counts(films).where(telling), "count", _VOCABULARY_SIZE))
     no_theme = (F.lit(None).cast("int").alias("theme"), F.lit(None).cast("string").alias("label"))
-    if not vocabulary:
-        return films.select(*FILM_KEY, *no_theme)
+    unthemed = films.where(F.size("terms") == 0).select(*FILM_KEY, *no_theme)
+    plots = films.where(F.size("terms") > 0)
+    if plots.isEmpty():
+        return unthemed
 
-    vectors = materialize(term_vectorizer(vocabulary, "features").transform(films).drop("terms"))
-    has_terms = F.array_size(F.unwrap_udt("features")["indices"]) > 0
-    clusters = KMeans(
-        k=themes * _CLUSTERS_PER_THEME, maxIter=_KMEANS_STEPS, seed=seed, distanceMeasure="cosine"
-    ).fit(vectors.where(has_terms))
-    theme_by_cluster, labels = _name_themes(clusters, themes, vocabulary)
+    points = materialize(with_embedding(plots, themes, seed))
+    points = points.withColumn("features", array_to_vector("embedding"))
+    search = KMeans(k=themes * _CLUSTERS_PER_THEME, tol=_TOLERANCE, maxIter=_NO_STEP_LIMIT)
+    clusters = search.setSeed(seed).fit(points)
+    theme_by_cluster, sizes = _merge_clusters(clusters, themes)
 
     theme = F.get(F.lit(theme_by_cluster), "prediction")
-    themed = clusters.transform(vectors.where(has_terms)).select(
-        *FILM_KEY, theme.alias("theme"), F.element_at(F.lit(labels), theme).alias("label")
-    )
-    return themed.union(vectors.where(~has_terms).select(*FILM_KEY, *no_theme))
+    themed = clusters.transform(points).withColumn("theme", theme)
+    label = F.element_at(F.lit(_labels(themed, sizes)), F.col("theme")).alias("label")
+    return themed.select(*FILM_KEY, "theme", label).union(unthemed)
 
 
-def _name_themes(
-    clusters: KMeansModel, themes: int, vocabulary: list[str]
-) -> tuple[list[int], list[str]]:
-    """The number of each cluster's theme, and the label of each theme."""
+def _merge_clusters(clusters: KMeansModel, themes: int) -> tuple[list[int], list[int]]:
+    """The number of each cluster's theme, and the size of each theme.
+
+    The length of a group's summed points is their summed cosine with its centre. So a merge costs
+    what it takes from that length, and a tiny cluster is cheap to absorb wherever it lies.
+    """
     centres = np.array(clusters.clusterCenters())
     sizes = np.array(clusters.summary.clusterSizes[: len(centres)])
-    weighted = centres * np.maximum(sizes, 1)[:, None]
-    merged = sorted(_merge_similar(weighted, themes), key=lambda members: -sizes[members].sum())
-    theme_of = {cluster: number for number, members in enumerate(merged, 1) for cluster in members}
-    labels = [_label(weighted[members].sum(axis=0), vocabulary) for members in merged]
-    return [theme_of[cluster] for cluster in range(len(centres))], labels
-
-
-def _merge_similar(centres: np.ndarray, count: int) -> list[list[int]]:
-    """Join the two groups of centres with the smallest angle until `count` are left."""
-    groups = [[index] for index in range(len(centres))]
-    while len(groups) > count:
-        directions = np.array([centres[members].sum(axis=0) for members in groups])
-        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-        similarity = directions @ directions.T
-        np.fill_diagonal(similarity, -1)
-        kept, absorbed = sorted(np.unravel_index(similarity.argmax(), similarity.shape))
+    groups = [[cluster] for cluster in range(len(centres))]
+    while len(groups) > themes:
+        sums = np.array([sizes[members] @ centres[members] for members in groups])
+        lengths = np.linalg.norm(sums, axis=1)
+        costs = lengths[:, None] + lengths - np.linalg.norm(sums[:, None] + sums, axis=2)
+        np.fill_diagonal(costs, np.inf)
+        kept, absorbed = sorted(np.unravel_index(costs.argmin(), costs.shape))
         groups[kept] += groups.pop(absorbed)
-    return groups
+
+    groups.sort(key=lambda members: -sizes[members].sum())
+    theme_of = {cluster: number for number, members in enumerate(groups, 1) for cluster in members}
+    theme_sizes = [int(sizes[members].sum()) for members in groups]
+    return [theme_of[cluster] for cluster in range(len(centres))], theme_sizes
 
 
-def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
-    strongest = np.argsort(-centre, kind="stable")[:_TERMS_PER_LABEL]
-    return " ".join(vocabulary[index] for index in strongest if centre[index] > 0)
+def _labels(themed: DataFrame, sizes: list[int]) -> list[str]:
+    """For each theme, the terms that are both common in it and commoner than elsewhere."""
+    count, share = F.col("count"), F.element_at(F.lit(sizes), F.col("theme")) / sum(sizes)
+    expected = share * F.sum(count).over(Window.partitionBy("term"))
+    terms = term_counts(themed, "theme").withColumn("typical", count * F.log(count / expected))
+    best = top_per_group(terms, ["theme"], [F.desc("typical"), "term"], _TERMS_PER_LABEL)
+    labels: list[list[str]] = [[] for _ in sizes]
+    for theme, _, term in sorted(best.select("theme", "rank", "term").collect()):
+        labels[theme - 1].append(term)
+    return [" ".join(label) for label in labels]

@@ -1,8 +1,10 @@
 """The Spark session: recommended settings, the library's own settings and concurrent jobs."""
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache, wraps
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -73,6 +75,16 @@ def local_session(
     return spark
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from a checkout that isn't on their path.
+
+    Executors on other machines need it installed, or shipped with `--py-files`, as usual.
+    """
+    environment = spark.sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of a single key one task is given before the key is split over several."""
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))

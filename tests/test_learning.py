@@ -6,7 +6,9 @@ from random import Random
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
+from recordflow.learning import queries
 from recordflow.learning.anomalies import anomaly_scores
 from recordflow.learning.decade_model import suggest_decades
 from recordflow.learning.evaluation import evaluate_decades, evaluate_ratings
@@ -14,10 +16,12 @@ from recordflow.learning.rating_model import estimate_ratings
 from recordflow.learning.themes import assign_themes
 from recordflow.operators.validation import valid_messages
 from recordflow.schemas import MESSAGE, RECORD
+from recordflow.sources.folder_table import FolderTable
 from recordflow.sources.tables import read_table
 from tests.awkward_tables import AWKWARD
 from tests.building import INT_MAX, frame, message, record
 
+EVALUATION = "result double, baseline double"
 SMALL_TABLES = {
     "awkward": AWKWARD["movies"],
     "one train film": [record(), record("Held out", year=2000), record(year=1, rating=None)],
@@ -29,9 +33,9 @@ def movies(spark, data_root):
     return read_table(spark, str(data_root / "sf0.1"), "movies")
 
 
-def test_ratings_beat_the_mean_on_held_out_films(movies):
-    estimates = estimate_ratings(movies)
-    films, evaluation = estimates.collect(), evaluate_ratings(estimates).first()
+def test_ratings_beat_the_mean_on_held_out_films(spark, data_root, tmp_path):
+    films = queries.rating_estimates(spark, str(data_root / "sf0.1"), str(tmp_path)).collect()
+    evaluation = FolderTable(spark, str(tmp_path), EVALUATION).read().first()
     mean = fmean(film.rating for film in films if film.split == "train")
     test = [film for film in films if film.split == "test"]
     error = math.sqrt(fmean((film.estimate - film.rating) ** 2 for film in test))
@@ -40,9 +44,9 @@ def test_ratings_beat_the_mean_on_held_out_films(movies):
     assert (evaluation.result, evaluation.baseline) == pytest.approx((error, baseline))
 
 
-def test_decades_beat_the_commonest_on_held_out_plots(movies):
-    suggestions = suggest_decades(movies)
-    plots, evaluation = suggestions.collect(), evaluate_decades(suggestions).first()
+def test_decades_beat_the_commonest_on_held_out_plots(spark, data_root, tmp_path):
+    plots = queries.decade_from_plot(spark, str(data_root / "sf0.1"), str(tmp_path)).collect()
+    evaluation = FolderTable(spark, str(tmp_path), EVALUATION).read().first()
     train = Counter(plot.decade for plot in plots if plot.split == "train")
     test = [plot for plot in plots if plot.split == "test"]
     accuracy = fmean(plot.predicted_decade == plot.decade for plot in test)
@@ -51,6 +55,28 @@ def test_decades_beat_the_commonest_on_held_out_plots(movies):
     assert (evaluation.result, evaluation.baseline) == pytest.approx((accuracy, baseline))
 
 
+def test_a_thousand_train_rows_are_enough(spark, movies, tmp_path):
+    movies.where(F.pmod(F.xxhash64("title"), F.lit(8)) == 0).write.parquet(
+        str(tmp_path / "movies.parquet")
+    )
+    rating, decade = queries.model_evaluation(spark, str(tmp_path)).collect()
+    assert 1000 <= rating.train_rows < 1300 and 1000 <= decade.train_rows < 1300
+    assert rating.result <= 0.85 * rating.baseline and decade.result >= 1.5 * decade.baseline
+
+
+def test_a_signal_in_rare_words_is_found_behind_many_common_ones(spark):
+    draw, rows = Random(0), []
+    for number in range(6000):
+        clue = draw.randrange(200)
+        plot = " ".join([f"rare{clue}", *(f"common{n}" for n in draw.sample(range(1100), 12))])
+        year = 1950 + clue % 5 * 10 + draw.randrange(10)
+        rows.append(record(f"Film {number}", year=year, rating=3.0 + clue % 2 * 5, plot=plot))
+    films = frame(spark, RECORD, rows)
+    rating = evaluate_ratings(estimate_ratings(films)).first()
+    assert rating.result <= 0.85 * rating.baseline
+    assert evaluate_decades(suggest_decades(films)).first().result >= 0.95
+
+
 @pytest.mark.parametrize("rows", SMALL_TABLES.values(), ids=SMALL_TABLES)
 def test_every_film_gets_an_estimate_that_ignores_held_out_ratings(spark, rows):
     films = estimate_ratings(frame(spark, RECORD, rows)).sort("title", "year").collect()
@@ -86,6 +112,34 @@ def test_planted_themes_are_found(spark):
     assert all(label.count(topic) == 5 for topic, theme, label in found if theme)
 
 
+@pytest.mark.parametrize("themes", [3, 8])
+def test_a_dominant_and_a_small_topic_both_get_themes_of_their_own(spark, themes):
+    draw, rows = Random(0), []
+    for topic, size in {"sea": 2000, "court": 300, "space": 40}.items():
+        plots = (" ".join(f"{topic}{n}" for n in draw.sample(range(20), 6)) for _ in range(size))
+        rows += [record(f"{topic} {n}", plot=f"A story of {plot}") for n, plot in enumerate(plots)]
+    films = assign_themes(frame(spark, RECORD, rows), themes).collect()
+    found = {(film.theme, film.title.split()[0]) for film in films}
+    assert len(dict(found)) == len(found) and None not in dict(found)
+
+
+def test_sample_films_fall_into_even_themes_named_by_their_own_words(spark, data_root):
+    films = queries.plot_themes(spark, str(data_root / "sf0.01")).collect()
+    sizes = Counter(film.label for film in films if film.theme)
+    assert len(sizes) == 8 and min(sizes.values()) > len(films) / 16
+    assert len({term for label in sizes for term in label.split()}) == 40
+
+
+def test_extreme_votes_on_the_sample_topic_score_high(spark, data_root):
+    tables = str(data_root / "sf0.1")
+    votes = valid_messages(read_table(spark, tables, "movie_messages"))
+    extreme = votes.where(F.col("vote_count") == INT_MAX).select("message_id")
+    scored = queries.record_anomaly_scores(spark, tables).select("message_id", "score")
+    scores = dict(scored.collect())
+    high = sorted(scores.values())[len(scores) * 95 // 100]
+    assert min(scores[row.message_id] for row in extreme.collect()) > high
+
+
 @pytest.mark.parametrize("rows", SMALL_TABLES.values(), ids=SMALL_TABLES)
 def test_themes_keep_every_film(spark, rows):
     assert assign_themes(frame(spark, RECORD, rows), themes=2).count() == len(_films(rows))
