@@ -1,23 +1,24 @@
 """Titles of the same year that are one typing error apart, without comparing all pairs.
 
 Deleting the character at one place makes two titles equal if, and only if, they differ at most
-there; and an insertion shows as one title's deletion being the other title. So joins on the
-hashes of these deletions meet just the pairs that belong in the result. The edit distance is
-checked last, which rules out hash collisions.
+there; and an insertion shows as one title's deletion being the other title. So a join on the
+hashes of these deletions meets just the pairs that belong in the result. The deletions themselves
+are compared last, which rules out hash collisions. All work is linear in a title's length.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.records import names_a_film
 from recordflow.functions.text import plain_title
+from recordflow.operators.skew import join_in_tiles
 from recordflow.schemas import FILM_KEY
 from recordflow.sources.scratch import materialize
 
 # Places count from 1. This one stands for the whole title.
 _NOWHERE = 0
+# Titles meet at a shortened text and a place, or, for an insertion, at this one.
+_ANYWHERE = -1
 
 
 def titles_one_edit_apart(records: DataFrame, min_length: int = 5) -> DataFrame:
@@ -30,50 +31,76 @@ def titles_one_edit_apart(records: DataFrame, min_length: int = 5) -> DataFrame:
         .where(F.length("plain") >= min_length)
         .withColumn("form", F.xxhash64("year", "plain"))
     )
+    film = F.struct("title", "year", "plain", "place").alias("film")
+    ends = materialize(_meetings(films).join(films, "form").select("shortened", "at", film))
+
+    is_insertion, is_whole = F.col("at") == _ANYWHERE, F.col("film.place") == _NOWHERE
+    longer = ends.where(~(is_insertion & is_whole)).withColumnRenamed("film", "one")
+    shorter = ends.where(~is_insertion | is_whole).withColumnRenamed("film", "other")
+    differ = F.col("one.plain") != F.col("other.plain")
     return (
-        _close_forms(films)
-        .join(films.alias("one"), F.col("one_form") == F.col("one.form"))
-        .join(films.alias("other"), F.col("other_form") == F.col("other.form"))
-        .where("one.year = other.year AND one.title <> other.title")
+        join_in_tiles(longer, shorter, ["shortened", "at"])
+        .where(is_insertion | (F.col("one.title") < F.col("other.title")))
+        .where(differ | (F.col("at") == _NOWHERE))
+        .where(_shortened("one") == _shortened("other"))
         .select(
             "one.year",
             F.least("one.title", "other.title").alias("title_a"),
             F.greatest("one.title", "other.title").alias("title_b"),
-            F.levenshtein("one.plain", "other.plain", threshold=1).alias("distance"),
+            differ.cast("int").alias("distance"),
         )
-        .where(F.col("distance") >= 0)
-        .distinct()
     )
 
 
-def _close_forms(films: DataFrame) -> DataFrame:
-    """Pairs of `form` hashes at most one edit apart. Only hashes are shuffled."""
-    forms = films.groupBy("form", "year", "plain").agg(F.count("*").alias("spellings"))
-    meeting = materialize(_shared_deletions(forms))
-    partners = meeting.withColumnRenamed("form", "partner")
-    inserted = meeting.join(partners.where(F.col("place") == _NOWHERE), "shortened")
-    replaced = meeting.join(partners, ["shortened", "place"])
-    pairs = (
-        inserted.where(F.col("form") != F.col("partner")).select("form", "partner"),
-        replaced.where(F.col("form") < F.col("partner")).select("form", "partner"),
-        forms.where(F.col("spellings") > 1).select("form", "form"),
-    )
-    return reduce(DataFrame.union, pairs).toDF("one_form", "other_form").distinct()
+def _shortened(film: str) -> Column:
+    plain, place = F.col(f"{film}.plain"), F.col(f"{film}.place")
+    text = F.when(place == _NOWHERE, plain).otherwise(F.overlay(plain, F.lit(""), place, 1))
+    return F.concat_ws(" ", f"{film}.year", text)
 
 
-def _shared_deletions(forms: DataFrame) -> DataFrame:
-    """Each title whole and `shortened` at every `place`, if another title gives the same text.
-
-    A text is reached from at most one title per place and letter, which bounds the window.
-    """
+def _meetings(films: DataFrame) -> DataFrame:
+    """Where each `form`, `shortened` at a `place`, meets another form or has several spellings."""
     place, form = F.col("place"), F.col("form")
-    deletion = F.xxhash64("year", F.overlay("plain", F.lit(""), place, 1))
-    shortened = F.when(place == _NOWHERE, form).otherwise(deletion)
     same_text = Window.partitionBy("shortened")
+    same_place = same_text.orderBy("place").rangeBetween(0, 0)
+    is_replaced = F.count("*").over(same_place) > 1
+    is_respelled = (place == _NOWHERE) & (F.col("spellings") > 1)
+    has_others = F.min(form).over(same_text) != F.max(form).over(same_text)
+    # Any letter of a run gives the same deletion, so the first stands for them all.
+    is_inserted = has_others & (F.min(place).over(same_text) == _NOWHERE) & F.col("starts_run")
+    places = F.array(F.when(is_replaced | is_respelled, place), F.when(is_inserted, _ANYWHERE))
     return (
-        forms.withColumn("place", F.explode(F.sequence(F.lit(_NOWHERE), F.length("plain"))))
-        .select(form, place, shortened.alias("shortened"))
-        .withColumn("is_shared", F.min(form).over(same_text) != F.max(form).over(same_text))
-        .where("is_shared")
-        .drop("is_shared")
+        _deletions(films)
+        .withColumn("places", F.array_compact(places))
+        .select("form", "place", "shortened", F.explode("places").alias("at"))
+    )
+
+
+def _deletions(films: DataFrame) -> DataFrame:
+    """The hash of each form when whole, and when `shortened` at every `place`.
+
+    A text's hash is the XOR of its letters' hashes, each taken with its place. That of a deletion
+    is thus a running XOR of the letters before it, and one of those after it, moved up by one.
+    """
+    forms = films.groupBy("form").agg(
+        F.first("year").alias("year"),
+        F.first("plain").alias("plain"),
+        F.count("*").alias("spellings"),
+    )
+    each_letter = F.posexplode(F.array_prepend(F.split("plain", ""), "")).alias("place", "letter")
+    letters = forms.select("form", "year", "spellings", each_letter)
+
+    place, in_order = F.col("place"), Window.partitionBy("form").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    staying, moved = F.xxhash64("year", "letter", place), F.xxhash64("year", "letter", place - 1)
+    before = F.bit_xor(staying).over(so_far).bitwiseXOR(staying)
+    after = F.bit_xor(moved).over(whole).bitwiseXOR(F.bit_xor(moved).over(so_far))
+    shortened = F.when(place == _NOWHERE, F.bit_xor(staying).over(whole))
+    return letters.select(
+        "form",
+        "place",
+        "spellings",
+        shortened.otherwise(before.bitwiseXOR(after)).alias("shortened"),
+        (~F.lag("letter").over(in_order).eqNullSafe(F.col("letter"))).alias("starts_run"),
     )

@@ -13,7 +13,8 @@ from recordflow.quality.rule_reports import rule_report
 from recordflow.schemas import RECORD_FIELDS
 from recordflow.sources.scratch import materialize
 
-_JSON_STRING = r'"((?:(?>[^"\\]+)|\\.)*+)"'
+# A string that is cut off matches too. Otherwise the search would start anew at each quote in it.
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 
 def observed_schema(messages: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def observed_schema(messages: DataFrame) -> DataFrame:
 def _with_shape(messages: DataFrame) -> DataFrame:
     """Add a payload's `keys`, repeats included, and the `initials` of their values, last first."""
     # Read as text, 12 and "12" look alike. So every string, keys too, first gets an 's' in front.
-    marked = F.regexp_replace(F.col("value").cast("string"), _JSON_STRING, '"s$1"')
+    marked = F.regexp_replace(F.col("value").cast("string"), _JSON_STRING, '"s$1')
     objects = messages.withColumn("members", F.from_json(marked, "map<string,string>"))
     initials = F.transform(F.map_values("members"), lambda value: F.substring(value, 1, 1))
     return objects.withColumns(

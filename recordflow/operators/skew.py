@@ -1,5 +1,6 @@
 """Finding keys that are too large for one task, and joining in spite of them."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -109,3 +110,37 @@ def _with_shares(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame | Non
         return rows.withColumn(_SHARES, one_share)
     rows = rows.join(F.broadcast(hot_keys), F.struct(*keys) == F.col(_HOT_KEY), "left")
     return rows.withColumn(_SHARES, F.coalesce(_SHARES, one_share)).drop(_HOT_KEY)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    The pairs of a key that has more than a share of them are cut into square tiles, which are
+    spread over the tasks. Both sides are read twice, and share no column names but the keys.
+    """
+    spark, keys = left.sparkSession, list(keys)
+    side = math.isqrt(rows_per_task(spark))
+    slices = {"_rows": "_row", "_columns": "_column"}
+    ends = left.select(*keys, F.lit(True).alias("_is_left"))
+    ends = ends.union(right.select(*keys, F.lit(False)))
+    sizes = ends.groupBy(keys).agg(
+        F.ceil(F.count_if("_is_left") / side).alias("_rows"),
+        F.ceil(F.count_if(~F.col("_is_left")) / side).alias("_columns"),
+    )
+    large = materialize(sizes.where(F.col("_rows") * F.col("_columns") > 1))
+    if large.isEmpty():
+        return left.join(right, keys)
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = rows.join(large, keys, "left").fillna(1, list(slices))
+        placed = sized.select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), F.col(own)).alias(slices[own]),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(slices[other]),
+        )
+        # With a stated number of tasks, Spark doesn't merge the tiles for being small.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return placed.repartition(tasks, *keys, *slices.values())
+
+    tiles = tiled(left, "_rows", "_columns"), tiled(right, "_columns", "_rows")
+    return DataFrame.join(*tiles, [*keys, *slices.values()]).drop(*slices.values())
