@@ -66,6 +66,11 @@ def not_short(column: str, length: int = 10, complaint: str = "") -> Rule:
     return Rule(column, holds, complaint or f"a very short {column}")
 
 
+def single_line_length(text: Column) -> Column:
+    """The length as `not_short` sees it: without a final line break, and null for several lines."""
+    return F.when(text.rlike("^.*+$"), F.length(F.regexp_extract(text, "^.*+", 0)))
+
+
 _KINDS = {kind.__name__: kind for kind in (non_empty, in_range, starts_with, not_short)}
 
 

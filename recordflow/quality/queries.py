@@ -6,7 +6,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordflow.operators.rules import BATCH_RULES, keeps_all, rule_from_settings
+from recordflow.operators.rules import rule_from_settings
 from recordflow.quality.drift import daily_rating_drift
 from recordflow.quality.profiles import audit_image_hosts, profile_columns
 from recordflow.quality.repair import mend_records
@@ -58,12 +58,13 @@ def repair_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggested_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules learned from the snapshots' sound rows, with the current rows that would break them.
+    """Rules learned from the daily snapshots, with the current rows that would break them.
 
-    `settings` is the rule as JSON, in the form that `rules_on_any_table` takes.
+    Each rule holds for at least 99% of the snapshots' rows. `settings` is the rule as JSON, in the
+    form that `rules_on_any_table` takes.
     """
-    trusted = read_table(spark, data_dir, "movie_snapshots").where(keeps_all(BATCH_RULES))
-    return try_rules(read_table(spark, data_dir, "movies"), suggest_rules(trusted))
+    history = read_table(spark, data_dir, "movie_snapshots")
+    return try_rules(read_table(spark, data_dir, "movies"), suggest_rules(history))
 
 
 def rule_set_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,32 +1,46 @@
-"""Learning quality rules from data that is trusted, and trying them on other data."""
+"""Learning quality rules from data that is mostly sound, and trying them on other data."""
 
 import json
+import math
 import os.path
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from recordflow.operators.rules import rule_from_settings
+from recordflow.operators.rules import rule_from_settings, single_line_length
 from recordflow.quality.rule_reports import rule_report
 from recordflow.sources.literals import literal_rows
 
 _TRIAL = "column_name string, kind string, settings string, failing_rows bigint, total_rows bigint"
+# A prefix is looked for in the middle third of this many values, drawn at random and sorted.
+_DRAWS = 9
+_SEVERAL_LINES = 2**31 - 1
 
 
-def suggest_rules(trusted: DataFrame) -> list[dict]:
-    """The tightest rule of each kind that all trusted rows keep, as `rule_from_settings` takes it.
+def suggest_rules(rows: DataFrame, tolerance: float = 0.01) -> list[dict]:
+    """Tight rules, as `rule_from_settings` takes them, that each refuse at most `tolerance`.
 
-    All columns are summarised in one scan, into a single row.
+    Bounds are quantiles, so a few wild values don't widen them. A rule that the column's nulls
+    alone would break too often isn't suggested. Two scans serve all columns.
     """
-    fields = [f for f in trusted.schema if isinstance(f.dataType, NumericType | StringType)]
-    summaries = trusted.agg(*map(_summary, fields)).first()
-    return [
+    if not 0 < tolerance < 1:
+        raise ValueError("The tolerance is a share of the rows, above 0 and below 1")
+    fields = [f for f in rows.schema if isinstance(f.dataType, NumericType | StringType)]
+    drawn = rows.withColumn("_lot", F.xxhash64(F.monotonically_increasing_id()))
+    summaries = drawn.agg(*(_summary(field, tolerance) for field in fields)).first()
+    proposals = [
         {"column": field.name, **settings}
         for field, summary in zip(fields, summaries, strict=True)
-        if summary.least is not None
         for settings in (_for_text if field.dataType == StringType() else _for_numbers)(summary)
     ]
+    if not proposals:
+        return []
+    refused = rows.agg(*(F.avg(rule_from_settings(p).broken().cast("int")) for p in proposals))
+    tolerable = compress(proposals, (share <= tolerance for share in refused.first()))
+    # Of several proposals of one kind, the tighter ones come later.
+    return list({(rule["column"], rule["kind"]): rule for rule in tolerable}.values())
 
 
 def try_rules(rows: DataFrame, suggestions: list[dict]) -> DataFrame:
@@ -44,29 +58,31 @@ def try_rules(rows: DataFrame, suggestions: list[dict]) -> DataFrame:
     )
 
 
-def _summary(field: StructField) -> Column:
-    is_text = field.dataType == StringType()
-    value = F.col(field.name) if is_text else F.nanvl(F.col(field.name).cast("double"), F.lit(None))
+def _summary(field: StructField, tolerance: float) -> Column:
+    """Each tail gets a quarter of the tolerance, which leaves room for nulls and for error."""
+    value, tail, accuracy = F.col(field.name), tolerance / 4, math.ceil(100 / tolerance)
+    if field.dataType != StringType():
+        number = F.nanvl(value.cast("double"), F.lit(None))
+        return F.percentile_approx(number, [tail, 1 - tail], accuracy)
+    length = F.when(value.isNotNull(), F.coalesce(single_line_length(value), F.lit(_SEVERAL_LINES)))
+    lots = (F.when(value.isNotNull(), F.xxhash64("_lot", F.lit(draw))) for draw in range(_DRAWS))
     return F.struct(
-        F.bool_and(value.isNotNull()).alias("is_complete"),
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
-        *([F.min(F.length(value)).alias("shortest")] if is_text else []),
+        F.percentile_approx(length, tail, accuracy).alias("length"),
+        F.sort_array(F.array(*(F.min_by(value, lot) for lot in lots))).alias("drawn"),
     )
 
 
-def _for_numbers(summary: Row) -> list[dict]:
-    in_range = {"kind": "in_range", "low": summary.least, "high": summary.greatest}
-    return [in_range] if summary.is_complete else []
+def _for_numbers(bounds: list[float] | None) -> list[dict]:
+    return [{"kind": "in_range", "low": bounds[0], "high": bounds[1]}] if bounds else []
 
 
 def _for_text(summary: Row) -> list[dict]:
-    rules = []
-    if summary.is_complete and summary.shortest > 0:
-        rules.append({"kind": "non_empty"})
-    if summary.shortest > 1:
-        rules.append({"kind": "not_short", "length": summary.shortest})
-    # What the least and the greatest text begin with, all between them begin with too.
-    if prefix := os.path.commonprefix([summary.least, summary.greatest]):
-        rules.append({"kind": "starts_with", "prefix": prefix})
-    return rules
+    if summary.length is None:
+        return []
+    rules: list[dict] = [{"kind": "non_empty"}]
+    if 1 < summary.length < _SEVERAL_LINES:
+        rules.append({"kind": "not_short", "length": summary.length})
+    shared = os.path.commonprefix(summary.drawn[_DRAWS // 3 : -_DRAWS // 3])
+    # Every length is tried at first, and only every doubling once a prefix is long.
+    lengths = (n for n in range(1, len(shared) + 1) if n <= 32 or n.bit_count() == 1)
+    return rules + [{"kind": "starts_with", "prefix": shared[:length]} for length in lengths]

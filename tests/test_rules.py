@@ -15,9 +15,11 @@ from recordflow.operators.rules import (
 )
 from recordflow.operators.validation import judge_records
 from recordflow.quality.queries import rules_on_any_table
+from recordflow.quality.queries import suggested_rules
 from recordflow.quality.rule_reports import split_by_rules
 from recordflow.quality.suggestions import suggest_rules, try_rules
 from recordflow.schemas import RECORD, RECORD_FIELDS
+from recordflow.sources.tables import read_table
 from tests.building import INT_MIN, frame, record, write_tables
 from tests.comparing import assert_same_rows
 
@@ -146,6 +148,25 @@ def test_suggested_rules_fit_the_trusted_rows_and_catch_departures(spark):
     assert_same_rows(refusing, [("image", "starts_with", 1, 3), ("year", "in_range", 1, 3)])
 
 
+def test_suggested_rules_ignore_a_few_wild_values(spark):
+    rows = [record(year=1950 + n % 50, plot=["Ten chars!\n", "a\nb"][n % 2]) for n in range(998)]
+    wild = [record(year=year, image="ftp://x", plot="?") for year in (-15, 20244)]
+    table = frame(spark, RECORD, rows + wild).select("year", "plot", "image")
+    suggested = {(rule.pop("column"), rule.pop("kind")): rule for rule in suggest_rules(table)}
+    assert suggested["year", "in_range"] == {"low": 1950, "high": 1999}
+    assert suggested["plot", "not_short"] == {"length": 10}
+    assert suggested["image", "starts_with"]["prefix"].startswith("https://posters.example/")
+
+
+def test_rules_learned_from_the_snapshots_are_tighter_than_the_gate(spark, data_root):
+    tables = str(data_root / "sf0.01")
+    rules = [json.loads(row.settings) for row in suggested_rules(spark, tables).collect()]
+    highest = {rule["column"]: rule["high"] for rule in rules if rule["kind"] == "in_range"}
+    assert highest["vote_count"] < 10**8 and highest["rating"] < 10
+    trial = try_rules(read_table(spark, tables, "movie_snapshots"), rules).collect()
+    assert all(row.failing_rows <= 0.01 * row.total_rows for row in trial)
+
+
 def test_unknown_kind_of_rule_is_refused():
     with pytest.raises(ValueError, match="choose from non_empty"):
         rule_from_settings({"kind": "unique", "column": "title"})
