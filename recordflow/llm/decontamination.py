@@ -115,7 +115,8 @@ class WindowSet:
             starts = starts[unknown_before[starts] == unknown_before[starts + width]]
             sought = window_hashes(word_hashes, width)[starts]
             slots = np.searchsorted(hashes, sought)
-            while (same := (slots < len(hashes)) & (hashes.take(slots, mode="clip") == sought)).any():
+            while len(slots):
+                same = (slots < len(hashes)) & (hashes.take(slots, mode="clip") == sought)
                 starts, sought, slots = starts[same], sought[same], slots[same]
                 there = item_starts[slots]
                 equal = windows_equal(codes, starts, self._words.codes, there, width)

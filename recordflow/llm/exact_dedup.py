@@ -104,7 +104,8 @@ class TextIndex:
 
     def entries(self) -> DataFrame:
         """The fields of `Entry`, and `bucket`."""
-        return self.spark.read.schema(from_arrow_schema(_FILED_ENTRY)).parquet(f"{self.path}/buckets")
+        reader = self.spark.read.schema(from_arrow_schema(_FILED_ENTRY))
+        return reader.parquet(f"{self.path}/buckets")
 
     def directory(self) -> Directory:
         slots = self.spark.read.parquet(f"{self.path}/directory").toArrow().sort_by("slot")

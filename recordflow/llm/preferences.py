@@ -56,8 +56,8 @@ def format_preferences(
     """Render each pair's longest common run of first turns once, and the two ways it goes on.
 
     Both tables have a row per turn: `conv_id`, `turn`, `role` and `text`. Turns are the same if
-    role and text are. The result has `conv_id`, `segment`, `prompt_turns`, `prompt`, the completions
-    `chosen` and `rejected`, and for each a mask (`chosen_mask`, `rejected_mask`): its spans that
+    role and text are. The result has `conv_id`, `segment`, `prompt_turns`, `prompt`, the two
+    completions `chosen` and `rejected`, and `chosen_mask` and `rejected_mask`: their spans that
     count in the loss, in code points, end exclusive. `usable` says that both masks have a span.
 
     A pair is one row, with segment 0, unless its turn numbers reach `turns_per_row`. It then goes

@@ -6,7 +6,6 @@ documents, and each hands those it is surest of to the other as training rows. I
 calibrated on labels that they weren't fitted to, and combined by how much each turns out to know.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 

@@ -39,7 +39,7 @@ def metadata_view(pages: pa.RecordBatch) -> np.ndarray:
     rows = np.arange(len(pages))
     categories = np.zeros((len(pages), _CATEGORY_SLOTS))
     for name in ("source", "lang"):
-        hashes = string_hashes(pc.binary_join_element_wise(name, pages[name].cast(pa.string()), "="))
+        hashes = string_hashes(pc.binary_join_element_wise(name, pages[name], "="))
         categories[rows, (hashes % np.uint64(_CATEGORY_SLOTS)).astype(int)] = 1
 
     length = np.log2(pages["n_chars"].to_numpy().clip(0) + 1.0)

@@ -3,8 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import decontamination, exact_dedup, jaccard_join, lm_scoring, packing, quality
-from recordflow.llm import secret_scan, substring_dedup
+from recordflow.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    lm_scoring,
+    packing,
+    quality,
+    secret_scan,
+    substring_dedup,
+)
 from recordflow.llm.subwords import tokenizer_file
 from recordflow.sources.tables import read_table
 
@@ -23,8 +31,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
-        return F.array_join(written, ",")
+        each = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(each, ",")
 
     return found.select(
         "doc_id",

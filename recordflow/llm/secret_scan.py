@@ -118,7 +118,8 @@ def _cutoffs(scanned: DataFrame, error_rate: float) -> Column:
     and leaves a few hundred rows per stratum, however large the corpus.
     """
     string = F.col("string")
-    steps = F.ceil(F.log10(F.greatest(string["p_value"], F.lit(_LEAST_P_VALUE))) * _STEPS_PER_DECADE)
+    decades = F.log10(F.greatest(string["p_value"], F.lit(_LEAST_P_VALUE)))
+    steps = F.ceil(decades * _STEPS_PER_DECADE)
     histogram = (
         scanned.select(F.explode("candidates").alias("string"))
         .groupBy(_stratum(string).alias("stratum"), F.pow(10, steps / _STEPS_PER_DECADE).alias("p"))

@@ -39,6 +39,9 @@ class UrlRule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"A verdict is {ALLOW!r} or {BLOCK!r}, not {self.verdict!r}")
 
+    def precedence(self) -> tuple[int, bool]:
+        return len(self.pattern), self.verdict == BLOCK
+
 
 def host_of(url: Column) -> Column:
     """After the first `://` up to `/`, `?` or `#`, with A-Z lower-cased. Empty without `://`."""
@@ -97,7 +100,8 @@ def judge_urls(pages: DataFrame, model: LogisticModel, rules: Sequence[UrlRule]
     url = whole_text("row.url")
     rows = pages.drop(*_ADDED).select(F.struct("*").alias("row"))
     rows = rows.withColumns({"host": host_of(url), "path": path_of(url)})
-    return rows.withColumn("judged", judge("host", "path")).select("row.*", "host", "path", "judged.*")
+    rows = rows.withColumn("judged", judge("host", "path"))
+    return rows.select("row.*", "host", "path", "judged.*")
 
 
 def url_features(hosts: Sequence[str], paths: Sequence[str]) -> SparseMatrix:
@@ -134,4 +138,4 @@ class _RuleBook:
             for prefix, rule in self._by_host.get(".".join(labels[start:]), ())
             if path.startswith(prefix)
         )
-        return max(fitting, key=lambda rule: (len(rule.pattern), rule.verdict == BLOCK), default=None)
+        return max(fitting, key=UrlRule.precedence, default=None)

@@ -1,23 +1,15 @@
 """What the Python workers need in order to run this package's Arrow functions."""
 
-import os
-from pathlib import Path
-
 from pyspark.sql import SparkSession
 
-from recordflow.session import set_defaults
+from recordflow.session import set_defaults, share_package
 
 # A text takes many times its size once it is split into words, so batches are kept small.
 _ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Bound the size of Arrow batches, and let workers import the package from a checkout.
-
-    Executors on other machines need it installed, or shipped with `--py-files`, as usual.
-    """
+    """Bound the size of Arrow batches, and keep each worker's tokenizer to its own core."""
+    share_package(spark)
     set_defaults(spark, _ARROW_DEFAULTS)
-    environment = spark.sparkContext.environment
-    environment.setdefault("TOKENIZERS_PARALLELISM", "false")
-    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+    spark.sparkContext.environment.setdefault("TOKENIZERS_PARALLELISM", "false")
