@@ -28,12 +28,13 @@ from recordflow.llm.documents import keep_documents, text_hash, texts_of
 from recordflow.llm.prefixes import PrefixScheme
 from recordflow.llm.words import Words, first_equal_window, scramble, split_words, window_hashes
 from recordflow.operators.components import connected_components
-from recordflow.operators.skew import plan_lookup
-from recordflow.session import rows_per_task
+from recordflow.operators.skew import join_in_tiles, plan_lookup
 from recordflow.sources.scratch import save_scratch_table
 
+_LINKS = "hub bigint, node bigint, oddness float"
 _SIGNATURES = pa.list_(pa.struct({"signature": pa.int64(), "reach": pa.int32()}))
-# The fields from `digest` on are null for a document that can't be similar to another.
+# `oddness` is the mean rarity of a document's shingles. The fields from `digest` on are null for a
+# document that can't be similar to another.
 _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -74,9 +75,9 @@ def group_similar(
 
     postings = _shared_postings(nodes)
     star = postings.where(join.may_link("hub", "member")).select("hub.node", "member.node")
-    components = _merge(nodes.select("node", F.col("node").alias("component")), join.links(star, nodes))
+    components = _gather_around_hubs(nodes, join.links(star, nodes))
     further = join.links(_pairs_across_components(postings, components, join), nodes)
-    return _label_documents(sets, nodes, _merge(components, _between(components, further)))
+    return _label_documents(sets, nodes, _merge(components, further))
 
 
 def drop_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -120,14 +121,12 @@ class _Join:
         return 100 * overlap >= self.scheme.percent * union
 
     def links(self, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Those pairs of nodes, as `hub` and `node`, that are similar. Hubs may be very common."""
+        """The similar pairs, as `hub`, `node` and the hub's `oddness`. A hub may be in many."""
         pairs = save_scratch_table(pairs.toDF("hub", "node").distinct())
-        if pairs.isEmpty():
-            return pairs
-        words = nodes.select("node", "words")
-        hubs = words.toDF("hub", "hub_words").join(pairs.select("hub").distinct(), "hub", "semi")
-        texts = plan_lookup(pairs, ["hub"], ["node"], small_table=False)(hubs).join(words, "node")
-        return save_scratch_table(texts.mapInArrow(self._verify, pairs.schema))
+        hubs = nodes.select("node", "oddness", "words").toDF("hub", "oddness", "hub_words")
+        with_hubs = plan_lookup(pairs, ["hub"], ["node"], small_table=False)
+        texts = with_hubs(hubs).join(nodes.select("node", "words"), "node")
+        return save_scratch_table(texts.mapInArrow(self._verify, _LINKS))
 
     def _verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in batches:
@@ -137,7 +136,7 @@ class _Join:
             together = np.bincount(entries >> 32, minlength=len(pairs))
             union = np.bincount(entries[ragged.run_starts(entries)] >> 32, minlength=len(pairs))
             similar = 100 * (together - union) >= self.scheme.percent * union
-            yield pairs.select(["hub", "node"]).filter(similar)
+            yield pairs.select(["hub", "node", "oddness"]).filter(similar)
 
     def _distinct_shingles(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         """Each text's shingles, named by where they first start in the batch, and their texts."""
@@ -162,71 +161,58 @@ def _distinct_texts(sets: DataFrame) -> DataFrame:
 
 
 def _shared_postings(nodes: DataFrame) -> DataFrame:
-    """For each signature of several nodes: its `hub`, every other `member`, and their number."""
-    postings = nodes.select("oddness", "node", "size", F.inline("signatures"))
-    postings = postings.select("signature", F.struct("oddness", "node", "size", "reach").alias("member"))
-    hubs = postings.groupBy("signature").agg(F.min("member").alias("hub"), F.count("*").alias("members"))
-    shared = postings.join(hubs.where("members > 1"), "signature")
+    """For each signature of several nodes: its `hub`, every other `member`, and `n` of all."""
+    member = F.struct("oddness", "node", "size", "reach").alias("member")
+    postings = nodes.select("*", F.inline("signatures")).select("signature", member)
+    hubs = postings.groupBy("signature").agg(F.min("member").alias("hub"), F.count("*").alias("n"))
+    shared = postings.join(hubs.where("n > 1"), "signature")
     return save_scratch_table(shared.where("member.node != hub.node"))
 
 
-def _pairs_across_components(postings: DataFrame, components: DataFrame, join: _Join) -> DataFrame:
-    """Pair the members outside their hub's component with the members outside their own.
-
-    A signature's pairs are cut into tiles, so that no task tests more than its share of them.
-    """
+def _gather_around_hubs(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's `component`. Naming it after its best hub leaves few links to be followed."""
+    best = links.groupBy("node").agg(F.min(F.struct("oddness", "hub"))["hub"].alias("hub"))
+    stars = nodes.join(best, "node", "left").select("node", F.coalesce("hub", "node"))
+    return _merge(save_scratch_table(stars.toDF("node", "component")), links)
 
-    def with_component(rows: DataFrame, end: str) -> DataFrame:
-        labels = components.toDF("labelled", f"{end}_component")
-        return rows.join(labels, F.col(f"{end}.node") == F.col("labelled")).drop("labelled")
 
-    labelled = with_component(with_component(postings, "hub"), "member")
-    is_stray = (F.col("member_component") != F.col("hub_component")).alias("is_stray")
-    labelled = save_scratch_table(labelled.select("signature", "members", "member", "member_component", is_stray))
-    strays = labelled.where("is_stray").groupBy("signature").agg(F.count("*").alias("strays"))
-    unsettled = labelled.where("members > 2").join(strays, "signature")
-
-    side = max(round(rows_per_task(postings.sparkSession) ** 0.5), 1)
-
-    def own_slice(count: str) -> Column:
-        return F.pmod(F.xxhash64("member.node"), F.ceil(F.col(count) / side))
+def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Relabel the nodes so that linked ones are in one component."""
+    ends = _with_component(_with_component(links, components, "hub"), components, "node")
+    merged = connected_components(ends.select("hub_component", "node_component"))
+    if merged.isEmpty():
+        return components
+    labels = components.join(merged.toDF("component", "merged"), "component", "left")
+    component = F.coalesce("merged", "component").alias("component")
+    return save_scratch_table(labels.select("node", component))
 
-    def every_slice(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / side) - 1))
 
-    left = unsettled.where("is_stray").select(
-        "signature",
-        own_slice("strays").alias("row"),
-        every_slice("members").alias("column"),
-        F.col("member").alias("stray"),
-        F.col("member_component").alias("stray_component"),
-    )
-    right = unsettled.withColumns({"row": every_slice("strays"), "column": own_slice("members")})
-    pairs = left.join(right, ["signature", "row", "column"]).where(join.may_link("stray", "member"))
+def _pairs_across_components(postings: DataFrame, components: DataFrame, join: _Join) -> DataFrame:
+    """Pair the members outside their hub's component with the members outside their own."""
+    ends = [F.col("hub.node").alias("hub"), F.col("member.node").alias("node")]
+    members = postings.where("n > 2").select("signature", "member", *ends)
+    members = _with_component(_with_component(members, components, "hub"), components, "node")
+    is_stray = (F.col("node_component") != F.col("hub_component")).alias("is_stray")
+    members = save_scratch_table(members.select("signature", "member", "node_component", is_stray))
+    strays = members.where("is_stray").drop("is_stray").toDF("signature", "stray", "component")
+
+    apart = F.col("component") != F.col("node_component")
     once = ~F.col("is_stray") | (F.col("stray.node") < F.col("member.node"))
-    apart = F.col("stray_component") != F.col("member_component")
-    return pairs.where(once & apart).select("stray.node", "member.node")
-
+    pairs = join_in_tiles(strays, members, ["signature"])
+    pairs = pairs.where(apart & once & join.may_link("stray", "member"))
+    return pairs.select("stray.node", "member.node")
 
-def _between(components: DataFrame, links: DataFrame) -> DataFrame:
-    """Links between nodes as links between their components."""
-    for end in links.columns:
-        labels = components.toDF(end, "component")
-        links = links.join(labels, end).drop(end).withColumnRenamed("component", end)
-    return links
 
-
-def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
-    """Relabel the nodes so that linked components become one."""
-    merged = connected_components(links).toDF("component", "merged")
-    relabelled = components.join(merged, "component", "left")
-    return save_scratch_table(relabelled.select("node", F.coalesce("merged", "component").alias("component")))
+def _with_component(rows: DataFrame, components: DataFrame, end: str) -> DataFrame:
+    """The rows are narrow and get one match each, so adaptive execution can split a hot hub."""
+    return rows.join(components.toDF(end, f"{end}_component"), end)
 
 
 def _label_documents(sets: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     members = nodes.select("node", "digest", "first", "copies").join(components, "node")
-    groups = members.groupBy("component").agg(F.min("first").alias("leader"), F.sum("copies").alias("group_size"))
-    groups = members.join(groups, "component").select("digest", "leader", "group_size")
+    summary = F.min("first").alias("leader"), F.sum("copies").alias("group_size")
+    groups = members.join(members.groupBy("component").agg(*summary), "component")
+    groups = groups.select("digest", "leader", "group_size")
 
     rows = sets.select("doc_id", "text_hash", "size", "digest")
     linked = rows.where("digest is not null")
