@@ -10,8 +10,8 @@ longest first, each in the smallest gap that holds it. Here that happens in a fe
 3. The gaps are updated and written out. Pieces that found none open new sequences if they are
    among the longest, and otherwise wait for the gaps that the other ranges have left.
 
-The length that may open a sequence halves every time, so there are at most log2(capacity) + 1
-supersteps. Only a histogram of the lengths is ever collected.
+The length that may open a sequence falls from a half of the capacity to a third, a quarter, and
+then geometrically, so the supersteps are few. Only a histogram of the lengths is ever collected.
 """
 
 from bisect import bisect_left, insort
@@ -100,7 +100,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     ids = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda left, right: F.concat(left, right))
     sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
+    return sequences.withColumns({"ids": ids, "lengths": F.col("pieces.length")}).drop("pieces")
 
 
 def _histogram(state: DataFrame, capacity: int) -> np.ndarray:
@@ -124,7 +124,8 @@ def _superstep(state: DataFrame, counts: np.ndarray, range_rows: int) -> DataFra
     rank = F.col("first") + F.col("ranks") * (lot - F.col("low")) / (F.col("high") - F.col("low"))
     routed = routed.select(state["*"], F.floor(rank / range_rows).alias("range"))
 
-    sweep = partial(_sweep, capacity, longest // 2)
+    per_sequence = capacity // longest
+    sweep = partial(_sweep, capacity, capacity // max(per_sequence + 1, 3 * per_sequence // 2))
     ranges = routed.where("range is not null").groupBy("range")
     swept = ranges.applyInArrow(lambda key, rows: sweep(key[0].as_py() == 0, rows), _STATE)
     return swept.unionByName(routed.where("range is null").drop("range"))
