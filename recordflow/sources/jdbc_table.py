@@ -1,6 +1,6 @@
 """A table in a relational database."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from uuid import uuid4
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from recordflow.schemas import RECORD
 from recordflow.sources.folder_table import Audit
+from recordflow.sources.jdbc_ranges import balanced_predicates
 from recordflow.sources.literals import literal_rows
 from recordflow.sources.scratch import materialize
 
@@ -18,8 +19,8 @@ class JdbcTable:
     """Read and loaded by up to `connections` tasks at once.
 
     `properties` go to every connection (user, password, ...). Reading is split into ranges of
-    the integer column `split_by`, or by `predicates`: conditions that between them match every
-    row once, which is the way to balance a table in which one value dominates.
+    the integer columns `split_by` that hold about equally many rows, or else by `predicates`:
+    conditions that between them match every row once.
     """
 
     def __init__(
@@ -30,7 +31,7 @@ class JdbcTable:
         schema: str = RECORD,
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
-        split_by: str = "year",
+        split_by: Sequence[str] = ("year", "vote_count"),
         predicates: list[str] | None = None,
     ):
         self.spark = spark
@@ -45,6 +46,10 @@ class JdbcTable:
     def read(self) -> DataFrame:
         return self._read(self.name)
 
+    def create_if_absent(self) -> None:
+        empty = literal_rows(self.spark, self.schema)
+        empty.write.jdbc(self.url, self.name, "ignore", self._properties)
+
     def replace(self, rows: DataFrame, audit: Audit | None = None) -> None:
         """Replace all rows in one transaction, creating the table if it is absent.
 
@@ -53,7 +58,7 @@ class JdbcTable:
         """
         empty = literal_rows(self.spark, self.schema)
         staging = f"{self.name}_{uuid4().hex[:12]}"
-        empty.write.jdbc(self.url, self.name, "ignore", self._properties)
+        self.create_if_absent()
         empty.write.jdbc(self.url, staging, "error", self._properties)
         try:
             self._fill(staging, materialize(rows.to(empty.schema)))
@@ -68,19 +73,12 @@ class JdbcTable:
             self._in_one_transaction(f"DROP TABLE {staging}")
 
     def _read(self, table: str) -> DataFrame:
-        split = {"predicates": self._predicates} if self._predicates else self._ranges(table)
+        columns = list(map(self._quoted, self._split_by))
+        ranges = self._predicates or balanced_predicates(
+            self._ask, table, columns, self._connections
+        )
         reader = self.spark.read.option("customSchema", self.schema)
-        return reader.jdbc(self.url, table, properties=self._properties, **split)
-
-    def _ranges(self, table: str) -> dict[str, object]:
-        column = self._quoted(self._split_by)
-        low, high = self._ask(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
-        return {
-            "column": self._split_by,
-            "lowerBound": low or 0,
-            "upperBound": high or 0,
-            "numPartitions": self._connections,
-        }
+        return reader.jdbc(self.url, table, predicates=ranges, properties=self._properties)
 
     def _fill(self, staging: str, rows: DataFrame) -> None:
         """A task that is lost just after its own commit runs twice. The count gives that away."""
@@ -88,7 +86,7 @@ class JdbcTable:
         writer = rows.write.option("numPartitions", self._connections)
         for _ in range(_LOAD_ATTEMPTS):
             writer.jdbc(self.url, staging, "append", self._properties)
-            if self._ask(f"SELECT COUNT(*) AS loaded FROM {staging}")[0] == expected:
+            if self._ask(f"SELECT COUNT(*) AS loaded FROM {staging}")[0][0] == expected:
                 return
             self._in_one_transaction(f"DELETE FROM {staging}")
         raise RuntimeError(f"{staging} held the wrong number of rows after {_LOAD_ATTEMPTS} loads")
@@ -97,10 +95,10 @@ class JdbcTable:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         return dialect.quoteIdentifier(column)
 
-    def _ask(self, query: str) -> Row:
-        """The single row of a query that the database computes."""
+    def _ask(self, query: str) -> list[Row]:
+        """The few rows of a query that the database computes."""
         reader = self.spark.read.format("jdbc").options(**self._properties)
-        return reader.load(url=self.url, query=query).first()
+        return reader.load(url=self.url, query=query).collect()
 
     def _in_one_transaction(self, *commands: str) -> None:
         java = self.spark._jvm.java

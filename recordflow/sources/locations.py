@@ -3,7 +3,7 @@
 Whatever has none of the prefixes below is a folder, on any file system that Spark can reach.
 """
 
-from urllib.parse import urlsplit
+from urllib.parse import parse_qs, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +18,27 @@ from recordflow.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, To
 DEFAULT_TABLE = "movies"
 
 
+class LocationError(ValueError):
+    """A place is misspelled, or of a kind that can't do what is asked of it."""
+
+
 def open_table(spark: SparkSession, location: str) -> FolderTable | JdbcTable:
-    """A record table: a folder, or a JDBC URL with an optional `#table` after it."""
+    """A record table: a folder, or a JDBC URL with an optional `#table?settings` after it.
+
+    The settings are `connections`, and `split_by` or `predicates`, which may each be repeated:
+    `#films?connections=16&split_by=year&split_by=vote_count`. See `JdbcTable`.
+    """
     if not location.startswith("jdbc:"):
         return FolderTable(spark, location, RECORD)
-    url, _, name = location.partition("#")
-    return JdbcTable(spark, url, name or DEFAULT_TABLE, properties=connector_options(spark, "jdbc"))
+    url, _, table = location.partition("#")
+    name, _, query = table.partition("?")
+    settings: dict = parse_qs(query)
+    if unknown := settings.keys() - {"connections", "split_by", "predicates"}:
+        raise LocationError(f"A table has no setting {', '.join(sorted(unknown))}.")
+    if "connections" in settings:
+        settings["connections"] = int(settings["connections"][-1])
+    properties = connector_options(spark, "jdbc")
+    return JdbcTable(spark, url, name or DEFAULT_TABLE, properties=properties, **settings)
 
 
 def read_records(spark: SparkSession, location: str) -> DataFrame:
@@ -49,6 +64,13 @@ def open_index(spark: SparkSession, location: str, name: str) -> DocumentIndex:
     return IndexCatalog(spark, location)[name]
 
 
+def open_catalog(spark: SparkSession, location: str) -> IndexCatalog:
+    """A folder of indexes, for the jobs that read documents back or rewrite them."""
+    if location.startswith("es://"):
+        raise LocationError("This job reads whole indexes, so it needs them in a folder.")
+    return IndexCatalog(spark, location)
+
+
 def open_metrics(spark: SparkSession, location: str) -> MetricSink:
     """A folder of metrics, or the push gateway at an `http://` or `https://` URL."""
     if location.startswith(("http://", "https://")):

@@ -1,12 +1,14 @@
 """The relational table, on the Derby that ships with Spark: in this process, without a server."""
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from recordflow.plans.queries import table_full_refresh
 from recordflow.schemas import RECORD
+from recordflow.sources.jdbc_ranges import balanced_predicates
 from recordflow.sources.jdbc_table import JdbcTable
-from recordflow.sources.locations import read_records
+from recordflow.sources.locations import LocationError, read_records
 from tests.building import INT_MAX, INT_MIN, day, frame, record, write_tables
 from tests.comparing import assert_same_rows
 
@@ -53,3 +55,30 @@ def test_abandoned_refresh_leaves_the_previous_rows(spark, url, tmp_path):
     snapshots = [{"snapshot_date": day(1), **row} for row in RECORDS]
     tables = write_tables(tmp_path, movies=[record("Other")], movie_snapshots=snapshots)
     assert_same_rows(table_full_refresh(spark, tables, f"{url}#drilled"), RECORDS)
+
+
+def test_the_location_says_how_a_table_is_split(spark, url):
+    rows = [record(year=1994 if n % 3 else None, vote_count=n or None) for n in range(120)]
+    JdbcTable(spark, url, "skewed").replace(frame(spark, RECORD, rows))
+
+    def task_sizes(settings: str) -> list[int]:
+        return read_records(spark, f"{url}#skewed?{settings}").rdd.glom().map(len).collect()
+
+    assert task_sizes("connections=4") == [30] * 4
+    assert task_sizes("split_by=year") == [40, 80]
+    assert task_sizes('predicates="year" > 0&predicates="year" IS NULL') == [80, 40]
+    with pytest.raises(LocationError, match="no setting splitby"):
+        task_sizes("splitby=year")
+
+
+@pytest.mark.parametrize("count", [1, 8, 16])
+def test_ranges_are_even_in_spite_of_stray_years_and_a_dominant_film(data_root, count):
+    table = f"'{data_root}/sf0.1/movies.parquet'"
+
+    def ask(query: str) -> list[tuple]:
+        return duckdb.sql(query).fetchall()
+
+    conditions = ["true", *balanced_predicates(ask, table, ['"year"', '"vote_count"'], count)]
+    total, *sizes = (ask(f"SELECT count(*) FROM {table} WHERE {one}")[0][0] for one in conditions)
+    assert sum(sizes) == total and len(sizes) <= count
+    assert max(sizes) <= 2 * total / count
