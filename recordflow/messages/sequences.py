@@ -1,29 +1,42 @@
 """Messages in order: by offset, by sending time and by rating."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.operators.ordered import ordered_groups, sort_and_number
 from recordflow.schemas import FILM_KEY
+from recordflow.session import rows_per_task
 from recordflow.sources.scratch import materialize
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The ranges of offsets that are absent between two captured messages of a log partition."""
-    log = messages.select("log_partition", "log_offset", "received_at")
-    neighbours = (
-        ordered_groups(log, ["log_partition"], ["log_offset", "received_at"])
-        .previous(offset_before="log_offset", before_at="received_at")
-        .rows()
-    )
-    first_missing, last_missing = F.col("offset_before") + 1, F.col("log_offset") - 1
-    return neighbours.where(first_missing <= last_missing).select(
+    """The ranges of offsets that are absent between two captured messages of a log partition.
+
+    Neighbours are sought in stretches of a task's worth of offsets, so a busy partition is shared
+    out. Only the two ends of each stretch are then compared across stretches.
+    """
+    width = F.lit(rows_per_task(messages.sparkSession))
+    here = F.struct("log_offset", "received_at").alias("here")
+    stretch = F.call_function("div", F.col("log_offset"), width).alias("stretch")
+    in_stretch = Window.partitionBy("log_partition", "stretch").orderBy("here.log_offset")
+    is_last = F.lead("here").over(in_stretch).isNull()
+    log = messages.select("log_partition", stretch, here)
+    log = log.withColumns({"before": F.lag("here").over(in_stretch), "is_last": is_last})
+
+    first_missing, last_missing = F.col("before.log_offset") + 1, F.col("here.log_offset") - 1
+    is_gap = F.when(F.col("before").isNotNull(), first_missing <= last_missing)
+    is_end = F.col("before").isNull() | F.col("is_last")
+    notable = materialize(log.where(is_gap | is_end))
+    across = F.lag("here").over(Window.partitionBy("log_partition").orderBy("here.log_offset"))
+    ends = notable.where(is_end).withColumn("before", F.coalesce("before", across))
+    gaps = notable.where(~is_end).unionByName(ends.where(is_gap))
+    return gaps.select(
         "log_partition",
         first_missing.alias("first_missing"),
         last_missing.alias("last_missing"),
         (last_missing - first_missing + 1).alias("missing"),
-        "before_at",
-        F.col("received_at").alias("after_at"),
+        F.col("before.received_at").alias("before_at"),
+        F.col("here.received_at").alias("after_at"),
     )
 
 

@@ -46,7 +46,9 @@ class OrderedGroups:
         """Add each value's sum up to and including the row. Null counts as 0."""
         values = {name: F.coalesce(value, F.lit(0)) for name, value in values.items()}
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self._rows.withColumns({n: F.sum(v).over(so_far) for n, v in values.items()})
+        # Sliced rows are read twice, and may hold the work of a look back.
+        source = materialize(self._rows) if self._is_sliced() else self._rows
+        rows = source.withColumns({n: F.sum(v).over(so_far) for n, v in values.items()})
         if not self._is_sliced():
             return replace(self, _rows=rows)
 
@@ -56,7 +58,7 @@ class OrderedGroups:
         carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in values))
         # One row per slice, of which there are at most twice `skew.MAX_SHARES`.
         offsets = (
-            self._rows.where(_IS_CUT)
+            source.where(_IS_CUT)
             .groupBy(*self._keys, _SLICE)
             .agg(*(F.sum(value).alias(name) for name, value in values.items()))
             .select(slice_id.alias(_GROUP), carried.alias("_carried"))
