@@ -9,13 +9,17 @@ from recordflow.operators.ordered import OrderedGroups
 from recordflow.sources.metrics import INVALID_ROWS, STREAM_JOB, VALID_ROWS, Metric
 
 
+def counter_increase() -> Column:
+    """From `before` to `value`. A first sample, or one after a restart, counts whole."""
+    value, before = F.col("value"), F.col("before")
+    return F.when(value >= before, value - before).otherwise(value)
+
+
 def hourly_throughput(pushes: DataFrame) -> DataFrame:
     """Rows per deployment and hour. An increase belongs wholly to the hour it was pushed in."""
-    value, before = F.col("value"), F.col("before")
-    increase = F.when(value >= before, value - before).otherwise(value)
 
     def rows(metric: Metric) -> Column:
-        return F.sum(F.when(F.col("metric") == metric.name, increase).otherwise(0.0))
+        return F.sum(F.when(F.col("metric") == metric.name, counter_increase()).otherwise(0.0))
 
     valid, invalid = rows(VALID_ROWS), rows(INVALID_ROWS)
     hour_start = period_start(period_number("pushed_at", HOUR), HOUR)

@@ -10,6 +10,7 @@ from recordflow.monitoring.gateway import (
     exposition_lines,
     write_exposition,
 )
+from recordflow.monitoring.losses import write_losses
 from recordflow.monitoring.runs import batch_calendar, record_count_drops, silent_spans
 from recordflow.schemas import METRIC_PUSH
 from recordflow.sources.folder_table import FolderTable
@@ -66,6 +67,15 @@ def invalid_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejection_alerts(hourly_throughput(_pushes(spark, data_dir)))
 
 
+def index_write_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each deployment's stream counted as valid that its index didn't gain.
+
+    One row per period between two readings of the index size. A `shortfall` points to writes that
+    failed without stopping the stream.
+    """
+    return write_losses(_pushes(spark, data_dir))
+
+
 def batch_status_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each deployment's daily batch succeeded, for every day.
 

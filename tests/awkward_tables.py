@@ -142,7 +142,10 @@ def _push(draw: Random, number: int) -> list[dict]:
         [
             ("scraper", ["scraped_records_total"]),
             ("spark_stream_job", ["valid_rows_processed", "invalid_rows_processed"]),
-            ("batch_and_stream_metrics_collector", ["spark_batch_success", "other_total"]),
+            (
+                "batch_and_stream_metrics_collector",
+                ["spark_batch_success", "stream_valid_rows_total"],
+            ),
         ]
     )
     group = {"job": job, "instance": draw.choice(["main", "main", "Main", 'a"b\\c\nd', ""])}
