@@ -1,7 +1,7 @@
 """Run the jobs on film records. A job that fails says why and exits with status 1.
 
 All jobs of one deployment share a --root folder, in which each finds the others' outputs.
---table, --topics, --indexes and --metrics move one of these to another folder or to a service.
+--table, --snapshot, --topics, --indexes and --metrics move one to another folder or to a service.
 """
 
 import logging
@@ -9,9 +9,10 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordflow.catalog import all_queries
 from recordflow.indexes.upkeep import (
@@ -32,16 +33,17 @@ from recordflow.plans.batch import (
     run_charts,
     run_dates,
 )
-from recordflow.plans.ingest import IngestError, IngestOutputs, run_ingest
+from recordflow.plans.ingest import IngestError, IngestOutputs, json_snapshot, run_ingest
 from recordflow.schemas import MESSAGE, PAGE, RECORD_FIELDS, SNAPSHOT
 from recordflow.session import new_session
 from recordflow.sources import locations
-from recordflow.sources.document_index import BATCH_INDEX, STREAM_INDEX, IndexCatalog
+from recordflow.sources.document_index import BATCH_INDEX, STREAM_INDEX
 from recordflow.sources.folder_table import superseded_paths
 from recordflow.sources.folders import Folder
 from recordflow.sources.tables import stream_files
 from recordflow.sources.topics import DEFAULT_TOPIC
 from recordflow.streaming.activity import PublishSessions, ValidityTrend
+from recordflow.streaming.catch_up import ingest_with_daily_batches, stream_with_daily_batches
 from recordflow.streaming.chart_refresh import ChartOutputs, start_chart_refresh
 from recordflow.streaming.film_state import FilmState, TopRatedChart
 from recordflow.streaming.stream_job import StreamOutputs, start_stream_job
@@ -49,7 +51,13 @@ from recordflow.streaming.stream_job import StreamOutputs, start_stream_job
 Command = Callable[[SparkSession, Namespace], None]
 
 # The places that can be moved, with their folders under the root.
-_PLACES = {"table": "movies", "topics": "topics", "indexes": "indexes", "metrics": "metrics"}
+_PLACES = {
+    "table": "movies",
+    "snapshot": "snapshot",
+    "topics": "topics",
+    "indexes": "indexes",
+    "metrics": "metrics",
+}
 
 _LIVE_VIEWS = {
     "film-state": FilmState,
@@ -60,7 +68,8 @@ _LIVE_VIEWS = {
 
 _OPTIONS = {
     "--root": {"required": True, "help": "the deployment's folder"},
-    "--table": {"help": "the record table: a folder, or JDBC-URL[#TABLE]"},
+    "--table": {"help": "the record table: a folder, or JDBC-URL[#TABLE[?SETTINGS]]"},
+    "--snapshot": {"help": "the folder of the JSON snapshot"},
     "--topics": {"help": "a folder of topics, or kafka://HOST:PORT"},
     "--topic": {"default": DEFAULT_TOPIC, "help": "the topic's name (default: %(default)s)"},
     "--indexes": {"help": "a folder of indexes, or es://HOST:PORT"},
@@ -72,6 +81,8 @@ _OPTIONS = {
     "--interval": {"help": "such as '30 seconds'; without it, catch up and stop"},
     "--run-id": {"default": "", "help": "give a retry the same id and it adds nothing twice"},
     "--strict": {"action": "store_true", "help": "deliver nothing if any page fails"},
+    "--keep-on-outage": {"action": "store_true", "help": "deliver nothing if no page is good"},
+    "--through": {"type": date.fromisoformat, "help": "the last day to close (default: yesterday)"},
     "--last-year": {"type": int, "default": LAST_YEAR, "help": "the latest possible release year"},
     "--dates": {"nargs": "+", "type": date.fromisoformat, "help": "default: all unfinished"},
     "--retry-held-back": {"action": "store_true", "help": "judge held-back dates again"},
@@ -85,30 +96,30 @@ _OPTIONS = {
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Turn fetched pages into the JSON snapshot, the record table and messages on the topic."""
-    outputs = replace(
-        IngestOutputs.in_folder(spark, args.root),
-        table=locations.open_table(spark, args.table),
-        topic=locations.open_topic(spark, args.topics, args.topic),
-        metrics=locations.open_metrics(spark, args.metrics),
-    )
+    outputs = replace(IngestOutputs.in_folder(spark, args.root), **_ingest_places(spark, args))
     pages = spark.read.schema(PAGE).parquet(args.pages)
-    result = run_ingest(pages, outputs, args.run_id, args.strict)
-    if not result.good_pages:
-        raise IngestError("No page was good, so nothing was delivered.")
+    result = run_ingest(pages, outputs, args.run_id, args.strict, args.keep_on_outage)
     print(f"{result.records} records from {result.good_pages} pages; {result.failed_pages} failed.")
 
 
 def ingest_stream(spark: SparkSession, args: Namespace) -> None:
-    """Ingest pages as they arrive: each good one replaces its chart and is published."""
-    outputs = replace(
-        ChartOutputs.in_folder(spark, args.root),
-        topic=locations.open_topic(spark, args.topics, args.topic),
-        metrics=locations.open_metrics(spark, args.metrics),
-    )
+    """Ingest pages as they arrive, keeping record table, JSON snapshot and topic current."""
+    outputs = replace(ChartOutputs.in_folder(spark, args.root), **_ingest_places(spark, args))
     pages = stream_files(spark, args.pages, PAGE)
     start_chart_refresh(pages, outputs, args.checkpoint, args.interval).awaitTermination()
 
 
+def catch_up_pages(spark: SparkSession, args: Namespace) -> None:
+    """Ingest a backlog of pages, and run the batch of each chart for each day that has ended."""
+    outputs = replace(ChartOutputs.in_folder(spark, args.root), **_ingest_places(spark, args))
+    pages, batches = stream_files(spark, args.pages, PAGE), _batch_outputs(spark, args)
+    through = args.through or datetime.now(UTC).date() - timedelta(days=1)
+    rules = batch_rules(args.last_year)
+    ingest_with_daily_batches(pages, outputs, batches, args.checkpoint, through, rules)
+    charts = batches.verdicts.read().groupBy("snapshot_date", "passed").count()
+    _show(charts.orderBy(F.desc("snapshot_date"), "passed"))
+
+
 def batch(spark: SparkSession, args: Namespace) -> None:
     """Index the record table if it passes the quality gate, and fail if it doesn't."""
     records, rules = locations.read_records(spark, args.table), batch_rules(args.last_year)
@@ -126,27 +137,30 @@ def batch_charts(spark: SparkSession, args: Namespace) -> None:
 
 def batch_dates(spark: SparkSession, args: Namespace) -> None:
     """Run the batch for each unfinished date of a table of snapshots, holding faulty ones back."""
-    metrics = locations.open_metrics(spark, args.metrics)
-    outputs = replace(BatchOutputs.in_folder(spark, args.root), metrics=metrics)
+    outputs = _batch_outputs(spark, args)
     if args.retry_held_back:
         reopen_held_back_dates(outputs, args.dates)
     snapshots = spark.read.schema(SNAPSHOT).parquet(args.snapshots)
     run_dates(snapshots, outputs, args.dates, batch_rules(args.last_year))
-    verdicts = outputs.verdicts.read().select("snapshot_date", "rows_read", "message").dropna()
-    _show(verdicts.orderBy("snapshot_date", ascending=False))
+    _show_verdicts(outputs)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Consume the topic: index valid records, set the others aside and count both."""
-    outputs = replace(
-        StreamOutputs.in_folder(spark, args.root),
-        index=locations.open_index(spark, args.indexes, STREAM_INDEX),
-        metrics=locations.open_metrics(spark, args.metrics),
-    )
+    outputs = _stream_outputs(spark, args)
     messages, rules = _messages(spark, args), stream_rules(args.last_year)
     start_stream_job(messages, outputs, args.checkpoint, args.interval, rules).awaitTermination()
 
 
+def catch_up_messages(spark: SparkSession, args: Namespace) -> None:
+    """Run stream and dated batches side by side, and report each day's index sizes."""
+    locations.open_catalog(spark, args.indexes)
+    sources = _messages(spark, args), spark.read.schema(SNAPSHOT).parquet(args.snapshots)
+    outputs = _stream_outputs(spark, args), _batch_outputs(spark, args)
+    stream_with_daily_batches(*sources, *outputs, args.checkpoint, args.dates, args.last_year)
+    _show_verdicts(outputs[1])
+
+
 def live(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view of the topic up to date, under the root."""
     view = _LIVE_VIEWS[args.view](_messages(spark, args), f"{args.root}/live/{args.view}")
@@ -161,28 +175,29 @@ def rejected(spark: SparkSession, args: Namespace) -> None:
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Index the rejected messages that are valid once their numbers are converted."""
-    outputs = StreamOutputs.in_folder(spark, args.root)
+    outputs = _stream_outputs(spark, args)
     replay_repairable(outputs.quarantine, outputs.index, stream_rules(args.last_year))
     print(f"{outputs.quarantine.read().count()} messages stay in the quarantine.")
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Remove duplicate documents from the indexes under the root."""
-    catalog = IndexCatalog(spark, args.indexes)
+    """Remove duplicate documents from a folder of indexes."""
+    catalog = locations.open_catalog(spark, args.indexes)
     compact_indexes(catalog)
     _show(index_sizes(catalog))
 
 
 def revalidate(spark: SparkSession, args: Namespace) -> None:
-    """Check the indexes under the root against today's rules, and correct their decades."""
+    """Check a folder of indexes against today's rules, and correct their decades."""
     quarantine = removed_documents(spark, f"{args.root}/quarantine/documents")
-    findings = revalidate_indexes(IndexCatalog(spark, args.indexes), quarantine, args.last_year)
+    catalog = locations.open_catalog(spark, args.indexes)
+    findings = revalidate_indexes(catalog, quarantine, args.last_year)
     _show(findings.groupBy("index_name", "action").count())
 
 
 def expire(spark: SparkSession, args: Namespace) -> None:
-    """Move old documents from the indexes under the root to an archive."""
-    catalog = IndexCatalog(spark, args.indexes)
+    """Move old documents from a folder of indexes to an archive."""
+    catalog = locations.open_catalog(spark, args.indexes)
     archive = removed_documents(spark, f"{args.root}/archive")
     expire_documents(catalog, archive, timedelta(days=args.keep_days))
     _show(index_sizes(catalog))
@@ -204,19 +219,25 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[Command, str] = {
-    ingest: "--root --pages --table --topics --topic --metrics --run-id --strict",
-    ingest_stream: "--root --pages --checkpoint --interval --topics --topic --metrics",
+    ingest: "--root --pages --table --snapshot --topics --topic --metrics --run-id --strict "
+    "--keep-on-outage",
+    ingest_stream: "--root --pages --checkpoint --interval --table --snapshot --topics --topic "
+    "--metrics",
+    catch_up_pages: "--root --pages --checkpoint --through --table --snapshot --topics --topic "
+    "--indexes --metrics --last-year",
     batch: "--root --table --indexes --metrics --run-id --last-year",
     batch_charts: "--root --indexes --metrics --run-id --last-year",
-    batch_dates: "--root --snapshots --dates --retry-held-back --metrics --last-year",
+    batch_dates: "--root --snapshots --dates --retry-held-back --indexes --metrics --last-year",
     stream: "--root --checkpoint --interval --topics --topic --messages --indexes --metrics "
     "--last-year",
+    catch_up_messages: "--root --checkpoint --topics --topic --messages --snapshots --dates "
+    "--indexes --metrics --last-year",
     live: "view --root --interval --topics --topic --messages",
     rejected: "--root",
-    replay: "--root --last-year",
-    compact: "--root",
-    revalidate: "--root --last-year",
-    expire: "--root --keep-days",
+    replay: "--root --indexes --last-year",
+    compact: "--root --indexes",
+    revalidate: "--root --indexes --last-year",
+    expire: "--root --indexes --keep-days",
     superseded: "--root",
     query: "name --tables --output",
 }
@@ -226,7 +247,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parse(argv)
     if args.command == "queries":
         for name, function in all_queries().items():
-            print(f"{name:28}{function.__doc__.splitlines()[0]}")
+            print(f"{name:32} {function.__doc__.splitlines()[0]}")
         return 0
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -234,7 +255,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or new_session(f"recordflow {args.command}")
     try:
         args.run(spark, args)
-    except (IngestError, QualityGateError) as failure:
+    except (IngestError, QualityGateError, locations.LocationError) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0
@@ -258,6 +279,23 @@ def _parse(argv: Sequence[str] | None) -> Namespace:
     return args
 
 
+def _ingest_places(spark: SparkSession, args: Namespace) -> dict:
+    return {
+        "table": locations.open_table(spark, args.table),
+        "snapshot": json_snapshot(spark, args.snapshot),
+        "topic": locations.open_topic(spark, args.topics, args.topic),
+        "metrics": locations.open_metrics(spark, args.metrics),
+    }
+
+
+def _stream_outputs(spark: SparkSession, args: Namespace) -> StreamOutputs:
+    return replace(
+        StreamOutputs.in_folder(spark, args.root),
+        index=locations.open_index(spark, args.indexes, STREAM_INDEX),
+        metrics=locations.open_metrics(spark, args.metrics),
+    )
+
+
 def _batch_outputs(spark: SparkSession, args: Namespace) -> BatchOutputs:
     return replace(
         BatchOutputs.in_folder(spark, args.root),
@@ -273,5 +311,10 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return locations.open_topic(spark, args.topics, args.topic).stream()
 
 
+def _show_verdicts(outputs: BatchOutputs) -> None:
+    verdicts = outputs.verdicts.read().select("snapshot_date", "rows_read", "message").dropna()
+    _show(verdicts.orderBy(F.desc("snapshot_date")))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(truncate=False)

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 MISMATCH = "_mismatch"
 
 _END = "_end_of_text"
+# Everything up to the next number that isn't inside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-(?![0-9]))*+)(-?[0-9][0-9.eE+-]*+)'
+# A code point that Unicode reserves for use inside programs.
+_NUMBER_MARK = "\ufdd0"
 _QUOTED_INTEGER = r"\A-?[0-9]+\z"
 _QUOTED_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
@@ -56,6 +60,16 @@ def parse_exactly(text: Column, data_type: str) -> Column:
     return F.transform(F.array(parsed), only_value)[0]
 
 
+def protect_numbers(text: Column) -> Column:
+    """Turn the numbers of a JSON text into marked strings, which a parser won't respell."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def restore_numbers(value: Column) -> Column:
+    """Undo `protect_numbers` in the text of a parsed number, array or object."""
+    return F.regexp_replace(value, f'"?{_NUMBER_MARK}([0-9.eE+-]+)"?', "$1")
+
+
 def is_integer(variant: Column) -> Column:
     """Whether a JSON value was written without quotes, fraction or exponent."""
     return F.schema_of_variant(variant) == "BIGINT"

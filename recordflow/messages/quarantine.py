@@ -12,7 +12,7 @@ from recordflow.operators.projection import with_columns_once
 from recordflow.operators.rules import STREAM_RULES, Rule
 from recordflow.operators.validation import judge_records
 from recordflow.schemas import DOCUMENT_FIELDS, MESSAGE_ORIGIN, STREAM_DOCUMENT_BODY
-from recordflow.sources.document_index import FolderIndex
+from recordflow.sources.document_index import DocumentIndex, FolderIndex
 from recordflow.sources.folder_table import FolderTable
 from recordflow.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def sample_for_operator(quarantined: DataFrame, size: int = 20) -> DataFrame:
 
 
 def replay_repairable(
-    quarantine: FolderTable, index: FolderIndex, rules: Sequence[Rule] = STREAM_RULES
+    quarantine: FolderTable, index: DocumentIndex, rules: Sequence[Rule] = STREAM_RULES
 ) -> None:
     """Move to the index the messages that are valid once numbers convert as they do on pages.
 
@@ -55,8 +55,11 @@ def replay_repairable(
         return
     doc_id = F.concat_ws("-", F.lit(_REPAIRED), *MESSAGE_ORIGIN)
     documents = encode_documents(repaired, doc_id, MESSAGE_ORIGIN)
-    repaired_before = index.read().where(F.col("doc_id").startswith(_REPAIRED))
-    index.append(documents.join(repaired_before, "doc_id", "left_anti"))
+    if isinstance(index, FolderIndex):
+        # Other indexes overwrite a document that is sent again under its id.
+        repaired_before = index.read().where(F.col("doc_id").startswith(_REPAIRED))
+        documents = documents.join(repaired_before, "doc_id", "left_anti")
+    index.append(documents)
     quarantine.replace(retried.where(~F.col("is_valid")).select("stored.*"), based_on=state)
 
 

@@ -1,10 +1,11 @@
 """Records to and from JSON: topic messages keep null fields, index documents leave them out."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import FractionalType, IntegerType, StringType, StructField, StructType
 
 from recordflow.functions.json_values import (
     MISMATCH,
@@ -14,6 +15,8 @@ from recordflow.functions.json_values import (
     json_with_nulls,
     json_without_nulls,
     parse_object,
+    protect_numbers,
+    restore_numbers,
 )
 from recordflow.operators.projection import with_columns_once
 from recordflow.schemas import DOCUMENT_BODY, DOCUMENT_FIELDS, RECORD, RECORD_FIELDS, STREAM_RECORD
@@ -21,13 +24,18 @@ from recordflow.session import built_once
 
 # How JSON writers quote the numbers that JSON has no notation for.
 _QUOTED_NUMBERS = ("NaN", "Infinity", "-Infinity")
+# Text that the parser may have written itself: a number in its own spelling, an array or an object.
+_RESPELLED = r'\A(?:[\[{]|(?:0|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|"?-?Infinity"?)\z)'
 
 
-def encode_messages(records: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """One UTF-8 JSON `value` per record and, if columns are named for it, a JSON `key`."""
+def encode_messages(
+    records: DataFrame, key: Sequence[str] = (), sent_at: str | None = None
+) -> DataFrame:
+    """One UTF-8 JSON `value` per record, and a JSON `key` and a time if columns are named."""
     parts = {"key": key, "value": RECORD_FIELDS} if key else {"value": RECORD_FIELDS}
     return records.select(
-        *(json_with_nulls(fields).cast("binary").alias(name) for name, fields in parts.items())
+        *(json_with_nulls(fields).cast("binary").alias(name) for name, fields in parts.items()),
+        *([F.col(sent_at).alias("sent_at")] if sent_at else []),
     )
 
 
@@ -42,11 +50,6 @@ def decode_keyed_records(messages: DataFrame, key_schema: str) -> DataFrame:
     return decoded.drop(*messages.columns)
 
 
-def automatic_id(load: str) -> Column:
-    """An id that is unique across loads, and the same again if a load over a scan is repeated."""
-    return F.concat(F.lit(f"{load}-"), F.monotonically_increasing_id().cast("string"))
-
-
 def encode_documents(records: DataFrame, doc_id: Column, origin: Sequence[str] = ()) -> DataFrame:
     """One document per record with a decade. `origin` columns are stored beside the body."""
     return records.select(
@@ -66,29 +69,45 @@ def decode_json(rows: DataFrame, column: str, schema: str) -> DataFrame:
     """Add the fields of the flat JSON object in a column. No row is dropped or fails the job.
 
     Text that isn't a JSON object gives all nulls. A wrong-typed value nulls its own field only,
-    and of a repeated key the last value counts. Spark's typed parser would fall back on an
-    earlier value there, so the few rows on which it reports a mismatch are read a second time.
+    of a repeated key the last value counts, and a number in a text field keeps its spelling.
+    Spark's typed parser departs from this in a few rows, which are read a second time.
     """
-    typed, reread, fields = _decoding_columns(column, schema)
-    parsed = rows.withColumn("_typed", typed).withColumn("_reread", reread)
-    return with_columns_once(parsed, **fields).drop("_typed", "_reread")
+    steps, fields = _decoding_columns(column, schema)
+    for step in steps:
+        rows = rows.withColumns(step)
+    return with_columns_once(rows, **fields).drop("_typed", "_reread", "_verbatim")
 
 
 @built_once
-def _decoding_columns(column: str, schema: str) -> tuple[Column, Column, dict[str, Column]]:
-    """The typed parse, the second parse, and the fields that are taken from the two."""
+def _decoding_columns(column: str, schema: str) -> tuple[list[dict], dict[str, Column]]:
+    """The typed parse, then the second parses, and the fields that are taken from them."""
     text, fields = F.col(column).cast("string"), StructType.fromDDL(schema).fields
+    typed, reread, verbatim = F.col("_typed"), F.col("_reread"), F.col("_verbatim")
+    trusted, maybe_respelled, values = typed[MISMATCH].isNull(), F.lit(False), {}
+    for field in fields:
+        if isinstance(field.dataType, FractionalType):
+            # The parser also takes strings like "+INF" for infinite numbers.
+            trusted &= ~F.abs(typed[field.name]).eqNullSafe(math.inf)
+    for field in fields:
+        second = _if_well_typed(reread[field.name], field)
+        value = values[field.name] = F.when(trusted, typed[field.name]).otherwise(second)
+        if field.dataType == StringType():
+            maybe_respelled |= _looks_respelled(value)
+            was_respelled = verbatim[field.name] != value
+            restored = restore_numbers(verbatim[field.name])
+            values[field.name] = F.when(was_respelled, restored).otherwise(value)
+
     untyped = ", ".join(f"{field.name} {_untyped(field)}" for field in fields)
-    typed, reread = F.col("_typed"), F.col("_reread")
-    matched = typed[MISMATCH].isNull()
-    values = {
-        field.name: F.when(matched, typed[field.name]).otherwise(
-            _if_well_typed(reread[field.name], field)
-        )
-        for field in fields
-    }
-    second_parse = F.when(~matched & is_json(text), F.from_json(text, untyped))
-    return parse_object(text, schema), second_parse, values
+    return [
+        {"_typed": parse_object(text, schema)},
+        {"_reread": F.when(~trusted & is_json(text), F.from_json(text, untyped))},
+        {"_verbatim": F.when(maybe_respelled, F.from_json(protect_numbers(text), untyped))},
+    ], values
+
+
+def _looks_respelled(text: Column) -> Column:
+    """The first character settles it for nearly all texts, without decoding the rest."""
+    return F.contains(F.lit('-0123456789[{"I'), F.substring(text, 1, 1)) & text.rlike(_RESPELLED)
 
 
 def _untyped(field: StructField) -> str:

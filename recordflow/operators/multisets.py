@@ -1,6 +1,6 @@
-"""Differences between tables in which repeated rows count."""
+"""Tables in which repeated rows count: their differences, and telling the repeats apart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _COPIES_PER_BLOCK = 10_000
@@ -16,11 +16,20 @@ def multiset_difference(new: DataFrame, old: DataFrame) -> DataFrame:
     signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
     surplus = F.col("_surplus")
     changed = signed.groupBy(*columns).agg(F.sum("_sign").alias("_surplus")).where(surplus != 0)
-
-    block_starts = F.sequence(F.lit(0), F.abs(surplus) - 1, F.lit(_COPIES_PER_BLOCK))
-    tasks = new.sparkSession.sparkContext.defaultParallelism
-    blocks = changed.withColumn("_start", F.explode(block_starts))
-    blocks = blocks.repartition(tasks, *columns, "_start")
-    copies = F.least(F.abs(surplus) - F.col("_start"), F.lit(_COPIES_PER_BLOCK)).cast("int")
     side = F.when(surplus > 0, "added").otherwise("removed")
-    return blocks.select(F.explode(F.array_repeat(side, copies)).alias("side"), *columns)
+    return _repeat(changed, F.abs(surplus), "_copy").select(side.alias("side"), *columns)
+
+
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Number the copies of each row from 0. The result doesn't depend on order or partitions."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    return _repeat(counted, F.col("_copies"), name).drop("_copies")
+
+
+def _repeat(rows: DataFrame, times: Column, number: str) -> DataFrame:
+    block_starts = F.sequence(F.lit(0), times - 1, F.lit(_COPIES_PER_BLOCK))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = rows.withColumn("_start", F.explode(block_starts))
+    blocks = blocks.repartition(tasks, *blocks.columns)
+    numbers = F.sequence("_start", F.least(times, F.col("_start") + _COPIES_PER_BLOCK) - 1)
+    return blocks.withColumn(number, F.explode(numbers)).drop("_start")

@@ -1,27 +1,33 @@
 """The daily batch: stage the record table, add the decade, and index it only if it is clean.
 
-`run_batch` judges one table as a whole. `run_dates` and `run_charts` do the same for every day
-or chart of a larger table at once, each with a verdict of its own.
+`run_batch` judges one table as a whole. `run_dates`, `run_charts` and `run_chart_days` do the same
+for every day or chart of a larger table at once, each with a verdict of its own.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from operator import attrgetter
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.json_values import json_with_nulls
+from recordflow.functions.times import utc_day
 from recordflow.operators.cleaning import with_decade
-from recordflow.operators.codec import automatic_id, encode_documents
+from recordflow.operators.codec import encode_documents
 from recordflow.operators.gate import VERDICT, QualityGateError, gate
+from recordflow.operators.multisets import number_copies
 from recordflow.operators.rules import BATCH_RULES, Rule
 from recordflow.operators.snapshot_days import snapshot_dates
 from recordflow.sources.document_index import (
     BATCH_INDEX,
+    READ_ERRORS,
     STREAM_INDEX,
     DocumentIndex,
+    FolderIndex,
     IndexCatalog,
     count_or_zero,
 )
@@ -38,10 +44,15 @@ from recordflow.sources.scratch import materialize
 
 SOURCE_VIEW = "batch_source"
 
+_DATED_VERDICT = f"snapshot_date date, {VERDICT}"
+# The sizes of the two indexes, stored for dates that are reported in retrospect.
+_SIZES = f"batch_docs bigint, {STREAM_INDEX_SIZE.name} bigint"
 _STORED_VERDICT = (
-    f"snapshot_date date, url string, {VERDICT}, {BATCH_SUCCESS.name} double, judged_at timestamp"
+    f"url string, {_DATED_VERDICT}, {BATCH_SUCCESS.name} double, {_SIZES}, judged_at timestamp"
 )
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class BatchOutputs:
@@ -103,29 +114,59 @@ def run_dates(
     dates: Collection[date] | None = None,
     rules: Sequence[Rule] = BATCH_RULES,
 ) -> None:
-    """Run the batch for each `snapshot_date`, or for the given ones, into a folder index.
+    """Run the batch for each `snapshot_date`, or for the given ones.
 
     Safe to stop at any point and call again. Dates with a verdict are skipped unread. Documents
     are committed before their verdict, so a date may be in the index without one: it is then
-    judged again but not indexed again.
+    judged again, but none of its documents is added twice.
     """
+    if verdicts := index_dates(snapshots, outputs, dates, rules):
+        finished = literal_rows(snapshots.sparkSession, _DATED_VERDICT, verdicts)
+        _finish(outputs, verdicts[-1].passed, finished.coalesce(1))
+
+
+def index_dates(
+    snapshots: DataFrame,
+    outputs: BatchOutputs,
+    dates: Collection[date] | None = None,
+    rules: Sequence[Rule] = BATCH_RULES,
+) -> list[Row]:
+    """Gate and index the open dates. Returns their verdicts in order, without recording them."""
     day = F.col("snapshot_date")
     pending = snapshots.where(~day.isin(snapshot_dates(outputs.verdicts.read())))
     if dates is not None:
         pending = pending.where(day.isin(list(dates)))
     if pending.isEmpty():
-        return
+        return []
 
     staged = stage(pending, outputs.staging, apart_by=["snapshot_date"])
     # One row per date.
     judged = gate(staged, rules, by=["snapshot_date"])
     verdicts = sorted(judged.collect(), key=attrgetter("snapshot_date"))
     clean = {verdict.snapshot_date for verdict in verdicts if verdict.passed}
-    unindexed = clean.difference(snapshot_dates(outputs.index.read().where(day.isin(clean))))
-    if unindexed:
-        index_records(staged.where(day.isin(unindexed)), outputs.index, origin=["snapshot_date"])
-    finished = literal_rows(staged.sparkSession, judged.schema, verdicts)
-    _finish(outputs, verdicts[-1].passed, finished.coalesce(1))
+    _index_each_date_once(staged, clean, outputs.index, ["snapshot_date"])
+    return verdicts
+
+
+def report_past_dates(verdicts: Sequence[Row], outputs: BatchOutputs) -> None:
+    """Push and record what `index_dates` did, as if each date had run at its 00:00 UTC.
+
+    Both sizes are read from the folder indexes, leaving out the documents of later dates and of
+    messages received since.
+    """
+    batch_days = _documents_by_day(outputs.index, F.col("snapshot_date"))
+    stream_days = _documents_by_day(outputs.stream_index, utc_day("received_at"))
+    reported = []
+    for verdict in verdicts:
+        today = verdict.snapshot_date
+        batch_docs = sum(count for day, count in batch_days if day is None or day <= today)
+        stream_docs = sum(count for day, count in stream_days if day is None or day < today)
+        if verdict.passed:
+            outputs.metrics.push(BATCH_JOB, {BATCH_SUCCESS: True, STREAM_INDEX_SIZE: stream_docs})
+        reported.append((*verdict, batch_docs, stream_docs if verdict.passed else None))
+    if reported:
+        rows = literal_rows(outputs.verdicts.spark, f"{_DATED_VERDICT}, {_SIZES}", reported)
+        _record(outputs, rows.coalesce(1))
 
 
 def reopen_held_back_dates(outputs: BatchOutputs, dates: Collection[date] | None = None) -> None:
@@ -144,16 +185,24 @@ def run_charts(
 
     A chart has one page's records, so no join key is large.
     """
-    staged = stage(records, outputs.staging)
-    verdicts = materialize(gate(staged, rules, by=["url"]))
-    held_back = verdicts.where(~F.col("passed"))
-    faulty_charts = held_back.select(F.col("url").alias("faulty_url"))
-    clean = staged.join(faulty_charts, F.expr("url <=> faulty_url"), "left_anti")
+    verdicts, clean = _gate_charts(stage(records, outputs.staging), rules, ["url"])
     index_records(clean, outputs.index, run_id, ["url"])
-    _finish(outputs, held_back.isEmpty(), verdicts)
+    _finish(outputs, verdicts.where(~F.col("passed")).isEmpty(), verdicts)
     return verdicts
 
 
+def run_chart_days(
+    records: DataFrame, outputs: BatchOutputs, rules: Sequence[Rule] = BATCH_RULES
+) -> None:
+    """Run the batch for each `url` on each `snapshot_date`. As safe to stop as `run_dates`."""
+    parts = ["snapshot_date", "url"]
+    verdicts, clean = _gate_charts(stage(records, outputs.staging), rules, parts)
+    # One row per date.
+    if passed := dict(verdicts.groupBy("snapshot_date").agg(F.bool_and("passed")).collect()):
+        _index_each_date_once(clean, set(passed), outputs.index, parts)
+        _finish(outputs, passed[max(passed)], verdicts)
+
+
 def stage(records: DataFrame, folder: str, apart_by: Sequence[str] = ()) -> DataFrame:
     """Keep the records as found and with their decade, so that what is checked is what is sent."""
     raw = store(records, f"{folder}/raw", apart_by)
@@ -163,14 +212,57 @@ def stage(records: DataFrame, folder: str, apart_by: Sequence[str] = ()) -> Data
 def index_records(
     records: DataFrame, index: DocumentIndex, run_id: str = "", origin: Sequence[str] = ()
 ) -> None:
-    """Append one document per record, decade included, under automatic ids."""
-    load = run_id or uuid4().hex
-    index.append(encode_documents(records, automatic_id(load), origin), load)
+    """Append one document per record, decade included, under automatic ids.
+
+    A named run takes its ids from the records' content, at the price of a shuffle. A retry then
+    sends the same ids however the rows are split, which an index without transactions relies on.
+    """
+    if run_id:
+        records = number_copies(records, "_copy")
+        suffix = F.substring(F.sha2(json_with_nulls(records.columns), 256), 1, 32)
+    else:
+        suffix = F.monotonically_increasing_id()
+    doc_id = F.concat_ws("-", F.lit(run_id or uuid4().hex), suffix)
+    index.append(encode_documents(records, doc_id, origin), run_id)
+
+
+def _gate_charts(
+    staged: DataFrame, rules: Sequence[Rule], by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The verdicts, and the records of the charts that passed."""
+    verdicts = materialize(gate(staged, rules, by))
+    faulty = verdicts.where(~F.col("passed")).select(F.struct(*by).alias("faulty"))
+    return verdicts, staged.join(faulty, F.struct(*by) == F.col("faulty"), "left_anti")
+
+
+def _index_each_date_once(
+    records: DataFrame, dates: set[date], index: DocumentIndex, origin: Sequence[str]
+) -> None:
+    """A folder index tells which dates it has. Any other is sent the same ids again."""
+    day = F.col("snapshot_date")
+    if not isinstance(index, FolderIndex):
+        for one in sorted(dates):
+            index_records(records.where(day == one), index, one.isoformat(), origin)
+    elif new := dates.difference(snapshot_dates(index.read().where(day.isin(dates)))):
+        index_records(records.where(day.isin(new)), index, origin=origin)
+
+
+def _documents_by_day(index: FolderIndex, day: Column) -> list[Row]:
+    """The day is null for documents that don't tell it. An unreadable index has none."""
+    try:
+        return index.read().groupBy(day).count().collect()
+    except READ_ERRORS as error:
+        _log.warning("Could not count the documents of %s: %s", index.path, error)
+        return []
 
 
 def _finish(outputs: BatchOutputs, success: bool, verdicts: DataFrame) -> None:
     """Push the metrics, and last of all record the verdicts."""
     stream_documents = count_or_zero(outputs.stream_index)
     outputs.metrics.push(BATCH_JOB, {BATCH_SUCCESS: success, STREAM_INDEX_SIZE: stream_documents})
+    _record(outputs, verdicts)
+
+
+def _record(outputs: BatchOutputs, verdicts: DataFrame) -> None:
     added = {BATCH_SUCCESS.name: F.col("passed").cast("double"), "judged_at": F.current_timestamp()}
     outputs.verdicts.append(verdicts.withColumns(added))

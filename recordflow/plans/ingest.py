@@ -13,7 +13,7 @@ from recordflow.session import run_together
 from recordflow.sources.folder_table import FolderTable
 from recordflow.sources.jdbc_table import JdbcTable
 from recordflow.sources.metrics import INGEST_JOB, SCRAPED_RECORDS, MetricFolder, MetricSink
-from recordflow.sources.scratch import materialize
+from recordflow.sources.scratch import save_scratch_table
 from recordflow.sources.topics import FolderTopic, Topic
 
 
@@ -57,23 +57,25 @@ class IngestError(ValueError):
 
 
 def run_ingest(
-    pages: DataFrame, outputs: IngestOutputs, run_id: str = "", strict: bool = False
+    pages: DataFrame,
+    outputs: IngestOutputs,
+    run_id: str = "",
+    strict: bool = False,
+    keep_on_outage: bool = False,
 ) -> IngestResult:
     """Parse the pages once and deliver the records of the good ones to all outputs.
 
-    A run without any good page only fills the quarantine: an outage of the site mustn't empty
-    the table. If `strict`, a single failed page stops the run with an `IngestError`. A retry
-    under the same `run_id` doesn't publish to a folder topic twice.
+    A run without any good page leaves an empty table and snapshot, and pushes 0. It stops with an
+    `IngestError` instead if `keep_on_outage` is set, as does a `strict` run with a single failed
+    page. A retry under the same `run_id` doesn't publish to a folder topic twice.
     """
-    triaged = materialize(triage_pages(pages))
+    triaged = save_scratch_table(triage_pages(pages))
     result = count_pages(triaged)
     set_aside = partial(outputs.quarantine.append, failed_pages(triaged), run_id)
-    if strict and result.failed_pages:
+    if (strict and result.failed_pages) or (keep_on_outage and not result.good_pages):
         set_aside()
-        raise IngestError(f"{result.failed_pages} pages failed, so nothing was delivered.")
-    if not result.good_pages:
-        set_aside()
-        return result
+        counts = f"{result.failed_pages} pages failed and {result.good_pages} were good"
+        raise IngestError(f"{counts}, so nothing was delivered.")
 
     records = good_records(triaged)
     run_together(
@@ -81,7 +83,7 @@ def run_ingest(
         set_aside,
         lambda: outputs.snapshot.replace(records),
         lambda: outputs.table.replace(records),
-        lambda: outputs.topic.publish(encode_messages(records), run_id),
+        lambda: outputs.topic.publish(good_messages(triaged), run_id),
     )
     outputs.metrics.push(INGEST_JOB, {SCRAPED_RECORDS: result.records})
     return result
@@ -100,6 +102,12 @@ def good_records(parsed: DataFrame) -> DataFrame:
     return page_records(parsed.where(is_good())).select(*RECORD_FIELDS)
 
 
+def good_messages(parsed: DataFrame) -> DataFrame:
+    """A message counts as sent when its page was fetched, so a backlog keeps its order."""
+    records = page_records(parsed.where(is_good()), "fetched_at")
+    return encode_messages(records, sent_at="fetched_at")
+
+
 def failed_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where(~is_good()).drop("entries", "faults")
 

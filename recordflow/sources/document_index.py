@@ -2,10 +2,11 @@
 
 import json
 import logging
+import re
 from base64 import b64encode
 from collections.abc import Mapping
+from hashlib import sha256
 from typing import Protocol
-from urllib.parse import quote_plus, unquote_plus
 from urllib.request import Request, urlopen
 
 from py4j.protocol import Py4JJavaError
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.schemas import DOCUMENT_BODY
+from recordflow.session import run_together
 from recordflow.sources.folder_table import FolderTable
 from recordflow.sources.folders import Folder
 
@@ -23,11 +25,13 @@ STREAM_INDEX = "movies_stream"
 # How a failed read of a file or a service reaches Python.
 READ_ERRORS = (PySparkException, Py4JJavaError, OSError)
 _TIMEOUT_SECONDS = 30
+_NAME_FILE = "name.txt"
 
 _DOCUMENT = "doc_id string, indexed_at timestamp, body string"
 # Where a document came from. Each job fills in what it knows.
 _ORIGIN = (
-    "snapshot_date date, url string, message_id bigint, log_partition bigint, log_offset bigint"
+    "snapshot_date date, url string, "
+    "message_id bigint, log_partition bigint, log_offset bigint, received_at timestamp"
 )
 
 _log = logging.getLogger(__name__)
@@ -87,31 +91,49 @@ def count_or_zero(index: DocumentIndex) -> int:
         return 0
 
 
-class IndexCatalog:
-    """A folder with one `FolderIndex` per name."""
+class _NamedIndex(FolderIndex):
+    """An index that keeps its name in a file, from its first write on."""
+
+    def __init__(self, folder: Folder, name: str):
+        super().__init__(folder.spark, folder.path)
+        self._name, self._name_file = name, folder / _NAME_FILE
 
-    _PREFIX = "index-"
+    def _commit(self, number: int, *details) -> None:
+        if number == 1:
+            self._name_file.write_text(self._name)
+        super()._commit(number, *details)
+
+
+class IndexCatalog:
+    """A folder with one `FolderIndex` per name. A name may be any text, of any length."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = Folder(spark, root)
 
     def __getitem__(self, name: str) -> FolderIndex:
-        return FolderIndex(self.spark, f"{self._root.path}/{self._PREFIX}{quote_plus(name)}")
+        hint = re.sub(r"\W", "_", name[:32], flags=re.ASCII)
+        return _NamedIndex(self._root / f"index-{hint}-{_digest(name)[:32]}", name)
 
     def names(self) -> list[str]:
-        folders = self._root.names(f"{self._PREFIX}*")
-        return sorted(unquote_plus(folder.removeprefix(self._PREFIX)) for folder in folders)
+        files = (self._root / folder / _NAME_FILE for folder in self._root.names("index-*"))
+        return sorted(file.read_text() for file in files if file.exists())
 
     def load(self, documents: DataFrame) -> None:
-        """Append each document to the index in its `index_name`, in one pass without a shuffle."""
-        # In hexadecimal, any name survives as a folder name, the empty one included.
-        routed = documents.withColumn("index_name", F.concat(F.lit("x"), F.hex("index_name")))
+        """Append each document to the index in its `index_name`, without shuffling documents."""
+        routed = documents.withColumn("index_name", F.sha2("index_name", 256))
         written = (self._root / "unfinished").new_child()
         try:
-            routed.write.partitionBy("index_name").parquet(written.path)
-            for folder in written.names("index_name=x*"):
-                name = bytes.fromhex(folder.removeprefix("index_name=x")).decode()
-                self[name].append_files(written / folder)
+            names, _ = run_together(
+                self.spark,
+                documents.select("index_name").dropna().distinct().collect,
+                lambda: routed.write.partitionBy("index_name").parquet(written.path),
+            )
+            for (name,) in names:
+                self[name].append_files(written / f"index_name={_digest(name)}")
         finally:
             written.discard()
+
+
+def _digest(name: str) -> str:
+    return sha256(name.encode()).hexdigest()

@@ -4,11 +4,15 @@ Spark writes the rows to a new folder under `data/`. An empty marker file under
 makes that folder part of the table. Creating one file is atomic on object stores too, so a
 reader never sees half a write and a failed write changes nothing. A table expects one writing
 job at a time, beside which one upkeep job may run (see `based_on` in `replace`).
+
+A stream commits for ever, so a write must not list what came before. Markers lie in subfolders by
+number, of which only the newest are listed, and a file under `labels/` names each label's marker.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from hashlib import sha256
 from itertools import dropwhile, islice
 from urllib.parse import quote, unquote
 
@@ -23,7 +27,7 @@ Audit = Callable[[DataFrame], object]
 
 # A base replaces everything before it; a delta adds to it. Under one number, a base sorts first.
 _BASE, _DELTA = "base", "delta"
-_ANY_MARKER = "[0-9]*,*"
+_MARKERS_PER_FOLDER = 100
 
 _FORMAT_OPTIONS = {"json": {"ignoreNullFields": "false", "mode": "FAILFAST"}}
 
@@ -47,7 +51,10 @@ class Commit:
         return cls(int(number), kind, folder, unquote(label))
 
     def marker(self) -> str:
-        return f"{self.number:012d},{self.kind},{self.folder},{quote(self.label, safe='')}"
+        """The marker's path below `commits/`."""
+        outer, inner = divmod(self.number // _MARKERS_PER_FOLDER, _MARKERS_PER_FOLDER)
+        name = f"{self.number:012d},{self.kind},{self.folder},{quote(self.label, safe='')}"
+        return f"{outer:08d}/{inner:02d}/{name}"
 
 
 class FolderTable:
@@ -69,6 +76,7 @@ class FolderTable:
         self._partition_by = list(partition_by)
         self._data = Folder(spark, f"{path}/data")
         self._markers = Folder(spark, f"{path}/commits")
+        self._labels = Folder(spark, f"{path}/labels")
         self._written: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
@@ -76,12 +84,21 @@ class FolderTable:
 
     def version(self) -> int:
         """The number of the latest commit; 0 before the first."""
-        return next((commit.number for commit in self._newest_first()), 0)
+        latest = self.latest_commit()
+        return latest.number if latest else 0
+
+    def latest_commit(self) -> Commit | None:
+        return next(_newest_first(self._markers), None)
+
+    def has_label(self, label: str) -> bool:
+        """A label's file is written before its marker, and means nothing without that."""
+        pointer = self._pointer(label)
+        return pointer.exists() and (self._markers / pointer.read_text()).is_file()
 
     def commits(self) -> list[Commit]:
         """The commits that make up the table now, oldest first."""
         live = []
-        for commit in self._newest_first():
+        for commit in _newest_first(self._markers):
             live.append(commit)
             if commit.kind == _BASE:
                 break
@@ -96,9 +113,15 @@ class FolderTable:
         """The current rows, or those of the given commits. An absent table reads as empty."""
         return self._load(self.folders(commits))
 
+    def create_if_absent(self) -> None:
+        if not self.exists():
+            folder = self._data.new_child()
+            folder.create()
+            self._commit(1, _BASE, folder)
+
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows. A write whose label was committed before is skipped, so retries are safe."""
-        if label and any(self._markers.names(f"*,{quote(label, safe='')}")):
+        if label and self.has_label(label):
             return
         folder = self._write(rows)
         self._commit(self.version() + 1, _DELTA, folder, label)
@@ -151,11 +174,20 @@ class FolderTable:
         return folder
 
     def _commit(self, number: int, kind: str, folder: OwnFolder, label: str = "") -> None:
-        self._markers.create_empty_file(Commit(number, kind, folder.name, label).marker())
+        marker = Commit(number, kind, folder.name, label).marker()
+        if label:
+            self._pointer(label).write_text(marker)
+        self._markers.create_empty_file(marker)
         self._written[folder.name] = folder
 
-    def _newest_first(self) -> Iterator[Commit]:
-        return map(Commit.from_marker, self._markers.names(_ANY_MARKER))
+    def _pointer(self, label: str) -> Folder:
+        return self._labels / sha256(label.encode()).hexdigest()
+
+
+def _newest_first(markers: Folder) -> Iterator[Commit]:
+    for outer in markers.names("[0-9]*"):
+        for inner in (markers / outer).names("[0-9]*"):
+            yield from map(Commit.from_marker, (markers / outer / inner).names("[0-9]*"))
 
 
 def superseded_paths(root: Folder) -> Iterator[str]:
@@ -163,7 +195,7 @@ def superseded_paths(root: Folder) -> Iterator[str]:
 
     No job removes what an earlier run wrote. This is the list for whoever does the cleaning.
     """
-    commits = map(Commit.from_marker, (root / "commits").names(_ANY_MARKER))
+    commits = _newest_first(root / "commits")
     for commit in islice(dropwhile(lambda commit: commit.kind != _BASE, commits), 1, None):
         if (root / "data" / commit.folder).exists():
             yield f"{root.path}/data/{commit.folder}"

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
 from collections.abc import Iterator
+from contextlib import closing
 from functools import cached_property
 from uuid import uuid4
 
@@ -35,6 +36,18 @@ class Folder:
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
+    def holds_at_least(self, size_in_bytes: float) -> bool:
+        """Lists no more files than it takes to tell."""
+        entries, missing = [self._files.listStatusIterator(self._path)], size_in_bytes
+        while entries and missing > 0:
+            if not entries[-1].hasNext():
+                entries.pop()
+            elif (entry := entries[-1].next()).isDirectory():
+                entries.append(self._files.listStatusIterator(entry.getPath()))
+            else:
+                missing -= entry.getLen()
+        return missing <= 0
+
     def names(self, pattern: str = "*") -> Iterator[str]:
         """The entries that match a glob, last name first; none if the folder is absent."""
         matches = self._files.globStatus((self / pattern)._path) or []
@@ -50,6 +63,15 @@ class Folder:
     def create_empty_file(self, name: str) -> None:
         self._files.create((self / name)._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Make the path a small file, replacing what it held."""
+        with closing(self._files.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
     def move_to(self, target: "Folder") -> None:
         self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):

@@ -14,8 +14,8 @@ _VERSION = "_version"
 class KeyedTable:
     """An upsert writes only the changed rows; reading takes each key's newest one.
 
-    Every `compact_after` upserts, the changes are folded into one copy to keep reading cheap.
-    Null is a key value like any other.
+    Every `compact_after` upserts, unless that is None, the changes are folded into one copy to keep
+    reading cheap. Null is a key value like any other.
     """
 
     def __init__(
@@ -24,7 +24,7 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_after: int = 20,
+        compact_after: int | None = 20,
     ):
         self.keys = keys
         self._table = FolderTable(spark, path, f"{schema}, {_VERSION} bigint")
@@ -39,12 +39,19 @@ class KeyedTable:
             rows = rows.join(changes, same_key, "left_anti").unionByName(self._newest(changes))
         return rows.drop(_VERSION)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or overwrite rows, at most one per key, in one commit."""
+    def last_written(self) -> DataFrame:
+        """The rows of the latest upsert or compaction."""
+        latest = self._table.latest_commit()
+        return self._table.read([latest] if latest else []).drop(_VERSION)
+
+    def has_label(self, label: str) -> bool:
+        return self._table.has_label(label)
+
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Insert or overwrite rows, at most one per key, in one commit. Skips a used label."""
         version = F.lit(self._table.version() + 1).cast("bigint")
-        self._table.append(rows.withColumn(_VERSION, version))
-        commits = self._table.commits()
-        if len(commits) > self._compact_after:
+        self._table.append(rows.withColumn(_VERSION, version), label)
+        if self._compact_after and len(commits := self._table.commits()) > self._compact_after:
             self._table.replace(self._newest(self._table.read(commits)), based_on=commits)
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -40,11 +40,11 @@ def stream_in_steps(spark: SparkSession, data_dir: str, name: str, steps: int) -
     """
     path = table_path(data_dir, name)
     table = read_table(spark, data_dir, name)
-    if len(table.inputFiles()) < steps:
+    if _file_count(table) < steps:
         path = new_workspace(spark)
         pieces = steps * spark.sparkContext.defaultParallelism
         table.repartition(pieces, table.columns[0]).write.parquet(path)
-    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    files = _file_count(spark.read.schema(table.schema).parquet(path))
     steps = max(steps, math.ceil(Folder(spark, path).size_in_bytes() / _micro_batch_bytes(spark)))
     reader = spark.readStream.schema(table.schema)
     return reader.option("maxFilesPerTrigger", max(files // steps, 1)).parquet(path)
@@ -59,6 +59,11 @@ def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", _micro_batch_bytes(spark)).parquet(path)
 
 
+def _file_count(scan: DataFrame) -> int:
+    """Counted in the JVM, which has the list already."""
+    return len(scan._jdf.inputFiles())
+
+
 def _micro_batch_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * _MICRO_BATCH_BYTES_PER_CORE
 
@@ -67,6 +72,6 @@ def _use_every_core(rows: DataFrame, path: str) -> DataFrame:
     """Shuffle by the id in the first column, but only if the scan would leave most cores idle."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, path).size_in_bytes() >= cores * _SMALLEST_SPLIT_BYTES / 2:
+    if Folder(spark, path).holds_at_least(cores * _SMALLEST_SPLIT_BYTES / 2):
         return rows
     return rows.repartition(cores, rows.columns[0])

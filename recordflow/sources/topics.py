@@ -1,7 +1,7 @@
 """Topics: Kafka, or a folder of files where there is no broker.
 
-Both take rows with a binary `value` and, optionally, a `key`. Both deliver the columns of
-`schemas.MESSAGE` and `key`, so that every job and report on messages runs on either.
+Both take rows with a binary `value` and, optionally, a `key` and a `sent_at`. Both deliver the
+columns of `schemas.MESSAGE` and `key`, so that every job and report on messages runs on either.
 """
 
 from collections.abc import Mapping
@@ -18,6 +18,8 @@ DEFAULT_TOPIC = "movies_stream"
 
 # A backlog is worked off in micro-batches of this many messages per core.
 _BATCH_PER_CORE = 1_000_000
+# The Kafka header with the sending time, in microseconds since the epoch, as decimal text.
+_SENT_AT_HEADER = "sent_at"
 
 
 class Topic(Protocol):
@@ -37,7 +39,7 @@ class FolderTopic:
     A label that was published before is skipped, so a replayed micro-batch sends nothing twice.
     """
 
-    _STORED = "key binary, value binary, timestamp timestamp"
+    _STORED = "key binary, value binary, sent_at timestamp, timestamp timestamp"
 
     def __init__(self, spark: SparkSession, root: str, name: str = DEFAULT_TOPIC):
         self._spark = spark
@@ -87,29 +89,39 @@ class KafkaTopic:
         # With more tasks than log partitions, Spark splits the offsets of a busy partition.
         self._cores = spark.sparkContext.defaultParallelism
         start = {"subscribe": name, "startingOffsets": "earliest", "minPartitions": self._cores}
-        self._subscription = start | self._options
+        self._subscription = start | {"includeHeaders": "true"} | self._options
 
     def publish(self, messages: DataFrame, label: str = "") -> None:
+        if "sent_at" in messages.columns:
+            time = F.unix_micros("sent_at").cast("string").cast("binary")
+            header = F.struct(F.lit(_SENT_AT_HEADER).alias("key"), time.alias("value"))
+            messages = messages.withColumn("headers", F.array(header)).drop("sent_at")
         options = {"topic": self._name, "kafka.acks": "all", **self._options}
         messages.write.format("kafka").options(**options).mode("append").save()
 
     def read(self) -> DataFrame:
-        return _as_messages(self._spark.read.load(format="kafka", **self._subscription))
+        return self._from_log(self._spark.read.load(format="kafka", **self._subscription))
 
     def stream(self) -> DataFrame:
         batch_size = self._cores * _BATCH_PER_CORE
         reader = self._spark.readStream.option("maxOffsetsPerTrigger", batch_size)
-        return _as_messages(reader.load(format="kafka", **self._subscription))
+        return self._from_log(reader.load(format="kafka", **self._subscription))
+
+    @staticmethod
+    def _from_log(log: DataFrame) -> DataFrame:
+        header = F.get(F.filter("headers", lambda header: header["key"] == _SENT_AT_HEADER), 0)
+        sent_at = F.timestamp_micros(header["value"].cast("string").try_cast("bigint"))
+        return _as_messages(log.withColumn("sent_at", sent_at))
 
 
 def _as_messages(log: DataFrame) -> DataFrame:
-    """A log keeps one time per message and no sender. The id is a hash of the log position."""
+    """A log keeps no sender. Ids rise with the offset, from a start hashed from the partition."""
     return log.select(
-        F.xxhash64("partition", "offset").alias("message_id"),
+        (F.shiftright(F.xxhash64("partition"), 1) + F.col("offset")).alias("message_id"),
         F.col("partition").cast("bigint").alias("log_partition"),
         F.col("offset").alias("log_offset"),
         F.lit(None).cast("string").alias("producer"),
-        F.col("timestamp").alias("sent_at"),
+        F.coalesce("sent_at", "timestamp").alias("sent_at"),
         F.col("timestamp").alias("received_at"),
         "value",
         "key",

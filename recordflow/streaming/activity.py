@@ -1,7 +1,6 @@
 """Live views of the traffic on the topic: validity over time, and each producer's bursts.
 
-By default a message counts however late it comes. With a `max_lateness` such as '7 days', older
-periods leave the stream's state, though not the stored table, and later messages may be ignored.
+A message counts however late it comes.
 """
 
 from datetime import timedelta
@@ -17,14 +16,8 @@ from recordflow.streaming.live_table import LiveTable
 class ValidityTrend(LiveTable):
     """Valid, invalid and late messages per period of sending time, with running totals."""
 
-    def __init__(
-        self,
-        messages: DataFrame,
-        root: str,
-        period: timedelta = HALF_HOUR,
-        max_lateness: str | None = None,
-    ):
-        periods = _judged_by_period(messages, period, max_lateness).groupBy("period")
+    def __init__(self, messages: DataFrame, root: str, period: timedelta = HALF_HOUR):
+        periods = _judged_by_period(messages, period).groupBy("period")
         counts = periods.agg(
             F.col("period.start").alias("window_start"),
             F.count_if("is_valid").alias("valid"),
@@ -49,15 +42,9 @@ class PublishSessions(LiveTable):
     sends, the calendar bounds its rows.
     """
 
-    def __init__(
-        self,
-        messages: DataFrame,
-        root: str,
-        gap: timedelta = timedelta(minutes=10),
-        max_lateness: str | None = None,
-    ):
+    def __init__(self, messages: DataFrame, root: str, gap: timedelta = timedelta(minutes=10)):
         self._gap = gap
-        periods = _judged_by_period(messages, gap, max_lateness).groupBy("producer", "period")
+        periods = _judged_by_period(messages, gap).groupBy("producer", "period")
         activity = periods.agg(
             F.col("period.start").alias("period_start"),
             F.min("sent_at").alias("first_sent_at"),
@@ -86,10 +73,6 @@ class PublishSessions(LiveTable):
         )
 
 
-def _judged_by_period(
-    messages: DataFrame, length: timedelta, max_lateness: str | None
-) -> DataFrame:
-    judged = judge_messages(messages)
-    if max_lateness:
-        judged = judged.withWatermark("sent_at", max_lateness)
-    return judged.withColumn("period", F.window("sent_at", f"{micros(length)} microseconds"))
+def _judged_by_period(messages: DataFrame, length: timedelta) -> DataFrame:
+    period = F.window("sent_at", f"{micros(length)} microseconds")
+    return judge_messages(messages).withColumn("period", period)

@@ -1,66 +1,106 @@
 """The ingest as a stream: every good fetch replaces its chart's records and is published."""
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.operators.codec import encode_messages
-from recordflow.operators.extraction import ENTRIES, FETCH_ORDER, latest_good_pages, page_records
+from recordflow.functions.times import utc_day
+from recordflow.operators.extraction import (
+    ENTRIES,
+    FETCH_ORDER,
+    is_good,
+    latest_good_pages,
+    page_records,
+)
+from recordflow.operators.groups import greatest_per_group
+from recordflow.operators.snapshot_days import snapshot_dates
 from recordflow.plans.ingest import (
+    IngestOutputs,
     count_pages,
     failed_pages,
-    good_records,
-    page_quarantine_table,
+    good_messages,
     triage_pages,
 )
 from recordflow.schemas import RECORD_FIELDS
 from recordflow.session import run_together
 from recordflow.sources.folder_table import FolderTable
 from recordflow.sources.keyed_table import KeyedTable
-from recordflow.sources.metrics import INGEST_JOB, SCRAPED_RECORDS, MetricFolder, MetricSink
-from recordflow.sources.topics import FolderTopic, Topic
+from recordflow.sources.metrics import INGEST_JOB, SCRAPED_RECORDS
 from recordflow.streaming.micro_batches import start_micro_batches
 
 _CHART = f"url string, fetched_at timestamp, page_id bigint, {ENTRIES}"
+_DAY_END = f"snapshot_date date, is_good boolean, {_CHART}"
 
 
 @dataclass(frozen=True)
-class ChartOutputs:
-    """`charts` holds a chart in one row, so that its records can only change all at once."""
+class ChartOutputs(IngestOutputs):
+    """The outputs of the ingest, and what the stream keeps in order to refresh them.
+
+    `charts` holds a chart in one row, so that its records can only change all at once. `day_ends`
+    has each micro-batch's last page per chart and UTC day, a good one if there is any.
+    """
 
     charts: KeyedTable
-    topic: Topic
-    quarantine: FolderTable
-    metrics: MetricSink
+    day_ends: FolderTable
 
     @classmethod
     def in_folder(cls, spark: SparkSession, root: str) -> "ChartOutputs":
         return cls(
+            **vars(IngestOutputs.in_folder(spark, root)),
             charts=KeyedTable(spark, f"{root}/charts", _CHART, ["url"]),
-            topic=FolderTopic(spark, f"{root}/topics"),
-            quarantine=page_quarantine_table(spark, f"{root}/quarantine/pages"),
-            metrics=MetricFolder(spark, f"{root}/metrics"),
+            day_ends=FolderTable(spark, f"{root}/day_ends", _DAY_END),
         )
 
     def deliver(self, pages: DataFrame, label: str) -> None:
+        def update_charts() -> None:
+            self.charts.upsert(self._newer(latest_good_pages(pages)))
+            self.refresh()
+
         counts = count_pages(pages)
-        writes = []
+        dated = pages.withColumns({"snapshot_date": utc_day("fetched_at"), "is_good": is_good()})
+        writes = [lambda: self.day_ends.append(_last_of_each_day(dated), label)]
         if counts.failed_pages:
             writes.append(lambda: self.quarantine.append(failed_pages(pages), label))
         if counts.good_pages:
-            writes.append(lambda: self.charts.upsert(self._newer(latest_good_pages(pages))))
-            writes.append(lambda: self.topic.publish(encode_messages(good_records(pages)), label))
+            writes += [update_charts, lambda: self.topic.publish(good_messages(pages), label)]
         run_together(pages.sparkSession, *writes)
-        if counts.good_pages:
-            self.metrics.push(INGEST_JOB, {SCRAPED_RECORDS: counts.records})
+        self.metrics.push(INGEST_JOB, {SCRAPED_RECORDS: counts.records})
+
+    def refresh(self) -> None:
+        """Replace the record table and the snapshot with the charts as they stand."""
+        records = self.records().select(*RECORD_FIELDS)
+        run_together(
+            records.sparkSession,
+            lambda: self.table.replace(records),
+            lambda: self.snapshot.replace(records),
+        )
 
     def records(self) -> DataFrame:
         """One row per entry of every chart."""
         records = page_records(self.charts.read(), "url", *FETCH_ORDER)
         return records.select("url", "position", "page_id", "fetched_at", *RECORD_FIELDS)
 
+    def days(self) -> list[date]:
+        """The UTC days on which any page was fetched, in order."""
+        return snapshot_dates(self.day_ends.read())
+
+    def records_on(self, days: list[date]) -> DataFrame:
+        """The records of every chart (`url`) as it stood at the end of each `snapshot_date`."""
+        day = F.col("snapshot_date")
+        versions = _last_of_each_day(self.day_ends.read().where("is_good"))
+        # The window sees one row per day.
+        replaced_on = F.lead(day).over(Window.partitionBy("url").orderBy(day))
+        in_force = F.filter(
+            F.lit(days).cast("array<date>"),
+            lambda later: (later >= day) & F.coalesce(later < F.col("replaced_on"), F.lit(True)),
+        )
+        versions = versions.withColumn("replaced_on", replaced_on)
+        standing = versions.select(F.explode(in_force).alias("snapshot_date"), "url", "entries")
+        return page_records(standing, "snapshot_date", "url").drop("position")
+
     def _newer(self, pages: DataFrame) -> DataFrame:
         """Leave out pages that arrive after a later fetch of their chart has been stored."""
         fetch, held = F.struct(*FETCH_ORDER), F.col("held_fetch")
@@ -72,4 +112,12 @@ class ChartOutputs:
 def start_chart_refresh(
     pages: DataFrame, outputs: ChartOutputs, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
+    """Ingest a stream of pages. The table exists from the start, so a batch can always read it."""
+    outputs.table.create_if_absent()
+    outputs.snapshot.create_if_absent()
     return start_micro_batches(triage_pages(pages), outputs.deliver, checkpoint, interval)
+
+
+def _last_of_each_day(pages: DataFrame) -> DataFrame:
+    keys, order = ["url", "snapshot_date"], ["is_good", *FETCH_ORDER]
+    return greatest_per_group(pages.select(*keys, *order, "entries"), keys, order)

@@ -1,9 +1,14 @@
 """Indexing each distinct record once, although every ingest run publishes it again."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from recordflow.functions.json_values import json_with_nulls
 from recordflow.operators.cleaning import with_decade
 from recordflow.operators.codec import encode_documents
 from recordflow.operators.validation import valid_messages
@@ -13,19 +18,18 @@ from recordflow.streaming.micro_batches import start_micro_batches
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first holds it. Use in update mode.
+    """Each distinct row once, with its `digest`, in the micro-batch that first holds it.
 
-    A streaming `dropDuplicates` would shuffle every copy of a row to one task. An aggregation
-    merges the copies before the shuffle. In a stream, `current_timestamp` is the time of the
-    micro-batch, so a row is new as long as its first and last sighting agree.
+    The state holds only digests. `dropDuplicates` alone would shuffle every copy of a row to one
+    task, so each task first drops the copies within each of its Arrow batches.
     """
-    return (
-        stream.withColumn("_seen_at", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_seen_at") == F.max("_seen_at")).alias("_is_new"))
-        .where("_is_new")
-        .select(*stream.columns)
-    )
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    rows = stream.withColumn("digest", F.unhex(F.sha2(json_with_nulls(stream.columns), 256)))
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(["digest"])
 
 
 def start_dedup_index(
@@ -34,8 +38,7 @@ def start_dedup_index(
     """Append valid records not seen before. The checkpoint remembers them across restarts."""
 
     def append(records: DataFrame, label: str) -> None:
-        content_id = F.sha2(F.to_json(F.struct(*RECORD_FIELDS)), 256)
-        index.append(encode_documents(with_decade(records), content_id), label)
+        index.append(encode_documents(with_decade(records), F.lower(F.hex("digest"))), label)
 
     new_records = first_sightings(valid_messages(messages).select(*RECORD_FIELDS))
-    return start_micro_batches(new_records, append, checkpoint, interval, "update")
+    return start_micro_batches(new_records, append, checkpoint, interval)

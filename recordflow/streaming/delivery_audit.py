@@ -6,7 +6,8 @@ a period being as long as the deadline. A page's deadline then covers the end of
 the start of the next, so two stored times tell whether a record was delivered.
 
 A micro-batch joins only what is new: its listings with the sendings of their time, and its
-sendings with the listings that were missed before.
+sendings with the listings that are still missing. Both are stored by period, and only the periods
+that the micro-batch touches are read.
 """
 
 from datetime import timedelta
@@ -21,6 +22,7 @@ from recordflow.operators.extraction import good_pages, page_records, parse_page
 from recordflow.operators.skew import lookup
 from recordflow.session import run_together
 from recordflow.sources.folder_table import FolderTable
+from recordflow.sources.period_table import PeriodTable
 from recordflow.streaming.micro_batches import start_micro_batches
 
 _MATCH = ("title", "year", "vote_count")
@@ -29,6 +31,7 @@ _PLACE = ["page_id", "position"]
 _PLACE_SCHEMA = "page_id bigint, position int"
 _PAGE = "page_id bigint, url string, records bigint"
 _LISTING = f"{_PLACE_SCHEMA}, {_MATCH_SCHEMA}, fetched_at timestamp, period bigint"
+_FOUND = f"{_PLACE_SCHEMA}, period bigint"
 _SENDING = f"{_MATCH_SCHEMA}, period bigint, first_sent_at timestamp, last_sent_at timestamp"
 
 
@@ -42,9 +45,9 @@ class DeliveryAudit:
         self._deadline = deadline
         self._checkpoint = f"{root}/checkpoint"
         self._pages = FolderTable(spark, f"{root}/pages", _PAGE)
-        self._sendings = FolderTable(spark, f"{root}/sendings", _SENDING)
-        self._missed = FolderTable(spark, f"{root}/missed", _LISTING)
-        self._found_later = FolderTable(spark, f"{root}/found_later", _PLACE_SCHEMA)
+        self._sendings = PeriodTable(spark, f"{root}/sendings", _SENDING)
+        self._missed = PeriodTable(spark, f"{root}/missed", _LISTING)
+        self._found_later = PeriodTable(spark, f"{root}/found_later", _FOUND)
 
         records = page_records(good_pages(parse_pages(pages)), "page_id", "url", "fetched_at")
         listed = records.select(*_PLACE, *_MATCH, "url", "fetched_at")
@@ -58,8 +61,7 @@ class DeliveryAudit:
 
     def undelivered(self) -> DataFrame:
         """The listed records for which no message has come in time, so far."""
-        missing = self._missed.read().join(self._found_later.read(), _PLACE, "left_anti")
-        return missing.drop("period")
+        return self._still_missing().drop("period")
 
     def read(self) -> DataFrame:
         """One row per good page with entries: its `records`, those `delivered`, and a `status`."""
@@ -86,19 +88,28 @@ class DeliveryAudit:
             .agg(F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at"))
         )
 
+        # The calendar bounds these sets, however many events there are.
+        periods = (F.when(side, F.col("period")) for side in (is_listing, ~is_listing))
+        listed_in, sent_in = events.agg(*map(F.collect_set, periods)).first()
+
         def check_new_listings() -> None:
             self._sendings.append(sendings, label)
-            checked = self._check(listings, _near(self._sendings.read(), listings))
-            self._missed.append(checked.where(~F.col("delivered")), label)
-            self._pages.append(pages, label)
+            if listed_in:
+                in_time = self._sendings.read({*listed_in, *(period + 1 for period in listed_in)})
+                checked = self._check(listings, in_time)
+                self._missed.append(checked.where(~F.col("delivered")), label)
+                self._pages.append(pages, label)
 
         def check_missed_listings() -> None:
-            if self._missed.exists():
-                checked = self._check(_near(self._missed.read(), events), sendings)
-                self._found_later.append(checked.where("delivered"), label)
+            if sent_in and self._missed.exists():
+                waiting = self._still_missing({*sent_in, *(period - 1 for period in sent_in)})
+                self._found_later.append(self._check(waiting, sendings).where("delivered"), label)
 
         run_together(events.sparkSession, check_new_listings, check_missed_listings)
 
+    def _still_missing(self, periods: set[int] | None = None) -> DataFrame:
+        return self._missed.read(periods).join(self._found_later.read(periods), _PLACE, "left_anti")
+
     def _check(self, listings: DataFrame, sendings: DataFrame) -> DataFrame:
         """Add to each listing whether one of the sendings `delivered` it."""
         ahead = F.col("ahead")
@@ -115,9 +126,3 @@ class DeliveryAudit:
         )
         matched = lookup(listings, around, [*_MATCH, "period"], spread_by=_PLACE)
         return matched.withColumn("delivered", F.coalesce(in_time, F.lit(False)))
-
-
-def _near(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored rows within one period of the new ones, by a filter that lets Spark skip files."""
-    first, last = new.agg(F.min("period") - 1, F.max("period") + 1).first()
-    return stored.where(F.col("period").between(F.lit(first), F.lit(last)))

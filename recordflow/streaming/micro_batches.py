@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.session import set_defaults
 
-# Takes a non-empty micro-batch and a label that is the same whenever that batch is replayed.
+# Takes a micro-batch and a label that is the same whenever that batch is replayed.
 Handler = Callable[[DataFrame, str], None]
 
 # Used where the session says nothing else.
@@ -31,12 +31,14 @@ def start_micro_batches(
     checkpoint: str,
     interval: str | None = None,
     output_mode: str = "append",
+    skip_empty: bool = True,
 ) -> StreamingQuery:
     """Hand each micro-batch to `handle`. If that raises, the batch is replayed on restart.
 
     With an `interval` such as '30 seconds' the stream keeps running; without, it takes what is
     there and stops. A batch is computed once, however many outputs read it. Its label includes
     the id that Spark keeps in the checkpoint, since a new checkpoint numbers batches from 0 again.
+    A handler that counts the rows anyway can take on `skip_empty` itself.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -44,7 +46,7 @@ def start_micro_batches(
         batch.persist()
         try:
             # Counting reads every partition, which a stateful stream needs to commit its state.
-            if batch.count():
+            if not skip_empty or batch.count():
                 handle(batch, f"{query_id}-{batch_id}")
         finally:
             batch.unpersist()

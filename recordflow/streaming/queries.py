@@ -1,16 +1,21 @@
 """The streams, run over all that a folder of tables holds. Each returns what it stored."""
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.codec import decode_documents, decode_keyed_records
+from recordflow.operators.codec import decode_documents, decode_keyed_records, decode_messages
+from recordflow.plans.batch import BatchOutputs
 from recordflow.plans.ingest import IngestOutputs, run_ingest
-from recordflow.schemas import DOCUMENT_FIELDS, STREAM_DOCUMENT_BODY
-from recordflow.sources.document_index import FolderIndex
+from recordflow.schemas import DOCUMENT_FIELDS, RECORD, RECORD_FIELDS, STREAM_DOCUMENT_BODY
+from recordflow.sources.document_index import BATCH_INDEX, STREAM_INDEX, FolderIndex, IndexCatalog
 from recordflow.sources.scratch import new_workspace
 from recordflow.sources.tables import read_for_parsing, read_table, stream_in_steps, stream_table
 from recordflow.sources.topics import FolderTopic
 from recordflow.streaming.activity import PublishSessions, ValidityTrend
+from recordflow.streaming.catch_up import ingest_with_daily_batches, stream_with_daily_batches
 from recordflow.streaming.chart_refresh import ChartOutputs, start_chart_refresh
 from recordflow.streaming.dedup import start_dedup_index
 from recordflow.streaming.delivery_audit import DeliveryAudit
@@ -179,10 +184,52 @@ def republish_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = DeliveryAudit(pages, _messages(spark, data_dir), f"{root}/audit")
     audit.start().awaitTermination()
     topic = FolderTopic(spark, f"{root}/topics")
-    republish(read_for_parsing(spark, data_dir, "chart_pages"), audit.undelivered(), topic)
+    stored_pages = read_for_parsing(spark, data_dir, "chart_pages")
+    republish(stored_pages, audit.undelivered(), topic, f"{root}/republished")
     return decode_keyed_records(topic.read(), REPUBLISHED_KEY)
 
 
+def continuous_ingest_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each record ends up when pages are ingested as a stream and every day has a batch.
+
+    One row per distinct record, with its copies in the record table, the JSON snapshot, the topic
+    and the batch index. The first two hold the charts as they stand. The topic has every good
+    fetch, and the index every clean chart as it stood at the end of each day.
+    """
+    root = new_workspace(spark)
+    ingest, batch = ChartOutputs.in_folder(spark, root), BatchOutputs.in_folder(spark, root)
+    pages = stream_table(spark, data_dir, "chart_pages")
+    ingest_with_daily_batches(pages, ingest, batch, f"{root}/checkpoint")
+    stores = {
+        "table_rows": ingest.table.read(),
+        "snapshot_rows": ingest.snapshot.read(),
+        "messages": decode_messages(ingest.topic.read(), RECORD),
+        "batch_docs": decode_documents(batch.index.read()),
+    }
+    copies = (rows.select(*RECORD_FIELDS, F.lit(name).alias("in")) for name, rows in stores.items())
+    counts = (F.count_if(F.col("in") == name).alias(name) for name in stores)
+    return reduce(DataFrame.union, copies).groupBy(*RECORD_FIELDS).agg(*counts)
+
+
+def stream_and_batch_shared_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily run's verdict and index sizes, when stream and batch add to existing indexes.
+
+    One row per date. `batch_docs` is the size of the batch index after that day's run. A run that
+    passed also reports the size of the stream index at the start of its day.
+    """
+    indexes, root = IndexCatalog(spark, new_workspace(spark)), new_workspace(spark)
+    existing = read_table(spark, data_dir, "index_docs")
+    indexes.load(existing.where(F.col("index_name").isin(BATCH_INDEX, STREAM_INDEX)))
+    stream = replace(StreamOutputs.in_folder(spark, root), index=indexes[STREAM_INDEX])
+    batch = BatchOutputs.in_folder(spark, root)
+    batch = replace(batch, index=indexes[BATCH_INDEX], stream_index=stream.index)
+
+    sources = _messages(spark, data_dir), read_table(spark, data_dir, "movie_snapshots")
+    stream_with_daily_batches(*sources, stream, batch, f"{root}/checkpoint")
+    sizes = ("batch_docs", "stream_valid_rows_total")
+    return batch.verdicts.read().select("snapshot_date", "rows_read", "passed", *sizes)
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "movie_messages")
 

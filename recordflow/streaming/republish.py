@@ -1,12 +1,12 @@
 """Publishing again the records that the delivery audit found missing."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from recordflow.functions.json_values import json_with_nulls
 from recordflow.operators.codec import encode_messages
 from recordflow.operators.extraction import good_pages, page_records, parse_pages
 from recordflow.operators.skew import keep_matching
+from recordflow.sources.folder_table import FolderTable
+from recordflow.sources.folders import Folder
 from recordflow.sources.scratch import materialize
 from recordflow.sources.topics import Topic
 
@@ -16,15 +16,27 @@ REPUBLISHED_KEY = "page_id bigint, position int"
 _PLACE = ["page_id", "position"]
 
 
-def republish(pages: DataFrame, undelivered: DataFrame, topic: Topic) -> None:
+def republish(pages: DataFrame, undelivered: DataFrame, topic: Topic, ledger_path: str) -> None:
     """Publish the entries that `undelivered` names by page and position, each only once.
 
-    Only the pages concerned are parsed. The keys on the topic tell what was republished before,
-    so a run can be repeated, or stopped at any point, without sending anything twice.
+    Entries go into a ledger first, and are then sent under the label of that write. So a run can
+    be repeated, and one that was stopped is finished by the next. The topic is never read, and
+    only the pages concerned are parsed.
     """
-    key = json_with_nulls(_PLACE).cast("binary").alias("key")
-    sent_before = topic.read().where(F.col("key").isNotNull()).select("key").distinct()
-    lost = materialize(undelivered.select(*_PLACE, key).join(sent_before, "key", "left_anti"))
+    ledger = FolderTable(pages.sparkSession, ledger_path, REPUBLISHED_KEY)
+    _send_latest(ledger, pages, topic)
+    lost = materialize(undelivered.select(*_PLACE).join(ledger.read(), _PLACE, "left_anti"))
+    if not lost.isEmpty():
+        ledger.append(lost)
+        _send_latest(ledger, pages, topic)
+
+
+def _send_latest(ledger: FolderTable, pages: DataFrame, topic: Topic) -> None:
+    receipts, commit = Folder(ledger.spark, f"{ledger.path}/sent"), ledger.latest_commit()
+    if commit is None or (receipts / commit.folder).exists():
+        return
+    lost = ledger.read([commit])
     concerned = keep_matching(pages, materialize(lost.select("page_id").distinct()), ["page_id"])
-    records = page_records(good_pages(parse_pages(concerned)), "page_id").join(lost, _PLACE)
-    topic.publish(encode_messages(records, key=_PLACE))
+    records = page_records(good_pages(parse_pages(concerned)), "page_id", "fetched_at")
+    topic.publish(encode_messages(records.join(lost, _PLACE), _PLACE, "fetched_at"), commit.folder)
+    receipts.create_empty_file(commit.folder)

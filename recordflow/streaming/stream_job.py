@@ -26,20 +26,19 @@ from recordflow.sources.metrics import (
     INVALID_ROWS,
     STREAM_JOB,
     VALID_ROWS,
-    Metric,
     MetricFolder,
     MetricSink,
 )
 from recordflow.streaming.micro_batches import start_micro_batches
 
-_COUNTS = "batch string, valid bigint, invalid bigint"
+_COUNTS = "batch string, valid bigint, invalid bigint, valid_total bigint, invalid_total bigint"
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class StreamOutputs:
-    """`counts` has one row per micro-batch. The counters are its sums, so they survive restarts."""
+    """`counts` has one row per micro-batch, with the totals so far, which survive restarts."""
 
     index: DocumentIndex
     quarantine: FolderTable
@@ -51,28 +50,35 @@ class StreamOutputs:
         return cls(
             index=IndexCatalog(spark, f"{root}/indexes")[STREAM_INDEX],
             quarantine=message_quarantine(spark, f"{root}/quarantine/messages"),
-            counts=KeyedTable(spark, f"{root}/stream_counts", _COUNTS, ["batch"]),
+            counts=KeyedTable(
+                spark, f"{root}/stream_counts", _COUNTS, ["batch"], compact_after=None
+            ),
             metrics=MetricFolder(spark, f"{root}/metrics"),
         )
 
     def deliver(self, judged: DataFrame, label: str) -> None:
-        """Write one micro-batch. It is counted only once both of its parts are stored."""
+        """Write one micro-batch, unless it is empty. It is counted once both parts are stored."""
         spark = judged.sparkSession
+        valid, invalid = validity_counts(judged).first()
+        if not valid + invalid:
+            return
         doc_id = F.concat_ws("-", F.lit(label), *MESSAGE_ORIGIN)
-        documents = encode_documents(judged.where("is_valid"), doc_id, MESSAGE_ORIGIN)
-        other_batches = self.counts.read().where(F.col("batch") != label)
-        (valid, invalid), totals, *_ = run_together(
+        origin = (*MESSAGE_ORIGIN, "received_at")
+        documents = encode_documents(judged.where("is_valid"), doc_id, origin)
+        before, *_ = run_together(
             spark,
-            validity_counts(judged).first,
-            lambda: _summed(other_batches),
+            self.counts.last_written().select("valid_total", "invalid_total").first,
             lambda: self.index.append(documents, label),
             lambda: self.quarantine.append(quarantine_rows(judged), label),
         )
-        totals[VALID_ROWS] += valid
-        totals[INVALID_ROWS] += invalid
+        valid_total, invalid_total = before or (0, 0)
+        if is_new := not self.counts.has_label(label):
+            valid_total, invalid_total = valid_total + valid, invalid_total + invalid
+        row = literal_rows(spark, _COUNTS, [(label, valid, invalid, valid_total, invalid_total)])
+        totals = {VALID_ROWS: valid_total, INVALID_ROWS: invalid_total}
         run_together(
             spark,
-            lambda: self.counts.upsert(literal_rows(spark, _COUNTS, [(label, valid, invalid)])),
+            lambda: self.counts.upsert(row, label if is_new else ""),
             lambda: self.metrics.push(STREAM_JOB, totals),
         )
         _log.info("Micro-batch %s: %d indexed, %d set aside", label, valid, invalid)
@@ -107,9 +113,4 @@ def start_stream_job(
     """Consume a stream of messages: every `interval`, or without one until it has caught up."""
     judged = judge_for_delivery(messages, rules)
     _log.info("Schema of the judged messages:\n%s", judged.schema.treeString())
-    return start_micro_batches(judged, outputs.deliver, checkpoint, interval)
-
-
-def _summed(counts: DataFrame) -> dict[Metric, int]:
-    valid, invalid = counts.agg(F.sum("valid"), F.sum("invalid")).first()
-    return {VALID_ROWS: valid or 0, INVALID_ROWS: invalid or 0}
+    return start_micro_batches(judged, outputs.deliver, checkpoint, interval, skip_empty=False)

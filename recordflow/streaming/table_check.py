@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.functions.records import names_a_film
-from recordflow.operators.skew import fits_broadcast, plan_lookup
+from recordflow.operators.skew import fits_broadcast, keep_matching, lookup, plan_lookup
 from recordflow.operators.validation import valid_messages
 from recordflow.schemas import FILM_KEY
 from recordflow.sources.folder_table import FolderTable
@@ -38,7 +38,6 @@ class TableCheck:
         return self._checks.read()
 
     def _check(self, messages: DataFrame, label: str) -> None:
-        join = plan_lookup(messages, FILM_KEY, ["message_id"], self._films_are_few)
         votes, table_votes = F.col("vote_count"), F.col("table_votes")
         status = (
             F.when(F.col("table_rows") == 0, "unknown_film")
@@ -47,5 +46,13 @@ class TableCheck:
             .when(votes > table_votes, "ahead")
             .otherwise("same")
         )
-        checks = join(self._films).fillna({"table_rows": 0}).withColumn("status", status)
+        checks = self._with_films(messages).fillna({"table_rows": 0}).withColumn("status", status)
         self._checks.append(checks, label)
+
+    def _with_films(self, messages: DataFrame) -> DataFrame:
+        """A large table is first cut down to the micro-batch's films, so it isn't shuffled."""
+        if self._films_are_few:
+            return plan_lookup(messages, FILM_KEY, ["message_id"], small_table=True)(self._films)
+        named = materialize(messages.select(*FILM_KEY).distinct())
+        films = keep_matching(self._films, named, spread_by=FILM_KEY)
+        return lookup(messages, films, FILM_KEY, spread_by=["message_id"])

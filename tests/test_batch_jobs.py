@@ -7,11 +7,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from recordflow.operators.cleaning import with_decade
 from recordflow.operators.codec import decode_documents, decode_messages
 from recordflow.operators.gate import QualityGateError
 from recordflow.plans.batch import (
     SOURCE_VIEW,
     BatchOutputs,
+    index_records,
     reopen_held_back_dates,
     run_batch,
     run_charts,
@@ -38,6 +40,16 @@ def outputs(spark, tmp_path) -> BatchOutputs:
     return BatchOutputs.in_folder(spark, str(tmp_path))
 
 
+class IndexById(dict):
+    """Stands in for a search index: no transactions, and a document replaces that of its id."""
+
+    def append(self, rows, label=""):
+        self.update(rows.select("doc_id", "body").collect())
+
+    def count(self):
+        return len(self)
+
+
 def pushed(outputs) -> dict[str, float]:
     return dict(outputs.metrics.read().select("metric", "value").collect())
 
@@ -60,9 +72,20 @@ def test_second_ingest_replaces_the_table_and_publishes_again(spark, ingested):
     assert pushed(ingested) == {"scraped_records_total": 3}
 
 
-def test_outage_and_strict_failure_leave_the_table_alone(spark, ingested):
+@pytest.mark.parametrize("earlier_runs", [0, 1])
+def test_a_run_without_good_pages_delivers_no_records_and_says_so(spark, ingested, earlier_runs):
+    for _ in range(earlier_runs):
+        run_ingest(frame(spark, PAGE, [GOOD_PAGE]), ingested)
+    assert run_ingest(frame(spark, PAGE, [FAULTY_PAGE]), ingested) == IngestResult(0, 1, 0)
+    for output in (ingested.table, ingested.snapshot):
+        assert output.exists() and output.read().isEmpty()
+    assert pushed(ingested) == {"scraped_records_total": 0}
+
+
+def test_outage_and_strict_failure_can_leave_the_table_alone(spark, ingested):
     run_ingest(frame(spark, PAGE, [GOOD_PAGE]), ingested)
-    run_ingest(frame(spark, PAGE, [page(3, html=None)]), ingested)
+    with pytest.raises(IngestError):
+        run_ingest(frame(spark, PAGE, [page(3, html=None)]), ingested, keep_on_outage=True)
     with pytest.raises(IngestError):
         run_ingest(frame(spark, PAGE, [page(4), FAULTY_PAGE]), ingested, strict=True)
     assert_same_rows(ingested.table.read(), RECORDS)
@@ -134,3 +157,21 @@ def test_each_chart_has_its_own_verdict(spark, outputs):
     run_charts(frame(spark, f"url string, {RECORD}", rows), outputs)
     assert_same_rows(outputs.index.read().select("url"), [("clean",)])
     assert outputs.verdicts.read().where("message LIKE '%invalid years%'").count() == 2
+
+
+def test_a_run_gives_the_same_ids_however_its_rows_are_split(spark):
+    records = with_decade(frame(spark, RECORD, [record(vote_count=n % 40) for n in range(100)]))
+    index = IndexById()
+    for parts in (1, 7):
+        index_records(records.repartition(parts), index, "run")
+        assert len(index) == 100
+
+
+def test_dates_reach_an_index_without_transactions_once(spark, outputs):
+    days = snapshots(spark, [record()] * 2, RECORDS, [record()])
+    outputs = replace(outputs, index=IndexById(), stream_index=IndexById(earlier="{}"))
+    with pytest.raises(PlannedStop):
+        run_dates(days, replace(outputs, metrics=Mock(push=stop)))
+    run_dates(days, outputs)
+    assert outputs.index.count() == 3
+    assert pushed(outputs) == {"spark_batch_success": 1, "stream_valid_rows_total": 1}

@@ -4,6 +4,8 @@ import pytest
 
 from recordflow.catalog import all_queries
 from recordflow.cli import main
+from recordflow.plans.ingest import json_snapshot
+from recordflow.sources.document_index import IndexCatalog
 from recordflow.sources.metrics import MetricFolder
 from tests.building import day, entry, message, page, record, write_tables
 
@@ -41,7 +43,7 @@ def test_pages_reach_both_indexes(spark, run, tmp_path):
     assert "|movies_stream|true    |2 " in run("expire --root {here}/out")
     assert "|movies_stream|true    |1 " in run("compact --root {here}/out")
     assert "|movies_batch |drop  |2 " in run("revalidate --root {here}/out --last-year 1990")
-    assert "index-movies_batch/data/" in run("superseded --root {here}/out")
+    assert "indexes/index-movies_batch-" in run("superseded --root {here}/out")
 
 
 def test_batch_fails_with_the_message_of_the_gate(run, tmp_path):
@@ -61,19 +63,61 @@ def test_chosen_dates_are_run_and_retried(run, tmp_path):
     assert run(f"{dates} --retry-held-back --last-year 2030").count("checks passed") == 2
 
 
-def test_captured_messages_are_streamed_and_repaired(run, tmp_path):
-    write_tables(tmp_path, movie_messages=[message(1, record(year="1994")), message(2, None)])
-    run("stream --root {here}/out --checkpoint {here}/c --messages {here}/movie_messages.parquet")
-    assert "1 messages stay" in run("replay --root {here}/out")
-
-
-def test_pages_are_ingested_as_a_stream(spark, run, tmp_path):
-    write_tables(tmp_path, chart_pages=[page(1, [entry()]), page(2, [entry()])])
-    run("ingest-stream --root {here}/out --checkpoint {here}/c --pages {here}/chart_pages.parquet")
+def test_all_jobs_reach_indexes_outside_the_root(spark, run, tmp_path):
+    messages = [message(1, record(year="1994")), message(2, None), message(3, record())]
+    snapshots = [{"snapshot_date": day(0), **record()}]
+    write_tables(tmp_path, movie_messages=messages, movie_snapshots=snapshots)
+    places = "--root {here}/out --indexes {here}/elsewhere"
+    run("stream --checkpoint {here}/c --messages {here}/movie_messages.parquet " + places)
+    assert "1 messages stay" in run(f"replay {places}")
+    run("batch-dates --snapshots {here}/movie_snapshots.parquet " + places)
+    pushed = MetricFolder(spark, f"{tmp_path}/out/metrics").read().select("metric", "value")
+    assert dict(pushed.collect())["stream_valid_rows_total"] == 2
+    assert "|movies_stream|true    |2 " in run(f"expire {places}")
+    assert "|movies_stream|true    |1 " in run(f"compact {places}")
+    assert "|movies_batch |drop  |1 " in run(f"revalidate {places} --last-year 1990")
+    assert not (tmp_path / "out" / "indexes").exists()
+
+
+@pytest.mark.parametrize("command", ["compact", "revalidate", "expire"])
+def test_upkeep_refuses_an_index_that_it_cannot_rewrite(run, command):
+    refusal = run(command + " --root {here} --indexes es://search.example:9200", status=1)
+    assert "needs them in a folder" in refusal
+
+
+def test_streamed_pages_leave_a_table_for_the_batch(spark, run, tmp_path):
+    write_tables(tmp_path, chart_pages=[page(1, [entry()]), page(2, [entry("Later")])])
+    source = "--checkpoint {here}/c --pages {here}/chart_pages.parquet"
+    run("ingest-stream --root {here}/out --table {here}/t --snapshot {here}/s " + source)
     assert MetricFolder(spark, f"{tmp_path}/out/metrics").read().first().value == 2
+    assert json_snapshot(spark, f"{tmp_path}/s").read().first().title == "Later"
+    assert "1 documents were indexed" in run("batch --root {here}/out --table {here}/t")
     assert "|true  |1     |" in run("batch-charts --root {here}/out")
 
 
+def test_live_state_shows_the_latest_of_many_fetches(spark, run, tmp_path):
+    fetches = [page(n, [entry(vote_count=100 + n)]) for n in reversed(range(20))]
+    write_tables(tmp_path, chart_pages=fetches)
+    run("ingest --root {here}/out --pages {here}/chart_pages.parquet")
+    assert "|119       |19       |" in run("live film-state --root {here}/out")
+
+
+def test_backlogs_are_worked_off_day_by_day(spark, run, tmp_path):
+    pages = [page(1, [entry()]), page(50, html=None), page(100, [entry(year=1)])]
+    snapshots = [{"snapshot_date": day(9), **record()}]
+    write_tables(tmp_path, chart_pages=pages, movie_snapshots=snapshots)
+    places = " --root {here}/out --indexes {here}/elsewhere"
+    catch_up = "catch-up-pages --checkpoint {here}/c --pages {here}/chart_pages.parquet" + places
+    indexes = IndexCatalog(spark, f"{tmp_path}/elsewhere")
+    assert str(day(1)) not in run(f"{catch_up} --through {day(0)}")
+    assert f"|{day(2)}   |false " in run(catch_up)
+    assert indexes["movies_batch"].count() == 2
+
+    dated = "--checkpoint {here}/d --snapshots {here}/movie_snapshots.parquet" + places
+    assert str(day(9)) in run(f"catch-up-messages {dated}")
+    assert (indexes["movies_batch"].count(), indexes["movies_stream"].count()) == (3, 1)
+
+
 def test_queries_are_listed_and_run(spark, run, tmp_path):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(all_queries())
     write_tables(tmp_path, movies=[record()])

@@ -31,6 +31,13 @@ DECODED = [
     ('{"rating": NaN}', {"rating": math.nan}),
     ('{"rating": "NaN", "year": true}', {"rating": math.nan}),
     ('{"title": 12, "image": {"a":1}}', {"title": "12", "image": '{"a":1}'}),
+    ('{"rating": "+INF", "year": 1}', {"year": 1}),
+    ('{"rating": "-INF"}', {}),
+    ('{"rating": "-INF", "year": "1"}', {}),
+    ('{"rating": 1e99}', {"rating": math.inf}),
+    ('{"title":1e3,"plot":2.50,"image":-0}', {"title": "1e3", "plot": "2.50", "image": "-0"}),
+    ('{"title":[1E2,"3.10"],"year":"x","plot":1e999}', {"title": '[1E2,"3.10"]', "plot": "1e999"}),
+    ('{"title": "2.50", "plot": "[say \\"1.10\\"]"}', {"title": "2.50", "plot": '[say "1.10"]'}),
     ('{"Title": "A", "other": {"title": "B"}}', {}),
     ('{"year": 1, "year": 2}', {"year": 2}),
     ('{"year": 1, "year": "2", "vote_count": "3", "vote_count": 4}', {"vote_count": 4}),

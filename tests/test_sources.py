@@ -1,6 +1,7 @@
 """Tables, topics, indexes and metric sinks: what a reader sees after retries and failures."""
 
 import json
+import re
 from base64 import b64encode
 from collections import Counter
 from io import BytesIO
@@ -15,6 +16,7 @@ from recordflow.operators.cleaning import with_decade
 from recordflow.operators.codec import encode_messages
 from recordflow.operators.gate import QualityGateError, require_quality
 from recordflow.plans.batch import index_records
+from recordflow.plans.drills import PlannedStop, stop
 from recordflow.schemas import INDEX_DOCUMENT, MESSAGE, RECORD
 from recordflow.sources import document_index, locations, metrics
 from recordflow.sources.document_index import READ_ERRORS, IndexCatalog, count_or_zero
@@ -25,7 +27,7 @@ from recordflow.sources.literals import literal_rows
 from recordflow.sources.scratch import materialize, new_workspace, shared_folder
 from recordflow.sources.topics import FolderTopic
 from tests.building import at, document, frame, record
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -106,7 +108,16 @@ def test_only_folders_of_the_same_run_are_removed(spark, table, tmp_path):
     assert Path(earlier_run).exists()
     unneeded = list(superseded_paths(Folder(spark, str(tmp_path))))
     assert earlier_run in unneeded and all(Path(path).exists() for path in unneeded)
-    assert Counter(Path(path).parent.name for path in unneeded) == {"data": 2, "commits": 4}
+    kinds = Counter(Path(path).relative_to(table.path).parts[0] for path in unneeded)
+    assert kinds == {"data": 2, "commits": 4}
+
+
+def test_a_write_that_stops_before_its_marker_does_not_use_up_its_label(spark, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        patch.setattr(Folder, "create_empty_file", stop)
+        table.append(spark.range(1), "batch")
+    table.append(spark.range(2), "batch")
+    assert ids(table) == [0, 1]
 
 
 def test_upserts_survive_compaction_and_null_keys(spark, tmp_path):
@@ -132,7 +143,7 @@ def test_topic_numbers_its_messages_and_skips_repeats_and_failures(spark, tmp_pa
 
 
 def test_catalog_keeps_any_name_apart_and_damage_counts_as_zero(spark, tmp_path):
-    names = ["", "../up", "A b", "a b", "é*"]
+    names = ["", "../up", "A b", "a b", "long " * 200, "é*"]
     catalog = IndexCatalog(spark, str(tmp_path))
     catalog.load(frame(spark, INDEX_DOCUMENT, [document(name, "{}", name) for name in names]))
     assert catalog.names() == names
@@ -167,17 +178,21 @@ def test_push_gateway_is_sent_the_text_format(spark, monkeypatch):
 
 
 def test_kafka_messages_get_the_columns_of_the_message_table(spark):
-    log = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    log = "key binary, value binary, partition int, offset bigint, timestamp timestamp, "
+    log += "headers array<struct<key: string, value: binary>>"
+    sent_earlier = [{"key": "sent_at", "value": b"%d" % (at(-1).timestamp() * 10**6)}]
+    rows = [(None, b"{}", 2, 7, at(0), None), (None, b"[]", 2, 8, at(0), sent_earlier)]
     session = MagicMock(sparkContext=spark.sparkContext)
     session.conf.getAll = {"spark.recordflow.topic.kafka.security.protocol": "SSL"}
-    session.read.load.return_value = literal_rows(spark, log, [(None, b"{}", 2, 7, at(0))])
+    session.read.load.return_value = literal_rows(spark, log, rows)
     session.readStream.option().load = session.read.load
     topic = locations.open_topic(session, "kafka://a:9092,b:9092")
     messages = topic.read()
 
     assert_same_rows(topic.stream(), messages)
     assert messages.drop("key").dtypes == frame(spark, MESSAGE, []).dtypes
-    assert_same_rows(messages.select("log_partition", "log_offset", "value"), [(2, 7, b"{}")])
+    in_order = messages.sort("message_id").select("log_partition", "log_offset", "value", "sent_at")
+    assert rows_of(in_order) == [(2, 7, b"{}", at(0)), (2, 8, b"[]", at(-1))]
     options = session.read.load.call_args.kwargs
     assert options["kafka.bootstrap.servers"] == "a:9092,b:9092"
     assert (options["subscribe"], options["kafka.security.protocol"]) == ("movies_stream", "SSL")
@@ -192,12 +207,15 @@ def test_connectors_are_handed_messages_and_documents_with_ids(spark, monkeypatc
 
     records = with_decade(frame(spark, RECORD, [record(plot=None)]))
     monkeypatch.setattr(type(records), "write", property(writer_of))
-    locations.open_topic(spark, "kafka://a:9092", "films").publish(encode_messages(records))
+    timed = encode_messages(records.withColumn("time", F.timestamp_micros(F.lit(5))), (), "time")
+    locations.open_topic(spark, "kafka://a:9092", "films").publish(timed)
     index_records(records, locations.open_index(spark, "es://a:9200", "films"), "run")
 
     (messages, to_kafka), (documents, to_index) = written
     assert json.loads(messages.first().value) == record(plot=None)
-    assert documents.first().asDict() == record(plot=None, decade=1990, doc_id="run-0")
+    assert documents.drop("doc_id").first().asDict() == record(plot=None, decade=1990)
+    assert re.fullmatch("run-[0-9a-f]{32}", documents.first().doc_id)
+    assert messages.first().headers == [("sent_at", b"5")]
     assert to_kafka.format().options.call_args.kwargs["kafka.acks"] == "all"
     assert to_index.format().options.call_args.kwargs["es.mapping.id"] == "doc_id"
 

@@ -17,6 +17,7 @@ ADAPTING = (
     "counter_throughput_hourly",
     "film_identity_clusters",
     "frozen_charts",
+    "index_write_losses",
     "ingest_outages",
     "log_offset_gaps",
     "message_snapshot_asof",
@@ -25,6 +26,7 @@ ADAPTING = (
     "rating_drift",
     "repair_from_snapshots",
     "scrape_count_drops",
+    "similar_titles",
     "stream_delivery_audit",
     "stream_table_check",
     "vote_count_regressions",

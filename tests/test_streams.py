@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from recordflow.operators.codec import decode_documents
 from recordflow.plans.drills import stop
-from recordflow.schemas import DOCUMENT_FIELDS, MESSAGE, PAGE, STREAM_DOCUMENT_BODY
+from recordflow.schemas import DOCUMENT_FIELDS, MESSAGE, PAGE, RECORD_FIELDS, STREAM_DOCUMENT_BODY
 from recordflow.sources.document_index import FolderIndex
 from recordflow.sources.tables import read_table, stream_files, stream_in_steps
 from recordflow.streaming.activity import PublishSessions, ValidityTrend
@@ -23,8 +23,8 @@ from recordflow.streaming.film_state import FilmState, TopRatedChart
 from recordflow.streaming.stream_job import StreamOutputs, start_stream_job
 from recordflow.streaming.table_check import TableCheck
 from tests.awkward_tables import AWKWARD
-from tests.building import add_file, message, record
-from tests.comparing import assert_matches_spec, spec_rows
+from tests.building import add_file, day, entry, message, page, record
+from tests.comparing import assert_matches_spec, assert_same_rows, spec_rows
 
 MESSAGES, PAGES = AWKWARD["movie_messages"], AWKWARD["chart_pages"]
 
@@ -101,10 +101,28 @@ def test_late_pages_and_a_replay_change_no_chart_and_publish_once(spark, arrive,
     start_chart_refresh(arrive(PAGES[70:], PAGE), outputs, checkpoint).awaitTermination()
 
     assert_matches_spec(outputs.records(), "ingest_refresh_runs", awkward)
+    for refreshed in (outputs.table, outputs.snapshot):
+        assert_same_rows(refreshed.read(), outputs.records().select(*RECORD_FIELDS))
     assert outputs.topic.read().count() == len(spec_rows("page_records", awkward))
     assert outputs.quarantine.read().count() == len(PAGES) - len(spec_rows("good_pages", awkward))
 
 
+def test_a_day_sees_its_charts_in_whatever_order_their_pages_arrive(spark, arrive, root):
+    outputs = ChartOutputs.in_folder(spark, root)
+    first_day = [page(2, [entry("Evening")]), page(1, [entry("Morning")]), page(3, html=None)]
+    for pages in ([page(100, [entry("Third day")]), first_day[0]], [*first_day[1:], page(150)]):
+        start_chart_refresh(arrive(pages, PAGE), outputs, f"{root}/checkpoint").awaitTermination()
+    assert outputs.days() == [day(0), day(2), day(3)]
+    standing = outputs.records_on([day(n) for n in range(4)]).select("snapshot_date", "title")
+    assert_same_rows(standing, [(day(0), "Evening"), (day(1), "Evening"), (day(2), "Third day")])
+
+
+def test_the_stream_shows_its_schema_as_it_starts(spark, arrive, root, caplog):
+    caplog.set_level("INFO", "recordflow")
+    start_stream_job(arrive([]), StreamOutputs.in_folder(spark, root), root).awaitTermination()
+    assert " |-- rating: float" in caplog.text and " |-- decade: integer" in caplog.text
+
+
 def test_film_returns_to_the_chart_when_another_falls(arrive, root):
     steps = [
         ({"A": 9.1, "B": 8.1, "C": 7.1}, ["A", "B"]),
@@ -126,15 +144,6 @@ def test_late_message_joins_two_sessions(arrive, root):
         assert [row.messages for row in sessions.read().sort("first_sent_at").collect()] == expected
 
 
-@pytest.mark.parametrize("view", [ValidityTrend, PublishSessions])
-def test_bound_on_lateness_frees_state_but_keeps_stored_rows(arrive, root, view):
-    hourly = [message(hour, record(), minutes=60 * hour) for hour in range(10)]
-    live = view(arrive(hourly), root, max_lateness="90 minutes")
-    stream = live.start()
-    stream.awaitTermination()
-    assert (stream.lastProgress.stateOperators[0].numRowsTotal, live.read().count()) == (2, 10)
-
-
 def test_failed_write_fails_its_micro_batch_which_is_then_replayed(spark, arrive, root):
     outputs, checkpoint = StreamOutputs.in_folder(spark, root), f"{root}/checkpoint"
     messages = arrive([message(1, record()), message(2, record()), message(3, "{")])

@@ -4,6 +4,7 @@ The damaged documents and messages are made up for these tests.
 """
 
 import json
+from unittest.mock import Mock
 import math
 from pathlib import Path
 
@@ -91,9 +92,17 @@ def test_second_run_on_awkward_documents_changes_nothing(spark, tmp_path, job):
 def test_lost_records_are_republished_once(spark, tmp_path):
     pages = frame(spark, PAGE, [page(1, [entry("A"), entry("B"), entry("B")]), page(2, [entry()])])
     topic = FolderTopic(spark, str(tmp_path))
+
+    def run(positions, target=topic):
+        lost = frame(spark, REPUBLISHED_KEY, [{"page_id": 1, "position": n} for n in positions])
+        republish(pages, lost, Mock(publish=target.publish, read=stop), f"{tmp_path}/ledger")
+
+    stops_before, stops_after = Mock(publish=stop), Mock(publish=lambda *a: stop(topic.publish(*a)))
+    for failing in (stops_before, stops_after):
+        with pytest.raises(PlannedStop):
+            run([2], failing)
     for positions in ([2], [2, 3], [2, 3]):
-        lost = [{"page_id": 1, "position": position} for position in positions]
-        republish(pages, frame(spark, REPUBLISHED_KEY, lost), topic)
+        run(positions)
     assert [json.loads(row.value) for row in topic.read().collect()] == [record("B")] * 2
 
 
