@@ -1,9 +1,11 @@
 """Solving a sparse linear system that has one row of a table per unknown."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators.skew import fits_broadcast, plan_lookup
+from recordflow.operators.skew import fits_broadcast, repeated_lookup
 from recordflow.sources.scratch import materialize
 
 
@@ -21,7 +23,16 @@ def solve_symmetric(
     """
     equations = materialize(equations)
     small = fits_broadcast(equations.select("node", "target"))
-    with_directions = plan_lookup(couplings, ["node"], ["other"], small)
+    with repeated_lookup(couplings, ["node"], ["other"], small) as with_directions:
+        return _iterate(equations, with_directions, max_residual, max_steps)
+
+
+def _iterate(
+    equations: DataFrame,
+    with_directions: Callable[[DataFrame], DataFrame],
+    max_residual: float,
+    max_steps: int,
+) -> DataFrame:
     diagonal, residual = F.col("diagonal"), F.col("residual")
     direction, product = F.col("direction"), F.col("product")
 

@@ -1,7 +1,9 @@
 """Finding keys that are too large for one task, and joining in spite of them."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,27 +74,54 @@ def plan_lookup(
     hot keys are copied, once per salt. Finding the hot keys reads the rows, so pass a table scan
     or a materialized result.
     """
-    key = F.struct(*keys)
-    same_key = key == F.col(_KEY)
+    if small_table:
+        same = F.struct(*keys) == F.col(_KEY)
+        return lambda table: rows.join(F.broadcast(_keyed(table, keys)), same, "left").drop(_KEY)
+    hot_keys = _hot_keys(rows, keys)
+    return partial(_join_salted, _salted(rows, keys, spread_by, hot_keys), keys, hot_keys)
 
-    def keyed(table: DataFrame) -> DataFrame:
-        return table.withColumn(_KEY, key).drop(*keys)
 
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], small_table: bool
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """`plan_lookup` for a loop: the rows are shuffled and sorted once, and cached that way."""
     if small_table:
-        return lambda table: rows.join(F.broadcast(keyed(table)), same_key, "left").drop(_KEY)
-
+        yield plan_lookup(rows, keys, spread_by, small_table)
+        return
     hot_keys = _hot_keys(rows, keys)
-    salt = F.pmod(F.xxhash64(*spread_by), F.col(_SHARES))
-    salted = _with_shares(rows, keys, hot_keys).withColumn(_SALT, salt).drop(_SHARES)
+    salted = _salted(rows, keys, spread_by, hot_keys).repartition(_tasks(rows), _KEY, _SALT)
+    salted = salted.sortWithinPartitions(_KEY, _SALT).persist()
+    try:
+        # The planner learns how a cache is partitioned only once it is filled.
+        salted.count()
+        yield partial(_join_salted, salted, keys, hot_keys)
+    finally:
+        salted.unpersist()
+
+
+def _keyed(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return table.withColumn(_KEY, F.struct(*keys)).drop(*keys)
+
+
+def _salted(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], hot_keys: DataFrame | None
+) -> DataFrame:
+    added = {_KEY: F.struct(*keys), _SALT: F.pmod(F.xxhash64(*spread_by), F.col(_SHARES))}
+    return _with_shares(rows, keys, hot_keys).withColumns(added).drop(_SHARES)
+
+
+def _join_salted(
+    salted: DataFrame, keys: Sequence[str], hot_keys: DataFrame | None, table: DataFrame
+) -> DataFrame:
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(_SHARES) - 1))
+    copies = _with_shares(table, keys, hot_keys).withColumn(_SALT, every_salt).drop(_SHARES)
+    return salted.join(_keyed(copies, keys).hint("merge"), [_KEY, _SALT], "left").drop(_KEY, _SALT)
 
-    def join(table: DataFrame) -> DataFrame:
-        every_salt = F.explode(F.sequence(F.lit(0), F.col(_SHARES) - 1))
-        copies = _with_shares(table, keys, hot_keys).withColumn("_copy", every_salt)
-        copies = keyed(copies.drop(_SHARES)).hint("merge")
-        joined = salted.join(copies, same_key & (F.col(_SALT) == F.col("_copy")), "left")
-        return joined.drop(_KEY, _SALT, "_copy")
 
-    return join
+def _tasks(rows: DataFrame) -> int:
+    """Given this number, Spark doesn't merge partitions for being small."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -138,9 +167,7 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
             F.pmod(F.xxhash64(*rows.columns), F.col(own)).alias(slices[own]),
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(slices[other]),
         )
-        # With a stated number of tasks, Spark doesn't merge the tiles for being small.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return placed.repartition(tasks, *keys, *slices.values())
+        return placed.repartition(_tasks(rows), *keys, *slices.values())
 
     tiles = tiled(left, "_rows", "_columns"), tiled(right, "_columns", "_rows")
     return DataFrame.join(*tiles, [*keys, *slices.values()]).drop(*slices.values())

@@ -6,6 +6,7 @@ import pytest
 
 from recordflow.catalog import all_queries
 from recordflow.operators.extraction import good_pages, page_records, parse_pages
+from recordflow.operators.skew import repeated_lookup
 from recordflow.operators.validation import valid_messages
 from recordflow.sources.tables import read_table
 
@@ -57,3 +58,10 @@ def test_reports_scan_once(spark, awkward, plan_of, name, scans, shuffles, pushe
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward, plan_of):
     plan = plan_of(all_queries()["top_rated_per_decade"](spark, awkward))
     assert re.search(r"WindowGroupLimit.*Partial", plan)
+
+
+def test_a_loop_shuffles_only_the_table_that_changes(spark, plan_of):
+    rows = spark.range(100).selectExpr("id % 7 AS key", "id AS other")
+    with repeated_lookup(rows, ["key"], ["other"], small_table=False) as join:
+        plan = plan_of(join(spark.range(7).selectExpr("id AS key", "id AS value")))
+    assert plan.count("ENSURE_REQUIREMENTS") == 1 and "InMemoryTableScan" in plan
