@@ -75,19 +75,19 @@ def find_secrets(docs: DataFrame, min_length: int = 20, error_rate: float = 0.01
 def redact(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
     """The text with `mask` in place of each of its secrets. Overlapping ones share a mask."""
 
-    def state(shown: Column, place: Column) -> Column:
-        return F.struct(shown.alias("shown"), place.cast("int").alias("place"))
-
-    def hide(done: Column, span: Column) -> Column:
-        gap = span["start"].cast("int") - done["place"]
-        masked = F.concat(done["shown"], F.substr(text, done["place"] + 1, gap), F.lit(mask))
-        shown = F.when(gap >= 0, masked).otherwise(done["shown"])
-        return state(shown, F.greatest(done["place"], span["end"]))
-
-    def add_rest(done: Column) -> Column:
-        return F.concat(done["shown"], F.substr(text, done["place"] + 1))
-
-    return F.aggregate(secrets, state(F.lit(""), F.lit(0)), hide, add_rest)
+    def hide(whole: str | None, spans: list[dict] | None) -> str | None:
+        shown, place = [], 0
+        for span in spans or ():
+            if span["start"] >= place:
+                shown += [whole[place : span["start"]], mask]
+            place = max(place, span["end"])
+        return whole and "".join(shown) + whole[place:]
+
+    @F.arrow_udf("string")
+    def hide_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(hide, texts.to_pylist(), spans.to_pylist()), pa.string())
+
+    return hide_all(F.make_valid_utf8(text), secrets)
 
 
 def _match_patterns(column: pa.Array, texts: list[str]) -> list[list[tuple]]:
