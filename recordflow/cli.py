@@ -154,6 +154,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def catch_up_messages(spark: SparkSession, args: Namespace) -> None:
     """Run stream and dated batches side by side, and report each day's index sizes."""
+    # Refuses indexes that can't be counted by day, before anything is written to them.
     locations.open_catalog(spark, args.indexes)
     sources = _messages(spark, args), spark.read.schema(SNAPSHOT).parquet(args.snapshots)
     outputs = _stream_outputs(spark, args), _batch_outputs(spark, args)
