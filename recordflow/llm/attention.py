@@ -15,8 +15,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from recordflow.llm import ragged
 
-_LARGEST_EXPONENT = 30.0
+_LARGEST_EXPONENT = 50.0
 _PSEUDO_COUNT = 0.1
+_WINDOWS_PER_PASS = 128
+# Products of this many rows stay in the processor's cache, where BLAS needn't repack them.
+_ROWS_PER_PRODUCT = 128
 
 
 @dataclass(frozen=True)
@@ -32,8 +35,14 @@ class Architecture:
     def __post_init__(self):
         if not 0 < self.stride <= self.context:
             raise ValueError("The stride must be from 1 to the length of the context")
+        if self.width % 2:
+            raise ValueError("The width must be even")
 
-    @property
+    @cached_property
+    def causal_mask(self) -> np.ndarray:
+        return np.tri(self.stride, self.context, self.context - self.stride, np.float32)
+
+    @cached_property
     def shapes(self) -> dict[str, tuple[int, ...]]:
         return {
             "embedding": (self.embeddings, self.width),
@@ -41,14 +50,15 @@ class Architecture:
             "query_key": (self.width, self.width),
             "value": (self.width, self.width),
             "output": (self.width, self.classes),
-            "bias": (self.classes,),
         }
 
     def unflatten(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """The named parts of a vector of all weights, as views."""
-        ends = np.cumsum([math.prod(shape) for shape in self.shapes.values()])
-        parts = zip(self.shapes.items(), np.split(flat, ends[:-1]), strict=True)
-        return {name: part.reshape(shape) for (name, shape), part in parts}
+        named = {}
+        for name, shape in self.shapes.items():
+            size = math.prod(shape)
+            named[name], flat = flat[:size].reshape(shape), flat[size:]
+        return named
 
 
 @dataclass(frozen=True)
@@ -61,7 +71,7 @@ class Vocabulary:
     embeddings: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
-    class_log_priors: np.ndarray
+    class_priors: np.ndarray
 
     @staticmethod
     def from_counts(counts: np.ndarray, shape: Architecture) -> "Vocabulary":
@@ -82,7 +92,7 @@ class Vocabulary:
             np.where(ranks < own, ranks, own + ranks % shared),
             classes,
             np.log(mass / class_mass[classes]),
-            np.log(class_mass / mass.sum()),
+            class_mass / mass.sum(),
         )
 
 
@@ -125,16 +135,21 @@ class AttentionModel:
         size = sum(map(math.prod, shape.shapes.values()))
         weights = np.random.default_rng(seed).normal(0, shape.width**-0.5, size).astype(np.float32)
         vocabulary, named = Vocabulary.from_counts(counts, shape), shape.unflatten(weights)
-        named["output"][:], named["bias"][:] = 0, vocabulary.class_log_priors
+        named["output"][0], named["output"][1:] = np.log2(vocabulary.class_priors), 0
         return AttentionModel(shape, vocabulary, weights)
 
+    @cached_property
+    def named_weights(self) -> dict[str, np.ndarray]:
+        return self.shape.unflatten(self.weights)
+
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> Windows:
         return Windows.over(ids, bounds, len(self.vocabulary.classes) - 1, self.shape)
 
-    def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray, batch: int = 128) -> np.ndarray:
+    def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability."""
         windows = self.windows(ids, bounds)
-        sums = [_Pass(self, some).class_log_probabilities() for some in windows.batches(batch)]
+        batches = windows.batches(_WINDOWS_PER_PASS)
+        sums = [_Pass(self, batch).class_log_probabilities() for batch in batches]
         of_classes = np.bincount(windows.texts, np.concatenate([[], *sums]), len(bounds) - 1)
         return of_classes + ragged.sums(self.vocabulary.log_shares[ids], bounds)
 
@@ -144,83 +159,103 @@ class AttentionModel:
 
 
 class Adam:
-    """The optimiser of Kingma and Ba (2015). It changes the weights in place."""
+    """The optimiser of Kingma and Ba (2015). It works in place, on weights and gradient."""
 
     def __init__(self, weights: np.ndarray, rate: float):
         self._weights, self._rate, self._steps = weights, rate, 0
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+        self._sum, self._squares = np.zeros_like(weights), np.zeros_like(weights)
 
     def step(self, gradient: np.ndarray) -> None:
         self._steps += 1
         # The offset keeps unused weights' moments from decaying into slow subnormal numbers.
-        gradient = gradient + 1e-12
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        rate = self._rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
-        self._weights -= rate * self._mean / (np.sqrt(self._square) + 1e-4)
+        gradient += 1e-12
+        self._sum *= 0.9
+        self._sum += gradient
+        self._squares *= 0.99
+        self._squares += np.square(gradient, out=gradient)
+        # What the decayed sums have to be divided by to give a mean and a root mean square.
+        terms, root = 10 * (1 - 0.9**self._steps), 10 * math.sqrt(1 - 0.99**self._steps)
+        change = np.sqrt(self._squares, out=gradient)
+        change += 1e-4 * root
+        np.divide(self._sum, change, out=change)
+        change *= self._rate * root / terms
+        self._weights -= change
 
 
 class _Pass:
-    """The forward pass over a batch of windows, kept for the backward pass."""
+    """The forward pass over a batch of windows, kept for one backward pass.
+
+    Scores are logarithms to base 2. The first hidden unit is always 1, and so carries the bias.
+    """
 
     def __init__(self, model: AttentionModel, windows: Windows):
         self._model, self._is_token = model, windows.is_token
-        shape, named = model.shape, self._named
-        self._overlap = overlap = shape.context - shape.stride
+        shape, named = model.shape, model.named_weights
         self._rows = model.vocabulary.embeddings.take(windows.ids[:, :-1])
+        self._targets = model.vocabulary.classes.take(windows.ids[:, -shape.stride :]).ravel()
         self._inputs = named["embedding"].take(self._rows, axis=0)
         self._inputs += named["position"]
         self._keys = np.ascontiguousarray(self._inputs.swapaxes(1, 2))
-        self._own = _flat(self._inputs[:, overlap:])
+        self._own = _flat(self._inputs[:, -shape.stride :])
 
         self._queries = self._stacked(self._own @ named["query_key"])
-        self._attention = _exp(self._queries @ self._keys)
-        self._attention *= np.tri(shape.stride, shape.context, overlap, model.weights.dtype)
-        self._attention *= 1 / _row_sums(self._attention)
+        self._attention = _exp2(self._queries @ self._keys)
+        self._attention *= shape.causal_mask
+        self._attention /= _spread_row_sums(self._attention, shape.context)
         self._read = _flat(self._attention @ self._inputs)
-        self._hidden = np.tanh(self._own + self._read @ named["value"])
-
-        self._odds = self._hidden @ named["output"]
-        self._odds += named["bias"]
-        self._totals = _row_sums(_exp(self._odds))
-        targets = model.vocabulary.classes.take(windows.ids[:, overlap + 1 :]).ravel()
-        self._targets = np.arange(len(targets)) * shape.classes + targets
-
-    @cached_property
-    def _named(self) -> dict[str, np.ndarray]:
-        return self._model.shape.unflatten(self._model.weights)
+        self._hidden = hidden = self._read @ named["value"]
+        np.tanh(np.add(hidden, self._own, out=hidden), out=hidden)
+        hidden[:, 0] = 1
 
     def class_log_probabilities(self) -> np.ndarray:
-        each = np.log(self._odds.take(self._targets) / self._totals[:, 0])
-        return (each.reshape(self._is_token.shape) * self._is_token).sum(axis=1, dtype=np.float64)
+        odds, totals, targets = self._predict()
+        each = np.log(odds.take(targets) / totals).reshape(self._is_token.shape)
+        return (each * self._is_token) @ np.ones(each.shape[1])
 
     def gradient(self) -> np.ndarray:
-        shape, named = self._model.shape, self._named
-        gradient = np.empty_like(self._model.weights)
+        shape, named = self._model.shape, self._model.named_weights
+        gradient = np.zeros_like(self._model.weights)
         by = shape.unflatten(gradient)
-
-        d_logits = self._odds * (self._is_token.reshape(-1, 1) / self._totals)
-        d_logits.ravel()[self._targets] -= self._is_token.ravel()
-        by["output"][:] = self._hidden.T @ d_logits
-        by["bias"][:] = np.ones(len(d_logits), d_logits.dtype) @ d_logits
-        d_own = (d_logits @ named["output"].T) * (1 - self._hidden * self._hidden)
+        by["output"][:], d_own = self._back_through_output()
         by["value"][:] = self._read.T @ d_own
 
-        d_read = self._stacked(d_own @ named["value"].T)
+        d_read = self._stacked(d_own @ named["value"].T.copy())
         d_scores = d_read @ self._keys
-        d_scores -= _row_sums(d_read * self._stacked(self._read))
+        self._read *= _flat(d_read)
+        d_scores -= _spread_row_sums(self._stacked(self._read), shape.context)
         d_scores *= self._attention
+        d_scores *= math.log(2)
         d_queries = _flat(d_scores @ self._inputs)
         by["query_key"][:] = self._own.T @ d_queries
+        d_own += d_queries @ named["query_key"].T.copy()
 
-        d_inputs = self._attention.swapaxes(1, 2) @ d_read
+        d_inputs = np.matmul(self._attention.swapaxes(1, 2), d_read, out=self._inputs)
         d_inputs += d_scores.swapaxes(1, 2) @ self._queries
-        d_inputs[:, self._overlap :] += self._stacked(d_own + d_queries @ named["query_key"].T)
+        d_inputs[:, -shape.stride :] += self._stacked(d_own)
         by["position"][:] = d_inputs.sum(axis=0)
-        for column, changes in enumerate(_flat(d_inputs).T.astype(np.float64, order="C")):
-            by["embedding"][:, column] = np.bincount(self._rows.ravel(), changes, shape.embeddings)
+        _add_to_rows(by["embedding"], self._rows, d_inputs)
         return gradient
 
+    def _predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The odds of all classes, their total per token, and where the true classes' odds lie."""
+        output = self._model.named_weights["output"]
+        odds = _flat(_exp2(_in_parts(self._hidden) @ output, np.abs(output).sum(axis=0).max()))
+        targets = np.arange(0, odds.size, odds.shape[1]) + self._targets
+        return odds, odds @ np.ones(odds.shape[1], odds.dtype), targets
+
+    def _back_through_output(self) -> tuple[np.ndarray, np.ndarray]:
+        """The errors are divided by their totals only after a product has made them narrow."""
+        errors, totals, targets = self._predict()
+        errors.ravel()[targets] -= totals
+        errors, hidden = _in_parts(errors), self._hidden
+        scale = self._is_token.ravel() / totals * math.log(2)
+        scale = np.repeat(scale, hidden.shape[1]).reshape(hidden.shape)
+        scaled = hidden * scale
+        by_output = (_in_parts(scaled).swapaxes(1, 2) @ errors).sum(axis=0)
+        scale -= np.multiply(scaled, hidden, out=scaled)
+        scale *= _flat(errors @ self._model.named_weights["output"].T.copy())
+        return by_output, scale
+
     def _stacked(self, rows: np.ndarray) -> np.ndarray:
         return rows.reshape(*self._is_token.shape, -1)
 
@@ -229,12 +264,25 @@ def _flat(stacked: np.ndarray) -> np.ndarray:
     return stacked.reshape(-1, stacked.shape[-1])
 
 
-def _exp(values: np.ndarray) -> np.ndarray:
-    """In place, and safe from overflow."""
-    return np.exp(values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values), out=values)
+def _in_parts(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, math.gcd(len(rows), _ROWS_PER_PRODUCT), rows.shape[-1])
+
+
+def _exp2(values: np.ndarray, bound: float = math.inf) -> np.ndarray:
+    """In place, and safe from overflow. A known bound on the magnitudes saves looking at them."""
+    if bound > _LARGEST_EXPONENT and max(values.max(), -values.min()) > _LARGEST_EXPONENT:
+        values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values)
+    return np.exp2(values, out=values)
+
+
+def _spread_row_sums(values: np.ndarray, width: int) -> np.ndarray:
+    """Each row's sum, `width` times. For short rows, a product beats summing and broadcasting."""
+    ones = np.ones((values.shape[-1], width), values.dtype)
+    return (_in_parts(_flat(values)) @ ones).reshape(*values.shape[:-1], width)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """As a matrix product, which is several times faster than `sum` over a short last axis."""
-    ones = np.ones(values.shape[-1], values.dtype)
-    return (_flat(values) @ ones).reshape(*values.shape[:-1], 1)
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    """Like `np.add.at`, which is fast only on flat arrays. Complex numbers add two at a time."""
+    pairs = table.view(np.result_type(table, np.complex64))
+    cells = np.arange(pairs.size).reshape(pairs.shape).take(rows, axis=0)
+    np.add.at(pairs.ravel(), cells.ravel(), changes.ravel().view(pairs.dtype))

@@ -87,10 +87,16 @@ class Blocks:
         key_type: pa.DataType,
         finish: Callable[[pa.RecordBatch, "Tally", "Totals"], pa.Table],
         schema: str,
+        describe: Callable[[pa.Array], pa.BinaryArray] | None = None,
     ) -> DataFrame:
-        """Add up the blocks' tallies, and run `finish` on each block with its keys' totals."""
+        """Add up the blocks' tallies, and run `finish` on each block with its keys' totals.
+
+        `describe` makes a note on each key. It runs in the buckets, so once per key in the corpus.
+        """
         ask = Step(partial(_ask_totals, tally), {"key": key_type, "count": pa.int32()})
-        answer = Step(_add_up, {"total": pa.int64(), "is_first": pa.bool_()})
+        fields = {"total": pa.int64(), "is_first": pa.bool_()}
+        fields["note"] = pa.binary() if describe else pa.null()
+        answer = Step(partial(_add_up, describe), fields)
         return self.consult(ask, answer, partial(_finish_with_totals, tally, finish), schema)
 
 
@@ -107,10 +113,11 @@ class Tally:
 
 @dataclass(frozen=True)
 class Totals:
-    """For each key of a tally: its count in the corpus, and whether no earlier block has it."""
+    """For each key of a tally: its corpus count, whether no earlier block has it, and its note."""
 
     counts: np.ndarray
     is_first: np.ndarray
+    notes: pa.Array
 
 
 def _ask_totals(tally: Callable, block: pa.RecordBatch) -> tuple[np.ndarray, dict]:
@@ -118,22 +125,25 @@ def _ask_totals(tally: Callable, block: pa.RecordBatch) -> tuple[np.ndarray, dic
     return counted.buckets, {"key": counted.keys, "count": counted.counts}
 
 
-def _add_up(questions: pa.RecordBatch) -> tuple[np.ndarray, dict]:
+def _add_up(describe: Callable | None, questions: pa.RecordBatch) -> tuple[np.ndarray, dict]:
     # Codes are given out in order of first appearance.
-    codes = questions["key"].dictionary_encode().indices.to_numpy()
-    is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-    totals = np.bincount(codes, questions["count"].to_numpy()).astype(np.int64)
-    return questions["sender"].to_numpy(), {"total": totals[codes], "is_first": is_first}
+    keys = questions["key"].dictionary_encode()
+    codes = keys.indices.to_numpy()
+    return questions["sender"].to_numpy(), {
+        "total": np.bincount(codes, questions["count"].to_numpy()).astype(np.int64)[codes],
+        "is_first": np.diff(np.maximum.accumulate(codes), prepend=-1) > 0,
+        "note": describe(keys.dictionary).take(codes) if describe else pa.nulls(len(codes)),
+    }
 
 
 def _finish_with_totals(
     tally: Callable, finish: Callable, block: pa.RecordBatch, answers: pa.RecordBatch
 ) -> pa.Table:
     counted = tally(block)
-    asked = _stable_order(counted.buckets)
-    totals = Totals(np.empty(len(asked), np.int64), np.empty(len(asked), bool))
-    totals.counts[asked] = answers["total"].to_numpy()
-    totals.is_first[asked] = answers["is_first"].to_numpy(zero_copy_only=False)
+    places = np.empty(len(answers), np.int64)
+    places[_stable_order(counted.buckets)] = np.arange(len(answers))
+    total, is_first, notes = answers.select(["total", "is_first", "note"]).take(places).columns
+    totals = Totals(total.to_numpy(), is_first.to_numpy(zero_copy_only=False), notes)
     return finish(block, counted, totals)
 
 

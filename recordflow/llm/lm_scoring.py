@@ -21,7 +21,7 @@ from recordflow.llm import ragged
 from recordflow.llm.attention import Adam, Architecture, AttentionModel
 from recordflow.llm.blocks import Blocks, Tally, Totals
 from recordflow.llm.documents import texts_of
-from recordflow.llm.subwords import Subwords
+from recordflow.llm.subwords import Subwords, spell_out, with_end
 from recordflow.llm.words import Words, split_words, string_hashes
 from recordflow.sources.scratch import save_scratch_table
 
@@ -60,8 +60,9 @@ def score_documents(
     """
     subwords = Subwords.from_file(docs.sparkSession, tokenizer_path)
     blocks = Blocks(texts_of(docs, F.coalesce(held_out, F.lit(False)).alias("held_out")))
-    tally, finish = partial(_tally_words, blocks.count), partial(_count_and_encode, subwords)
-    counted = save_scratch_table(blocks.with_totals(tally, pa.string(), finish, _COUNTED))
+    tally, finish = partial(_tally_words, blocks.count), partial(_count_and_encode, subwords.size)
+    spell = partial(_spell_words, subwords)
+    counted = save_scratch_table(blocks.with_totals(tally, pa.string(), finish, _COUNTED, spell))
 
     seen = counted.where(~F.col("held_out")).select("ids")
     model = train(seen, subwords.size, training or Training())
@@ -94,7 +95,7 @@ def train(texts: DataFrame, end_id: int, training: Training) -> AttentionModel:
     lot = F.pmod(F.xxhash64("ids"), F.lit(lots)) + 1
     for phase in range(training.phases):
         tasks = int(counts.sum() * 2**phase / lots / training.least_tokens_per_task)
-        part = texts.where(F.shiftright(lot, phase) == 1).coalesce(min(tasks + 1, 2**31 - 1))
+        part = texts.where(F.shiftright(lot, phase) == 1).coalesce(tasks + 1)
         fit = partial(_fit_copy, model, id_type, training, training.rate / math.sqrt(2**phase))
         *weighted, windows = _sum_over_tasks(part, fit, len(model.weights) + 1)
         if windows:
@@ -145,16 +146,20 @@ def _tally_words(buckets: int, block: pa.RecordBatch) -> Tally:
     return Tally(words.vocabulary, homes, counts, words.codes, words.bounds)
 
 
-def _count_and_encode(
-    subwords: Subwords, block: pa.RecordBatch, tally: Tally, totals: Totals
-) -> pa.Table:
+def _spell_words(subwords: Subwords, words: pa.Array) -> pa.BinaryArray:
+    ids, bounds = subwords.encoder().encode_words(words)
+    return ragged.as_binaries(ids.astype(_id_type(subwords.size)), bounds)
+
+
+def _count_and_encode(end_id: int, block: pa.RecordBatch, tally: Tally, totals: Totals) -> pa.Table:
     """`new_words` adds up to the size of the vocabulary; a block's first row has its share."""
     words = Words(tally.keys, tally.codes, tally.bounds)
     is_known = totals.counts > 0
     new_words = np.zeros(len(block), np.int64)
     new_words[0] = np.count_nonzero(is_known & totals.is_first)
     log_counts = np.log10(totals.counts + _SMOOTHING)
-    ids, bounds = subwords.encode(pc.ascii_lower(block["text"]), subwords.size, words)
+    spelled, ends = ragged.from_binaries(totals.notes, _id_type(end_id))
+    ids, bounds = with_end(*spell_out(words, spelled, ends[:-1], ends[1:]), end_id)
     return pa.table(
         {
             "doc_id": block["doc_id"],
@@ -163,7 +168,7 @@ def _count_and_encode(
             "known_words": ragged.sums(is_known[words.codes], words.bounds),
             "new_words": new_words,
             "log_counts": ragged.sums(log_counts[words.codes], words.bounds),
-            "ids": ragged.as_binaries(ids.astype(_id_type(subwords.size)), bounds),
+            "ids": ragged.as_binaries(ids, bounds),
         }
     )
 

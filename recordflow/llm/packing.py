@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from recordflow.llm import ragged
 from recordflow.llm.documents import texts_of
-from recordflow.llm.subwords import Subwords
+from recordflow.llm.subwords import Subwords, with_end
 from recordflow.llm.workers import prepare_workers
 from recordflow.sources.literals import literal_rows
 from recordflow.sources.scratch import save_scratch_table
@@ -50,7 +50,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, bounds = subwords.encode(batch["text"], end_id)
+            ids, bounds = with_end(*subwords.encoder().encode(batch["text"]), end_id)
             counts = -(-np.diff(bounds) // capacity)
             texts, numbers = ragged.owners(counts), ragged.ranges(np.zeros_like(counts), counts)
             cuts = np.append(bounds[texts] + numbers * capacity, len(ids))

@@ -53,6 +53,8 @@ def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
 
 def from_binaries(binaries: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds that `as_binaries` was given."""
-    parts = binaries.to_numpy(zero_copy_only=False)
-    lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // dtype.itemsize
-    return np.frombuffer(b"".join(parts), dtype), bounds_of(lengths)
+    binaries = binaries.cast(pa.large_binary())
+    _, offsets, data = binaries.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[binaries.offset :][: len(binaries) + 1]
+    values = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, (offsets - offsets[0]) // dtype.itemsize

@@ -43,12 +43,22 @@ class Subwords:
         size = Tokenizer.from_str(definition).get_vocab_size()
         return Subwords(spark.sparkContext.broadcast(definition), size)
 
-    def encode(
-        self, texts: pa.Array, end_id: int, words: Words | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, with `end_id` after each text, and their bounds. Pass `words` if at hand."""
-        ids, bounds = _encoder(self.definition.value).encode(texts, words)
-        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+    def encoder(self) -> "Encoder":
+        """The encoder of this Python worker, which lives from one task to the next."""
+        return _encoder(self.definition.value)
+
+
+def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and bounds of texts after `end_id` is added to each."""
+    return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+
+def spell_out(
+    words: Words, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and bounds of texts, given where in `ids` those of each distinct word lie."""
+    lengths = (ends - starts)[words.codes]
+    return ids[ragged.ranges(starts[words.codes], lengths)], ragged.bounds_of(lengths)[words.bounds]
 
 
 class Encoder:
@@ -67,15 +77,24 @@ class Encoder:
         by_word, whole = self._encode_whole(probe.split()), self._encode_whole([probe])
         self._is_wordwise = np.array_equal(by_word[0], whole[0])
 
-    def encode(self, texts: pa.Array, words: Words | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, and the bounds of each text's."""
         if not self._is_wordwise:
             return self._encode_whole(texts.to_pylist())
-        words = words or split_words(texts)
+        words = split_words(texts)
         places = self._remember(words.vocabulary)
-        starts = self._bounds[places]
-        lengths = (self._bounds[places + 1] - starts)[words.codes]
-        ids = self._ids[ragged.ranges(starts[words.codes], lengths)]
-        return ids, ragged.bounds_of(lengths)[words.bounds]
+        return spell_out(words, self._ids, self._bounds[places], self._bounds[places + 1])
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each word by itself, and their bounds. Nothing is remembered."""
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for start in range(0, len(listed), _WORDS_PER_CALL):
+            some = listed[start : start + _WORDS_PER_CALL]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.int32))
+            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
+        return np.concatenate(ids), ragged.bounds_of(np.concatenate(lengths))
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -96,15 +115,10 @@ class Encoder:
         return places
 
     def _add(self, words: pa.Array) -> None:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        ids, lengths = [self._ids], [np.diff(self._bounds)]
-        for start in range(0, len(listed), _WORDS_PER_CALL):
-            some = listed[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
+        ids, bounds = self.encode_words(words)
         self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._bounds = np.concatenate(ids), ragged.bounds_of(np.concatenate(lengths))
+        self._bounds = np.append(self._bounds, len(self._ids) + bounds[1:])
+        self._ids = np.append(self._ids, ids)
 
     def _forget_later_half(self) -> None:
         """Frequent words are met early."""
