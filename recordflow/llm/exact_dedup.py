@@ -8,7 +8,6 @@ Parquet files. The task that owns it chains the entries of each key and compares
 Texts are equal if they are identical without their ASCII white space; null counts as empty.
 """
 
-import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -30,7 +29,7 @@ KEY_BITS = 40
 # Past this depth a bucket grows instead of splitting, which bounds the directory at 4 MB.
 MAX_DEPTH = 20
 
-_WHITE_SPACE = b" \t\n\v\f\r"
+_WHITE_SPACE = " \t\n\v\f\r"
 _ENTRY_OVERHEAD_BYTES = 80
 _BATCH_BYTES = 4 << 20
 _ENTRY = pa.schema(
@@ -162,18 +161,15 @@ def merge_chains(entries: Iterable[Entry]) -> Iterator[Entry]:
 
 def _entries_of(docs: DataFrame) -> DataFrame:
     """An entry for every row."""
-
-    @F.arrow_udf("digest binary, content binary")
-    def normalise(texts: pa.Array) -> pa.Array:
-        contents = [text.translate(None, _WHITE_SPACE) for text in texts.to_pylist()]
-        digests = [hashlib.sha256(content).digest() for content in contents]
-        columns = [pa.array(column, pa.binary()) for column in (digests, contents)]
-        return pa.StructArray.from_arrays(columns, ["digest", "content"])
-
-    rows = texts_of(docs, text_hash()).withColumn("normal", normalise(F.col("text").cast("binary")))
-    key = F.conv(F.hex(F.substring("normal.digest", 1, KEY_BITS // 8)), 16, 10).cast("bigint")
+    content = F.col("text")
+    for character in _WHITE_SPACE:
+        content = F.replace(content, F.lit(character))
+    rows = texts_of(docs, text_hash()).withColumn("content", content.cast("binary"))
+    rows = rows.withColumn("hex", F.sha2("content", 256))
+    key = F.conv(F.substring("hex", 1, KEY_BITS // 4), 16, 10).cast("bigint")
     sizes = [F.lit(1).cast("bigint"), F.length("text").cast("bigint")]
-    return rows.select(key, "normal.*", *sizes, "doc_id", "text_hash").toDF(*_ENTRY.names)
+    entries = rows.select(key, F.unhex("hex"), "content", *sizes, "doc_id", "text_hash")
+    return entries.toDF(*_ENTRY.names)
 
 
 def _load() -> Column:

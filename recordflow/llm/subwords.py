@@ -2,7 +2,7 @@
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -34,18 +34,18 @@ def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -
 class Subwords:
     """A tokenizer that tasks can use. Only the submitting machine needs its file."""
 
-    definition: Broadcast
+    shared: Broadcast
     size: int
 
     @staticmethod
     def from_file(spark: SparkSession, path: str) -> "Subwords":
         definition = Path(path).read_text(encoding="utf-8")
         size = Tokenizer.from_str(definition).get_vocab_size()
-        return Subwords(spark.sparkContext.broadcast(definition), size)
+        return Subwords(spark.sparkContext.broadcast(Encoder(definition)), size)
 
     def encoder(self) -> "Encoder":
-        """The encoder of this Python worker, which lives from one task to the next."""
-        return _encoder(self.definition.value)
+        """This Python worker's copy, which Spark keeps for as long as its tasks ask for it."""
+        return self.shared.value
 
 
 def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,14 +68,21 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         self._words = pa.array([], pa.string())
         self._ids, self._bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _is_wordwise(self) -> bool:
         probe = " It's  two\twords,\r\n12 more .\v\f"
-        by_word, whole = self._encode_whole(probe.split()), self._encode_whole([probe])
-        self._is_wordwise = np.array_equal(by_word[0], whole[0])
+        return np.array_equal(self._encode_whole(probe.split())[0], self._encode_whole([probe])[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds of each text's."""
@@ -125,8 +132,3 @@ class Encoder:
         kept = len(self._words) // 2
         self._words, self._bounds = self._words[:kept], self._bounds[: kept + 1]
         self._ids = self._ids[: self._bounds[-1]]
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)

@@ -6,10 +6,17 @@ from recordflow.session import set_defaults, share_package
 
 # A text takes many times its size once it is split into words, so batches are kept small.
 _ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+_ENVIRONMENT = {
+    # A task has one core.
+    "TOKENIZERS_PARALLELISM": "false",
+    # Arrow and numpy then reuse what the other has freed, instead of each keeping its own peak.
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+}
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Bound the size of Arrow batches, and keep each worker's tokenizer to its own core."""
+    """Fill in unset settings. Call it first: a function takes them along as it is declared."""
     share_package(spark)
     set_defaults(spark, _ARROW_DEFAULTS)
-    spark.sparkContext.environment.setdefault("TOKENIZERS_PARALLELISM", "false")
+    for name, value in _ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
