@@ -31,11 +31,13 @@ class Step:
     """A function from a batch to the entries that it sends, and the fields of these entries.
 
     It returns the number of each entry's receiver, and a column for each field. The receiver gets
-    the fields and a column `sender`, in order of sender and then in the order of sending.
+    the fields and a column `sender`, in order of sender and then in the order of sending. Bulky
+    entries are worth a higher `zstd_level`.
     """
 
     send: Callable[[pa.RecordBatch], tuple[np.ndarray, dict]]
     fields: dict[str, pa.DataType]
+    zstd_level: int = 1
 
     @property
     def schema(self) -> pa.Schema:
@@ -76,9 +78,9 @@ class Blocks:
         def finish_block(rows: pa.Table, parcels: pa.Table) -> pa.Table:
             return finish(_in_order(rows), _unpack(parcels, answer.schema))
 
-        questions = route.relay(self._blocks.applyInArrow(ask_buckets, _PARCELS), ask.schema)
+        questions = route.relay(self._blocks.applyInArrow(ask_buckets, _PARCELS), ask)
         answers = questions.groupBy("stop").applyInArrow(answer_blocks, _PARCELS)
-        answers = route.relay(answers, answer.schema).groupBy("stop")
+        answers = route.relay(answers, answer).groupBy("stop")
         return self._blocks.cogroup(answers).applyInArrow(finish_block, schema)
 
     def with_totals(
@@ -166,23 +168,26 @@ class _Route:
         receivers, columns = step.send(batch)
         senders = np.full(len(receivers), sender, np.int32)
         entries = {"receiver": receivers.astype(np.int32), "sender": senders, **columns}
-        return self._pack(pa.record_batch(entries, schema=step.schema), sender, digit=0)
+        return self._pack(step, pa.record_batch(entries, schema=step.schema), sender, digit=0)
 
-    def relay(self, parcels: DataFrame, schema: pa.Schema) -> DataFrame:
+    def relay(self, parcels: DataFrame, step: Step) -> DataFrame:
         def repack_by(digit: int) -> Callable:
-            return lambda key, rows: self._pack(_unpack(rows, schema), key[0].as_py(), digit)
+            def repack(key: tuple, rows: pa.Table) -> pa.Table:
+                return self._pack(step, _unpack(rows, step.schema), key[0].as_py(), digit)
+
+            return repack
 
         for digit in range(1, self.digits):
             parcels = parcels.groupBy("stop").applyInArrow(repack_by(digit), _PARCELS)
         return parcels
 
-    def _pack(self, entries: pa.RecordBatch, origin: int, digit: int) -> pa.Table:
+    def _pack(self, step: Step, entries: pa.RecordBatch, origin: int, digit: int) -> pa.Table:
         unit = self.base**digit
         digits = entries["receiver"].to_numpy() // unit % self.base
         entries = entries.take(_stable_order(digits))
         sizes = np.bincount(digits)
         used, bounds = np.flatnonzero(sizes), ragged.bounds_of(sizes)
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress = zstandard.ZstdCompressor(level=step.zstd_level).compress
         packed = [compress(entries.slice(bounds[at], sizes[at]).serialize()) for at in used]
         stops = origin + (used - origin // unit % self.base) * unit
         return pa.table(

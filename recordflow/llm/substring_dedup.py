@@ -55,8 +55,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, minimiser: int =
     shape = _Windows(window, min(minimiser, window))
     hot = _hot_minimisers(texts, shape, blocks.block_bytes / _BLOCK_BYTES_PER_HOT_RUN)
     fold = partial(shape.fold, docs.sparkSession.sparkContext.broadcast(hot), blocks.count)
+    folded = Step(fold, _SUPER_K_MER, zstd_level=6)
     novel = Step(shape.find_novel, {"place": pa.int32(), "windows": pa.int32()})
-    return blocks.consult(Step(fold, _SUPER_K_MER), novel, shape.remove_others, _RESULT)
+    return blocks.consult(folded, novel, shape.remove_others, _RESULT)
 
 
 @dataclass(frozen=True)
