@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm import ragged
+from recordflow.operators.multisets import number_copies
 
 BLOCK_BYTES = "spark.recordflow.llm.blockBytes"
 FAN_OUT = "spark.recordflow.llm.fanOut"
 
 _PARCELS = "stop int, origin int, entries binary"
+_ROW_OVERHEAD_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -45,16 +47,26 @@ class Step:
 
 
 class Blocks:
-    """Rows with `doc_id` and `text`, dealt by hash into `count` blocks and as many buckets."""
+    """Rows with `doc_id` and `text`, dealt by hash into `count` blocks and as many buckets.
+
+    If one row is repeated often enough to fill a block, its repeats are numbered to spread them.
+    """
 
     def __init__(self, texts: DataFrame):
-        spark = texts.sparkSession
+        spark, identity = texts.sparkSession, F.xxhash64("doc_id", "text")
         self.block_bytes = int(spark.conf.get(BLOCK_BYTES, str(4 << 20)))
-        size = texts.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
+        load = F.octet_length("text") + _ROW_OVERHEAD_BYTES
+        loads = texts.groupBy(identity).agg(F.sum(load).alias("all"), F.max(load).alias("one"))
+        totals = loads.agg(F.sum("all"), F.max(F.col("all") - F.col("one")))
+        size, most_repeated = (total or 0 for total in totals.first())
+
         self.count = max(math.ceil(size / self.block_bytes), spark.sparkContext.defaultParallelism)
         self._route = _Route.among(self.count, int(spark.conf.get(FAN_OUT, "1024")))
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
-        self._blocks = texts.withColumn("block", block).groupBy("block")
+        rows = texts
+        if most_repeated > self.block_bytes:
+            rows, identity = number_copies(texts, "copy"), F.xxhash64(identity, "copy")
+        block = F.pmod(identity, F.lit(self.count)).cast("int").alias("block")
+        self._blocks = rows.select(*texts.columns, block).groupBy("block")
 
     def consult(
         self,
