@@ -124,8 +124,7 @@ class _Join:
         """The similar pairs, as `hub`, `node` and the hub's `oddness`. A hub may be in many."""
         pairs = save_scratch_table(pairs.toDF("hub", "node").distinct())
         hubs = nodes.select("node", "oddness", "words").toDF("hub", "oddness", "hub_words")
-        with_hubs = plan_lookup(pairs, ["hub"], ["node"], small_table=False)
-        texts = with_hubs(hubs).join(nodes.select("node", "words"), "node")
+        texts = _salted_join(pairs, hubs, "hub", "node").join(nodes.select("node", "words"), "node")
         return save_scratch_table(texts.mapInArrow(self._verify, _LINKS))
 
     def _verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +164,7 @@ def _shared_postings(nodes: DataFrame) -> DataFrame:
     member = F.struct("oddness", "node", "size", "reach").alias("member")
     postings = nodes.select("*", F.inline("signatures")).select("signature", member)
     hubs = postings.groupBy("signature").agg(F.min("member").alias("hub"), F.count("*").alias("n"))
-    shared = postings.join(hubs.where("n > 1"), "signature")
+    shared = _salted_join(postings, hubs.where("n > 1"), "signature", "member")
     return save_scratch_table(shared.where("member.node != hub.node"))
 
 
@@ -178,7 +177,7 @@ def _gather_around_hubs(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
     """Relabel the nodes so that linked ones are in one component."""
-    ends = _with_component(_with_component(links, components, "hub"), components, "node")
+    ends = _with_components(links, components)
     merged = connected_components(ends.select("hub_component", "node_component"))
     if merged.isEmpty():
         return components
@@ -191,7 +190,7 @@ def _pairs_across_components(postings: DataFrame, components: DataFrame, join: _
     """Pair the members outside their hub's component with the members outside their own."""
     ends = [F.col("hub.node").alias("hub"), F.col("member.node").alias("node")]
     members = postings.where("n > 2").select("signature", "member", *ends)
-    members = _with_component(_with_component(members, components, "hub"), components, "node")
+    members = _with_components(members, components)
     is_stray = (F.col("node_component") != F.col("hub_component")).alias("is_stray")
     members = save_scratch_table(members.select("signature", "member", "node_component", is_stray))
     strays = members.where("is_stray").drop("is_stray").toDF("signature", "stray", "component")
@@ -203,20 +202,24 @@ def _pairs_across_components(postings: DataFrame, components: DataFrame, join: _
     return pairs.select("stray.node", "member.node")
 
 
-def _with_component(rows: DataFrame, components: DataFrame, end: str) -> DataFrame:
-    """The rows are narrow and get one match each, so adaptive execution can split a hot hub."""
-    return rows.join(components.toDF(end, f"{end}_component"), end)
+def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    rows = _salted_join(rows, components.toDF("hub", "hub_component"), "hub", "node")
+    return rows.join(components.toDF("node", "node_component"), "node")
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join on a key that a large group of copies would otherwise take to one task."""
+    return plan_lookup(rows, [key], [spread_by], small_table=False)(table)
 
 
 def _label_documents(sets: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
     members = nodes.select("node", "digest", "first", "copies").join(components, "node")
     summary = F.min("first").alias("leader"), F.sum("copies").alias("group_size")
-    groups = members.join(members.groupBy("component").agg(*summary), "component")
+    groups = _salted_join(members, members.groupBy("component").agg(*summary), "component", "node")
     groups = groups.select("digest", "leader", "group_size")
 
     rows = sets.select("doc_id", "text_hash", "size", "digest")
-    linked = rows.where("digest is not null")
-    linked = plan_lookup(linked, ["digest"], ["doc_id", "text_hash"], small_table=False)(groups)
+    linked = _salted_join(rows.where("digest is not null"), groups, "digest", "doc_id")
     alone = rows.where("digest is null").withColumns({"leader": _place(), "group_size": F.lit(1)})
     return linked.unionByName(alone).select(
         "doc_id",
