@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.operators.skew import keep_matching, lookup
+from recordflow.sources.scratch import materialize
+
 _SIDES = ("chosen", "rejected")
 _LAST_TURN = 2**63 - 1
 
@@ -70,11 +73,10 @@ def format_preferences(
     completion. Other columns are ignored, and no rows give no rows.
     """
     template = template or ChatTemplate()
-    segments = _segments(chosen, rejected, turns_per_row)
-    differs = F.col("chosen") != F.col("rejected")
-    forks = segments.groupBy("conv_id").agg(F.min(F.when(differs, F.col("segment"))))
-    forks = forks.toDF("forked_id", "fork")
-    segments = segments.join(forks, F.col("conv_id").eqNullSafe(F.col("forked_id")))
+    turns = _turns(chosen, "chosen", turns_per_row).unionByName(
+        _turns(rejected, "rejected", turns_per_row), allowMissingColumns=True
+    )
+    segments = lookup(_segments(turns), _forks(turns), ["conv_id"], spread_by=["segment"])
 
     agreements = F.zip_with("chosen", "rejected", lambda left, right: left.eqNullSafe(right))
     in_common = F.array_position(F.array_append(agreements, False), False).cast("int") - 1
@@ -94,20 +96,25 @@ def format_preferences(
     return formatted.withColumn("usable", usable)
 
 
-def _segments(chosen: DataFrame, rejected: DataFrame, turns_per_row: int) -> DataFrame:
-    """Per conversation and segment, each side's (role, text) in order."""
-
-    def turns_of(rows: DataFrame, side: str) -> DataFrame:
-        number = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
-        said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-        return rows.select(
-            "conv_id",
-            F.call_function("div", number, F.lit(turns_per_row)).alias("segment"),
-            F.struct(number.alias("number"), said.alias("said")).alias(side),
-        )
-
-    both = turns_of(chosen, "chosen").unionByName(
-        turns_of(rejected, "rejected"), allowMissingColumns=True
+def _turns(rows: DataFrame, side: str, turns_per_row: int) -> DataFrame:
+    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
+    said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    return rows.select(
+        "conv_id",
+        F.call_function("div", number, F.lit(turns_per_row)).alias("segment"),
+        F.struct(number.alias("number"), said.alias("said")).alias(side),
     )
+
+
+def _segments(turns: DataFrame) -> DataFrame:
+    """Per conversation and segment, each side's (role, text) in order."""
     in_order = [F.sort_array(F.collect_set(side))["said"].alias(side) for side in _SIDES]
-    return both.groupBy("conv_id", "segment").agg(*in_order)
+    return turns.groupBy("conv_id", "segment").agg(*in_order)
+
+
+def _forks(turns: DataFrame) -> DataFrame:
+    """For the few pairs with further segments, the first segment in which the sides differ."""
+    long_pairs = materialize(turns.where("segment != 0").select("conv_id").distinct())
+    segments = _segments(keep_matching(turns, long_pairs, spread_by=["segment"]))
+    differing = segments.where(F.col("chosen") != F.col("rejected"))
+    return differing.groupBy("conv_id").agg(F.min("segment").alias("fork"))
