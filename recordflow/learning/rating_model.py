@@ -4,7 +4,7 @@ The model is a ridge regression, fitted by L-BFGS. Terms are hashed, so every on
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,19 +30,28 @@ _TOLERANCE, _NO_STEP_LIMIT = 1e-4, 2**31 - 1
 def estimate_ratings(records: DataFrame) -> DataFrame:
     """One row per film with its `split`, its `rating` if that is known, and its `estimate`."""
     rating = F.when(F.col("rating").between(_LOWEST, _HIGHEST), F.col("rating"))
-    numbers = _numbers()
+    added = {"rating": rating, "split": split(rating), "terms": F.concat("terms", _as_terms())}
     films = with_plot_terms(lead_rows(records)).drop("image", "plot")
-    films = materialize(films.withColumns({"rating": rating, "split": split(rating), **numbers}))
+    films = materialize(films.withColumns(added))
 
     train = films.where(in_split("train"))
     if train_rows := train.count():
-        estimated = _fit(train, train_rows, list(numbers)).transform(films)
+        estimated = _fit(train, train_rows).transform(films)
         estimate = _clamp(F.col("prediction"), _LOWEST, _HIGHEST)
     else:
         estimated, estimate = films, F.lit(None).cast("double")
     return estimated.select(*FILM_KEY, "split", "rating", estimate.alias("estimate"))
 
 
+def _as_terms() -> Column:
+    """Each numeric feature as a term of its own, repeated as often as its rounded value.
+
+    A `VectorAssembler` would instead name every hash slot, and send these names with each task.
+    """
+    counts = {f"#{name}": F.round(value).cast("int") for name, value in _numbers().items()}
+    return F.concat(*(F.array_repeat(F.lit(term), count) for term, count in counts.items()))
+
+
 def _numbers() -> dict[str, Column]:
     """The numeric features. An impossible value counts as 0 and raises a flag instead."""
     year_is_known = F.col("year").between(FIRST_YEAR, LAST_YEAR)
@@ -59,7 +68,7 @@ def _numbers() -> dict[str, Column]:
     }
 
 
-def _fit(train: DataFrame, train_rows: int, numbers: list[str]) -> PipelineModel:
+def _fit(train: DataFrame, train_rows: int) -> PipelineModel:
     terms = train.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term"))
     slots = min(_SLOTS_PER_TERM << terms.first()[0].bit_length(), _MOST_SLOTS)
     regression = LinearRegression(
@@ -70,12 +79,8 @@ def _fit(train: DataFrame, train_rows: int, numbers: list[str]) -> PipelineModel
         tol=_TOLERANCE,
         maxIter=_NO_STEP_LIMIT,
     )
-    stages = [
-        HashingTF(numFeatures=slots, inputCol="terms", outputCol="words"),
-        VectorAssembler(inputCols=["words", *numbers], outputCol="features"),
-        regression,
-    ]
-    return Pipeline(stages=stages).fit(train)
+    hashing = HashingTF(numFeatures=slots, inputCol="terms", outputCol="features")
+    return Pipeline(stages=[hashing, regression]).fit(train)
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:
