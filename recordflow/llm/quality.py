@@ -6,8 +6,8 @@ documents, and each hands those it is surest of to the other as training rows. I
 calibrated on labels that they weren't fitted to, and combined by how much each turns out to know.
 """
 
+import math
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ from recordflow.llm import quality_views, ragged
 from recordflow.llm.documents import text_hash, texts_of, whole_text
 from recordflow.llm.logistic import LogisticModel, fit_logistic, sigmoid
 from recordflow.llm.workers import prepare_workers
+from recordflow.operators.groups import top_per_group
+from recordflow.operators.skew import plan_lookup
 from recordflow.sources.scratch import save_scratch_table
 
 VIEWS = {"content": quality_views.CONTENT_SIZE, "metadata": quality_views.METADATA_SIZE}
@@ -44,6 +46,13 @@ class CoTraining:
     confidence: float = 0.9
     pseudo_weight: float = 0.2
 
+    def __post_init__(self):
+        # Spark cuts longer top lists only after the shuffle, in one task each.
+        if not 0 < self.per_exchange <= 1000:
+            raise ValueError("An exchange hands over 1 to 1000 documents per class")
+        if not 0.5 < self.confidence < 1:
+            raise ValueError("The confidence must lie between 0.5 and 1")
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -78,8 +87,8 @@ def score_quality(
     are kept. Rows with null ids are unlabelled, and repeated rows get the same scores. Other
     columns are ignored, and no rows give no rows.
     """
-    described = _describe_all(docs)
-    model = _co_train(described, labels, settings or CoTraining())
+    described = _describe_all(docs, labels)
+    model = _co_train(described, settings or CoTraining())
     scored = described.select("doc_id", model.scores(F.col("views")).alias("scores"))
     return scored.select("doc_id", "scores.*", (F.col("scores.score") >= threshold).alias("keep"))
 
@@ -88,16 +97,17 @@ def train_quality_model(
     docs: DataFrame, labels: DataFrame, settings: CoTraining | None = None
 ) -> QualityModel:
     """The model of `score_quality`, for use on these or on other documents."""
-    return _co_train(_describe_all(docs), labels, settings or CoTraining())
+    return _co_train(_describe_all(docs, labels), settings or CoTraining())
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns, that score `threshold` or more. Nothing is shuffled."""
-    prepare_workers(docs.sparkSession)
     return docs.where(model.scores(_views(docs))["score"] >= threshold)
 
 
 def _views(docs: DataFrame) -> Column:
+    prepare_workers(docs.sparkSession)
+
     @F.arrow_udf("content binary, metadata binary, is_blank boolean")
     def describe(rows: pa.Array) -> pa.Array:
         pages = pa.RecordBatch.from_struct_array(rows)
@@ -113,15 +123,18 @@ def _views(docs: DataFrame) -> Column:
     return describe(F.struct(whole_text().alias("text"), n_chars, *categories))
 
 
-def _describe_all(docs: DataFrame) -> DataFrame:
-    return save_scratch_table(texts_of(docs, text_hash(), _views(docs).alias("views")).drop("text"))
+def _describe_all(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every row's `views`, and its `label` if it has one."""
+    quality = F.col("quality").cast("int")
+    known = labels.where(quality.isin(0, 1) & F.col("doc_id").isNotNull())
+    known = known.groupBy("doc_id").agg(F.avg(quality).alias("label"))
+    rows = texts_of(docs, text_hash(), _views(docs).alias("views")).drop("text")
+    with_labels = plan_lookup(rows, ["doc_id"], ["text_hash"], small_table=False)
+    return save_scratch_table(with_labels(known))
 
 
-def _co_train(described: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel:
-    known = labels.where(F.col("quality").cast("int").isin(0, 1))
-    known = known.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("label"))
-    texts = described.where(~F.col("views.is_blank"))
-    rows = save_scratch_table(texts.join(known, "doc_id", "left"))
+def _co_train(described: DataFrame, settings: CoTraining) -> QualityModel:
+    rows = described.where(~F.col("views.is_blank"))
     sample = rows.where("label is not null").orderBy(F.xxhash64("doc_id", "text_hash"))
     sample = sample.limit(settings.most_labels).select("text_hash", "views", "label").toArrow()
 
@@ -147,16 +160,17 @@ def _surest(
         log_odds[np.isin(hashes.to_numpy(), used)] = 0
         return pa.StructArray.from_arrays(list(log_odds.T), list(VIEWS))
 
-    judged = unlabelled.withColumn("log_odds", judge("views", "text_hash"))
-    least = float(np.log(settings.confidence / (1 - settings.confidence)))
-
-    def top(view: str, label: float) -> DataFrame:
-        sureness = F.col("log_odds")[view] * (2 * label - 1)
-        sure = judged.where(sureness >= least).orderBy(sureness.desc(), "text_hash")
-        named = [F.lit(label).alias("label"), F.lit(view).alias("teacher")]
-        return sure.limit(settings.per_exchange).select("text_hash", "views", *named)
-
-    picks = reduce(DataFrame.union, (top(view, label) for view in VIEWS for label in (0.0, 1.0)))
+    def opinion(view: str) -> Column:
+        log_odds = F.col("log_odds")[view]
+        label = (log_odds > 0).cast("double").alias("label")
+        return F.struct(F.lit(view).alias("teacher"), label, F.abs(log_odds).alias("sureness"))
+
+    judged = unlabelled.select("text_hash", "views", judge("views", "text_hash").alias("log_odds"))
+    opinions = judged.select("text_hash", "views", F.inline(F.array(*map(opinion, VIEWS))))
+    least = math.log(settings.confidence / (1 - settings.confidence))
+    sure, order = opinions.where(F.col("sureness") >= least), [F.desc("sureness"), "text_hash"]
+    picks = top_per_group(sure, ["teacher", "label"], order, settings.per_exchange)
+    picks = picks.select("text_hash", "views", "label", "teacher")
     return picks.toArrow().sort_by([("teacher", "ascending"), ("text_hash", "ascending")])
 
 
