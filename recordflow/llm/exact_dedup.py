@@ -202,7 +202,8 @@ def _build(
         return in_key_order.mapInArrow(file_entries, from_arrow_schema(_FILED_ENTRY))
 
     # Merged before the shuffle as well, so that an owner gets a text once per task at most.
-    owned = merged(entries).repartition(len(np.unique(directory.slots)), "bucket")
+    # Bucket numbers are all but consecutive, and so deal out more evenly than their hashes.
+    owned = merged(entries).repartitionById(len(np.unique(directory.slots)), "bucket")
     merged(owned).write.partitionBy("bucket").parquet(f"{path}/buckets", compression="zstd")
     slots = pa.table({"slot": np.arange(len(directory.slots)), "bucket": directory.slots})
     spark.createDataFrame(slots).coalesce(1).write.parquet(f"{path}/directory")
