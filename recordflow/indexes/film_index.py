@@ -1,5 +1,7 @@
 """An index with one current document per film, in place of one per message."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,16 @@ from recordflow.sources.keyed_table import KeyedTable
 _FILM_DOCUMENT = f"{STREAM_DOCUMENT_BODY}, as_of timestamp, action string"
 
 
-def latest_documents(documents: DataFrame, schema: str = RECORD) -> DataFrame:
-    """Each film's most recently indexed document, decoded into the fields of `schema`."""
-    records = decode_documents(documents.select("doc_id", "indexed_at", "body"), schema)
+def latest_documents(
+    documents: DataFrame, schema: str = RECORD, per: Sequence[str] = ()
+) -> DataFrame:
+    """Each film's most recently indexed document, decoded into the fields of `schema`.
+
+    With `per`, a film has one for each value of these columns.
+    """
+    records = decode_documents(documents.select(*per, "doc_id", "indexed_at", "body"), schema)
     films = records.where(names_a_film()).drop("body")
-    return greatest_per_group(films, FILM_KEY, ["indexed_at", "doc_id"])
+    return greatest_per_group(films, [*per, *FILM_KEY], ["indexed_at", "doc_id"])
 
 
 class FilmIndex:

@@ -1,9 +1,11 @@
-"""Counting, compacting, expiring and rechecking indexes. A stream may keep appending meanwhile."""
+"""Counting, compacting, expiring and rechecking indexes. A stream may keep appending meanwhile.
+
+Each job works on all indexes at once, so its plan doesn't grow with their number.
+"""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Sequence
 from datetime import timedelta
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,7 @@ from recordflow.operators.cleaning import fill_missing, with_decade
 from recordflow.operators.codec import decode_documents
 from recordflow.operators.rules import LAST_YEAR, batch_rules, breaks_any, stream_rules
 from recordflow.schemas import INDEX_DOCUMENT, RECORD, RECORD_FIELDS
-from recordflow.session import run_together
-from recordflow.sources.document_index import READ_ERRORS, STREAM_INDEX, FolderIndex, IndexCatalog
+from recordflow.sources.document_index import READ_ERRORS, STREAM_INDEX, IndexCatalog, IndexSnapshot
 from recordflow.sources.folder_table import FolderTable
 from recordflow.sources.literals import literal_rows
 from recordflow.sources.scratch import materialize
@@ -23,8 +24,7 @@ from recordflow.sources.scratch import materialize
 RETENTION = timedelta(days=14)
 
 _SIZE = "index_name string, readable boolean, documents bigint, last_indexed_at timestamp"
-_SURVIVOR = f"{INDEX_DOCUMENT}, copies bigint, last_indexed_at timestamp"
-_FINDING = "doc_id string, index_name string, action string, old_decade int, new_decade int"
+_DOCUMENT_COLUMNS = ("doc_id", "index_name", "indexed_at", "body")
 
 _log = logging.getLogger(__name__)
 
@@ -36,71 +36,17 @@ def removed_documents(spark: SparkSession, path: str) -> FolderTable:
 
 def index_sizes(catalog: IndexCatalog, expected: Iterable[str] = ()) -> DataFrame:
     """The size of every stored or expected index. One that can't be read is reported as such."""
-    return _for_each(catalog, sorted({*catalog.names(), *expected}), _size, _SIZE)
+    return _sizes(catalog, sorted({*catalog.names(), *expected}))
 
 
 def compact_indexes(catalog: IndexCatalog) -> DataFrame:
     """Keep the first of each index's documents with equal records. Returns those that are kept."""
-    return _for_each(catalog, catalog.names(), _compact, _SURVIVOR)
-
-
-def revalidate_indexes(
-    catalog: IndexCatalog, quarantine: FolderTable, last_year: int = LAST_YEAR
-) -> DataFrame:
-    """Drop documents that break today's rules and correct decades. Returns what was done."""
-    job = partial(_revalidate, quarantine=quarantine, last_year=last_year)
-    return _for_each(catalog, catalog.names(), job, _FINDING)
-
-
-def expire_documents(
-    catalog: IndexCatalog, archive: FolderTable, keep: timedelta = RETENTION
-) -> DataFrame:
-    """Move documents to the archive that are older, by more than `keep`, than their index's newest.
-
-    Each film's latest document stays, however old, so that no film drops out of search. Returns
-    the documents that were moved.
-    """
-    job = partial(_expire, archive=archive, keep=keep)
-    return _for_each(catalog, catalog.names(), job, INDEX_DOCUMENT)
-
-
-def _for_each(
-    catalog: IndexCatalog,
-    names: Iterable[str],
-    job: Callable[[FolderIndex, str], DataFrame],
-    schema: str,
-) -> DataFrame:
-    """Run a job on the indexes side by side, and put their reports together."""
-    empty = literal_rows(catalog.spark, schema)
-
-    def report(name: str) -> DataFrame:
-        return job(catalog[name], name).withColumn("index_name", F.lit(name)).select(empty.columns)
-
-    reports = run_together(catalog.spark, *(partial(report, name) for name in names))
-    return reduce(DataFrame.union, reports, empty)
-
-
-def _size(index: FolderIndex, name: str) -> DataFrame:
-    try:
-        if index.exists():
-            size = index.read().agg(
-                F.lit(True).alias("readable"),
-                F.count("*").alias("documents"),
-                F.max("indexed_at").alias("last_indexed_at"),
-            )
-            return materialize(size)
-    except READ_ERRORS as error:
-        _log.warning("Could not read the index %r: %s", name, error)
-    return literal_rows(index.spark, _SIZE, [(name, False, 0, None)])
-
-
-def _compact(index: FolderIndex, name: str) -> DataFrame:
-    state = index.commits()
-    documents = index.read(state)
+    snapshot = IndexSnapshot(catalog)
+    documents = snapshot.read()
     earliest = F.min(F.struct("indexed_at", "doc_id", F.struct(*documents.columns).alias("whole")))
     survivors = materialize(
         decode_documents(documents, RECORD)
-        .groupBy(*RECORD_FIELDS)
+        .groupBy("index_name", *RECORD_FIELDS)
         .agg(
             earliest["whole"].alias("kept"),
             F.count("*").alias("copies"),
@@ -108,37 +54,21 @@ def _compact(index: FolderIndex, name: str) -> DataFrame:
         )
         .select("kept.*", "copies", "last_indexed_at")
     )
-    index.replace(survivors.select(documents.columns), based_on=state)
-    return survivors
+    snapshot.replace(survivors.select(documents.columns))
+    return survivors.select(*_DOCUMENT_COLUMNS, "copies", "last_indexed_at")
 
 
-def _expire(index: FolderIndex, name: str, archive: FolderTable, keep: timedelta) -> DataFrame:
-    state = index.commits()
-    documents = index.read(state)
-    latest = latest_documents(documents, "title string, year int")
-    age = micros_between("indexed_at", documents.agg(F.max("indexed_at")).scalar())
-    marked = materialize(
-        documents.join(latest.select("doc_id", F.lit(True).alias("is_latest")), "doc_id", "left")
-        .withColumn("expires", (age > micros(keep)) & F.col("is_latest").isNull())
-        .drop("is_latest")
-    )
-    expired = marked.where("expires").drop("expires")
-    if not expired.isEmpty():
-        _set_aside(expired, name, archive)
-        index.replace(marked.where(~F.col("expires")).drop("expires"), based_on=state)
-    return expired
-
-
-def _revalidate(
-    index: FolderIndex, name: str, quarantine: FolderTable, last_year: int
+def revalidate_indexes(
+    catalog: IndexCatalog, quarantine: FolderTable, last_year: int = LAST_YEAR
 ) -> DataFrame:
-    state = index.commits()
-    documents = index.read(state)
+    """Drop documents that break today's rules and correct decades. Returns what was done."""
+    snapshot = IndexSnapshot(catalog)
+    documents = snapshot.read()
     records = with_decade(decode_documents(documents).withColumnRenamed("decade", "old_decade"))
-    if name == STREAM_INDEX:
-        records, fails = fill_missing(records), breaks_any(stream_rules(last_year))
-    else:
-        fails = breaks_any(batch_rules(last_year))
+    # The batch judges records as they are, and the stream after filling them.
+    records = fill_missing(records.withColumn("fails_batch", breaks_any(batch_rules(last_year))))
+    is_streamed = F.col("index_name") == STREAM_INDEX
+    fails = F.when(is_streamed, breaks_any(stream_rules(last_year))).otherwise(F.col("fails_batch"))
     has_wrong_decade = ~F.col("old_decade").eqNullSafe(F.col("decade"))
     checked = materialize(
         records.select(
@@ -150,20 +80,64 @@ def _revalidate(
     )
     action = F.col("action")
     findings = checked.where(action.isNotNull())
-    if findings.isEmpty():
-        return findings
+    if changed := _index_names(findings):
+        _set_aside(checked.where(action == "drop"), quarantine)
+        body = F.col("body")
+        body = F.when(action == "fix_decade", _with_new_decade(body)).otherwise(body)
+        kept = checked.where(~action.eqNullSafe("drop")).withColumn("body", body)
+        snapshot.replace(kept.select(documents.columns), changed)
+    return findings.select("doc_id", "index_name", "action", "old_decade", "new_decade")
+
+
+def expire_documents(
+    catalog: IndexCatalog, archive: FolderTable, keep: timedelta = RETENTION
+) -> DataFrame:
+    """Move documents to the archive that are older, by more than `keep`, than their index's newest.
+
+    Each film's latest document stays, however old, so that no film drops out of search. Returns
+    the documents that were moved.
+    """
+    snapshot = IndexSnapshot(catalog)
+    documents, key = snapshot.read(), ["index_name", "doc_id"]
+    latest = latest_documents(documents, "title string, year int", per=["index_name"])
+    # One row per index.
+    newest = documents.groupBy("index_name").agg(F.max("indexed_at").alias("newest"))
+    is_old = micros_between("indexed_at", "newest") > micros(keep)
+    marked = materialize(
+        documents.join(F.broadcast(newest), "index_name")
+        .join(latest.select(*key, F.lit(True).alias("is_latest")), key, "left")
+        .select(*documents.columns, (is_old & F.col("is_latest").isNull()).alias("expires"))
+    )
+    expired = marked.where("expires").select(*_DOCUMENT_COLUMNS)
+    if changed := _index_names(expired):
+        _set_aside(expired, archive)
+        snapshot.replace(marked.where(~F.col("expires")).drop("expires"), changed)
+    return expired
+
+
+def _sizes(catalog: IndexCatalog, names: Sequence[str]) -> DataFrame:
+    """If the common scan fails, the indexes are halved until the unreadable ones are found."""
+    try:
+        snapshot = IndexSnapshot(catalog, names)
+        figures = F.count("*").alias("documents"), F.max("indexed_at").alias("last_indexed_at")
+        counted = materialize(snapshot.read().groupBy("index_name").agg(*figures))
+    except READ_ERRORS as error:
+        if len(names) > 1:
+            return _sizes(catalog, names[::2]).union(_sizes(catalog, names[1::2]))
+        _log.warning("Could not read the index %s: %s", names, error)
+        return literal_rows(catalog.spark, _SIZE, [(name, False, 0, None) for name in names])
+    listed = [(name, snapshot.has(name)) for name in names]
+    listed = literal_rows(catalog.spark, "index_name string, readable boolean", listed)
+    return listed.join(counted, "index_name", "left").fillna({"documents": 0})
+
 
-    _set_aside(checked.where(action == "drop"), name, quarantine)
-    body = F.when(action == "fix_decade", _with_new_decade(F.col("body"))).otherwise(F.col("body"))
-    kept = checked.where(~action.eqNullSafe("drop")).withColumn("body", body)
-    index.replace(kept.select(documents.columns), based_on=state)
-    return findings
+def _index_names(documents: DataFrame) -> list[str]:
+    return [name for (name,) in documents.select("index_name").distinct().collect()]
 
 
-def _set_aside(documents: DataFrame, name: str, removed: FolderTable) -> None:
+def _set_aside(documents: DataFrame, removed: FolderTable) -> None:
     """Store documents before they leave the index. A rerun after a crash stores none twice."""
-    named = documents.withColumn("index_name", F.lit(name))
-    removed.append(named.join(removed.read(), ["index_name", "doc_id"], "left_anti"))
+    removed.append(documents.join(removed.read(), ["index_name", "doc_id"], "left_anti"))
 
 
 def _with_new_decade(body: Column) -> Column:

@@ -4,7 +4,8 @@ import json
 import logging
 import re
 from base64 import b64encode
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from hashlib import sha256
 from typing import Protocol
 from urllib.request import Request, urlopen
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.schemas import DOCUMENT_BODY
-from recordflow.session import run_together
 from recordflow.sources.folder_table import FolderTable
 from recordflow.sources.folders import Folder
+from recordflow.sources.literals import literal_rows
 
 BATCH_INDEX = "movies_batch"
 STREAM_INDEX = "movies_stream"
@@ -33,6 +34,7 @@ _ORIGIN = (
     "snapshot_date date, url string, "
     "message_id bigint, log_partition bigint, log_offset bigint, received_at timestamp"
 )
+_STORED = f"{_DOCUMENT}, {_ORIGIN}"
 
 _log = logging.getLogger(__name__)
 
@@ -49,7 +51,7 @@ class FolderIndex(FolderTable):
     """Documents in a folder. A load appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{_DOCUMENT}, {_ORIGIN}")
+        super().__init__(spark, path, _STORED)
 
     def count(self) -> int:
         return self.read().count() if self.exists() else 0
@@ -112,8 +114,7 @@ class IndexCatalog:
         self._root = Folder(spark, root)
 
     def __getitem__(self, name: str) -> FolderIndex:
-        hint = re.sub(r"\W", "_", name[:32], flags=re.ASCII)
-        return _NamedIndex(self._root / f"index-{hint}-{_digest(name)[:32]}", name)
+        return _NamedIndex(self._root / _folder_name(name), name)
 
     def names(self) -> list[str]:
         files = (self._root / folder / _NAME_FILE for folder in self._root.names("index-*"))
@@ -121,19 +122,73 @@ class IndexCatalog:
 
     def load(self, documents: DataFrame) -> None:
         """Append each document to the index in its `index_name`, without shuffling documents."""
+        with self.sort_into_files(documents) as files_of:
+            for (name,) in documents.select("index_name").dropna().distinct().collect():
+                self[name].append_files(files_of(name))
+
+    @contextmanager
+    def sort_into_files(self, documents: DataFrame) -> Iterator[Callable[[str], Folder]]:
+        """Write a folder per `index_name` in one job. What isn't moved away is dropped on exit."""
         routed = documents.withColumn("index_name", F.sha2("index_name", 256))
         written = (self._root / "unfinished").new_child()
+
+        def files_of(name: str) -> Folder:
+            files = written / f"index_name={_digest(name)}"
+            files.create()
+            return files
+
         try:
-            names, _ = run_together(
-                self.spark,
-                documents.select("index_name").dropna().distinct().collect,
-                lambda: routed.write.partitionBy("index_name").parquet(written.path),
-            )
-            for (name,) in names:
-                self[name].append_files(written / f"index_name={_digest(name)}")
+            routed.write.partitionBy("index_name").parquet(written.path)
+            yield files_of
         finally:
             written.discard()
 
 
+class IndexSnapshot:
+    """Some indexes as they are now. However many, one scan reads and one job rewrites them."""
+
+    def __init__(self, catalog: IndexCatalog, names: Iterable[str] | None = None):
+        self._catalog = catalog
+        self._indexes = {n: catalog[n] for n in (catalog.names() if names is None else names)}
+        self._commits = {name: index.commits() for name, index in self._indexes.items()}
+
+    def has(self, name: str) -> bool:
+        return bool(self._commits[name])
+
+    def read(self) -> DataFrame:
+        """All documents, each with its `index_name`."""
+        spark, states = self._catalog.spark, self._commits.items()
+        folders = [path for name, state in states for path in self._indexes[name].folders(state)]
+        if not folders:
+            return literal_rows(spark, f"{_STORED}, index_name string")
+
+        # A file lies at <index>/data/<commit>/<file>.
+        below_root = F.substring_index(F.col("_metadata.file_path"), "/", -4)
+        scan = spark.read.schema(_STORED).parquet(*folders)
+        scan = scan.withColumn("folder", F.substring_index(below_root, "/", 1))
+        # One row per index, as in this object itself.
+        names = [(_folder_name(name), name) for name in self._indexes]
+        names = literal_rows(spark, "folder string, index_name string", names)
+        return scan.join(F.broadcast(names), "folder").drop("folder")
+
+    def replace(self, documents: DataFrame, names: Iterable[str] | None = None) -> None:
+        """Give the named indexes, or all, their share of `documents`, each in one commit.
+
+        What was appended since the snapshot stays.
+        """
+        names = list(self._indexes if names is None else names)
+        if not names:
+            return
+        wanted = documents.where(F.col("index_name").isin(names))
+        with self._catalog.sort_into_files(wanted) as files_of:
+            for name in names:
+                self._indexes[name].replace_files(files_of(name), based_on=self._commits[name])
+
+
+def _folder_name(name: str) -> str:
+    hint = re.sub(r"\W", "_", name[:32], flags=re.ASCII)
+    return f"index-{hint}-{_digest(name)[:32]}"
+
+
 def _digest(name: str) -> str:
     return sha256(name.encode()).hexdigest()

@@ -128,8 +128,7 @@ class FolderTable:
 
     def append_files(self, files: Folder) -> None:
         """Add a finished folder of files in the table's format, by moving it in."""
-        folder = self._data.new_child()
-        files.move_to(folder)
+        folder = self._move_in(files)
         self._commit(self.version() + 1, _DELTA, folder)
 
     def replace(
@@ -140,7 +139,18 @@ class FolderTable:
         The replaced state stays for readers that are still at it. Older states are removed if
         this object wrote them, so that a stream that keeps replacing a table doesn't fill up.
         """
-        folder = self._write(rows, audit)
+        self._commit_base(self._write(rows, audit), based_on)
+
+    def replace_files(self, files: Folder, based_on: Sequence[Commit] | None = None) -> None:
+        """Like `replace`, for a finished folder of files in the table's format."""
+        self._commit_base(self._move_in(files), based_on)
+
+    def _move_in(self, files: Folder) -> OwnFolder:
+        folder = self._data.new_child()
+        files.move_to(folder)
+        return folder
+
+    def _commit_base(self, folder: OwnFolder, based_on: Sequence[Commit] | None) -> None:
         current = self.commits()
         replaced = current if based_on is None else list(based_on)
         if current[: len(replaced)] != replaced:

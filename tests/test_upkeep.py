@@ -4,9 +4,9 @@ The damaged documents and messages are made up for these tests.
 """
 
 import json
-from unittest.mock import Mock
 import math
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from recordflow.indexes.film_index import FilmIndex
 from recordflow.indexes.upkeep import (
     compact_indexes,
     expire_documents,
+    index_sizes,
     removed_documents,
     revalidate_indexes,
 )
@@ -28,7 +29,7 @@ from recordflow.operators.validation import judge_messages, valid_messages
 from recordflow.plans.drills import PlannedStop, stop
 from recordflow.schemas import INDEX_DOCUMENT, MESSAGE, METRIC_PUSH, PAGE
 from recordflow.snapshots.history import FilmHistory
-from recordflow.sources.document_index import FolderIndex, IndexCatalog
+from recordflow.sources.document_index import FolderIndex, IndexCatalog, IndexSnapshot
 from recordflow.sources.folder_table import FolderTable
 from recordflow.sources.tables import read_table
 from recordflow.sources.topics import FolderTopic
@@ -89,6 +90,41 @@ def test_second_run_on_awkward_documents_changes_nothing(spark, tmp_path, job):
     assert_same_rows(*states)
 
 
+def test_many_indexes_take_no_more_jobs_than_two(spark, tmp_path):
+    context = spark.sparkContext
+
+    def jobs_for(count):
+        names = [f"films/{n} ü" for n in range(count)]
+        documents = [document(doc_id, record(), name) for name in names for doc_id in "ab"]
+        catalog = catalog_of(spark, tmp_path / str(count), documents)
+        context.setLocalProperty("spark.jobGroup.id", f"upkeep-{count}")
+        compact_indexes(catalog)
+        sizes = index_sizes(catalog)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert_same_rows(sizes.drop("last_indexed_at"), [(name, True, 1) for name in names])
+        return len(context.statusTracker().getJobIdsForGroup(f"upkeep-{count}"))
+
+    assert 0 < jobs_for(12) <= jobs_for(2)
+
+
+def test_revalidation_can_empty_an_index_and_leaves_sound_ones_unwritten(spark, tmp_path):
+    documents = [document("a", record(decade=1990)), document("a", record(None), "movies_batch")]
+    catalog = catalog_of(spark, tmp_path, documents)
+    before = catalog["movies_stream"].commits()
+    revalidate_indexes(catalog, removed_documents(spark, f"{tmp_path}/quarantine"))
+    sizes = index_sizes(catalog).drop("last_indexed_at")
+    assert_same_rows(sizes, [("movies_batch", True, 0), ("movies_stream", True, 1)])
+    assert catalog["movies_stream"].commits() == before
+
+
+def test_a_rewrite_keeps_what_was_appended_since_its_snapshot(spark, tmp_path):
+    catalog = catalog_of(spark, tmp_path, [document(doc_id, record()) for doc_id in "ab"])
+    snapshot = IndexSnapshot(catalog)
+    catalog_of(spark, tmp_path, [document("c", record())])
+    snapshot.replace(snapshot.read().where("doc_id != 'a'"))
+    assert_same_rows(catalog["movies_stream"].read().select("doc_id"), [("b",), ("c",)])
+
+
 def test_lost_records_are_republished_once(spark, tmp_path):
     pages = frame(spark, PAGE, [page(1, [entry("A"), entry("B"), entry("B")]), page(2, [entry()])])
     topic = FolderTopic(spark, str(tmp_path))
@@ -117,7 +153,7 @@ def test_expiry_archives_old_documents_but_no_films_latest(spark, tmp_path, monk
     catalog = catalog_of(spark, tmp_path, documents)
     archive = removed_documents(spark, f"{tmp_path}/archive")
     with monkeypatch.context() as patch, pytest.raises(PlannedStop):
-        patch.setattr(FolderIndex, "replace", lambda *_, **__: stop())
+        patch.setattr(FolderIndex, "replace_files", lambda *_, **__: stop())
         expire_documents(catalog, archive, 2 * HOUR)
     assert [expire_documents(catalog, archive, HOUR).count() for _ in range(2)] == [2, 0]
     assert_same_rows(archive.read(), documents[:2])
