@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators.skew import fits_broadcast, repeated_lookup
+from recordflow.operators.skew import fits_broadcast, plan_lookup, repeated_lookup
 from recordflow.sources.scratch import materialize
 
 
@@ -20,11 +20,25 @@ def solve_symmetric(
 
     The method is conjugate gradients, preconditioned by the diagonal. A step is one join and one
     aggregation, and only five sums leave the cluster. A node with very many couplings is salted.
+    Nodes are numbered first, so that the steps don't shuffle their names.
     """
-    equations = materialize(equations)
-    small = fits_broadcast(equations.select("node", "target"))
-    with repeated_lookup(couplings, ["node"], ["other"], small) as with_directions:
-        return _iterate(equations, with_directions, max_residual, max_steps)
+    equations = materialize(equations.withColumn("number", F.monotonically_increasing_id()))
+    numbers = equations.select("node", "number")
+    small = fits_broadcast(numbers)
+    couplings = couplings.select("node", "other", "weight")
+    halfway = _number_and_flip(couplings, numbers, small)
+    couplings = _number_and_flip(halfway if small else materialize(halfway), numbers, small)
+
+    numbered = equations.select(F.col("number").alias("node"), "diagonal", "target")
+    with repeated_lookup(materialize(couplings), ["node"], ["other"], small) as with_directions:
+        solved = _iterate(numbered, with_directions, max_residual, max_steps)
+    return equations.join(solved.toDF("number", "solution"), "number").drop("number")
+
+
+def _number_and_flip(couplings: DataFrame, numbers: DataFrame, small: bool) -> DataFrame:
+    """Number one end of every coupling, and turn it so that the next call numbers the other."""
+    numbered = plan_lookup(couplings, ["node"], ["other"], small)(numbers)
+    return numbered.select("other", "number", "weight").toDF("node", "other", "weight")
 
 
 def _iterate(
@@ -62,7 +76,7 @@ def _iterate(
             F.sum(product * product / diagonal),
         ).first()
         if worst is None or worst <= max_residual:
-            return equations.join(state.select("node", "solution"), "node")
+            return state.select("node", "solution")
 
         step = energy / curvature
         next_energy = energy - 2 * step * overlap + step * step * product_energy
