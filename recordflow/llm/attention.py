@@ -14,6 +14,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from recordflow.llm import ragged
+from recordflow.llm.powers import exp2_in_place
 
 _LARGEST_EXPONENT = 50.0
 _PSEUDO_COUNT = 0.1
@@ -272,7 +273,7 @@ def _exp2(values: np.ndarray, bound: float = math.inf) -> np.ndarray:
     """In place, and safe from overflow. A known bound on the magnitudes saves looking at them."""
     if bound > _LARGEST_EXPONENT and max(values.max(), -values.min()) > _LARGEST_EXPONENT:
         values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values)
-    return np.exp2(values, out=values)
+    return exp2_in_place(values)
 
 
 def _spread_row_sums(values: np.ndarray, width: int) -> np.ndarray:

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from recordflow.llm import queries, ragged
 from recordflow.llm.attention import Architecture, AttentionModel
 from recordflow.llm.lm_scoring import Training, score_documents
+from recordflow.llm.powers import exp2_by_arithmetic, exp2_in_place
 from recordflow.llm.subwords import tokenizer_file
 from tests.llm.corpus import ODD_IDS, ODD_TEXTS, documents, lower_ascii, sample_rows, words_of
 
@@ -32,6 +33,14 @@ def log_probabilities(model, texts):
     return model.log_probabilities(np.array(sum(texts, []), int), bounds)
 
 
+@pytest.mark.parametrize("exp2", [exp2_in_place, exp2_by_arithmetic])
+def test_powers_of_two_are_right_to_one_part_in_a_million(exp2):
+    exponents = np.linspace(-125, 125, 1_000_001, dtype=np.float32).reshape(101, -1)
+    expected = np.exp2(exponents.astype(float))
+    assert exp2(exponents) is exponents
+    np.testing.assert_allclose(exponents, expected, rtol=1e-6)
+
+
 @pytest.mark.parametrize("length", range(9))
 def test_the_probabilities_of_the_next_token_add_up_to_one(model, length):
     start = Random(length).choices(range(IDS), k=length)
