@@ -72,10 +72,23 @@ def format_preferences(
     `conv_id` are one conversation. A side that is missing, or only repeats the other, has an empty
     completion. Other columns are ignored, and no rows give no rows.
     """
+    columns = ("conv_id", "turn", "role", "text")
+    chosen = chosen.select(*columns, F.lit(True).alias("is_chosen"))
+    rejected = rejected.select(*columns, F.lit(False).alias("is_chosen"))
+    return format_labelled_turns(chosen.unionByName(rejected), template, turns_per_row)
+
+
+def format_labelled_turns(
+    labelled: DataFrame, template: ChatTemplate | None = None, turns_per_row: int = 1024
+) -> DataFrame:
+    """`format_preferences` for one table that has both sides, told apart by `is_chosen`.
+
+    A turn where that is null belongs to both sides; all other cases are as described there. If a
+    pair's turns lie together, its sides are shuffled in one row, where the common turns compress
+    to little more than one copy.
+    """
     template = template or ChatTemplate()
-    turns = _turns(chosen, "chosen", turns_per_row).unionByName(
-        _turns(rejected, "rejected", turns_per_row), allowMissingColumns=True
-    )
+    turns = _turns(labelled, turns_per_row)
     segments = lookup(_segments(turns), _forks(turns), ["conv_id"], spread_by=["segment"])
 
     agreements = F.zip_with("chosen", "rejected", lambda left, right: left.eqNullSafe(right))
@@ -96,13 +109,15 @@ def format_preferences(
     return formatted.withColumn("usable", usable)
 
 
-def _turns(rows: DataFrame, side: str, turns_per_row: int) -> DataFrame:
+def _turns(rows: DataFrame, turns_per_row: int) -> DataFrame:
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
     said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    turn, is_chosen = F.struct(number.alias("number"), said.alias("said")), F.col("is_chosen")
     return rows.select(
         "conv_id",
         F.call_function("div", number, F.lit(turns_per_row)).alias("segment"),
-        F.struct(number.alias("number"), said.alias("said")).alias(side),
+        F.when(is_chosen.isNull() | is_chosen, turn).alias("chosen"),
+        F.when(is_chosen.isNull() | ~is_chosen, turn).alias("rejected"),
     )
 
 

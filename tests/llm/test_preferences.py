@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.llm.preferences import ChatTemplate, format_preferences
+from recordflow.llm.preferences import ChatTemplate, format_labelled_turns, format_preferences
 from recordflow.sources.literals import literal_rows
 
 SHORT = ChatTemplate(before_role="[", after_role="]", end_of_turn=".", between_turns=" ")
@@ -34,6 +34,20 @@ def test_worked_example(spark):
     assert masked(row, "rejected") == ["5<|im_end|>"]
 
 
+def test_one_table_with_both_sides_where_unlabelled_turns_are_common(spark):
+    rows = [
+        (1, 0, "system", "Be brief", None),
+        (1, 1, "user", "2+2?", True),
+        (1, 1, "user", "2+2?", False),
+        (1, 2, "assistant", "4", True),
+        (1, 2, "assistant", "5", False),
+    ]
+    schema = "conv_id bigint, turn int, role string, text string, is_chosen boolean"
+    (row,) = format_labelled_turns(literal_rows(spark, schema, rows), SHORT).collect()
+    assert row.prompt == "[system]Be brief. [user]2+2?. "
+    assert (masked(row, "chosen"), masked(row, "rejected")) == (["4."], ["5."])
+
+
 def test_no_python_runs_on_the_executors(spark, capsys):
     some = turns(spark, [(1, 0, "user", "Hi")])
     format_preferences(some, some).explain()
