@@ -117,6 +117,14 @@ def test_revalidation_can_empty_an_index_and_leaves_sound_ones_unwritten(spark,
     assert catalog["movies_stream"].commits() == before
 
 
+def test_a_damaged_index_is_reported_and_the_others_are_still_counted(spark, tmp_path):
+    catalog = catalog_of(spark, tmp_path, [document("1", record(), name) for name in "abc"])
+    for file in Path(catalog["b"].path).rglob("*.parquet"):
+        file.write_bytes(b"damaged")
+    sizes = index_sizes(catalog, expected=["absent"]).drop("last_indexed_at")
+    assert_same_rows(sizes, [("a", True, 1), ("b", False, 0), ("c", True, 1), ("absent", False, 0)])
+
+
 def test_a_rewrite_keeps_what_was_appended_since_its_snapshot(spark, tmp_path):
     catalog = catalog_of(spark, tmp_path, [document(doc_id, record()) for doc_id in "ab"])
     snapshot = IndexSnapshot(catalog)
