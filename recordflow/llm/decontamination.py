@@ -89,13 +89,13 @@ class WindowSet:
 
     def search(self, texts: pa.Array) -> pa.StructArray:
         words = _normalised_words(texts)
-        is_hit, pairs = np.zeros(len(words.codes), bool), np.zeros(0, np.int64)
+        is_hit, found = np.zeros(len(words.codes), bool), _GrowingSet()
         n_items = max(len(self._ids), 1)
         for starts, width, items in self._occurrences(words):
             is_hit[starts[:, None] + np.arange(width)] = True
-            pairs = np.union1d(pairs, _owners(words, starts) * n_items + items)
+            found.add(_owners(words, starts) * n_items + items)
 
-        hits = np.flatnonzero(is_hit)
+        hits, pairs = np.flatnonzero(is_hit), found.members()
         numbers = (hits - words.bounds[_owners(words, hits)]).astype(np.int32)
         item_bounds = np.searchsorted(pairs // n_items, np.arange(len(texts) + 1))
         columns = [
@@ -129,6 +129,24 @@ class WindowSet:
         return np.append(False, equal & (items[1:] == items[:-1]))
 
 
+class _GrowingSet:
+    """Integers that come in many small arrays. They are sorted only as their number doubles."""
+
+    def __init__(self):
+        self._parts, self._unsorted = [np.zeros(0, np.int64)], 0
+
+    def add(self, numbers: np.ndarray) -> None:
+        self._parts.append(numbers)
+        self._unsorted += len(numbers)
+        if self._unsorted > len(self._parts[0]):
+            self._parts, self._unsorted = [self.members()], 0
+
+    def members(self) -> np.ndarray:
+        """Distinct and ascending."""
+        numbers = np.sort(np.concatenate(self._parts))
+        return numbers[ragged.run_starts(numbers)]
+
+
 def _scan(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """Each `row` with what was `found` in it.
 

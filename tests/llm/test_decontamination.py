@@ -104,3 +104,11 @@ def test_documents_and_spans_are_removed(spark):
     assert_same_rows(drop_contaminated(docs, items), docs.where("doc_id > 1"))
     cut = [(1, "So: ! " + prose(1, 37)), (2, " " + prose(2, 39)), (3, None)]
     assert_same_rows(cut_contaminated_spans(docs, items), documents(spark, cut))
+
+
+def test_an_instruction_that_many_items_share(spark):
+    instruction = prose(0, 14)
+    items = [(n, f"{instruction} {prose(n + 1, 13)}") for n in range(600)]
+    rows = [(1, f"{instruction} " * 5), (2, items[7][1]), (3, prose(9, 13)), (4, prose(900, 40))]
+    found = find_contamination(documents(spark, rows), literal_rows(spark, ITEM, items))
+    assert sorted(found.collect()) == list(brute_force(rows, items))
