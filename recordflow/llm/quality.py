@@ -7,7 +7,9 @@ calibrated on labels that they weren't fitted to, and combined by how much each
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +21,17 @@ from recordflow.llm import quality_views, ragged
 from recordflow.llm.documents import text_hash, texts_of, whole_text
 from recordflow.llm.logistic import LogisticModel, fit_logistic, sigmoid
 from recordflow.llm.workers import prepare_workers
-from recordflow.operators.groups import top_per_group
-from recordflow.operators.skew import plan_lookup
+from recordflow.operators.groups import greatest_per_group, top_per_group
 from recordflow.sources.scratch import save_scratch_table
 
 VIEWS = {"content": quality_views.CONTENT_SIZE, "metadata": quality_views.METADATA_SIZE}
 
 _OTHER_VIEW = {"content": "metadata", "metadata": "content"}
 _STORED_AS = np.dtype("<f2")
+_DESCRIPTION = "content binary, metadata binary, is_blank boolean"
+_PICKS = (
+    f"text_hash bigint, views struct<{_DESCRIPTION}>, sureness double, label double, teacher string"
+)
 _SCORES = "content_score double, metadata_score double, score double"
 _PENALTY = 0.05
 _FOLDS = 3
@@ -34,10 +39,11 @@ _FOLDS = 3
 
 @dataclass(frozen=True)
 class CoTraining:
-    """`most_labels` bounds the labelled rows that are fitted to; they are chosen by hash.
+    """`most_labels` bounds the labelled documents that are fitted to; they are chosen by hash.
 
-    In an exchange, a view hands over up to `per_exchange` documents of each class. It must give
-    them a probability of `confidence`, and they count `pseudo_weight` as much as a true label.
+    All other texts count as unlabelled. In an exchange, a view hands over up to `per_exchange`
+    distinct ones of each class. It must give them a probability of `confidence`, and they count
+    `pseudo_weight` as much as a true label.
     """
 
     most_labels: int = 20_000
@@ -82,13 +88,14 @@ def score_quality(
     """For each row: `doc_id`, `content_score`, `metadata_score`, `score` and `keep`.
 
     `labels` has `doc_id` and `quality`, 0 or 1. Null labels are left out, and those of one id are
-    averaged. `docs` may have `source`, `lang` and `n_chars`; null or missing ones count as a value
-    of their own. A null or blank text scores 0. Without any labels, other texts score one half and
-    are kept. Rows with null ids are unlabelled, and repeated rows get the same scores. Other
-    columns are ignored, and no rows give no rows.
+    averaged. A label counts once, however many rows have its id; if their texts differ, it goes to
+    one of them, chosen by hash. `docs` may have `source`, `lang` and `n_chars`; null or missing
+    ones count as a value of their own. A null or blank text scores 0. Without any labels, other
+    texts score one half and are kept. Rows with null ids are unlabelled, and repeated rows get the
+    same scores. Other columns are ignored, and no rows give no rows.
     """
-    described = _describe_all(docs, labels)
-    model = _co_train(described, settings or CoTraining())
+    described = _describe_all(docs)
+    model = _co_train(described, labels, settings or CoTraining())
     scored = described.select("doc_id", model.scores(F.col("views")).alias("scores"))
     return scored.select("doc_id", "scores.*", (F.col("scores.score") >= threshold).alias("keep"))
 
@@ -97,7 +104,7 @@ def train_quality_model(
     docs: DataFrame, labels: DataFrame, settings: CoTraining | None = None
 ) -> QualityModel:
     """The model of `score_quality`, for use on these or on other documents."""
-    return _co_train(_describe_all(docs, labels), settings or CoTraining())
+    return _co_train(_describe_all(docs), labels, settings or CoTraining())
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -108,7 +115,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
 def _views(docs: DataFrame) -> Column:
     prepare_workers(docs.sparkSession)
 
-    @F.arrow_udf("content binary, metadata binary, is_blank boolean")
+    @F.arrow_udf(_DESCRIPTION)
     def describe(rows: pa.Array) -> pa.Array:
         pages = pa.RecordBatch.from_struct_array(rows)
         views = quality_views.content_view(pages["text"]), quality_views.metadata_view(pages)
@@ -123,55 +130,71 @@ def _views(docs: DataFrame) -> Column:
     return describe(F.struct(whole_text().alias("text"), n_chars, *categories))
 
 
-def _describe_all(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every row's `views`, and its `label` if it has one."""
-    quality = F.col("quality").cast("int")
-    known = labels.where(quality.isin(0, 1) & F.col("doc_id").isNotNull())
-    known = known.groupBy("doc_id").agg(F.avg(quality).alias("label"))
-    rows = texts_of(docs, text_hash(), _views(docs).alias("views")).drop("text")
-    with_labels = plan_lookup(rows, ["doc_id"], ["text_hash"], small_table=False)
-    return save_scratch_table(with_labels(known))
+def _describe_all(docs: DataFrame) -> DataFrame:
+    """Every row's `doc_id`, `text_hash` and `views`."""
+    return save_scratch_table(texts_of(docs, text_hash(), _views(docs).alias("views")).drop("text"))
 
 
-def _co_train(described: DataFrame, settings: CoTraining) -> QualityModel:
+def _co_train(described: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel:
     rows = described.where(~F.col("views.is_blank"))
-    sample = rows.where("label is not null").orderBy(F.xxhash64("doc_id", "text_hash"))
-    sample = sample.limit(settings.most_labels).select("text_hash", "views", "label").toArrow()
+    sample = _labelled_sample(rows, labels, settings.most_labels)
 
     taught = {view: sample.slice(0, 0) for view in VIEWS}
     for _ in range(settings.exchanges):
         models = {view: _fit(view, sample, taught[view], settings) for view in VIEWS}
-        used = np.concatenate([table["text_hash"].to_numpy() for table in taught.values()])
-        picks = _surest(rows.where("label is null"), models, used, settings)
+        # Copies of labelled texts are no lessons either: they would leak into the calibration.
+        used = pa.concat_tables([sample, *taught.values()])["text_hash"].to_numpy()
+        picks = _surest(rows, models, used, settings)
         for teacher, pupil in _OTHER_VIEW.items():
             lesson = picks.filter(pc.field("teacher") == teacher).drop_columns("teacher")
             taught[pupil] = pa.concat_tables([taught[pupil], lesson.cast(sample.schema)])
     return _calibrate(sample, taught, settings)
 
 
+def _labelled_sample(rows: DataFrame, labels: DataFrame, most: int) -> pa.Table:
+    """`text_hash`, `views` and `label` for up to `most` ids, chosen by shuffling ids alone."""
+    quality = F.col("quality").cast("int")
+    known = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(F.avg(quality).alias("label"))
+    texts = rows.groupBy("doc_id").agg(F.min("text_hash").alias("text_hash"))
+    chosen = texts.join(known, "doc_id").orderBy(F.xxhash64("doc_id", "text_hash")).limit(most)
+    labelled = rows.join(F.broadcast(save_scratch_table(chosen)), ["doc_id", "text_hash"])
+    sample = greatest_per_group(labelled, ["doc_id"], ["views"]).toArrow().sort_by("doc_id")
+    return sample.select(["text_hash", "views", "label"])
+
+
 def _surest(
-    unlabelled: DataFrame, models: dict[str, LogisticModel], used: np.ndarray, settings: CoTraining
+    rows: DataFrame, models: dict[str, LogisticModel], used: np.ndarray, settings: CoTraining
 ) -> pa.Table:
-    """Each view's most confident texts of each class, among those not `used` before."""
-
-    @F.arrow_udf("content double, metadata double")
-    def judge(rows: pa.Array, hashes: pa.Array) -> pa.Array:
-        log_odds = _log_odds(models, rows)
-        log_odds[np.isin(hashes.to_numpy(), used)] = 0
-        return pa.StructArray.from_arrays(list(log_odds.T), list(VIEWS))
-
-    def opinion(view: str) -> Column:
-        log_odds = F.col("log_odds")[view]
-        label = (log_odds > 0).cast("double").alias("label")
-        return F.struct(F.lit(view).alias("teacher"), label, F.abs(log_odds).alias("sureness"))
-
-    judged = unlabelled.select("text_hash", "views", judge("views", "text_hash").alias("log_odds"))
-    opinions = judged.select("text_hash", "views", F.inline(F.array(*map(opinion, VIEWS))))
-    least = math.log(settings.confidence / (1 - settings.confidence))
-    sure, order = opinions.where(F.col("sureness") >= least), [F.desc("sureness"), "text_hash"]
-    picks = top_per_group(sure, ["teacher", "label"], order, settings.per_exchange)
-    picks = picks.select("text_hash", "views", "label", "teacher")
-    return picks.toArrow().sort_by([("teacher", "ascending"), ("text_hash", "ascending")])
+    """Each view's most confident distinct texts of each class, among those not `used` before."""
+    least, count = math.log(settings.confidence / (1 - settings.confidence)), settings.per_exchange
+
+    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[tuple[str, float], pa.RecordBatch] = {}
+        for batch in batches:
+            fresh = batch.filter(~np.isin(batch["text_hash"].to_numpy(), used))
+            log_odds = dict(zip(VIEWS, _log_odds(models, fresh["views"]).T, strict=True))
+            for teacher, label in product(VIEWS, (0.0, 1.0)):
+                sureness = log_odds[teacher] * (2 * label - 1)
+                sure = fresh.append_column("sureness", pa.array(sureness)).filter(sureness >= least)
+                so_far = best.get((teacher, label), sure.slice(0, 0))
+                best[teacher, label] = _top_texts(pa.concat_batches([so_far, sure]), count)
+        for (teacher, label), texts in best.items():
+            labelled = texts.append_column("label", pa.repeat(label, len(texts)))
+            yield labelled.append_column("teacher", pa.repeat(teacher, len(texts)))
+
+    listed = rows.select("text_hash", "views").mapInArrow(shortlist, _PICKS)
+    distinct = greatest_per_group(listed, ["teacher", "label", "text_hash"], ["sureness"])
+    picks = top_per_group(distinct, ["teacher", "label"], [F.desc("sureness"), "text_hash"], count)
+    picks = picks.select("text_hash", "views", "label", "teacher").toArrow()
+    return picks.sort_by([(name, "ascending") for name in ("teacher", "text_hash", "label")])
+
+
+def _top_texts(rows: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    """The `count` texts of greatest `sureness`, each by its surest row."""
+    hashes = rows["text_hash"].to_numpy()
+    order = np.lexsort((hashes, -rows["sureness"].to_numpy()))
+    firsts = np.unique(hashes[order], return_index=True)[1]
+    return rows.take(order[np.sort(firsts)[:count]])
 
 
 def _fit(view: str, labelled: pa.Table, taught: pa.Table, settings: CoTraining) -> LogisticModel:

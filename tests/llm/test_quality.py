@@ -56,6 +56,32 @@ def test_content_teaches_metadata_about_sources_without_labels(spark):
     assert metadata_error(2) < 0.15
 
 
+def good_and_junk(ids):
+    # The junk is made up: one word over and over, as long as the good texts.
+    return [(n, prose(n, 60) if n % 2 else f"w{1000 + n} " * 58) for n in ids]
+
+
+def test_a_much_repeated_labelled_row_crowds_out_no_other_label(spark):
+    rows, settings = good_and_junk(range(40)), CoTraining(most_labels=40, exchanges=0)
+    labels = literal_rows(spark, LABEL, [(n, n % 2) for n in range(400)])
+    plain, crowded = (
+        train_quality_model(documents(spark, some), labels, settings)
+        for some in (rows, rows + rows[:2] * 200)
+    )
+    assert crowded.views["content"].weights == pytest.approx(plain.views["content"].weights)
+    kept = drop_low_quality(documents(spark, rows), crowded)
+    assert_same_rows(kept.select("doc_id", "text"), rows[1::2])
+
+
+def test_an_exchange_hands_over_each_new_text_once_and_no_copy_of_a_labelled_one(spark):
+    labelled, new = good_and_junk(range(40)), good_and_junk(range(40, 46))
+    copies = list(enumerate([text for _, text in (labelled[:2] + new) * 50], 100))
+    labels = literal_rows(spark, LABEL, [(n, n % 2) for n in range(40)])
+    settings = CoTraining(exchanges=1, per_exchange=5)
+    model = train_quality_model(documents(spark, labelled + copies), labels, settings)
+    assert model.pseudo_labels["metadata"] == len(new)
+
+
 @pytest.mark.parametrize("rows", [ODD_TEXTS + ODD_IDS, []], ids=len)
 @pytest.mark.parametrize("labels", [[(4, 1), (4, 1), (31, 1), (None, 0), (5, None)], []], ids=len)
 def test_without_bad_examples_only_blank_texts_go(spark, rows, labels):
