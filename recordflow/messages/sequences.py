@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from recordflow.operators.ordered import ordered_groups, sort_and_number
 from recordflow.schemas import FILM_KEY
 from recordflow.session import rows_per_task
-from recordflow.sources.scratch import materialize
+from recordflow.sources.scratch import materialize, save_scratch_table
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
@@ -55,7 +55,8 @@ def vote_regressions(valid: DataFrame) -> DataFrame:
 def sort_by_rating(valid: DataFrame) -> DataFrame:
     """All valid messages, best rating first, with their `position`. Write it to keep the order."""
     figures = (*FILM_KEY, "rating", "vote_count", "decade")
-    # A sort reads its input twice, first to choose its ranges; the messages are decoded once.
-    records = materialize(valid.select("message_id", *figures))
-    numbered = sort_and_number(records, [F.desc("rating"), "message_id"], "position")
+    # The sort reads its input several times; the messages are decoded once.
+    records = save_scratch_table(valid.select("message_id", *figures))
+    records = records.withColumn("best_first", -F.col("rating"))
+    numbered = sort_and_number(records, ["best_first", "message_id"], "position")
     return numbered.select("message_id", "position", *figures)

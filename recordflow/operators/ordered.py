@@ -101,19 +101,29 @@ def ordered_groups(
     says how many narrow rows one of them is worth, for rows that hold arrays.
     """
     cuts = _cut_points(rows, keys, order, row_weight)
-    most_cuts = cuts.agg(F.max(F.size(_CUTS))).first()[0] if cuts is not None else None
+    most_cuts = _most_cuts(cuts)
     if not most_cuts:
         return OrderedGroups(rows, keys, order)
 
     # There are at most `skew.MAX_SHARES` cut points in all.
     rows = rows.join(F.broadcast(cuts), F.struct(*keys) == F.col(_GROUP), "left")
-    rows = rows.withColumns({_IS_CUT: F.col(_CUTS).isNotNull(), _SLICE: F.lit(0)})
-    # A binary search for the number of cut points below the row, one projection per bit.
+    rows = rows.withColumn(_IS_CUT, F.col(_CUTS).isNotNull())
+    rows = _with_slices(rows, order, F.col(_CUTS), most_cuts)
+    return OrderedGroups(rows.drop(_GROUP, _CUTS), keys, order)
+
+
+def _with_slices(rows: DataFrame, order: Sequence[str], cuts: Column, most_cuts: int) -> DataFrame:
+    """A binary search for the number of cut points below each row, one projection per bit."""
+    rows = rows.withColumn(_SLICE, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(_SLICE) + (1 << bit)
-        is_past = F.get(_CUTS, further - 1) < F.struct(*order)
+        is_past = F.get(cuts, further - 1) < F.struct(*order)
         rows = rows.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
-    return OrderedGroups(rows.drop(_GROUP, _CUTS), keys, order)
+    return rows
+
+
+def _most_cuts(cuts: DataFrame | None) -> int:
+    return 0 if cuts is None else cuts.agg(F.max(F.size(_CUTS))).first()[0] or 0
 
 
 def _cut_points(
@@ -129,17 +139,23 @@ def _cut_points(
     return materialize(sample.groupBy(_GROUP).agg(cuts.alias(_CUTS)).where(F.size(_CUTS) > 0))
 
 
-def sort_and_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Sort all rows and number them from 1. Partitions and their rows come in that order.
+def sort_and_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1, ascending in `order`, which must tell them apart.
 
-    The sort is Spark's range-partitioned one; each partition then only needs to know how many
-    rows lie in those before it.
+    Partitions and their rows come in that order. As the cut points are fixed beforehand, the
+    slices can be counted without sorting, and the sorted rows needn't be stored to be numbered.
+    The rows are read several times, so pass a table scan or a materialized result.
     """
-    ranged = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_range", F.shiftright("_id", _ROW_BITS))
-    # One row per shuffle partition, however many rows there are.
-    sizes = ranged.groupBy("_range").count()
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    offsets = sizes.select("_range", rows_before.alias("_before"))
-    number = F.col("_before") + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1) + 1
-    return ranged.join(F.broadcast(offsets), "_range").select(*rows.columns, number.alias(name))
+    cuts = _cut_points(rows, [], order, row_weight=1)
+    if n_cuts := _most_cuts(cuts):
+        sliced = _with_slices(rows, order, cuts.select(_CUTS).scalar(), n_cuts)
+        # One row per slice, of which there are about `skew.MAX_SHARES` at most.
+        rows_before = F.sum("count").over(Window.orderBy(_SLICE)) - F.col("count")
+        offsets = sliced.groupBy(_SLICE).count().select(_SLICE, rows_before.alias("_before"))
+        sliced = sliced.join(F.broadcast(offsets), _SLICE, "left")
+        dealt = sliced.repartitionById(n_cuts + 1, _SLICE)
+    else:
+        # All rows together are just one task's share.
+        dealt = rows.withColumn("_before", F.lit(0)).coalesce(1)
+    number = F.col("_before") + F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1) + 1
+    return dealt.sortWithinPartitions(*order).select(*rows.columns, number.alias(name))

@@ -72,11 +72,18 @@ def test_broadcast_limit_counts_the_bytes_of_text(spark, set_conf):
 
 @pytest.mark.usefixtures("many_tasks")
 def test_numbering_follows_the_total_order(skewed):
-    order = [F.desc("key"), "place"]
+    order = ["key", "place"]
     plain = skewed.withColumn("number", F.row_number().over(Window.orderBy(*order)))
     _assert_same_and_spread(sort_and_number(skewed, order, "number"), plain)
 
 
+@pytest.mark.parametrize("count", [0, 1, 50])
+def test_numbering_of_less_than_one_share(spark, count):
+    rows = spark.range(count, numPartitions=3).select((-F.col("id")).alias("place"))
+    numbered = sort_and_number(rows, ["place"], "number").collect()
+    assert numbered == [(number - count, number) for number in range(1, count + 1)]
+
+
 def test_multiset_difference_equals_except_all_both_ways(spark):
     schema = "name string, value double"
     new = literal_rows(spark, schema, [("hot", None)] * 25_000 + [("a", 1.0), (None, 2.0)] * 2)

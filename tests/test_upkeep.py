@@ -201,12 +201,13 @@ def test_history_merged_day_by_day_equals_the_backfill(spark, tmp_path, awkward)
         history.merge(snapshot_on(snapshots, dates[0]), dates[0])
 
 
-def test_sorted_export_is_written_in_position_order(spark, awkward, set_conf):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_sorted_export_is_written_in_position_order(spark, awkward):
     export = records_sorted_by_rating(spark, awkward)
     stored = export.orderBy("_metadata.file_name", "_metadata.row_index").collect()
     assert len(export.inputFiles()) > 1
     assert [row.position for row in stored] == list(range(1, len(stored) + 1))
+    assert stored == sorted(stored, key=lambda row: (-row.rating, row.message_id))
 
 
 def test_stored_metrics_follow_whole_pushes_and_ignore_late_ones(spark, tmp_path):
