@@ -21,8 +21,11 @@ END_OF_DOCUMENT = 1
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its secrets of each kind, a digest of the patterns' spans, and all spans."""
-    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    """Per document: its secrets of each kind, a digest of the patterns' spans, and all spans.
+
+    A pattern's span is its whole match, so that of an assignment starts at the keyword.
+    """
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

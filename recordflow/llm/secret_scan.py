@@ -38,7 +38,9 @@ _STEPS_PER_DECADE = 20
 _LEAST_P_VALUE = 1e-20
 
 
-def find_secrets(docs: DataFrame, min_length: int = 20, error_rate: float = 0.01) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, min_length: int = 20, error_rate: float = 0.01, whole_matches: bool = False
+) -> DataFrame:
     """For each row, `doc_id` and its `secrets`: (kind, start, end) in code points, end exclusive.
 
     The kinds are those of `PATTERNS`, each matched from the left without overlaps, and "random".
@@ -48,6 +50,9 @@ def find_secrets(docs: DataFrame, min_length: int = 20, error_rate: float = 0.01
     apart for each encoding and doubling of length, because the tests gain power with length. So
     at most `error_rate` of the strings let through are expected to be random after all.
 
+    The span of an assignment is its value, which is the part to mask. With `whole_matches` it
+    starts at the keyword instead. The least length applies to the value either way.
+
     Spans come by start and then by kind, and those of different kinds may overlap. A null text is
     empty. Ids are only passed on, so null and repeated ones are fine. Other columns are ignored,
     and no rows give no rows.
@@ -58,8 +63,8 @@ def find_secrets(docs: DataFrame, min_length: int = 20, error_rate: float = 0.01
         for batch in batches:
             texts = batch["text"].to_pylist()
             tested = [list(_test_candidates(text, candidate)) for text in texts]
-            columns = [batch["doc_id"], _match_patterns(batch["text"], texts), tested]
-            yield pa.record_batch(columns, schema=_SCANNED)
+            matches = _match_patterns(batch["text"], texts, whole_matches)
+            yield pa.record_batch([batch["doc_id"], matches, tested], schema=_SCANNED)
 
     scanned = save_scratch_table(texts_of(docs).mapInArrow(scan, from_arrow_schema(_SCANNED)))
     cutoffs = _cutoffs(scanned, error_rate)
@@ -90,13 +95,14 @@ def redact(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
     return hide_all(F.make_valid_utf8(text), secrets)
 
 
-def _match_patterns(column: pa.Array, texts: list[str]) -> list[list[tuple]]:
+def _match_patterns(column: pa.Array, texts: list[str], whole_matches: bool) -> list[list[tuple]]:
     """Arrow's faster matcher picks the few texts in which Python then locates the matches."""
+    part = 0 if whole_matches else 1
     found: list[list[tuple]] = [[] for _ in texts]
     for kind, (pattern, least) in PATTERNS.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(column, pattern)).to_pylist():
             matches = re.finditer(pattern, texts[row], re.ASCII)
-            found[row] += [(kind, *match.span(1)) for match in matches if len(match[1]) >= least]
+            found[row] += [(kind, *match.span(part)) for match in matches if len(match[1]) >= least]
     return found
 
 

@@ -28,7 +28,7 @@ def brute_force(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -49,6 +49,24 @@ def test_patterns_by_hand(spark):
     assert [row.secrets for row in found] == list(cases.values())
 
 
+def test_listed_assignments_start_at_their_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        "😀 PassWord = 'hunter22'": (1, 0, 0, "assign:2:22"),
+        'api_key":"' + "ab" * 12: (1, 0, 1, "assign:0:34,hex:10:34"),
+        "my_secret: AKIA" + "0" * 24: (1, 1, 1, "assign:3:39,access:11:39,hex:15:39"),
+        "password=abcde passwd=abcdef": (1, 0, 0, "assign:15:28"),
+        "token=token: abcdefgh": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(enumerate(cases))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans, 0)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_sample_documents(spark, data_root):
     texts = dict(sample_rows(data_root, "documents", "doc_id", "text"))
     rows = queries.secret_spans(spark, str(data_root / "sf0.01")).collect()
