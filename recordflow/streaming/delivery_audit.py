@@ -7,7 +7,7 @@ the start of the next, so two stored times tell whether a record was delivered.
 
 A micro-batch joins only what is new: its listings with the sendings of their time, and its
 sendings with the listings that are still missing. Both are stored by period, and only the periods
-that the micro-batch touches are read.
+that the micro-batch touches are read. Its own messages are at hand, and aren't read back.
 """
 
 from datetime import timedelta
@@ -57,7 +57,9 @@ class DeliveryAudit:
         self._events = events.withColumn("period", period)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        return start_micro_batches(self._events, self._update, self._checkpoint, interval)
+        return start_micro_batches(
+            self._events, self._update, self._checkpoint, interval, skip_empty=False
+        )
 
     def undelivered(self) -> DataFrame:
         """The listed records for which no message has come in time, so far."""
@@ -82,10 +84,9 @@ class DeliveryAudit:
         is_listing = F.col("page_id").isNotNull()
         listings = events.where(is_listing)
         pages = listings.groupBy("page_id", "url").agg(F.count("*").alias("records"))
-        sendings = (
-            events.where(~is_listing)
-            .groupBy(*_MATCH, "period")
-            .agg(F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at"))
+        messages = events.where(~is_listing)
+        sendings = messages.groupBy(*_MATCH, "period").agg(
+            F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at")
         )
 
         # The calendar bounds these sets, however many events there are.
@@ -93,12 +94,14 @@ class DeliveryAudit:
         listed_in, sent_in = events.agg(*map(F.collect_set, periods)).first()
 
         def check_new_listings() -> None:
-            self._sendings.append(sendings, label)
             if listed_in:
-                in_time = self._sendings.read({*listed_in, *(period + 1 for period in listed_in)})
-                checked = self._check(listings, in_time)
+                in_time = {*listed_in, *(period + 1 for period in listed_in)}
+                checked = self._check(listings, self._sent_during(in_time, messages))
                 self._missed.append(checked.where(~F.col("delivered")), label)
                 self._pages.append(pages, label)
+            # Stored last, so that the check above doesn't read them back.
+            if sent_in:
+                self._sendings.append(sendings, label)
 
         def check_missed_listings() -> None:
             if sent_in and self._missed.exists():
@@ -107,6 +110,15 @@ class DeliveryAudit:
 
         run_together(events.sparkSession, check_new_listings, check_missed_listings)
 
+    def _sent_during(self, periods: set[int], messages: DataFrame) -> DataFrame:
+        """The stored sendings of these periods, and each new message as a sending of its own.
+
+        A replay may find a message on both sides, which changes no first or last time.
+        """
+        times = (F.col("sent_at").alias(name) for name in ("first_sent_at", "last_sent_at"))
+        new = messages.where(F.col("period").isin(periods)).select(*_MATCH, "period", *times)
+        return self._sendings.read(periods).unionByName(new)
+
     def _still_missing(self, periods: set[int] | None = None) -> DataFrame:
         return self._missed.read(periods).join(self._found_later.read(periods), _PLACE, "left_anti")
 
