@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 from recordflow.schemas import RECORD_FIELDS
 from recordflow.sources.literals import literal_rows
 
+# Takes the place of `snapshot_date` in a row that stands for the same row on several dates.
+DATE_LIST = "snapshot_dates"
+
 
 def snapshot_dates(rows: DataFrame) -> list[date]:
     """The dates that occur, in order."""
     return sorted(day for (day,) in rows.select("snapshot_date").dropna().distinct().collect())
 
 
+def row_per_date(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every `snapshot_date` in its `DATE_LIST`, if there is such a column."""
+    each_date = F.explode(DATE_LIST).alias("snapshot_date")
+    return rows.select(*(each_date if name == DATE_LIST else name for name in rows.columns))
+
+
 def snapshot_on(snapshots: DataFrame, day: date | None) -> DataFrame:
     """The records of one date; none for None."""
     return snapshots.where(F.col("snapshot_date") == F.lit(day)).select(*RECORD_FIELDS)

@@ -29,7 +29,7 @@ def ingest_with_daily_batches(
     start_chart_refresh(pages, ingest, checkpoint).awaitTermination()
     closed = snapshot_dates(batch.verdicts.read())
     if days := [day for day in ingest.days() if day <= through and day not in closed]:
-        run_chart_days(ingest.records_on(days), batch, rules)
+        run_chart_days(ingest.records_on(days, list_dates=True), batch, rules)
 
 
 def stream_with_daily_batches(

@@ -16,7 +16,7 @@ from recordflow.operators.extraction import (
     page_records,
 )
 from recordflow.operators.groups import greatest_per_group
-from recordflow.operators.snapshot_days import snapshot_dates
+from recordflow.operators.snapshot_days import DATE_LIST, row_per_date, snapshot_dates
 from recordflow.plans.ingest import (
     IngestOutputs,
     count_pages,
@@ -55,11 +55,15 @@ class ChartOutputs(IngestOutputs):
         )
 
     def deliver(self, pages: DataFrame, label: str) -> None:
+        """Write one micro-batch, unless it is empty."""
+
         def update_charts() -> None:
             self.charts.upsert(self._newer(latest_good_pages(pages)))
             self.refresh()
 
         counts = count_pages(pages)
+        if not counts.good_pages + counts.failed_pages:
+            return
         dated = pages.withColumns({"snapshot_date": utc_day("fetched_at"), "is_good": is_good()})
         writes = [lambda: self.day_ends.append(_last_of_each_day(dated), label)]
         if counts.failed_pages:
@@ -87,8 +91,11 @@ class ChartOutputs(IngestOutputs):
         """The UTC days on which any page was fetched, in order."""
         return snapshot_dates(self.day_ends.read())
 
-    def records_on(self, days: list[date]) -> DataFrame:
-        """The records of every chart (`url`) as it stood at the end of each `snapshot_date`."""
+    def records_on(self, days: list[date], list_dates: bool = False) -> DataFrame:
+        """The records of every chart (`url`) as it stood at the end of each `snapshot_date`.
+
+        With `list_dates`, a page's records come only once, with all their days in `DATE_LIST`.
+        """
         day = F.col("snapshot_date")
         versions = _last_of_each_day(self.day_ends.read().where("is_good"))
         # The window sees one row per day.
@@ -98,8 +105,9 @@ class ChartOutputs(IngestOutputs):
             lambda later: (later >= day) & F.coalesce(later < F.col("replaced_on"), F.lit(True)),
         )
         versions = versions.withColumn("replaced_on", replaced_on)
-        standing = versions.select(F.explode(in_force).alias("snapshot_date"), "url", "entries")
-        return page_records(standing, "snapshot_date", "url").drop("position")
+        standing = versions.withColumn(DATE_LIST, in_force).where(F.array_size(DATE_LIST) > 0)
+        records = page_records(standing, DATE_LIST, "url").drop("position")
+        return records if list_dates else row_per_date(records)
 
     def _newer(self, pages: DataFrame) -> DataFrame:
         """Leave out pages that arrive after a later fetch of their chart has been stored."""
@@ -115,7 +123,8 @@ def start_chart_refresh(
     """Ingest a stream of pages. The table exists from the start, so a batch can always read it."""
     outputs.table.create_if_absent()
     outputs.snapshot.create_if_absent()
-    return start_micro_batches(triage_pages(pages), outputs.deliver, checkpoint, interval)
+    triaged = triage_pages(pages)
+    return start_micro_batches(triaged, outputs.deliver, checkpoint, interval, skip_empty=False)
 
 
 def _last_of_each_day(pages: DataFrame) -> DataFrame:
