@@ -36,8 +36,12 @@ def _run_disturbed(
 
     def deliver(judged: DataFrame, label: str) -> None:
         outputs.deliver(judged, label)
+        # An empty micro-batch stores no counts, and leaves nothing to disturb.
+        if not outputs.counts.has_label(label):
+            return
         delivered.append(label)
         if len(delivered) == 2:
             after_second(judged, label)
 
-    start_micro_batches(judge_for_delivery(messages), deliver, checkpoint).awaitTermination()
+    stream = judge_for_delivery(messages)
+    start_micro_batches(stream, deliver, checkpoint, skip_empty=False).awaitTermination()

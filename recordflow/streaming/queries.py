@@ -69,7 +69,8 @@ def stream_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = stream_in_steps(spark, data_dir, "movie_messages", _DRILL_STEPS)
     outputs = run_with_stop(messages, new_workspace(spark))
     columns = ("log_partition", "log_offset", "vote_count")
-    indexed = _stream_documents(outputs.index.read()).select(*columns, F.lit(True).alias("kept"))
+    documents = _stream_documents(outputs.index.read(), "vote_count int")
+    indexed = documents.select(*columns, F.lit(True).alias("kept"))
     stored = indexed.union(outputs.quarantine.read().select(*columns, F.lit(False)))
     return stored.groupBy("log_partition").agg(
         F.count_if("kept").alias("indexed"),
@@ -245,5 +246,5 @@ def _catch_up(view: LiveTable | TableCheck | DeliveryAudit) -> DataFrame:
     return view.read()
 
 
-def _stream_documents(documents: DataFrame) -> DataFrame:
-    return decode_documents(documents, STREAM_DOCUMENT_BODY)
+def _stream_documents(documents: DataFrame, fields: str = STREAM_DOCUMENT_BODY) -> DataFrame:
+    return decode_documents(documents, fields)

@@ -57,22 +57,28 @@ class StreamOutputs:
         )
 
     def deliver(self, judged: DataFrame, label: str) -> None:
-        """Write one micro-batch, unless it is empty. It is counted once both parts are stored."""
+        """Write one micro-batch, unless it is empty. It is counted once both parts are stored.
+
+        A replay uses the stored counts, so its messages are read only if an output needs them.
+        """
         spark = judged.sparkSession
-        valid, invalid = validity_counts(judged).first()
+        is_new, last = not self.counts.has_label(label), self.counts.last_written().first()
+        if is_new or last.batch != label:
+            valid, invalid = validity_counts(judged).first()
+        else:
+            valid, invalid = last.valid, last.invalid
         if not valid + invalid:
             return
         doc_id = F.concat_ws("-", F.lit(label), *MESSAGE_ORIGIN)
         origin = (*MESSAGE_ORIGIN, "received_at")
         documents = encode_documents(judged.where("is_valid"), doc_id, origin)
-        before, *_ = run_together(
+        run_together(
             spark,
-            self.counts.last_written().select("valid_total", "invalid_total").first,
             lambda: self.index.append(documents, label),
             lambda: self.quarantine.append(quarantine_rows(judged), label),
         )
-        valid_total, invalid_total = before or (0, 0)
-        if is_new := not self.counts.has_label(label):
+        valid_total, invalid_total = (last.valid_total, last.invalid_total) if last else (0, 0)
+        if is_new:
             valid_total, invalid_total = valid_total + valid, invalid_total + invalid
         row = literal_rows(spark, _COUNTS, [(label, valid, invalid, valid_total, invalid_total)])
         totals = {VALID_ROWS: valid_total, INVALID_ROWS: invalid_total}
